@@ -10,6 +10,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_PLAIN_DECIMAL = r"\A[0-9]{1,15}+(?:\.[0-9]++)?+\z"
 _DECIMAL = r"(?U)\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 _YEAR = r"(?!0000)[0-9]{4}"
 _ISO_DATE = rf"(?U)\A\s*+({_YEAR}-[0-9]{{2}}-[0-9]{{2}})\s*+\z"
@@ -29,10 +30,13 @@ def finite(value: Column) -> Column:
 def to_number(text: Column) -> Column:
     """A finite decimal literal, which may be padded and hold thousands separators.
 
-    The pattern comes first because a bare cast would also accept '1d', 'nan' and 'inf'.
+    A bare cast would also accept '1d', 'nan' and 'inf'. Nearly all cells are plain digits, and
+    those are spared the cleaning.
     """
-    value = F.regexp_replace(text, r"(?U)[\s,]", "").try_cast("double")
-    return F.when(F.replace(text, F.lit(",")).rlike(_DECIMAL), finite(value))
+    cleaned = F.regexp_replace(text, r"(?U)[\s,]", "").try_cast("double")
+    return F.when(text.rlike(_PLAIN_DECIMAL), text.cast("double")).when(
+        F.replace(text, F.lit(",")).rlike(_DECIMAL), finite(cleaned)
+    )
 
 
 def is_number(text: Column) -> Column:

@@ -18,7 +18,7 @@ from pitchwork.errors import ValidationError
 from pitchwork.models import datasets, encoding
 from pitchwork.models.datasets import TEST, TRAIN
 from pitchwork.models.evaluation import held_out_error
-from pitchwork.models.forest import TREES, PointsModel
+from pitchwork.models.forest import DEPTH, TREES, PointsModel
 from pitchwork.models.profiles import PREDICTION, PROFILES, TARGET, Profile
 from pitchwork.operators.numbering import number_rows
 from pitchwork.plans import fixtures, head_to_head, meetings, player_seasons, season_folders
@@ -198,6 +198,7 @@ def train_model(
     profile: Profile,
     model_name: str | None = None,
     trees: int = TREES,
+    depth: int = DEPTH,
     models: Warehouse | None = None,
 ) -> PointsModel:
     """Validate the stored sets, train and save a model, and store its predictions for them.
@@ -212,7 +213,8 @@ def train_model(
     train, test = (datasets.complete(prepared.read([split]), profile) for split in (TRAIN, TEST))
     sizes = datasets.validate(train, test, profile)
 
-    model = PointsModel.fit(train, template_table(warehouse, profile).read(), profile, trees)
+    template = template_table(warehouse, profile).read()
+    model = PointsModel.fit(train, template, profile, trees, depth)
     model.save(model_table(models or warehouse, model_name))
     scores_table(warehouse, model_name).replace(
         model.predict(train.union(test)).select("stat_id", "position", TARGET, "split", PREDICTION),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pitchwork.errors import PitchworkError
 from pitchwork.plans.player_seasons import CLUB_RECORD
 
 TARGET = "fantasy_points"
@@ -42,3 +43,9 @@ BASE = Profile("base", "player_features", (*_CORE_FEATURES, "sca_p90", "touches_
 EXPERIMENT = Profile("experiment", "player_features", _CORE_FEATURES, ("crdy", "crdr"))
 H2H = Profile("h2h", "player_h2h_features", (*_CORE_FEATURES, *CLUB_RECORD))
 PROFILES = {profile.name: profile for profile in (BASE, EXPERIMENT, H2H)}
+
+
+def profile_named(name: str) -> Profile:
+    if name not in PROFILES:
+        raise PitchworkError(f"there is no profile {name!r}; choose one of {', '.join(PROFILES)}")
+    return PROFILES[name]

@@ -19,7 +19,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+def with_computed(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add or replace costly `columns`, each computed once per row.
 
     With `withColumns`, Spark would copy a parser into every later filter on its result.

@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchwork.sources.scratch import cached
+from pitchwork.sources.scratch import staged
 from pitchwork.sources.warehouse import StoredTable
 
 HASH_BUCKETS = 8
@@ -51,9 +51,9 @@ def upsert(
     `summary` is a second table and the function that derives it from the first; its same
     partitions are derived again. After a stop between the two writes, repeat the load.
     """
-    with cached(rows):
-        touched = [value for (value,) in rows.select(partitioning.value).distinct().collect()]
-        both = table.read(touched).select(*rows.columns).union(rows) if table.exists() else rows
+    with staged(rows) as new:
+        touched = [value for (value,) in new.select(partitioning.value).distinct().collect()]
+        both = table.read(touched).select(*new.columns).union(new) if table.exists() else new
         merged = table.replace_partitions(partitioning.assign(resolve(both)), partitioning.name, touched)
     if summary:
         derived, derive = summary

@@ -17,27 +17,34 @@ def first_per_key(
 ) -> DataFrame:
     """Each key's first row in `order`, whole, with `aggregates` over all the key's rows.
 
-    Null keys are equal to each other.
+    Null keys are equal to each other, and null sorts before any value.
     """
-    return _pick(rows, keys, order, F.min_by, aggregates)
+    if aggregates or rows.isStreaming:
+        return _aggregated(rows, keys, order, F.min_by, aggregates)
+    return top_per_key(rows, keys, [*map(F.asc, order)], 1, "_rank").drop("_rank")
 
 
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **aggregates: Column
 ) -> DataFrame:
     """Like `first_per_key`, for the last row in `order`."""
-    return _pick(rows, keys, order, F.max_by, aggregates)
+    if aggregates or rows.isStreaming:
+        return _aggregated(rows, keys, order, F.max_by, aggregates)
+    return top_per_key(rows, keys, [*map(F.desc, order)], 1, "_rank").drop("_rank")
 
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
-    """Each key's first `count` rows in `order`, numbered from 1 in the column `rank`."""
+    """Each key's first `count` rows in `order`, numbered from 1 in the column `rank`.
+
+    Spark plans this filter as a `WindowGroupLimit` on both sides of the shuffle.
+    """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
-def _pick(
+def _aggregated(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],

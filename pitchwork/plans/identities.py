@@ -92,14 +92,13 @@ def club_aliases(listed: DataFrame, mentions: Mapping[str, DataFrame]) -> DataFr
             }
         )
     )
-    preference = F.struct(
-        ~F.col("listed"), -F.size("sources"), -F.col("mentions"), alias.alias("team")
-    )
+    unlisted = (~F.col("listed")).alias("unlisted")
+    preference = F.struct(unlisted, -F.size("sources"), -F.col("mentions"), alias.alias("team"))
     clubs = spellings.where(F.col("key") != "").groupBy("key").agg(F.min(preference).alias("club"))
     matched = lookup(lookup(spellings, clubs, ["key"]), clubs.toDF("bare_key", "bare"), ["bare_key"])
 
     stays = F.col("listed") | F.col("club").isNull()
-    has_code = F.col("bare") < F.col("club")
+    has_code = F.col("club.unlisted") & (F.col("bare") < F.col("club"))
     team = F.when(stays, alias).when(has_code, F.col("bare.team")).otherwise(F.col("club.team"))
     rule = F.when(team == alias, "same").when(has_code, "country_code").otherwise("spelling")
     return matched.select(

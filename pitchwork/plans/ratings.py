@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchwork.functions.football import RESULTS
+from pitchwork.functions.football import RESULTS, or_zero
 from pitchwork.operators.columns import union_all
 from pitchwork.operators.joins import lookup
 from pitchwork.plans.meetings import from_both_sides
@@ -75,40 +75,34 @@ def monthly_elo(meetings: DataFrame) -> DataFrame:
     matter, and a club moves by its mean surprise, however often it played.
     """
     result = F.col("result")
+    score = F.when(result == "W", 1.0).when(result == "D", 0.5).otherwise(0.0)
     pairs = materialize(
         from_both_sides(meetings.where(result.isin(*RESULTS)))
         .groupBy(F.trunc("match_date", "month").alias("month_start"), "team", "opponent")
-        .agg(
-            F.count("*").alias("meetings"),
-            F.sum(F.when(result == "W", 1.0).when(result == "D", 0.5).otherwise(0.0)).alias("score"),
-        )
-        .sortWithinPartitions("month_start")
+        .agg(F.count("*").alias("meetings"), F.sum(score).alias("score"))
+        .hint("rebalance", "month_start"),
+        partition_by=["month_start"],
     )
     months = sorted(month for (month,) in pairs.select("month_start").distinct().collect())
-    latest = pairs.select(
-        "team",
-        "month_start",
-        "meetings",
-        F.lit(ELO_START).alias("rating_before"),
-        F.lit(ELO_START).alias("rating_after"),
-    ).limit(0)
-    played = [latest]
-    for month in months:
-        this_month = F.col("month_start") == month
-        latest = materialize(_play_month(latest, pairs.where(this_month)))
-        played.append(latest.where(this_month))
-    return union_all(played)
-
 
-def _play_month(latest: DataFrame, pairs: DataFrame) -> DataFrame:
-    ratings = latest.select("team", "rating_after")
-    rated = lookup(pairs, ratings.toDF("team", "own"), ["team"])
-    rated = lookup(rated, ratings.toDF("opponent", "other"), ["opponent"]).fillna(ELO_START)
+    # A club's own row brings its rating; without meetings it has no month and does not move.
     expected = 1 / (1 + F.pow(10.0, (F.col("other") - F.col("own")) / ELO_SCALE))
     surprise = F.sum(F.col("score") - F.col("meetings") * expected) / F.sum("meetings")
-    moved = rated.groupBy("team", "month_start").agg(
+    outcome = [
+        F.max("month_start").alias("month_start"),
         F.sum("meetings").alias("meetings"),
         F.max("own").alias("rating_before"),
-        (F.max("own") + ELO_STEP * surprise).alias("rating_after"),
-    )
-    return moved.unionByName(latest.join(pairs.select("team").distinct(), "team", "left_anti"))
+        (F.max("own") + ELO_STEP * or_zero(surprise)).alias("rating_after"),
+    ]
+
+    def play(ratings: DataFrame, met: DataFrame) -> DataFrame:
+        own, other = ratings.toDF("team", "own"), ratings.toDF("opponent", "other")
+        rated = lookup(lookup(met, own, ["team"]), other, ["opponent"])
+        return rated.unionByName(own, allowMissingColumns=True).groupBy("team").agg(*outcome)
+
+    ratings = pairs.select("team", F.lit(ELO_START)).distinct()
+    tables = []
+    for month in months:
+        tables.append(materialize(play(ratings, pairs.where(F.col("month_start") == month))))
+        ratings = tables[-1].select("team", "rating_after")
+    return union_all(tables or [play(ratings, pairs)]).where(F.col("month_start").isNotNull())

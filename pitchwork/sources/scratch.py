@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +29,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
     return NewFolder(Location(spark, shared), f"pitchwork-{purpose}-")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into the shared folder and go on from there, with the lineage cut."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _written(rows, scratch_folder(rows.sparkSession, "step"), partition_by)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for the actions of one block; the files are removed after it."""
+    folder = scratch_folder(rows.sparkSession, "step")
+    try:
+        yield _written(rows, folder)
+    finally:
+        folder.discard()
 
 
 @contextmanager
@@ -45,3 +52,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, folder: NewFolder, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -80,3 +80,12 @@ def stream_team_week_totals(
     )
     catch_up(delivered, warehouse, totals.name, store)
     return totals.read().drop(months.name)
+
+
+def _counted_meetings(reports: DataFrame) -> DataFrame:
+    arrivals = {
+        "reports": F.count("*"),
+        "first_landed_at": F.min("landed_at"),
+        "last_landed_at": F.max("landed_at"),
+    }
+    return meetings.first_reports(reports, **arrivals).select(*MEETING_COLUMNS, *arrivals)
