@@ -24,17 +24,22 @@ Job = Callable[..., DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """Every public function of a session and a `data_dir` in the job packages, by name."""
-    found = {}
-    for package in (jobs, streaming):
-        for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
-                parameters = list(inspect.signature(function).parameters)
-                if parameters[:2] == ["spark", "data_dir"] and not name.startswith("_"):
-                    found[name] = function
-    return found
+    modules = [
+        importlib.import_module(module.name)
+        for package in (jobs, streaming)
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with a subcommand for each job, which the job's docstring describes."""
     parser = argparse.ArgumentParser(prog="pitchwork", description="Run a football statistics job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
@@ -45,7 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
         _add_parameters(command, job)
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
         command.add_argument("--csv", metavar="FOLDER", help="also export the result as CSV")
-        command.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
+        command.add_argument("--log-level", default="INFO", choices=["INFO", "WARNING", "ERROR"])
     return parser
 
 

@@ -43,7 +43,13 @@ def per_ninety(figure: Column, nineties: Column) -> Column:
 
 
 def fantasy_points(
-    *, position: Column, minutes: Column, goals: Column, assists: Column, yellow: Column, red: Column
+    *,
+    position: Column,
+    minutes: Column,
+    goals: Column,
+    assists: Column,
+    yellow: Column,
+    red: Column,
 ) -> Column:
     """Points for playing, goals, assists and cards; null if one of the figures is null.
 

@@ -13,6 +13,27 @@ from pitchwork.functions.arrays import bind, first_where
 RANK_HEADER = "Rk"
 KEY_HEADERS = {"player": "Player", "nation": "Nation", "pos": "Pos", "squad": "Squad", "age": "Age"}
 
+# The header under which files and pages hold each figure of the player master.
+FIGURE_HEADERS = {
+    "starts": "Starts",
+    "minutes": "Min",
+    "nineties": "90s",
+    "gls": "Gls",
+    "ast": "Ast",
+    "crdy": "CrdY",
+    "crdr": "CrdR",
+    "xg": "xG",
+    "npxg": "npxG",
+    "xag": "xAG",
+    "sh": "Sh",
+    "cmp": "Cmp",
+    "att": "Att",
+    "sca": "SCA",
+    "gca": "GCA",
+    "tkl": "Tkl",
+    "touches": "Touches",
+}
+
 
 def missing_headers(names: Column, required: Sequence[str]) -> Column:
     """Those of the `required` names that the array `names` lacks, in their order."""
@@ -34,8 +55,8 @@ def joined_names(head: Column) -> Column:
     """Names 'upper_lower' from two header rows, or the last row's texts from any other number."""
 
     def joined(lower: Column, index: Column) -> Column:
-        upper = F.coalesce(F.get(F.get(head, 0), index), F.format_string("Unnamed: %d_level_0", index))
-        return F.concat_ws("_", upper, lower)
+        unnamed = F.format_string("Unnamed: %d_level_0", index)
+        return F.concat_ws("_", F.coalesce(F.get(F.get(head, 0), index), unnamed), lower)
 
     last = F.try_element_at(head, F.lit(-1))
     return F.when(F.size(head) == 2, F.transform(last, joined)).otherwise(last)

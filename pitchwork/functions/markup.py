@@ -11,23 +11,27 @@ from __future__ import annotations
 import json
 import re
 import sys
+from functools import cache
 from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pitchwork.functions.arrays import bind, first_where
-from pitchwork.functions.text import null_if_empty, squeeze
+from pitchwork.functions.text import captured, null_if_empty, squeeze
 
 _ANY_NAME = r"[a-zA-Z][^\s/>]*+"
-_TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
+_TAG_REST = r"""(?:[^>=]+|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
 _TAG = rf"<[/!?]?[a-zA-Z]{_TAG_REST}"
-_COMMENT_TEXT = r"(?:[^-]++|-(?!->))*+"
+_COMMENT_TEXT = r"(?:[^-]+|-(?!->))*+"
 _COMMENT = rf"<!--{_COMMENT_TEXT}(?:-->|\z)"
 _SCRIPT = "|".join(
     rf"<(?i:{name})(?=[\s/>])(?:[^<]++|<(?!/(?i:{name})[\s/>]))*+" for name in ("script", "style")
 )
-_NOT_TEXT = f"{_COMMENT}|{_SCRIPT}|{_TAG}"
+# The commonest case comes first: a tag that has no attribute values and starts no script.
+_BARE_TAG = r"<(?:/|(?![sS]))[a-zA-Z][^>=]*>"
+_NOT_TEXT = f"{_BARE_TAG}|{_COMMENT}|{_SCRIPT}|{_TAG}"
+_CLEAN_TEXT = r"(?U:[^\s<&]+(?: [^\s<&]+)*+)?+"
 _ATTRIBUTE = r"""[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 _ENTITY = r"&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[a-zA-Z][a-zA-Z0-9]*+(?:;|(?!=)))"
 
@@ -35,6 +39,9 @@ _ENTITY = r"&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[a-zA-Z][a-zA-Z0-9]*+(?:;|(?!=))
 _VOID_NAMES = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
 _WIDEST_SPAN = 1000
 
+# Also from the standard: numeric entities in this range stand for Windows-1252 characters.
+_WINDOWS_CODES = bytes(range(0x80, 0xA0))
+
 
 def tag(name: str = _ANY_NAME) -> str:
     """A selector for the elements whose name matches the pattern `name`."""
@@ -75,8 +82,8 @@ def elements(markup: Column, selector: str) -> Column:
 def first_element(markup: Column, selector: str) -> Column:
     """The first element that `selector` picks, or null."""
     return bind(
-        F.regexp_extract(markup, rf"(?s)\A{_up_to(selector)}(.*)", 1),
-        lambda rest: F.when(rest != "", F.coalesce(_leading_element(rest), rest)),
+        captured(markup, rf"(?s)\A{_up_to(selector)}(.+)"),
+        lambda rest: F.coalesce(_leading_element(rest), rest),
     )
 
 
@@ -140,22 +147,11 @@ def tables(markup: Column, selector: str = tag("table")) -> Column:
 def table_rows(table: Column) -> Column:
     """An array of (in_header, cells); a cell that spans columns fills each with its text."""
 
-    def spanned(cell: Column) -> Column:
-        span = F.least(
-            F.greatest(attribute(cell, "colspan").try_cast("int"), F.lit(1)), F.lit(_WIDEST_SPAN)
-        )
-        return F.array_repeat(text(cell), span)
-
     def rows(part: Column) -> Column:
         in_header = F.substring(part, 1, len("<thead")).rlike("(?i)<thead")
         return F.transform(
             _stretches(part, tag("tr"), tag("/?tr")),
-            lambda row: F.struct(
-                in_header.alias("in_header"),
-                F.flatten(
-                    F.transform(_stretches(row, tag("t[dh]"), tag("/?t[dh]")), spanned)
-                ).alias("cells"),
-            ),
+            lambda row: F.struct(in_header.alias("in_header"), _cell_texts(row).alias("cells")),
         )
 
     return F.flatten(F.transform(_stretches(table, tag("table|/?thead|tbody|tfoot")), rows))
@@ -163,9 +159,8 @@ def table_rows(table: Column) -> Column:
 
 def attribute(element: Column, name: str) -> Column:
     """An attribute's value as written in the element's start tag; null without the attribute."""
-    present = rf"\A{with_attribute(name)}"
     value = r"""(?:\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+))?"""
-    return F.when(element.rlike(present), F.regexp_extract(element, present + value, 1))
+    return captured(element, rf"\A{with_attribute(name)}{value}")
 
 
 def text(element: Column) -> Column:
@@ -175,22 +170,18 @@ def text(element: Column) -> Column:
 
 def decode_entities(encoded: Column) -> Column:
     """`encoded` with named and numeric entities decoded; unknown names stay as they are."""
-    by_name = F.from_json(F.lit(json.dumps(html5)), "map<string,string>")
 
     def decoded(piece: Column) -> Column:
-        digits = F.regexp_extract(piece, "[0-9a-fA-F]+", 0)
+        hexadecimal = captured(piece, r"\A&#[xX]0*([0-9a-fA-F]{1,6});?\z")
+        number = F.coalesce(F.conv(hexadecimal, 16, 10), captured(piece, "#([0-9]+)"))
         return (
-            F.when(piece.rlike(r"\A&#[xX]0*[0-9a-fA-F]{1,6};?\z"), _character(F.conv(digits, 16, 10)))
-            .when(piece.rlike(r"\A&#[0-9]"), _character(digits))
-            .when(
-                piece.startswith("&"),
-                F.coalesce(F.try_element_at(by_name, F.substr(piece, F.lit(2))), piece),
-            )
-            .otherwise(piece)
+            F.when(~piece.startswith("&"), piece)
+            .when(~piece.startswith("&#"), F.coalesce(_named_character(piece), piece))
+            .otherwise(bind(number.try_cast("int"), _character))
         )
 
     def decode(source: Column) -> Column:
-        pieces = F.regexp_extract_all(source, F.lit(f"{_ENTITY}|&|[^&]++"), 0)
+        pieces = F.regexp_extract_all(source, F.lit(f"{_ENTITY}|&|[^&]+"), 0)
         return F.when(
             source.contains("&"), F.array_join(F.transform(pieces, decoded), "")
         ).otherwise(source)
@@ -198,18 +189,57 @@ def decode_entities(encoded: Column) -> Column:
     return bind(encoded, decode)
 
 
-def _character(decimal: Column) -> Column:
+def _cell_texts(row: Column) -> Column:
+    """The texts of a row's cells, each as often as the cell has columns.
+
+    Most cells hold nothing but a clean text. Those are cut out without their tag and need no
+    further work; the others are cut out as elements.
+    """
+    cell, end = tag("t[dh]"), tag("/?t[dh]")
+    one_column = rf"<t[dh]>|(?={cell})(?!{with_attribute('colspan')}){_TAG}"
+    before_text = rf"\s*+(?>{one_column})(?={_CLEAN_TEXT}</[tT][dhDH]>)"
+    before_element = rf"{_up_to(cell)}(?={_TAG})"
+    element = rf"(?={cell}){_TAG}{_up_to(end)}"
+    pattern = rf"\G(?>{before_text}|{before_element})({element}|{_CLEAN_TEXT})"
+
+    def texts(piece: Column) -> Column:
+        span = F.greatest(attribute(piece, "colspan").try_cast("int"), F.lit(1))
+        return F.when(
+            piece.startswith("<"), F.array_repeat(text(piece), F.least(span, F.lit(_WIDEST_SPAN)))
+        ).otherwise(F.array(F.when(piece != "", piece)))
+
+    return F.flatten(F.transform(F.regexp_extract_all(row, F.lit(pattern), 1), texts))
+
+
+def _named_character(entity: Column) -> Column:
+    """What an entity such as '&amp;' stands for, or null."""
+    by_initial = F.from_json(F.lit(_entities_by_initial()), "map<string,map<string,string>>")
+    return F.try_element_at(F.try_element_at(by_initial, F.substring(entity, 2, 1)), entity)
+
+
+@cache
+def _entities_by_initial() -> str:
+    """The named entities as JSON, in short groups because Spark searches a map entry by entry."""
+    groups: dict[str, dict[str, str]] = {}
+    for name, characters in html5.items():
+        groups.setdefault(name[0], {})[f"&{name}"] = characters
+    return json.dumps(groups)
+
+
+def _character(point: Column) -> Column:
     """The character with this code point, or the replacement character if there is none."""
-    point = decimal.try_cast("int")
     valid = point.between(1, sys.maxunicode) & ~point.between(0xD800, 0xDFFF)
-    return F.when(valid, F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32")).otherwise(
-        "\N{REPLACEMENT CHARACTER}"
+    character = F.translate(
+        F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32"),
+        _WINDOWS_CODES.decode("latin-1"),
+        _WINDOWS_CODES.decode("cp1252", "replace"),
     )
+    return F.when(valid, character).otherwise("\N{REPLACEMENT CHARACTER}")
 
 
 def _up_to(stop: str) -> str:
     """A pattern for the markup before the next place, outside any tag, where `stop` matches."""
-    return rf"(?:[^<]++|(?!{stop})(?:{_NOT_TEXT}|<))*+"
+    return rf"(?:[^<]+|(?!{stop})(?:{_NOT_TEXT}|<))*+"
 
 
 def _stretches(markup: Column, start: str, stop: str | None = None) -> Column:
@@ -223,7 +253,7 @@ def _stretch_pattern(start: str, stop: str) -> str:
 
 def _paired_tag(name: str) -> str:
     """A selector for the start and end tags of one name, other than those that close themselves."""
-    return rf"{tag(f'/?{name}')}{_TAG_REST}(?<![\s\"']/>)(?<!<(?i:{name})/>)"
+    return rf"{tag(f'/?{name}')}(?!/>){_TAG_REST}(?<![\s\"']/>)"
 
 
 def _is_end_tag(piece: Column) -> Column:
@@ -237,7 +267,19 @@ def _first_unpaired(closes: Column) -> Column:
 
 
 def _leading_element(markup: Column) -> Column:
-    """The element with whose start tag `markup` begins; null if `markup` does not close it."""
+    """The element with whose start tag `markup` begins; null if `markup` does not close it.
+
+    One pattern covers the usual element, whose own name is nested in it at most one level deep.
+    """
+    own_tag = _paired_tag(r"\k<name>")
+    between = _up_to(own_tag)
+    content = rf"{between}(?:(?!</){own_tag}{between}(?=</){own_tag}{between})*+"
+    shallow = rf"\A((?=<(?<name>[\w:-]++))(?!{tag(_VOID_NAMES)}){own_tag}{content})</"
+    return F.coalesce(captured(markup, shallow), _deep_element(markup))
+
+
+def _deep_element(markup: Column) -> Column:
+    """`_leading_element` for any depth: the tags of its name are paired up by counting."""
     name = F.regexp_extract(markup, r"\A<([\w:-]+)", 1)
     own_tag = _paired_tag("%1$s")
     has_content = F.rlike(markup, F.format_string(rf"\A(?!{tag(_VOID_NAMES)}){own_tag}", name))

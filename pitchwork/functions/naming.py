@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LOG_FILE = r"(?s)\A(.+)_([^_]+)_h2h\.csv\z"
+_LOG_SUFFIX = "_h2h.csv"
 
 
 def base_name(path: Column) -> Column:
@@ -15,14 +15,17 @@ def base_name(path: Column) -> Column:
 
 def log_file_name(team: Column, season: Column) -> Column:
     """The file of a club's match log for one season."""
-    return F.format_string("%s_%s_h2h.csv", _underscored(team), season)
+    return F.format_string(f"%s_%s{_LOG_SUFFIX}", _underscored(team), season)
 
 
 def log_file_owner(path: Column) -> tuple[Column, Column]:
-    """The club and season that a match log's path names; both null if it is misnamed."""
-    name = F.when(base_name(path).rlike(_LOG_FILE), base_name(path))
-    team = F.replace(F.regexp_extract(name, _LOG_FILE, 1), F.lit("_"), F.lit(" "))
-    return team, F.regexp_extract(name, _LOG_FILE, 2)
+    """The club and season of a path ending in `<club>_<season>_h2h.csv`, else two nulls."""
+    name = base_name(path)
+    after_club = F.substring_index(name, "_", -2)
+    club_length = F.length(name) - F.length(after_club) - 1
+    is_log = after_club.endswith(_LOG_SUFFIX) & (after_club != _LOG_SUFFIX) & (club_length > 0)
+    club = F.replace(F.left(name, club_length), F.lit("_"), F.lit(" "))
+    return F.when(is_log, club), F.when(is_log, F.substring_index(after_club, "_", 1))
 
 
 def match_file_name(match_date: Column, home: Column, away: Column) -> Column:

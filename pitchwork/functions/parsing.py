@@ -1,6 +1,7 @@
 """Typed values from scraped text. Unreadable text gives null, never an error.
 
-No result depends on the session's time zone or ANSI mode.
+No result depends on the session's time zone or ANSI mode. Each reader first tries the form that
+nearly all cells have, which spares them the cleaning.
 """
 
 from __future__ import annotations
@@ -10,13 +11,15 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pitchwork.functions.text import captured
+
 _PLAIN_DECIMAL = r"\A[0-9]{1,15}+(?:\.[0-9]++)?+\z"
-_DECIMAL = r"(?U)\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _YEAR = r"(?!0000)[0-9]{4}"
-_ISO_DATE = rf"(?U)\A\s*+({_YEAR}-[0-9]{{2}}-[0-9]{{2}})\s*+\z"
-_DAY_FIRST_DATE = rf"(?U)\A\s*+([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR})\s*+\z"
-_ISO_DAY = rf"\A{_YEAR}-\d\d-\d\d"
-_ISO_TIME = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+_ISO_DAY = rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}"
+_DAY_FIRST = rf"([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR})"
+_ISO_MINUTE = rf"{_ISO_DAY}[T ]\d\d:\d\d"
+_ISO_SECOND = rf"{_ISO_MINUTE}:\d\d(?:\.\d+)?"
 _ISO_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _SCORE_SEPARATOR = "[-–]"
 _MICROS_PER_DAY = 86_400_000_000
@@ -24,19 +27,17 @@ _MICROS_PER_DAY = 86_400_000_000
 
 def finite(value: Column) -> Column:
     """`value`, or null where it is NaN or infinite."""
-    return F.when(F.abs(value) < math.inf, value)
+    # This remainder keeps a finite number and is NaN for all others, with `value` computed once.
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def to_number(text: Column) -> Column:
     """A finite decimal literal, which may be padded and hold thousands separators.
 
-    A bare cast would also accept '1d', 'nan' and 'inf'. Nearly all cells are plain digits, and
-    those are spared the cleaning.
+    A bare cast would also accept '1d', 'nan' and 'inf'.
     """
-    cleaned = F.regexp_replace(text, r"(?U)[\s,]", "").try_cast("double")
-    return F.when(text.rlike(_PLAIN_DECIMAL), text.cast("double")).when(
-        F.replace(text, F.lit(",")).rlike(_DECIMAL), finite(cleaned)
-    )
+    cleaned = _unpadded(F.replace(text, F.lit(",")), _DECIMAL).cast("double")
+    return F.when(text.rlike(_PLAIN_DECIMAL), text.cast("double")).otherwise(finite(cleaned))
 
 
 def is_number(text: Column) -> Column:
@@ -46,22 +47,26 @@ def is_number(text: Column) -> Column:
 
 def to_date(text: Column) -> Column:
     """A real day written as yyyy-MM-dd or, day first, as d/M/yyyy."""
-    iso = F.when(text.rlike(_ISO_DATE), F.regexp_extract(text, _ISO_DATE, 1)).when(
-        text.rlike(_DAY_FIRST_DATE), F.regexp_replace(text, _DAY_FIRST_DATE, "$3-$2-$1")
-    )
-    return iso.try_cast("date")
+    written = _unpadded(text, f"{_ISO_DAY}|{_DAY_FIRST}")
+    year_first = F.regexp_replace(written, _DAY_FIRST, "$3-$2-$1")
+    return F.when(text.rlike(rf"\A{_ISO_DAY}\z"), text).otherwise(year_first).try_cast("date")
 
 
 def to_instant(text: Column) -> Column:
     """An ISO 8601 time. Without an offset it is UTC, and a bare day means its midnight."""
     text = F.trim(text)
-    zoned = (
-        F.when(text.rlike(rf"{_ISO_DAY}{_ISO_TIME}{_ISO_OFFSET}\z"), text)
-        .when(text.rlike(rf"{_ISO_DAY}{_ISO_TIME}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"{_ISO_DAY}\z"), F.concat(text, F.lit("T00:00Z")))
+
+    def reads(pattern: str) -> Column:
+        return text.rlike(rf"\A(?:{pattern})\z")
+
+    in_full = (
+        F.when(reads(_ISO_SECOND + _ISO_OFFSET), text)
+        .when(reads(_ISO_MINUTE + _ISO_OFFSET), F.regexp_replace(text, _ISO_MINUTE, "$0:00"))
+        .when(reads(_ISO_SECOND), F.concat(text, F.lit("Z")))
+        .when(reads(_ISO_MINUTE), F.concat(text, F.lit(":00Z")))
+        .when(reads(_ISO_DAY), F.concat(text, F.lit("T00:00:00Z")))
     )
-    with_seconds = F.regexp_replace(zoned, r"\A(.{16})(?!:)", "$1:00")
-    return with_seconds.try_cast("timestamp_ltz")
+    return in_full.try_cast("timestamp_ltz")
 
 
 def score_goals(score: Column) -> tuple[Column, Column]:
@@ -73,13 +78,14 @@ def score_goals(score: Column) -> tuple[Column, Column]:
 def pass_counts(text: Column) -> tuple[Column, Column]:
     """Completed and attempted passes of a text such as '31/44 (70%)'."""
     pattern = r"\A *([0-9]+)/([0-9]+)"
-    readable = F.when(text.rlike(pattern), text)
-    return (
-        F.regexp_extract(readable, pattern, 1).cast("double"),
-        F.regexp_extract(readable, pattern, 2).cast("double"),
-    )
+    return captured(text, pattern, 1).cast("double"), captured(text, pattern, 2).cast("double")
 
 
 def utc_day(instant: Column) -> Column:
     """The day in UTC on which `instant` falls."""
     return F.date_from_unix_date(F.floor(F.unix_micros(instant) / _MICROS_PER_DAY).cast("int"))
+
+
+def _unpadded(text: Column, pattern: str) -> Column:
+    """`text` without white space at its ends if that matches `pattern`, else null."""
+    return captured(text, rf"(?U)\A\s*+({pattern})\s*+\z")

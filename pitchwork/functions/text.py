@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from pitchwork.functions.arrays import bind
 
 
+def captured(text: Column, pattern: str, group: int = 1) -> Column:
+    """A group of the first match of `pattern`; null, not empty, if there is no match."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+
+
 def strip(text: Column) -> Column:
     """`text` without white space at either end."""
     return F.regexp_replace(text, r"(?U)\A\s+|(?<!\s)\s++\z", "")

@@ -11,12 +11,12 @@ from pitchwork.sources.scratch import materialize
 
 def csv_header_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every landed stat file whether it can be merged."""
-    return quality.header_gate(RawTables(spark, data_dir).landed_files())
+    return quality.header_gate(RawTables(spark, data_dir).read("landed_files"))
 
 
 def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stat files whose columns differ from those usual for their kind."""
-    headers = quality.stat_file_headers(RawTables(spark, data_dir).landed_files())
+    headers = quality.stat_file_headers(RawTables(spark, data_dir).read("landed_files"))
     return quality.schema_drift(materialize(headers))
 
 

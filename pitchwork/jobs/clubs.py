@@ -14,23 +14,26 @@ from pitchwork.sources.warehouse import Warehouse
 
 def fixtures_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one typed fixture list from the newest scrape of every schedule."""
-    stored = stages.store_fixture_master(RawTables(spark, data_dir), Warehouse(spark, out_dir))
+    fixture_rows = RawTables(spark, data_dir).read("fixture_rows")
+    stored = stages.store_fixture_master(fixture_rows, Warehouse(spark, out_dir))
     return stored.select("row_id", *fixtures.FIXTURE_COLUMNS)
 
 
 def h2h_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every meeting once, although both clubs' logs report it."""
-    stored = stages.store_meeting_master(RawTables(spark, data_dir), Warehouse(spark, out_dir))
-    return stored.select(*meetings.MEETING_COLUMNS)
+    log_lines = RawTables(spark, data_dir).read("match_logs")
+    return stages.store_meeting_master(log_lines, Warehouse(spark, out_dir))
 
 
-def fixture_h2h_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fixture_h2h_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Show for every fixture how the two clubs had done against each other until then."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
     concurrently(
         spark,
-        lambda: stages.store_fixture_master(raw, warehouse),
-        lambda: stages.store_meeting_master(raw, warehouse),
+        lambda: stages.store_fixture_master(raw.read("fixture_rows"), warehouse),
+        lambda: stages.store_meeting_master(raw.read("match_logs"), warehouse),
     )
     return stages.stored_fixture_history(warehouse)
 
@@ -54,7 +57,7 @@ def team_form_before_fixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the clubs of every league and season, with expected goals beside the real ones."""
-    return fixtures.league_tables(_fixtures(spark, data_dir))
+    return fixtures.standings(materialize(fixtures.season_records(_fixtures(spark, data_dir))))
 
 
 def team_attack_defence_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +65,12 @@ def team_attack_defence_ratings(spark: SparkSession, data_dir: str) -> DataFrame
     return ratings.attack_and_defence(_meetings(spark, data_dir))
 
 
+def fixture_goal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the goals and clean sheets of the coming fixtures, even for clubs that never met."""
+    club_ratings = materialize(team_attack_defence_ratings(spark, data_dir))
+    return ratings.with_goal_forecasts(fixtures.upcoming(_fixtures(spark, data_dir)), club_ratings)
+
+
 def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each club's Elo rating through the months."""
     return ratings.monthly_elo(_meetings(spark, data_dir))

@@ -11,6 +11,7 @@ from pitchwork.operators.joins import without
 from pitchwork.plans import fixtures, game, search_links, work_lists
 from pitchwork.plans.match_pages import MATCH_KEY
 from pitchwork.settings import (
+    FACTS_SITE,
     LAST_FINISHED_SEASON,
     LOG_SEASONS,
     PLAYER_BATCH_SIZE,
@@ -48,6 +49,15 @@ def match_work_list(
     return work_lists.matches(schedule, raw.read("saved_files"), site_address)
 
 
+def player_work_list(
+    spark: SparkSession, data_dir: str, scores_site: str = SCORES_SITE, facts_site: str = FACTS_SITE
+) -> DataFrame:
+    """List the players whose figures have not been saved yet, with the searches that find them."""
+    raw = RawTables(spark, data_dir)
+    pending = work_lists.players(_directory(raw), raw.read("saved_files"))
+    return work_lists.with_player_searches(pending, scores_site, facts_site)
+
+
 def player_work_batch(
     spark: SparkSession,
     data_dir: str,
@@ -64,8 +74,9 @@ def player_work_batch(
     pending = work_lists.players(_directory(raw), raw.read("saved_files"))
     if done.exists():
         pending = without(pending, done.read(), ["player_id"])
-    linked = search_links.found(search_links.players_by_full_name(pending, raw.read("search_pages")))
-    batch = search_links.with_url(linked, site_address).orderBy("player_id").limit(batch_size)
+    answered = search_links.players_by_full_name(pending, raw.read("search_pages"))
+    linked = search_links.with_url(search_links.found(answered), site_address)
+    batch = linked.orderBy("player_id").limit(batch_size)
     position = F.row_number().over(Window.orderBy("player_id"))
     return done.append(
         batch.select("player_id", position.alias("batch_position"), "full_name", "file_name", "url")
@@ -96,7 +107,9 @@ def player_link_by_surname(
     )
 
 
-def player_link_first_hit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def player_link_first_hit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Take the facts site's first hit for each player."""
     raw = RawTables(spark, data_dir)
     players = _directory(raw).select("player_id", "full_name")
@@ -112,12 +125,12 @@ def match_link_by_teams(
     site_address: str = SCORES_SITE,
 ) -> DataFrame:
     """Find the pages of the matches on the work list; those found in earlier runs are kept."""
-    warehouse = Warehouse(spark, out_dir)
+    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
     done = warehouse.table("match_links")
     pending = match_work_list(spark, data_dir, season, site_address).select(*MATCH_KEY)
     if done.exists():
         pending = without(pending, done.read(), MATCH_KEY)
-    answered = search_links.matches_by_teams(pending, RawTables(spark, data_dir).read("search_pages"))
+    answered = search_links.matches_by_teams(pending, raw.read("search_pages"))
     linked = _report_misses(answered, warehouse, "matches_by_teams")
     done.append(search_links.with_url(linked, site_address).select(*MATCH_KEY, "page_id", "url"))
     return done.read()

@@ -9,7 +9,7 @@ from pitchwork.plans import fixtures, game, head_to_head, meetings
 from pitchwork.settings import LEADERBOARD_SIZE
 from pitchwork.sources import api_replies
 from pitchwork.sources.raw import RawTables
-from pitchwork.sources.scratch import cached, materialize
+from pitchwork.sources.scratch import cached
 from pitchwork.sources.warehouse import Warehouse
 
 
@@ -25,14 +25,16 @@ def gameweek_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Store the gameweeks of every player's newest history; new API fields become text columns."""
     warehouse = Warehouse(spark, out_dir)
     fetches = RawTables(spark, data_dir).read("api_histories")
-    with cached(game.parse_whole_histories(fetches)) as histories:
-        warehouse.report("players_without_history", game.players_without_history(histories))
-        gameweeks = materialize(game.whole_gameweeks(histories))
-    stored = warehouse.table("gameweek_history").replace(spread(gameweeks, "other_fields"))
+    with cached(game.best_histories(game.parse_whole_histories(fetches))) as best:
+        warehouse.report("players_without_history", game.players_without_history(best))
+        gameweeks = spread(game.whole_gameweeks(best), "other_fields")
+        stored = warehouse.table("gameweek_history").replace(gameweeks)
     return stored.select("player_id", "entry_no", *game.ENTRY_FIELDS)
 
 
-def player_price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def player_price_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store from when to when each player had which price and club."""
     periods = game.price_periods(_snapshots(spark, data_dir))
     return Warehouse(spark, out_dir).table("player_price_history").replace(periods)
@@ -47,12 +49,13 @@ def player_gameweek_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gameweek_proxy_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of the points really awarded the models' scoring rule explains."""
-    return game.proxy_points(
-        _gameweeks(spark, data_dir, *game.SCORED_FIELDS), game.directory(_snapshots(spark, data_dir))
-    )
+    gameweeks = _gameweeks(spark, data_dir, *game.SCORED_FIELDS)
+    return game.proxy_points(gameweeks, game.directory(_snapshots(spark, data_dir)))
 
 
-def best_value_players(spark: SparkSession, data_dir: str, count: int = LEADERBOARD_SIZE) -> DataFrame:
+def best_value_players(
+    spark: SparkSession, data_dir: str, count: int = LEADERBOARD_SIZE
+) -> DataFrame:
     """Name the players of each league who have earned the most points for their price."""
     gameweeks = _gameweeks(spark, data_dir, "fixture", "total_points", "minutes")
     return game.best_value(gameweeks, game.directory(_snapshots(spark, data_dir)), count)
@@ -63,7 +66,7 @@ def next_fixture_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     return head_to_head.next_opponents(
         game.directory(_snapshots(spark, data_dir)),
-        fixtures.current(raw.read("fixture_rows")),
+        fixtures.upcoming(fixtures.current(raw.read("fixture_rows"))),
         meetings.history(raw.read("match_logs")),
     )
 

@@ -23,7 +23,7 @@ from pitchwork.sources.warehouse import StoredTable, Warehouse
 def csv_folder_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the cells of all CSV files in one table, whatever columns each file has."""
     warehouse = Warehouse(spark, out_dir)
-    files = RawTables(spark, data_dir).landed_files().where(csv_files.is_csv(F.col("path")))
+    files = RawTables(spark, data_dir).read("landed_files").where(csv_files.is_csv(F.col("path")))
     with cached(csv_files.parse(files)) as parsed:
         warehouse.report("csv_files", parsed.select("path", "problem"))
         return warehouse.table("csv_cells").replace(csv_files.cells(parsed))
@@ -42,10 +42,12 @@ def season_folders_consolidate(
     return stored.select("*", F.explode_outer("stats").alias("stat", "value")).drop("stats")
 
 
-def legacy_folders_consolidate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Do the same for the older folders, whose files share only the player's name."""
-    warehouse = Warehouse(spark, out_dir)
-    with cached(season_folders.legacy_files(RawTables(spark, data_dir).landed_files())) as parsed:
+def legacy_folders_consolidate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Merge the older folders, whose files share only the player's name, into a wide master."""
+    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
+    with cached(season_folders.legacy_files(raw.read("landed_files"))) as parsed:
         files = materialize(season_folders.with_player_column(parsed))
     warehouse.report("legacy_files", files.select("path", "problem"))
     players = materialize(season_folders.consolidate_legacy(files))

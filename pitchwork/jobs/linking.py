@@ -5,8 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchwork.plans import appearances, fixtures, game, identities, meetings, player_seasons
+from pitchwork.jobs import stages
+from pitchwork.plans import (
+    appearances,
+    fixtures,
+    game,
+    head_to_head,
+    identities,
+    meetings,
+    player_seasons,
+)
 from pitchwork.sources.raw import RawTables
+from pitchwork.sources.scratch import materialize
+from pitchwork.sources.warehouse import Warehouse
 
 
 def directory_stats_link(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +50,26 @@ def team_alias_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
         "game": directory.select("team_name").where(F.col("team_name") != game.UNKNOWN),
     }
     return identities.club_aliases(raw.read("squads").select("team"), mentions)
+
+
+def player_h2h_features_resolved(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store the head-to-head features after giving every club one name in all sources.
+
+    A player whose club is misspelt then has its record instead of zeros, and a meeting that two
+    logs spell differently counts once. The table takes the place of `player_h2h_features`.
+    """
+    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
+    aliases = materialize(team_alias_resolution(spark, data_dir))
+
+    def renamed(rows: DataFrame, *columns: str) -> DataFrame:
+        return identities.with_club_names(rows, aliases, *columns)
+
+    master = renamed(player_seasons.consolidate(raw.read("season_stats")), "squad")
+    schedule = renamed(fixtures.current(raw.read("fixture_rows")), "home", "away")
+    reports = renamed(meetings.reports(raw.read("match_logs")), "team", "opponent")
+    met = meetings.first_reports(meetings.with_pair(reports))
+    club_seasons = head_to_head.club_seasons(head_to_head.fixture_history(schedule, met))
+    features = player_seasons.h2h_features(master, club_seasons)
+    return warehouse.table(stages.H2H_FEATURES).replace(features, ["season"])

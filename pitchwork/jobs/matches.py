@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchwork.plans import appearances
 from pitchwork.sources.raw import RawTables
+from pitchwork.sources.scratch import materialize
 from pitchwork.sources.warehouse import Warehouse
 
 
@@ -22,7 +23,8 @@ def player_opponent_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_match_season_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum appearances up to seasons, with rates and the player's share of the club's chances."""
-    return appearances.season_rates(_deliveries(spark, data_dir))
+    rates = materialize(appearances.season_rates(_deliveries(spark, data_dir)))
+    return appearances.with_club_share(rates)
 
 
 def formation_matchups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchwork.jobs import stages
 from pitchwork.operators.columns import gather, spread
 from pitchwork.operators.joins import without
 from pitchwork.plans import (
@@ -70,18 +71,31 @@ def stat_pages_harvest(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def schedule_pages_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stat_pages_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the player master straight from the newest saved pages, ready for the later stages."""
+    warehouse = Warehouse(spark, out_dir)
+    tables = stat_pages.tables_anywhere(_table_pages(spark, data_dir))
+    with _reported(tables, warehouse, "master_pages"):
+        stat_rows = stat_pages.as_stat_rows(tables)
+    return stages.store_player_master(stat_rows, warehouse)
+
+
+def schedule_pages_extract(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store a typed fixture list straight from the schedule pages."""
     warehouse = Warehouse(spark, out_dir)
     tables = schedule_pages.fixture_tables(_table_pages(spark, data_dir))
     with _reported(tables, warehouse, "page_fixtures"):
-        ordered = schedule_pages.typed_fixtures(tables).orderBy(
-            "season", F.asc_nulls_last("wk"), "page_id", "row_no"
+        return warehouse.table("page_fixtures").replace(
+            schedule_pages.typed_fixtures(tables),
+            order_by=["season", F.asc_nulls_last("wk"), "page_id", "row_no"],
         )
-        return warehouse.table("page_fixtures").replace(ordered)
 
 
-def schedule_pages_harvest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def schedule_pages_harvest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store each season's schedule as printed, for the collector of match pages to work through."""
     warehouse = Warehouse(spark, out_dir)
     tables = schedule_pages.schedule_tables(_table_pages(spark, data_dir))
@@ -91,7 +105,9 @@ def schedule_pages_harvest(spark: SparkSession, data_dir: str, out_dir: str | No
     return stored.select(*printed.drop("other_columns").columns)
 
 
-def match_log_pages_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def match_log_pages_extract(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Add the logs that are neither saved nor stored yet, and return all stored ones."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
     logs = warehouse.table("page_match_logs")
@@ -100,8 +116,7 @@ def match_log_pages_extract(spark: SparkSession, data_dir: str, out_dir: str | N
         missing = work_lists.unsaved(tables, raw.read("saved_files"), "h2h")
         if logs.exists():
             missing = without(missing, logs.read(), ["file_name"])
-        lines = schedule_pages.log_lines(missing).orderBy("season", "team", "line_no")
-        logs.append(lines, ["season"])
+        logs.append(schedule_pages.log_lines(missing), ["season"], order_by=["team", "line_no"])
     return logs.read().drop("team", "season")
 
 
@@ -110,11 +125,13 @@ def match_formations(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_pages.formations(RawTables(spark, data_dir).read("match_pages"))
 
 
-def match_pages_harvest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def match_pages_harvest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store every player's figures from the match pages, sorted by match for quick lookup."""
     players = match_pages.player_figures(RawTables(spark, data_dir).read("match_pages"))
-    ordered = players.orderBy(*match_pages.MATCH_KEY, "player_no")
-    return Warehouse(spark, out_dir).table("page_match_players").replace(ordered)
+    table = Warehouse(spark, out_dir).table("page_match_players")
+    return table.replace(players, order_by=[*match_pages.MATCH_KEY, "player_no"])
 
 
 def player_heatmap_centres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +156,7 @@ def _table_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 @contextmanager
 def _reported(tables: DataFrame, warehouse: Warehouse, name: str) -> Iterator[None]:
     """Report the `tables` that have a problem, and keep all of them parsed for the block."""
+    identity = [column for column in ("page_id", "season", "table_id") if column in tables.columns]
     with cached(tables):
-        identity = [column for column in ("page_id", "season", "table_id") if column in tables.columns]
         warehouse.report(name, tables.select(*identity, "problem"))
         yield

@@ -11,26 +11,33 @@ from pitchwork.sources.raw import RawTables
 from pitchwork.sources.warehouse import Warehouse
 
 
-def player_season_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def player_season_master(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Merge the six scraped stat tables into one typed row per player, club and season."""
-    return stages.store_player_master(RawTables(spark, data_dir), Warehouse(spark, out_dir))
+    stat_rows = RawTables(spark, data_dir).read("season_stats")
+    return stages.store_player_master(stat_rows, Warehouse(spark, out_dir))
 
 
 def player_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store per-90 rates, performance against expectation and a position for every season."""
     warehouse = Warehouse(spark, out_dir)
-    stages.store_player_master(RawTables(spark, data_dir), warehouse)
+    stages.store_player_master(RawTables(spark, data_dir).read("season_stats"), warehouse)
     return stages.store_player_features(warehouse)
 
 
-def player_h2h_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def player_h2h_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store season features that include how the player's club fares against its opponents."""
     warehouse = Warehouse(spark, out_dir)
     stages.store_h2h_inputs(RawTables(spark, data_dir), warehouse)
     return stages.store_h2h_features(warehouse)
 
 
-def xg_overperformers(spark: SparkSession, data_dir: str, count: int = LEADERBOARD_SIZE) -> DataFrame:
+def xg_overperformers(
+    spark: SparkSession, data_dir: str, count: int = LEADERBOARD_SIZE
+) -> DataFrame:
     """Name the best and worst finishers of each season and position."""
     return leaderboards.against_expected_goals(_features(spark, data_dir), count)
 

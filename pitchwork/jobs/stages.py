@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchwork.errors import ValidationError
+from pitchwork.functions.football import or_zero
 from pitchwork.models import datasets, encoding
 from pitchwork.models.datasets import TEST, TRAIN
 from pitchwork.models.evaluation import held_out_error
@@ -62,24 +63,29 @@ def ranking_table(warehouse: Warehouse, model_name: str) -> StoredTable:
     return warehouse.table(f"predict_{model_name}_report")
 
 
-def store_player_master(raw: RawTables, warehouse: Warehouse) -> DataFrame:
-    """Consolidate the scraped stat tables and store them by season."""
-    stat_rows = raw.read("season_stats")
+def store_player_master(stat_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Consolidate the rows of the scraped stat tables and store them by season."""
     return warehouse.table(PLAYER_MASTER).replace(
-        player_seasons.consolidate(stat_rows),
+        player_seasons.consolidate(stat_rows, F.count("*").alias("rows_kept")),
         ["season"],
-        notes={"rows_dropped": stat_rows.where(~player_seasons.is_player_row()).count()},
+        counts={"rows_dropped": stat_rows.count() - or_zero(F.sum("rows_kept"))},
+        only_counted=["rows_kept"],
         omit_if_empty=[*player_seasons.PLAYER_KEY, *player_seasons.FIGURES],
     )
 
 
 def consolidated_folders(raw: RawTables, warehouse: Warehouse, seasons: Sequence[str]) -> DataFrame:
     """Merge the landed season folders, reporting skipped files and missing folders."""
-    files = raw.landed_files()
+    files = raw.read("landed_files")
     with cached(season_folders.current_files(files, seasons)) as parsed:
-        skipped = parsed.select("path", "problem").union(season_folders.missing_folders(files, seasons))
-        warehouse.report("season_files", skipped)
-        return materialize(season_folders.consolidate(parsed))
+        missing = season_folders.missing_folders(files, seasons)
+        skipped = parsed.select("path", "problem").union(missing)
+        _, players = concurrently(
+            raw.spark,
+            partial(warehouse.report, "season_files", skipped),
+            partial(materialize, season_folders.consolidate(parsed)),
+        )
+    return players
 
 
 def store_folder_master(raw: RawTables, warehouse: Warehouse, seasons: Sequence[str]) -> DataFrame:
@@ -93,43 +99,46 @@ def store_folder_master(raw: RawTables, warehouse: Warehouse, seasons: Sequence[
 
 def store_player_features(warehouse: Warehouse) -> DataFrame:
     """Derive the feature table from the stored player master."""
-    master = warehouse.table(PLAYER_MASTER).read()
     return warehouse.table(PLAYER_FEATURES).replace(
-        player_seasons.features(master),
+        player_seasons.features(warehouse.table(PLAYER_MASTER).read(), "pos"),
         ["season"],
-        notes={"rows_without_pos": master.where(F.col("pos").isNull()).count()},
+        counts={"rows_without_pos": F.count_if(F.col("pos").isNull())},
+        only_counted=["pos"],
     )
 
 
-def store_fixture_master(raw: RawTables, warehouse: Warehouse) -> DataFrame:
-    """Clean the newest schedules and store them by season and week."""
+def store_fixture_master(fixture_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Clean the newest schedules and store them in the order of season and week."""
     no_goals = F.col("home_goals").isNull() | F.col("away_goals").isNull()
     return warehouse.table(FIXTURE_MASTER).replace(
-        fixtures.current(raw.read("fixture_rows")).orderBy("season", F.asc_nulls_last("wk"), "row_id"),
+        fixtures.current(fixture_rows),
+        order_by=["season", F.asc_nulls_last("wk"), "row_id"],
         counts={
             "unreadable_dates": F.count(F.when(F.col("match_date").isNull(), F.col("date_text"))),
             "unreadable_scores": F.count(F.when(no_goals, F.col("score"))),
         },
+        only_counted=["date_text", "score"],
     )
 
 
-def store_meeting_master(raw: RawTables, warehouse: Warehouse) -> DataFrame:
-    """Unite the match logs and store the meetings by season and date."""
-    log_lines = raw.read("match_logs").drop("landed_at")
-    counted = meetings.first_reports(meetings.reports(log_lines), reports=F.count("*"))
-    _, stored = concurrently(
-        raw.spark,
-        lambda: warehouse.report(
-            "match_log_files",
-            meetings.file_problems(log_lines),
-            misnamed_files=F.count_if(F.col("problem") == meetings.MISNAMED),
-            unreadable_dates=F.sum("unreadable_dates"),
-        ),
-        lambda: warehouse.table(MEETING_MASTER).replace(
-            meetings.in_date_order(counted.select(*meetings.MEETING_COLUMNS, "reports")),
-            counts={"duplicates_removed": F.sum(F.col("reports") - 1)},
-        ),
+def store_meeting_master(log_lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Unite the match logs and store the meetings by season, in the order of their dates."""
+    report = partial(
+        warehouse.report,
+        "match_log_files",
+        meetings.file_problems(log_lines),
+        misnamed_files=F.count_if(F.col("problem") == meetings.MISNAMED),
+        unreadable_dates=F.sum("unreadable_dates"),
     )
+    store = partial(
+        warehouse.table(MEETING_MASTER).replace,
+        meetings.history(log_lines, duplicates=F.count("*") - 1),
+        ["season"],
+        order_by=meetings.STORED_ORDER,
+        counts={"duplicates_removed": F.sum("duplicates")},
+        only_counted=["duplicates"],
+    )
+    _, stored = concurrently(warehouse.spark, report, store)
     return stored
 
 
@@ -137,9 +146,9 @@ def store_h2h_inputs(raw: RawTables, warehouse: Warehouse) -> None:
     """Store the three masters that the head-to-head features are made from."""
     concurrently(
         raw.spark,
-        lambda: store_player_master(raw, warehouse),
-        lambda: store_fixture_master(raw, warehouse),
-        lambda: store_meeting_master(raw, warehouse),
+        partial(store_player_master, raw.read("season_stats"), warehouse),
+        partial(store_fixture_master, raw.read("fixture_rows"), warehouse),
+        partial(store_meeting_master, raw.read("match_logs"), warehouse),
     )
 
 
@@ -174,15 +183,20 @@ def store_dataset(warehouse: Warehouse, profile: Profile) -> DataFrame:
     return dataset_table(warehouse, profile).replace(encoded, ["split"], counts=sizes)
 
 
-def prepare_datasets(raw: RawTables, warehouse: Warehouse, *profiles: Profile) -> None:
-    """Run every stage from the raw tables up to the stored sets of these `profiles`."""
+def prepare_features(raw: RawTables, warehouse: Warehouse, *profiles: Profile) -> None:
+    """Run every stage from the raw tables up to the feature tables of these `profiles`."""
     feature_stages = {PLAYER_FEATURES: store_player_features, H2H_FEATURES: store_h2h_features}
     needed = {profile.feature_table for profile in profiles}
     if H2H_FEATURES in needed:
         store_h2h_inputs(raw, warehouse)
     else:
-        store_player_master(raw, warehouse)
+        store_player_master(raw.read("season_stats"), warehouse)
     concurrently(raw.spark, *(partial(feature_stages[table], warehouse) for table in needed))
+
+
+def prepare_datasets(raw: RawTables, warehouse: Warehouse, *profiles: Profile) -> None:
+    """Run every stage from the raw tables up to the stored sets of these `profiles`."""
+    prepare_features(raw, warehouse, *profiles)
     concurrently(raw.spark, *(partial(store_dataset, warehouse, profile) for profile in profiles))
 
 
@@ -227,7 +241,9 @@ def train_model(
     return model
 
 
-def store_ranking(warehouse: Warehouse, model_name: str, models: Warehouse | None = None) -> DataFrame:
+def store_ranking(
+    warehouse: Warehouse, model_name: str, models: Warehouse | None = None
+) -> DataFrame:
     """Rank the latest season's players with a saved model, export the CSV and log the leaders.
 
     The model knows its own profile, so it is always given the features that it was trained on.
@@ -235,13 +251,15 @@ def store_ranking(warehouse: Warehouse, model_name: str, models: Warehouse | Non
     model = PointsModel.load(model_table(models or warehouse, model_name))
     features = warehouse.table(PROFILES[model.settings.profile].feature_table).read()
     latest = features.where(F.col("season") == player_seasons.latest_season(features))
-    scored = materialize(model.predict(latest).select("stat_id", "player", "squad", PREDICTION))
-    ranked = number_rows(scored, [F.desc(PREDICTION), "stat_id"], "points_rank")
-
-    table = ranking_table(warehouse, model_name)
-    in_order = ranked.orderBy("points_rank")
-    for leader in in_order.take(LEADERBOARD_SIZE):
-        log.info(
-            "%2d. %s (%s) %.2f", leader.points_rank, leader.player, leader.squad, leader[PREDICTION]
-        )
-    return table.replace(ranked, notes={"csv": warehouse.export_csv(table.name, in_order)})
+    with cached(model.predict(latest).select("stat_id", "player", "squad", PREDICTION)) as scored:
+        ranked = number_rows(scored, [F.desc(PREDICTION), "stat_id"], "points_rank")
+
+    table, in_order = ranking_table(warehouse, model_name), ranked.orderBy("points_rank")
+    leaders, exported = concurrently(
+        warehouse.spark,
+        partial(in_order.take, LEADERBOARD_SIZE),
+        partial(warehouse.export_csv, table.name, in_order),
+    )
+    for row in leaders:
+        log.info("%2d. %s (%s) %.2f", row.points_rank, row.player, row.squad, row[PREDICTION])
+    return table.replace(ranked, notes={"csv": exported})

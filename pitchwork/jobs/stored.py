@@ -13,11 +13,21 @@ from pitchwork.models.profiles import BASE, profile_named
 from pitchwork.sources.warehouse import Warehouse
 
 
-def stored_table(spark: SparkSession, data_dir: str, table: str = stages.PLAYER_MASTER) -> DataFrame:
+def stored_table(
+    spark: SparkSession, data_dir: str, table: str = stages.PLAYER_MASTER
+) -> DataFrame:
     """Read the current version of a stored table or report."""
     return Warehouse(spark, data_dir).table(table).read()
 
 
+def stored_leftovers(
+    spark: SparkSession, data_dir: str, table: str = stages.PLAYER_MASTER
+) -> DataFrame:
+    """List the folders that a stored table no longer needs. Nothing is removed."""
+    paths = Warehouse(spark, data_dir).table(table).leftovers()
+    return spark.createDataFrame([(path,) for path in paths], "path string")
+
+
 def features_from_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the feature table from the stored player master."""
     return stages.store_player_features(Warehouse(spark, data_dir))
@@ -28,9 +38,11 @@ def h2h_features_from_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.store_h2h_features(Warehouse(spark, data_dir))
 
 
-def model_data_from_stored(spark: SparkSession, data_dir: str, profile: str = BASE.name) -> DataFrame:
+def model_data_from_stored(
+    spark: SparkSession, data_dir: str, profile: str = BASE.name
+) -> DataFrame:
     """Prepare a profile's training and test sets from its stored feature table."""
-    return stages.store_dataset(Warehouse(spark, data_dir), profile_named(profile)).drop("indicators")
+    return stages.store_dataset(Warehouse(spark, data_dir), profile_named(profile))
 
 
 def train_from_stored(
@@ -52,5 +64,5 @@ def predict_from_stored(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, model_name: str = BASE.name
 ) -> DataFrame:
     """Rank the latest season of the stored features with a saved model."""
-    models = Warehouse(spark, model_dir or data_dir)
-    return stages.store_ranking(Warehouse(spark, data_dir), model_name, models).orderBy("points_rank")
+    warehouse, models = Warehouse(spark, data_dir), Warehouse(spark, model_dir or data_dir)
+    return stages.store_ranking(warehouse, model_name, models).orderBy("points_rank")

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchwork.jobs import stages
-from pitchwork.operators.merging import Partitioning, by_hash, loads_by_time, upsert
+from pitchwork.operators.merging import Partitioning, by_hash, claim, loads_by_time, upsert
 from pitchwork.operators.numbering import number_rows
 from pitchwork.operators.picking import first_per_key
 from pitchwork.plans import fixtures, game, meetings, player_seasons, season_folders
 from pitchwork.plans.player_seasons import REFRESHED_FIGURES, SEASON_KEY
-from pitchwork.settings import RUNNING_SEASON
+from pitchwork.settings import HASH_BUCKETS, RUNNING_SEASON
 from pitchwork.sources import api_replies, csv_files
 from pitchwork.sources.raw import RawTables
 from pitchwork.sources.scratch import cached, materialize
@@ -26,55 +26,64 @@ def fixtures_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = 2
 ) -> DataFrame:
     """Merge all scrapes, in `loads` steps, into a table with the latest word on every pairing."""
-    warehouse = Warehouse(spark, out_dir)
-    current = warehouse.table("fixtures_current")
-    for load in loads_by_time(RawTables(spark, data_dir).read("fixture_rows"), "scraped_at", loads):
-        upsert(
-            warehouse.table("fixture_sightings"),
-            fixtures.sightings(load),
-            Partitioning("season", F.col("season")),
-            fixtures.once_per_scrape,
-            summary=(current, fixtures.latest_sighting),
-        )
+    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
+    current, ledger = warehouse.table("fixtures_current"), warehouse.table("fixtures_ledger")
+    by_season = Partitioning("season", F.col("season"))
+    for load in loads_by_time(raw.read("fixture_rows"), "scraped_at", loads):
+        seen = fixtures.sightings(load)
+        first_seen = claim(seen.select(*fixtures.SIGHTING_KEY), ledger, current)
+        counted = fixtures.with_scrape_counts(seen, first_seen)
+        upsert(current, counted, by_season, fixtures.latest_sighting)
     return current.read()
 
 
 def gameweek_history_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    loads: int = 2,
+    buckets: int = HASH_BUCKETS,
+) -> DataFrame:
+    """Merge all history fetches, in `loads` steps, so that late bonus points reach the table.
+
+    A fetch that was merged before is not parsed again.
+    """
+    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
+    current, ledger = warehouse.table("gameweeks_current"), warehouse.table("gameweeks_ledger")
+    by_player = by_hash(buckets, "player_id")
+    for load in loads_by_time(raw.read("api_histories"), "fetched_at", loads):
+        new = load.join(claim(load.select("fetch_id"), ledger, current), "fetch_id", "left_semi")
+        with cached(game.parse_histories(new, ["fixture", *game.REVISABLE_FIELDS])) as histories:
+            warehouse.report("history_fetches", api_replies.invalid(histories), current.version)
+            upsert(current, game.sightings(histories), by_player, game.latest_sighting)
+    return current.read().select(
+        "player_id", "fixture", "fetch_id", *game.REVISABLE_FIELDS, "fetch_count", "points_revised"
+    )
+
+
+def h2h_merge_new_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge all history fetches, in `loads` steps, so that late bonus points reach the table."""
-    warehouse = Warehouse(spark, out_dir)
-    current, partitioning = warehouse.table("gameweeks_current"), by_hash("player_id")
-    fetches = RawTables(spark, data_dir).read("api_histories")
-    with cached(game.parse_histories(fetches, ["fixture", *game.REVISABLE_FIELDS])) as histories:
-        warehouse.report("history_fetches", api_replies.invalid(histories))
-        for load in loads_by_time(histories, "fetched_at", loads):
-            upsert(
-                warehouse.table("gameweek_sightings"),
-                game.sightings(load),
-                partitioning,
-                game.once_per_fetch,
-                summary=(current, game.latest_sighting),
-            )
-    return current.read().drop(partitioning.name)
-
-
-def h2h_merge_new_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring new meetings and results from landed log files into the meeting master.
 
-    The master is built first if `out_dir` has none.
+    The master is built first if `out_dir` has none. Only the seasons that change are rewritten.
     """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
     master = warehouse.table(stages.MEETING_MASTER)
     if not master.exists():
-        stages.store_meeting_master(raw, warehouse)
+        stages.store_meeting_master(raw.read("match_logs"), warehouse)
     path = F.col("path")
-    files = raw.landed_files().where(meetings.is_log_file(path) & csv_files.is_csv(path))
+    files = raw.read("landed_files").where(meetings.is_log_file(path) & csv_files.is_csv(path))
     with cached(csv_files.parse(files)) as parsed:
         warehouse.report("landed_log_files", parsed.select("path", "problem"))
         new = meetings.history(meetings.lines_of_files(parsed))
-        merged = materialize(meetings.merge(master.read().select(*new.columns), new))
-    master.replace(meetings.in_date_order(merged.drop("action")))
+        changed = materialize(meetings.changes(master.read(), new))
+
+    merged = meetings.with_changes(master.read(), changed)
+    touched = changed.select(F.explode(F.array("season", "stored_season"))).dropna().distinct()
+    seasons = [season for (season,) in touched.collect()]
+    rewritten = meetings.with_changes(master.read(seasons), changed).drop("action")
+    master.replace_partitions(rewritten, "season", seasons, meetings.STORED_ORDER)
     return merged
 
 
@@ -88,7 +97,7 @@ def season_master_upsert(
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
     master = warehouse.table(stages.PLAYER_MASTER)
     if not master.exists():
-        stages.store_player_master(raw, warehouse)
+        stages.store_player_master(raw.read("season_stats"), warehouse)
     landed = season_folders.typed_figures(stages.consolidated_folders(raw, warehouse, [season]))
     refreshed = materialize(
         player_seasons.refresh(master.read([season]), first_per_key(landed, SEASON_KEY, ["league"]))

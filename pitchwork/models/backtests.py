@@ -7,8 +7,6 @@ nearly linear, and the fit is a single pass over any number of rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
@@ -33,43 +31,41 @@ def season_pairs(master: DataFrame) -> DataFrame:
     """
     seasons = sorted(season for (season,) in master.select("season").distinct().collect())
     season_no = F.array_position(F.lit(seasons).cast("array<string>"), F.col("season"))
-    rows = (
-        datasets.complete(datasets.labelled(player_seasons.features(master), BASE), BASE)
-        .where(F.col("player").isNotNull())
-        .join(master.select("stat_id", "nation"), "stat_id")
+    person = ["player", "nation"]
+    labelled = datasets.labelled(player_seasons.features(master, "nation"), BASE, "nation")
+    rows = datasets.complete(labelled.where(F.col("player").isNotNull()), BASE).select(
+        *person,
+        season_no.alias("season_no"),
+        "stat_id",
+        (F.col(TARGET) / F.col("nineties")).alias("points_p90"),
+        _season_inputs().alias("inputs"),
+    )
+    firsts = first_per_key(rows, [*person, "season_no"], ["stat_id"], alone=F.count("*") == 1)
+
+    # Namesakes are gone by now, so a window holds one row per season at most.
+    career = Window.partitionBy(*person).orderBy("season_no")
+    later = F.lead(F.struct("season_no", "stat_id", "points_p90")).over(career)
+    return (
+        firsts.where("alone")
+        .withColumn("later", later)
+        .where(F.col("later.season_no") == F.col("season_no") + 1)
         .select(
-            F.struct("player", "nation").alias("person"),
-            season_no.alias("season_no"),
             "stat_id",
-            (F.col(TARGET) / F.col("nineties")).alias("points_p90"),
-            _season_inputs().alias("inputs"),
+            F.col("later.stat_id").alias("next_stat_id"),
+            F.when(F.col("later.season_no") == len(seasons), TEST).otherwise(TRAIN).alias("split"),
+            F.col("later.points_p90").alias("next_points_p90"),
+            "inputs",
         )
     )
-    key = ["person", "season_no"]
-    unique = first_per_key(rows, key, ["stat_id"], alone=F.count("*") == 1).where("alone")
-    later = unique.select(
-        "person",
-        (F.col("season_no") - 1).alias("season_no"),
-        F.col("stat_id").alias("next_stat_id"),
-        F.when(F.col("season_no") == len(seasons), TEST).otherwise(TRAIN).alias("split"),
-        F.col("points_p90").alias("next_points_p90"),
-    )
-    return unique.join(later, key).select(
-        "stat_id", "next_stat_id", "split", "next_points_p90", "inputs"
-    )
 
 
 def gameweek_examples(with_form: DataFrame) -> DataFrame:
     """The gameweeks that have some form before them; each player's last is the test set."""
     in_order = Window.partitionBy("player_id").orderBy("kickoff_time", "entry_no")
     split = F.when(F.lead("entry_no").over(in_order).isNull(), TEST).otherwise(TRAIN)
-    inputs = [*map(F.col, FORM_COLUMNS), F.col("was_home").cast("int")]
-    return (
-        with_form.where(F.col("form_matches") > 0)
-        .withColumns(
-            {"split": split, "inputs": F.array(*(or_zero(value).cast("double") for value in inputs))}
-        )
-        .select("player_id", "entry_no", "split", "total_points", "inputs")
+    inputs = F.array(*(or_zero(F.col(name).cast("double")) for name in (*FORM_COLUMNS, "was_home")))
+    return with_form.where(F.col("form_matches") > 0).select(
+        "player_id", "entry_no", split.alias("split"), "total_points", inputs.alias("inputs")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pitchwork.errors import ValidationError
 from pitchwork.functions.football import fantasy_points
 from pitchwork.models.profiles import CATEGORIES, SEED, TARGET, Profile
-from pitchwork.operators.columns import column_differences
+from pitchwork.operators.columns import column_differences, union_all
 from pitchwork.operators.numbering import exact_draw
 from pitchwork.plans.player_seasons import played_enough
 
@@ -19,8 +19,8 @@ TRAIN, TEST = "train", "test"
 TEST_SHARE = Fraction(1, 5)
 
 
-def labelled(features: DataFrame, profile: Profile) -> DataFrame:
-    """The profile's inputs and the target, for the seasons that are long enough to learn from."""
+def labelled(features: DataFrame, profile: Profile, *kept: str) -> DataFrame:
+    """The profile's inputs, the target and `kept`, for the seasons long enough to learn from."""
     rows = features.where(played_enough())
     if profile.zero_if_missing:
         rows = rows.fillna(0, list(profile.zero_if_missing))
@@ -36,6 +36,7 @@ def labelled(features: DataFrame, profile: Profile) -> DataFrame:
         *("stat_id", "season", "player", *CATEGORIES),
         *profile.features_among(features.columns),
         points.alias(TARGET),
+        *kept,
     )
 
 
@@ -94,10 +95,11 @@ def validate(train: DataFrame, test: DataFrame, profile: Profile) -> dict[str, i
     if TARGET not in train.columns:
         raise ValidationError(f"the sets have no target column {TARGET}")
     names = needed_columns(train, profile)
-    both = train.withColumn("split", F.lit(TRAIN)).unionByName(test.withColumn("split", F.lit(TEST)))
-    counts = both.groupBy("split").agg(F.count("*").alias("rows"), *(F.count(n).alias(n) for n in names))
-    filled = {row["split"]: row for row in counts.collect()}
-    for split in (TRAIN, TEST):
+    sets = {TRAIN: train, TEST: test}
+    both = union_all(rows.withColumn("split", F.lit(split)) for split, rows in sets.items())
+    counts = [F.count("*").alias("rows"), *(F.count(name).alias(name) for name in names)]
+    filled = {row["split"]: row for row in both.groupBy("split").agg(*counts).collect()}
+    for split in sets:
         if split not in filled:
             raise ValidationError(f"the {split} set of the {profile.name} model has no usable row")
         if gaps := [name for name in names if filled[split][name] < filled[split]["rows"]]:

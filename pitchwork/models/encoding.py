@@ -33,11 +33,12 @@ def column_template(rows: DataFrame, numeric_features: Sequence[str]) -> DataFra
         )
 
     first_squad, positions = rows.agg(F.min("squad"), F.collect_set("position")).first()
-    few = [column(1, index, name, None) for index, name in enumerate(numeric_features)]
-    few += [column(3, slot, "position", name) for slot, name in enumerate(sorted(positions)) if slot]
+    leading = [column(1, index, name, None) for index, name in enumerate(numeric_features)]
+    trailing = [column(3, slot, "position", name) for slot, name in enumerate(sorted(positions))]
     squads = rows.select("squad").where(F.col("squad") > first_squad).distinct()
+    one_row = rows.sparkSession.range(1, numPartitions=1)
     columns = squads.select(F.inline(F.array(column(2, 0, "squad", F.col("squad"))))).union(
-        rows.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*few)))
+        one_row.select(F.inline(F.array(*leading, *trailing[1:])))
     )
     source = F.col("source_column")
     slot = F.when(source == "squad", F.col("column_no") - len(numeric_features)).when(

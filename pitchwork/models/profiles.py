@@ -46,6 +46,7 @@ PROFILES = {profile.name: profile for profile in (BASE, EXPERIMENT, H2H)}
 
 
 def profile_named(name: str) -> Profile:
+    """The profile that a job's argument names."""
     if name not in PROFILES:
         raise PitchworkError(f"there is no profile {name!r}; choose one of {', '.join(PROFILES)}")
     return PROFILES[name]

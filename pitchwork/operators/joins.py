@@ -3,28 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    nulls_match: bool = False,
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join `facts` to a `dimension` that has one row per key.
+    """Join `facts` to a `dimension` that has one row per key. A null key matches nothing.
 
     There is no broadcast hint, because every dimension here grows with the data: Spark
     broadcasts one that it finds small, and otherwise splits the partitions of a hot key. It can
     only split a join that has a shuffle directly on both sides, which a dimension just grouped
     by `keys` would not get. A null-safe condition is hashed differently and always gets one.
     """
-    if not nulls_match:
-        for key in keys:
-            dimension = dimension.where(F.col(key).isNotNull())
+    dimension = dimension.where(reduce(and_, (F.col(key).isNotNull() for key in keys)))
     theirs = {key: f"_their_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(their)) for key, their in theirs.items()]
     return facts.join(dimension.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())

@@ -5,15 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchwork.operators.joins import without
 from pitchwork.sources.scratch import staged
 from pitchwork.sources.warehouse import StoredTable
 
-HASH_BUCKETS = 8
-
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -24,17 +24,20 @@ class Partitioning:
     name: str
     value: Column
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the partition column and group rows by it; Spark splits a group that is large."""
-        return rows.withColumn(self.name, self.value).hint("rebalance", self.name)
+    def write(self, table: StoredTable, rows: DataFrame, replaced: list[Any]) -> DataFrame:
+        """Put `rows` in place of the `replaced` partitions. Spark splits one that is large."""
+        grouped = rows.withColumn(self.name, self.value).hint("rebalance", self.name)
+        return table.replace_partitions(grouped, self.name, replaced)
 
 
 def by_month(day: Column) -> Partitioning:
+    """One folder per calendar month of `day`."""
     return Partitioning("month", F.trunc(day, "month"))
 
 
-def by_hash(*keys: str, buckets: int = HASH_BUCKETS) -> Partitioning:
-    return Partitioning("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+def by_hash(buckets: int, *keys: str) -> Partitioning:
+    """That many folders, by a hash of `keys`. A table refuses any other number afterwards."""
+    return Partitioning(f"bucket_of_{buckets}", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
 
 
 def upsert(
@@ -47,24 +50,43 @@ def upsert(
     """Merge `rows` into `table`, reading and rewriting only the partitions that they fall into.
 
     `resolve` reduces stored and new rows to one per key. If it gives the same for repeated rows,
-    as a choice of the latest does, then loads may come in any order and any number of times.
+    as a choice of the latest does, then loads may come in any order and any number of times; if
+    it counts, pass the rows through `claim` first.
+
     `summary` is a second table and the function that derives it from the first; its same
     partitions are derived again. After a stop between the two writes, repeat the load.
     """
-    with staged(rows) as new:
-        touched = [value for (value,) in new.select(partitioning.value).distinct().collect()]
-        both = table.read(touched).select(*new.columns).union(new) if table.exists() else new
-        merged = table.replace_partitions(partitioning.assign(resolve(both)), partitioning.name, touched)
+    touched = []
+    if table.exists():
+        with staged(rows) as new:
+            touched = [value for (value,) in new.select(partitioning.value).distinct().collect()]
+            both = table.read(touched).select(*new.columns).union(new)
+            merged = partitioning.write(table, resolve(both), touched)
+    else:
+        merged = partitioning.write(table, resolve(rows), touched)
     if summary:
         derived, derive = summary
-        derived.replace_partitions(partitioning.assign(derive(merged)), partitioning.name, touched)
+        partitioning.write(derived, derive(merged), touched)
+
+
+def claim(deliveries: DataFrame, ledger: StoredTable, table: StoredTable) -> DataFrame:
+    """The distinct `deliveries` that are new to `table`, whose next write must take them in.
+
+    They are added to `ledger` under the version that this write will make, and so count as
+    taken in only once it has succeeded. The ledger holds nothing but keys and is never rewritten.
+    """
+    new, version = deliveries.distinct(), table.version + 1
+    if ledger.exists():
+        new = without(new, ledger.read(range(version)), new.columns)
+    entries = new.withColumn("version", F.lit(version))
+    return ledger.replace_partitions(entries, "version", [version]).drop("version")
 
 
 def loads_by_time(rows: DataFrame, time: str, count: int) -> Iterator[DataFrame]:
     """Cut `rows` into `count` loads of similar size, oldest first; equal times stay together."""
     shares = [step / count for step in range(1, count)]
     cuts = rows.agg(F.percentile_approx(F.unix_micros(time), shares)).first()[0] if shares else []
-    borders = [None, *map(F.timestamp_micros, map(F.lit, cuts or [])), None]
+    borders = [None, *(F.timestamp_micros(F.lit(cut)) for cut in cuts or []), None]
     for after, until in pairwise(borders):
         load = rows if after is None else rows.where(F.col(time) > after)
         yield load if until is None else load.where(F.col(time) <= until)

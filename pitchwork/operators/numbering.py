@@ -1,4 +1,4 @@
-"""Exact positions in a total order, without gathering the rows in one task."""
+"""Exact positions in an order, without gathering the rows in one task."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchwork.operators.joins import lookup
 from pitchwork.sources.scratch import materialize
 
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
@@ -35,6 +36,24 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return ranged.withColumn(name, F.col(name) + shift)
 
 
+def rank_within(
+    rows: DataFrame, keys: Sequence[str], scores: Sequence[str], name: str
+) -> DataFrame:
+    """Add the column `name`: each row's rank in its key by `scores`, the highest first.
+
+    Ties share a rank and leave a gap after it. Keys and scores must not be null. Only a key's
+    distinct scores meet in one task, so this suits scores with few values, such as points.
+    """
+    better = (
+        Window.partitionBy(*keys)
+        .orderBy(*map(F.desc, scores))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    rank = F.coalesce(F.sum("count").over(better), F.lit(0)) + 1
+    ranks = rows.groupBy(*keys, *scores).count().select(*keys, *scores, rank.alias(name))
+    return lookup(rows, ranks, [*keys, *scores])
+
+
 def exact_draw(rows: DataFrame, id_column: str, share: Fraction, seed: int) -> Column:
     """A condition that holds for exactly ceil(share × n) of the n `rows`, chosen at random.
 

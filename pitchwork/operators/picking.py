@@ -17,7 +17,8 @@ def first_per_key(
 ) -> DataFrame:
     """Each key's first row in `order`, whole, with `aggregates` over all the key's rows.
 
-    Null keys are equal to each other, and null sorts before any value.
+    Null keys are equal to each other, and null sorts before any value. An aggregate that is named
+    like a column takes its place.
     """
     if aggregates or rows.isStreaming:
         return _aggregated(rows, keys, order, F.min_by, aggregates)
@@ -51,9 +52,10 @@ def _aggregated(
     choose: Callable[[Column, Column], Column],
     aggregates: dict[str, Column],
 ) -> DataFrame:
-    rest = [name for name in rows.columns if name not in keys]
+    rest = [name for name in rows.columns if name not in keys and name not in aggregates]
     picked = rows.groupBy(*keys).agg(
         choose(F.struct(*rest), F.struct(*order)).alias("_row"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
-    return picked.select(*keys, "_row.*", *aggregates).select(*rows.columns, *aggregates)
+    columns = dict.fromkeys([*rows.columns, *aggregates])
+    return picked.select(*keys, "_row.*", *aggregates).select(*columns)

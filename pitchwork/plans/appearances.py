@@ -16,6 +16,7 @@ WEEKLY_FIGURES = ("minutes", "goals", "shots", "xg")
 NO_FORMATION = "N/A"
 
 _MEASURED = ("rating", "xg", "xa")
+_CLUB_SEASON = ("season", "team")
 
 # Sketches of 2^15 registers have a standard error of 0.6%.
 _SKETCH_BITS = 15
@@ -59,15 +60,14 @@ def opponent_history(deliveries: DataFrame) -> DataFrame:
 
 
 def season_rates(deliveries: DataFrame) -> DataFrame:
-    """A player's totals and rates for one club and season, and their share of its xG."""
+    """A player's totals and rates for one club and season."""
     totalled = ("minutes", "goals", "assists", "xg", "xa")
     completed, attempted = pass_counts(F.col("acc_passes"))
-    club_season = ["season", "team"]
-    played = current(deliveries, *club_season, *totalled, "rating", "acc_passes").where(
+    played = current(deliveries, *_CLUB_SEASON, *totalled, "rating", "acc_passes").where(
         F.col("team").isNotNull()
     )
     minutes = F.sum("minutes")
-    players = played.groupBy(*club_season, "player_id").agg(
+    return played.groupBy(*_CLUB_SEASON, "player_id").agg(
         F.count("*").alias("matches"),
         *(or_zero(F.sum(name)).alias(name) for name in totalled),
         *(
@@ -77,9 +77,13 @@ def season_rates(deliveries: DataFrame) -> DataFrame:
         F.avg("rating").alias("mean_rating"),
         F.try_divide(F.sum(completed), F.sum(attempted)).alias("pass_completion"),
     )
-    clubs = played.groupBy(*club_season).agg(F.sum("xg").alias("team_xg"))
+
+
+def with_club_share(rates: DataFrame) -> DataFrame:
+    """Add to `season_rates` each player's share of the club's expected goals."""
+    clubs = rates.groupBy(*_CLUB_SEASON).agg(F.sum("xg").alias("team_xg"))
     return (
-        lookup(players, clubs, club_season)
+        lookup(rates, clubs, _CLUB_SEASON)
         .withColumn("team_xg_share", F.try_divide("xg", "team_xg"))
         .drop("team_xg")
     )
@@ -145,4 +149,4 @@ def coverage(deliveries: DataFrame) -> DataFrame:
         "season": sketches.groupBy(F.col("season").alias("period")).agg(*totals),
         "all": sketches.agg(F.lit("all").alias("period"), *totals),
     }
-    return union_all(rows.select(F.lit(level).alias("level"), "*") for level, rows in levels.items())
+    return union_all(rows.select(F.lit(name).alias("level"), "*") for name, rows in levels.items())

@@ -38,10 +38,13 @@ def search_events(search_pages: DataFrame, match_pages: DataFrame) -> DataFrame:
         number = F.floor(F.unix_micros("fetched_at") / _LONGEST_WAIT) - back
         return F.timestamp_micros(number * _LONGEST_WAIT)
 
-    searches = search_pages.where(
-        (F.col("site") == SCORES) & F.col("search_text").contains(" vs ")
-    ).select(
-        F.lit(True).alias("is_search"), "page_id", "search_text", "fetched_at", slot(0).alias("slot")
+    for_a_match = (F.col("site") == SCORES) & F.col("search_text").contains(" vs ")
+    searches = search_pages.where(for_a_match).select(
+        F.lit(True).alias("is_search"),
+        "page_id",
+        "search_text",
+        "fetched_at",
+        slot(0).alias("slot"),
     )
     pages = match_pages.where(F.col("html").isNotNull()).select(
         F.lit(False),
@@ -65,8 +68,8 @@ def search_answers(events: DataFrame) -> DataFrame:
         "fetched_at",
     )
     wait = F.unix_micros("fetched_at") - F.unix_micros("searched_at")
-    answers = [F.col(name) == F.col(f"page_{name}") for name in key] + [wait.between(0, _LONGEST_WAIT)]
-    return searches.join(pages, answers, "left").select(
+    same_key = [F.col(name) == F.col(f"page_{name}") for name in key]
+    return searches.join(pages, [*same_key, wait.between(0, _LONGEST_WAIT)], "left").select(
         *("search_page_id", "match_page_id", "search_text", "searched_at"),
         F.floor(wait / _MICROS).alias("wait_seconds"),
         "slot",

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchwork.functions.football import DRAW_POINTS, WIN_POINTS
-from pitchwork.functions.parsing import is_number, score_goals, to_date, to_number
+from pitchwork.functions.parsing import is_number, score_goals, to_date, to_number, utc_day
 from pitchwork.operators.joins import lookup
+from pitchwork.operators.numbering import rank_within
 from pitchwork.operators.picking import first_per_key, last_per_key
 
 SCHEDULE_KEY = ("league_id", "season")
 PAIRING_KEY = (*SCHEDULE_KEY, "home", "away")
+SIGHTING_KEY = (*PAIRING_KEY, "scraped_at")
 OUTCOME = ("home_goals", "away_goals", "home_xg", "away_xg")
 FIXTURE_COLUMNS = (*SCHEDULE_KEY, "wk", "match_date", "home", "away", *OUTCOME)
 OTHER_SIDE = {"home": "away", "away": "home"}
@@ -42,6 +44,15 @@ def current(fixture_rows: DataFrame) -> DataFrame:
     return typed(lookup(fixture_rows, newest, [*SCHEDULE_KEY, "scraped_at"], "left_semi"))
 
 
+def upcoming(fixtures: DataFrame) -> DataFrame:
+    """The fixtures still to come: they have no score and were not overdue when scraped."""
+    return fixtures.where(
+        F.col("home_goals").isNull()
+        & F.col("away_goals").isNull()
+        & (F.col("match_date") >= utc_day(F.col("scraped_at")))
+    ).select("row_id", "league_id", "match_date", "home", "away")
+
+
 def sides(fixtures: DataFrame, **columns: str) -> DataFrame:
     """One row per fixture and named club, with its `side` and its name as `squad`.
 
@@ -70,18 +81,24 @@ def sightings(fixture_rows: DataFrame) -> DataFrame:
     )
 
 
-def once_per_scrape(seen: DataFrame) -> DataFrame:
-    """The last of a pairing's `sightings` in each scrape."""
-    return last_per_key(seen, [*PAIRING_KEY, "scraped_at"], ["row_id"])
+def with_scrape_counts(seen: DataFrame, first_seen: DataFrame) -> DataFrame:
+    """`sightings` that count for nothing, and a row that counts once for each key in `first_seen`.
+
+    The counting rows have no `row_id`, so they are never a pairing's latest.
+    """
+    return seen.withColumn("scrape_count", F.lit(0)).unionByName(
+        first_seen.withColumn("scrape_count", F.lit(1)), allowMissingColumns=True
+    )
 
 
-def latest_sighting(per_scrape: DataFrame) -> DataFrame:
-    """Each pairing as last seen, with the number of scrapes that had it."""
-    return last_per_key(per_scrape, PAIRING_KEY, ["scraped_at"], scrape_count=F.count("*"))
+def latest_sighting(counted: DataFrame) -> DataFrame:
+    """Each pairing as last seen, with its scrape counts added up."""
+    order = ["scraped_at", "row_id"]
+    return last_per_key(counted, PAIRING_KEY, order, scrape_count=F.sum("scrape_count"))
 
 
-def league_tables(fixtures: DataFrame) -> DataFrame:
-    """Every club's season record, ranked by points, goal difference and goals scored."""
+def season_records(fixtures: DataFrame) -> DataFrame:
+    """Every club's results, points, goals and expected goals in a league's season."""
     played = first_per_key(
         fixtures.select("row_id", *PAIRING_KEY, "match_date", *OUTCOME).dropna(
             subset=["home", "away", "home_goals", "away_goals"]
@@ -96,7 +113,7 @@ def league_tables(fixtures: DataFrame) -> DataFrame:
         "xg_against": "{other}_xg",
     }
     wins, draws = F.count_if(_goal_difference() > 0), F.count_if(_goal_difference() == 0)
-    records = (
+    return (
         sides(played, **sums)
         .groupBy(*SCHEDULE_KEY, F.col("squad").alias("team"))
         .agg(
@@ -108,17 +125,18 @@ def league_tables(fixtures: DataFrame) -> DataFrame:
             *(F.sum(name).alias(name) for name in sums),
         )
     )
-    # The window sees one row per club, however many fixtures a league has.
-    standing = Window.partitionBy(*SCHEDULE_KEY).orderBy(
-        F.desc("points"), _goal_difference().desc(), F.desc("goals_for")
-    )
-    return records.select(
-        *SCHEDULE_KEY,
-        "team",
-        F.rank().over(standing).alias("table_rank"),
-        *("played", "wins", "draws", "losses", "points"),
-        *sums,
+
+
+def standings(records: DataFrame) -> DataFrame:
+    """`season_records` with a `table_rank` by points, goal difference and goals scored."""
+    club = [*SCHEDULE_KEY, "team"]
+    ranked = rank_within(
+        records.withColumn("difference", _goal_difference()),
+        SCHEDULE_KEY,
+        ["points", "difference", "goals_for"],
+        "table_rank",
     )
+    return ranked.select(*club, F.col("table_rank").cast("int"), *records.drop(*club).columns)
 
 
 def _goal_difference() -> Column:

@@ -102,15 +102,21 @@ def price_periods(snapshots: DataFrame) -> DataFrame:
     return constant_periods(observed, "player_id", "fetched_at", state)
 
 
+def best_histories(histories: DataFrame) -> DataFrame:
+    """Each player's newest valid fetch or, if all of them failed, the newest."""
+    is_valid = F.col("outcome") == api_replies.VALID
+    return last_per_key(histories, ["player_id"], [is_valid, *FETCH_ORDER])
+
+
 def gameweeks(histories: DataFrame) -> DataFrame:
     """The entries of every player's newest history, numbered from 1 in `entry_no`."""
-    return _typed_entries(_newest_histories(histories)).drop(*FETCH_ORDER)
+    return _typed_entries(best_histories(histories)).drop(*FETCH_ORDER)
 
 
-def whole_gameweeks(histories: DataFrame) -> DataFrame:
-    """`gameweeks` for `parse_whole_histories`; undeclared fields are in the map `other_fields`."""
+def whole_gameweeks(best: DataFrame) -> DataFrame:
+    """The entries of whole `best_histories`; undeclared fields are in the map `other_fields`."""
     entry = F.col("entry")
-    return _entries(_newest_histories(histories)).select(
+    return _entries(best).select(
         "player_id",
         "entry_no",
         *(_typed_field(name, F.try_element_at(entry, F.lit(name))) for name in ENTRY_FIELDS),
@@ -118,63 +124,57 @@ def whole_gameweeks(histories: DataFrame) -> DataFrame:
     )
 
 
-def players_without_history(histories: DataFrame) -> DataFrame:
-    """The players all of whose fetches failed."""
-    return (
-        histories.groupBy("player_id")
-        .agg(F.bool_or(F.col("outcome") == api_replies.VALID).alias("answered"))
-        .where(~F.col("answered"))
-        .select("player_id", F.lit("no valid fetch").alias("problem"))
-    )
+def players_without_history(best: DataFrame) -> DataFrame:
+    """The players in `best_histories` all of whose fetches failed."""
+    return api_replies.invalid(best).select("player_id", F.lit("no valid fetch").alias("problem"))
 
 
 def sightings(histories: DataFrame) -> DataFrame:
-    """What each fetch, old or new, says about a player's fixtures."""
-    points = F.col("total_points")
-    return (
-        _typed_entries(api_replies.valid(histories))
-        .where(F.col("fixture").isNotNull())
-        .withColumns({"fewest_points": points, "most_points": points})
-    )
-
-
-def once_per_fetch(seen: DataFrame) -> DataFrame:
-    """The last of the `sightings` of a player's fixture in each fetch, with all their points."""
-    points = F.struct(F.min("fewest_points").alias("fewest"), F.max("most_points").alias("most"))
-    return (
-        last_per_key(seen, ["player_id", "fixture", "fetch_id"], ["entry_no"], points=points)
-        .withColumns({"fewest_points": F.col("points.fewest"), "most_points": F.col("points.most")})
-        .drop("points")
-    )
-
-
-def latest_sighting(per_fetch: DataFrame) -> DataFrame:
-    """Each player's fixture as last seen, and whether its points were ever revised."""
-    history = {
-        "fetch_count": F.count("*"),
-        "points_revised": ~F.min("fewest_points").eqNullSafe(F.max("most_points")),
-    }
-    return last_per_key(per_fetch, ["player_id", "fixture"], FETCH_ORDER, **history).select(
-        "player_id", "fixture", "fetch_id", *REVISABLE_FIELDS, *history
-    )
-
-
-def season_totals(histories: DataFrame) -> DataFrame:
-    """Each player's totals in their newest history. Replies are summed before the shuffle."""
+    """The last word of each fetch on each of a player's fixtures, and the range of its points."""
+    entries = _typed_entries(histories).where(F.col("fixture").isNotNull())
+    return last_per_key(
+        entries,
+        ["player_id", "fixture", "fetch_id"],
+        ["entry_no"],
+        fetch_count=F.lit(1),
+        fewest_points=F.min("total_points"),
+        most_points=F.max("total_points"),
+    ).drop("entry_no")
+
+
+def latest_sighting(seen: DataFrame) -> DataFrame:
+    """Each player's fixture as last seen, and whether its points were ever revised.
+
+    The result can be merged with further `sightings` in the same way.
+    """
+    return last_per_key(
+        seen,
+        ["player_id", "fixture"],
+        FETCH_ORDER,
+        fetch_count=F.sum("fetch_count"),
+        fewest_points=F.min("fewest_points"),
+        most_points=F.max("most_points"),
+    ).withColumn("points_revised", ~F.col("fewest_points").eqNullSafe(F.col("most_points")))
+
+
+def with_totals(histories: DataFrame) -> DataFrame:
+    """Replace each fetch's `reply` by the number and the sums of its entries."""
     entries = F.coalesce("reply.history", F.array())
 
     def total(name: str) -> Column:
         zero = F.lit(0).cast("bigint")
         return F.aggregate(entries[name], zero, lambda so_far, value: so_far + or_zero(value))
 
-    per_fetch = api_replies.valid(histories).select(
-        "player_id",
-        "fetch_id",
-        "fetched_at",
+    totals = F.struct(
         F.size(entries).cast("bigint").alias("entries"),
         *(total(name).alias(name) for name in TOTALLED_FIELDS),
     )
-    return last_per_key(per_fetch, ["player_id"], FETCH_ORDER)
+    return histories.withColumn("reply", totals)
+
+
+def newest_per_player(fetches: DataFrame) -> DataFrame:
+    """Each player's row from the latest fetch."""
+    return last_per_key(fetches, ["player_id"], FETCH_ORDER)
 
 
 def with_form(player_gameweeks: DataFrame, length: int = FORM_GAMEWEEKS) -> DataFrame:
@@ -261,10 +261,6 @@ def _listed_players(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("league_id", *FETCH_ORDER, players).dropna(subset=["player_id"])
 
 
-def _newest_histories(histories: DataFrame) -> DataFrame:
-    return last_per_key(api_replies.valid(histories), ["player_id"], FETCH_ORDER)
-
-
 def _entries(histories: DataFrame) -> DataFrame:
     entries = F.posexplode("reply.history").alias("entry_no", "entry")
     return histories.select("player_id", *FETCH_ORDER, entries).withColumn(

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchwork.functions.football import DRAW_POINTS, RESULTS, WIN_POINTS, club_pair, or_zero
-from pitchwork.functions.parsing import utc_day
 from pitchwork.operators.joins import lookup, totals_before
 from pitchwork.operators.picking import first_per_key, top_per_key
 from pitchwork.plans.fixtures import OTHER_SIDE, sides
-from pitchwork.plans.meetings import PAIR, from_both_sides, goals_by, won_by
+from pitchwork.plans.meetings import PAIR, from_both_sides, goals_by, with_pair, won_by
 
 FORM_MATCHES = 5
 
@@ -30,7 +29,7 @@ def with_history(fixtures: DataFrame, meetings: DataFrame) -> DataFrame:
         measures[f"{club}_scores"] = goals_by(club).isNotNull().cast("int")
     totals = totals_before(
         fixtures.withColumns(club_pair("home", "away")),
-        meetings.withColumns(club_pair("team", "opponent")),
+        with_pair(meetings),
         PAIR,
         "match_date",
         measures,
@@ -148,16 +147,8 @@ def recent_form(fixtures: DataFrame, meetings: DataFrame, length: int = FORM_MAT
     )
 
 
-def next_opponents(directory: DataFrame, fixtures: DataFrame, meetings: DataFrame) -> DataFrame:
-    """Each player's next fixture, with the club's record against that opponent.
-
-    A fixture is still to come if it has no score and was not overdue when it was scraped.
-    """
-    upcoming = fixtures.where(
-        F.col("home_goals").isNull()
-        & F.col("away_goals").isNull()
-        & (F.col("match_date") >= utc_day(F.col("scraped_at")))
-    ).select("row_id", "league_id", "match_date", "home", "away")
+def next_opponents(directory: DataFrame, upcoming: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Each player's first `upcoming` fixture, with the club's record against that opponent."""
     outlook = ("row_id", "match_date", "side", "opponent", "matches_played", *_OWN_RECORD)
     by_club = sides(with_history(upcoming, meetings), opponent="{other}", **_OWN_RECORD).select(
         "league_id", F.col("squad").alias("team_name"), *outlook

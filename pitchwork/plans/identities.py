@@ -51,8 +51,9 @@ def person_groups(appearances: DataFrame) -> DataFrame:
         .distinct()
         .select("player_id", "team", folded_name(F.col("player_name")).alias("name"))
     )
-    lowest = aliases.where(F.col("name") != "").groupBy(*key).agg(F.min("player_id").alias("lowest"))
-    links = lookup(aliases, lowest, key, "inner").select("player_id", "lowest")
+    named = aliases.where(F.col("name") != "")
+    lowest = named.groupBy(*key).agg(F.min("player_id").alias("lowest"))
+    links = lookup(named, lowest, key, "inner").select("player_id", "lowest")
     members = lowest_connected(links).toDF("player_id", "person_id")
     others = members.groupBy("person_id").agg(F.count("*").alias("others"))
     persons = lookup(aliases.select("player_id").distinct(), members, ["player_id"]).withColumn(
@@ -83,7 +84,10 @@ def club_aliases(listed: DataFrame, mentions: Mapping[str, DataFrame]) -> DataFr
         .groupBy("alias", "source")
         .count()
         .groupBy("alias")
-        .agg(F.array_sort(F.collect_list("source")).alias("sources"), F.sum("count").alias("mentions"))
+        .agg(
+            F.array_sort(F.collect_list("source")).alias("sources"),
+            F.sum("count").alias("mentions"),
+        )
         .withColumns(
             {
                 "listed": F.array_contains("sources", "squads"),
@@ -95,7 +99,8 @@ def club_aliases(listed: DataFrame, mentions: Mapping[str, DataFrame]) -> DataFr
     unlisted = (~F.col("listed")).alias("unlisted")
     preference = F.struct(unlisted, -F.size("sources"), -F.col("mentions"), alias.alias("team"))
     clubs = spellings.where(F.col("key") != "").groupBy("key").agg(F.min(preference).alias("club"))
-    matched = lookup(lookup(spellings, clubs, ["key"]), clubs.toDF("bare_key", "bare"), ["bare_key"])
+    matched = lookup(spellings, clubs, ["key"])
+    matched = lookup(matched, clubs.toDF("bare_key", "bare"), ["bare_key"])
 
     stays = F.col("listed") | F.col("club").isNull()
     has_code = F.col("club.unlisted") & (F.col("bare") < F.col("club"))

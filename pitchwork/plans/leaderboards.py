@@ -22,7 +22,9 @@ def against_expected_goals(features: DataFrame, count: int) -> DataFrame:
     )
     group = ["season", "position", "direction"]
     leaders = top_per_key(rows, group, [F.abs("margin").desc(), "stat_id"], count, "margin_rank")
-    return leaders.select(*group, "margin_rank", "stat_id", "player", "squad", "gls", "xg", "margin")
+    return leaders.select(
+        *group, "margin_rank", "stat_id", "player", "squad", "gls", "xg", "margin"
+    )
 
 
 def rate_quantiles(features: DataFrame) -> DataFrame:

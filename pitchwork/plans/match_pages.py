@@ -47,8 +47,9 @@ def player_figures(pages: DataFrame) -> DataFrame:
     }
 
     def tab_figures(block: Column) -> Column:
-        tabs = [markup.first_element(block, markup.with_attribute("data-tab", t)) for t in STAT_TABS]
-        return F.transform(F.array(*tabs), lambda tab: _text_of_class(markup.inside(tab), "xg-value"))
+        selectors = (markup.with_attribute("data-tab", name) for name in STAT_TABS)
+        tabs = F.array(*(markup.first_element(block, selector) for selector in selectors))
+        return F.transform(tabs, lambda tab: _text_of_class(markup.inside(tab), "xg-value"))
 
     return _player_blocks(pages, tab_figures, page_columns).select(
         *("page_id", "player_no", *MATCH_KEY, "player_name", *page_columns),

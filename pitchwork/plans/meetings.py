@@ -40,6 +40,8 @@ LOG_FILE_HEADERS = {
 }
 
 REPORT_ORDER = ("season", "path", "line_no")
+# Within a season. The names let Spark cut a crowded day into several ranges.
+STORED_ORDER = ("match_date", "team", "opponent")
 MISNAMED = "misnamed file"
 
 
@@ -60,6 +62,11 @@ def lines_of_files(parsed_files: DataFrame) -> DataFrame:
     )
 
 
+def with_pair(meetings: DataFrame) -> DataFrame:
+    """Add the two clubs as the unordered `PAIR`."""
+    return meetings.withColumns(club_pair("team", "opponent"))
+
+
 def reports(log_lines: DataFrame) -> DataFrame:
     """The lines that report a meeting, typed, with club and season from the file's name."""
     team, season = log_file_owner(F.col("path"))
@@ -70,12 +77,11 @@ def reports(log_lines: DataFrame) -> DataFrame:
         season=season,
         match_date=to_date(F.col("match_date")),
     )
-    return dated.dropna(subset=["team", "match_date"]).withColumns(
+    return with_pair(dated.dropna(subset=["team", "match_date"])).withColumns(
         {
             "result": F.when(result != "", F.substring(result, 1, 1)),
             "goals_for": to_number(F.col("goals_for")),
             "goals_against": to_number(F.col("goals_against")),
-            **club_pair("team", "opponent"),
         }
     )
 
@@ -84,7 +90,8 @@ def file_problems(log_lines: DataFrame) -> DataFrame:
     """Every log file with its number of `unreadable_dates` and any `problem`."""
     text = F.col("match_date")
     team, _ = log_file_owner(F.col("path"))
-    problem = F.when(team.isNull(), MISNAMED).when(F.col("unreadable_dates") > 0, "unreadable dates")
+    has_bad_dates = F.col("unreadable_dates") > 0
+    problem = F.when(team.isNull(), MISNAMED).when(has_bad_dates, "unreadable dates")
     return (
         log_lines.groupBy("path")
         .agg(F.count(F.when(to_date(text).isNull(), text)).alias("unreadable_dates"))
@@ -97,14 +104,10 @@ def first_reports(meeting_reports: DataFrame, **aggregates: Column) -> DataFrame
     return first_per_key(meeting_reports, MEETING_KEY, REPORT_ORDER, **aggregates)
 
 
-def history(log_lines: DataFrame) -> DataFrame:
-    """One row per meeting, as its first report tells it."""
-    return first_reports(reports(log_lines.drop("landed_at"))).select(*MEETING_COLUMNS)
-
-
-def in_date_order(meetings: DataFrame) -> DataFrame:
-    """Sorted by season and date. The names let Spark cut a crowded day into several ranges."""
-    return meetings.orderBy("season", "match_date", "team", "opponent")
+def history(log_lines: DataFrame, **aggregates: Column) -> DataFrame:
+    """One row per meeting, as its first report tells it, with `aggregates` over all its reports."""
+    firsts = first_reports(reports(log_lines.drop("landed_at")), **aggregates)
+    return firsts.select(*MEETING_COLUMNS, *aggregates)
 
 
 def between_two_clubs() -> Column:
@@ -122,7 +125,8 @@ def won_by(club: str) -> Column:
 
 def goals_by(club: str) -> Column:
     """The goals of the club named in column `club`."""
-    return F.when(F.col("team") == F.col(club), F.col("goals_for")).otherwise(F.col("goals_against"))
+    is_logger = F.col("team") == F.col(club)
+    return F.when(is_logger, F.col("goals_for")).otherwise(F.col("goals_against"))
 
 
 def from_both_sides(meetings: DataFrame) -> DataFrame:
@@ -140,22 +144,30 @@ def from_both_sides(meetings: DataFrame) -> DataFrame:
     )
 
 
-def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Add the `new` meetings to the `stored` ones, with each row's `action`.
+def changes(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The `new` meetings that are not `stored` yet or bring the result that a stored one lacks.
 
-    A stored meeting is replaced only if it has no result and the new one has.
+    `action` says which, and `stored_season` where the row to be replaced is filed.
     """
-    is_new = F.col("is_new")
-    both = (
-        stored.withColumn("is_new", F.lit(False))
-        .unionByName(new.withColumn("is_new", F.lit(True)))
-        .withColumns(club_pair("team", "opponent"))
+    known = with_pair(stored).select(
+        *MEETING_KEY, F.col("season").alias("stored_season"), F.col("result").alias("stored_result")
     )
-    chosen = first_per_key(
-        both, MEETING_KEY, [F.col("result").isNull(), is_new], was_stored=F.bool_or(~is_new)
+    brings_result = F.col("stored_result").isNull() & F.col("result").isNotNull()
+    action = F.when(F.col("stored_season").isNull(), "inserted").when(brings_result, "updated")
+    return (
+        with_pair(new)
+        .join(known, list(MEETING_KEY), "left")
+        .select(*PAIR, *MEETING_COLUMNS, action.alias("action"), "stored_season")
+        .dropna(subset=["action"])
+    )
+
+
+def with_changes(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """The `stored` meetings with the `changes` made; the `action` of the others is 'kept'."""
+    kept = with_pair(stored).join(changed, list(MEETING_KEY), "left_anti")
+    return changed.select(*MEETING_COLUMNS, "action").union(
+        kept.select(*MEETING_COLUMNS, F.lit("kept"))
     )
-    action = F.when(~is_new, "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
-    return chosen.select(*MEETING_COLUMNS, action.alias("action"))
 
 
 def conflicts(log_lines: DataFrame) -> DataFrame:
@@ -195,8 +207,7 @@ def pair_records(meetings: DataFrame) -> DataFrame:
     """The all-time record of every pair of different clubs that has met."""
     result = F.col("result")
     return (
-        meetings.where(between_two_clubs())
-        .withColumns(club_pair("team", "opponent"))
+        with_pair(meetings.where(between_two_clubs()))
         .groupBy(*PAIR)
         .agg(
             F.count("*").alias("meetings"),

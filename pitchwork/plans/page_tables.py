@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchwork.functions import markup
+from pitchwork.functions.arrays import cell_under
 from pitchwork.operators.columns import with_computed
+from pitchwork.operators.picking import last_per_key
 
 NO_HTML = "no html"
 NO_TABLE = "table not found"
@@ -17,17 +19,12 @@ NO_TABLE = "table not found"
 def read_table(located: DataFrame) -> DataFrame:
     """Replace the markup in the column `table` by the table's content.
 
-    `rows` are all rows as (in_header, cells), `head` and `body` the cells of the rows inside
-    and outside thead, and `names` those of the last header row. All are null without a table.
+    `rows` are all rows as (in_header, cells), `head` the cells of those inside thead, and `names`
+    those of the last header row. All are null without a table.
     """
     parsed = with_computed(located, rows=markup.table_rows(F.col("table"))).drop("table")
     head = F.filter("rows", lambda row: row["in_header"])["cells"]
-    return with_computed(
-        parsed,
-        head=head,
-        names=F.try_element_at(head, F.lit(-1)),
-        body=F.filter("rows", lambda row: ~row["in_header"])["cells"],
-    )
+    return with_computed(parsed, head=head, names=F.try_element_at(head, F.lit(-1)))
 
 
 def first_table(pages: DataFrame, selector: str, usable: Callable[[Column], Column]) -> DataFrame:
@@ -43,26 +40,38 @@ def first_table(pages: DataFrame, selector: str, usable: Callable[[Column], Colu
     )
     problem = (
         F.when(F.col("fetch_failed"), NO_HTML)
-        .when(F.col("body").isNull(), NO_TABLE)
+        .when(F.col("rows").isNull(), NO_TABLE)
         .when(~usable(F.col("names")).eqNullSafe(True), "columns missing")
     )
-    return (
-        read_table(located.drop("html"))
-        .withColumn("problem", problem)
-        .drop("fetch_failed", "rows", "head")
-    )
+    tables = read_table(located.drop("html"))
+    return tables.withColumn("problem", problem).drop("fetch_failed", "head")
+
+
+def newest_usable(tables: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, the table without a `problem` that was fetched last."""
+    usable = tables.where(F.col("problem").isNull()).drop("problem")
+    return last_per_key(usable, keys, ["fetched_at", "page_id"])
 
 
 def body_rows(tables: DataFrame, keep: Callable[[Column], Column] | None = None) -> DataFrame:
-    """One row per body row whose `cells` pass `keep`; `row_no` counts these from 1."""
-    kept = F.filter("body", lambda cells: keep(cells)) if keep else F.col("body")
+    """One row per table row outside thead whose `cells` pass `keep`, numbered in `row_no`."""
+    body = F.filter("rows", lambda row: ~row["in_header"])["cells"]
+    kept = F.filter(body, keep) if keep else body
     return (
         tables.select("*", F.posexplode(kept).alias("row_no", "cells"))
         .withColumn("row_no", F.col("row_no") + 1)
-        .drop("rows", "head", "body")
+        .drop("rows", "head")
     )
 
 
+def cells_by_header(headers: Mapping[str, str]) -> list[Column]:
+    """For `body_rows`: a column for each name in `headers`, with the cell under its header."""
+    return [
+        cell_under(F.col("names"), F.col("cells"), header).alias(name)
+        for name, header in headers.items()
+    ]
+
+
 def comments(pages: DataFrame) -> DataFrame:
     """Every HTML comment with the number of tables that it hides and the first one's id."""
     found = pages.select(

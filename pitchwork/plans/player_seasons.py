@@ -14,7 +14,18 @@ SEASON_KEY = ("season", *PLAYER_KEY)
 
 # The kind of stat table that owns each figure. Other kinds print some of them again.
 FIGURES_BY_KIND = {
-    "standard": ("starts", "minutes", "nineties", "gls", "ast", "crdy", "crdr", "xg", "npxg", "xag"),
+    "standard": (
+        "starts",
+        "minutes",
+        "nineties",
+        "gls",
+        "ast",
+        "crdy",
+        "crdr",
+        "xg",
+        "npxg",
+        "xag",
+    ),
     "shooting": ("sh",),
     "passing": ("cmp", "att"),
     "gca": ("sca", "gca"),
@@ -40,11 +51,12 @@ def played_enough() -> Column:
     return F.col("minutes") > MATCH_MINUTES
 
 
-def consolidate(stat_rows: DataFrame) -> DataFrame:
+def consolidate(stat_rows: DataFrame, *aggregates: Column) -> DataFrame:
     """The master: each figure from its owning kind's first row for the player key.
 
     This is the null-safe full outer join of the six kinds, done as a single aggregation, which
-    shuffles once instead of five times and combines repeated keys before the shuffle.
+    shuffles once instead of five times and combines repeated keys before the shuffle. Further
+    `aggregates` over a key's rows become further columns.
     """
     figures = []
     for kind, names in FIGURES_BY_KIND.items():
@@ -54,12 +66,12 @@ def consolidate(stat_rows: DataFrame) -> DataFrame:
             .alias(name)
             for name in names
         ]
-    return (
+    master = (
         stat_rows.where(is_player_row())
         .groupBy(*SEASON_KEY)
-        .agg(F.min("row_id").alias("stat_id"), *figures)
-        .select("stat_id", *SEASON_KEY, *FIGURES)
+        .agg(F.min("row_id").alias("stat_id"), *figures, *aggregates)
     )
+    return master.select("stat_id", *master.drop("stat_id").columns)
 
 
 def standard_rows(stat_rows: DataFrame) -> DataFrame:
@@ -74,11 +86,11 @@ def standard_rows(stat_rows: DataFrame) -> DataFrame:
     )
 
 
-def features(master: DataFrame) -> DataFrame:
+def features(master: DataFrame, *kept: str) -> DataFrame:
     """Per-90 rates, performance against expectation and a position group.
 
     A missing figure counts as 0, except for starts and cards, so the derived columns are always
-    finite. `minutes` is null for a player who has not played.
+    finite. `minutes` is null for a player who has not played. `kept` columns are passed on.
     """
     nineties = F.col("minutes") / MATCH_MINUTES
     return master.fillna(0, list(_ZERO_IF_MISSING)).select(
@@ -91,6 +103,7 @@ def features(master: DataFrame) -> DataFrame:
         *(per_ninety(F.col(name), nineties).alias(f"{name}_p90") for name in RATED_FIGURES),
         or_zero(finite(F.col("gls") - F.col("xg"))).alias("gls_minus_xg"),
         or_zero(finite(F.col("ast") - F.col("xag"))).alias("ast_minus_xag"),
+        *kept,
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pitchwork.functions.text import looks_like_header
 from pitchwork.operators.columns import union_all
 from pitchwork.operators.joins import lookup
 from pitchwork.plans.fixtures import sides
-from pitchwork.plans.meetings import MEETING_KEY, is_log_file
+from pitchwork.plans.meetings import MEETING_KEY, is_log_file, with_pair
 from pitchwork.plans.player_seasons import FIGURES, is_player_row
 from pitchwork.sources import csv_files
 
@@ -84,23 +84,20 @@ def schema_drift(headers: DataFrame) -> DataFrame:
 
 def column_profile(stat_rows: DataFrame) -> DataFrame:
     """How full and how numeric every raw figure column is, by season and kind."""
-    typed = stat_rows.where(is_player_row()).withColumns(
-        {f"{name}_number": to_number(F.col(name)) for name in FIGURES}
-    )
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
+    return (
+        stat_rows.where(is_player_row())
+        .unpivot(["season", "kind"], FIGURES, "column_name", "text")
+        .withColumn("number", to_number(F.col("text")))
+        .groupBy("season", "kind", "column_name")
+        .agg(
             F.count("*").alias("row_count"),
-            F.count(name).alias("filled_count"),
-            F.count(f"{name}_number").alias("number_count"),
-            F.min(f"{name}_number").alias("min_value"),
-            F.max(f"{name}_number").alias("max_value"),
-            (F.count(name) == 0).alias("is_empty"),
+            F.count("text").alias("filled_count"),
+            F.count("number").alias("number_count"),
+            F.min("number").alias("min_value"),
+            F.max("number").alias("max_value"),
+            (F.count("text") == 0).alias("is_empty"),
         )
-        for name in FIGURES
-    ]
-    groups = typed.groupBy("season", "kind").agg(F.array(*profiles).alias("profiles"))
-    return groups.select("season", "kind", F.inline("profiles"))
+    )
 
 
 def junk_rows(stat_rows: DataFrame) -> DataFrame:
@@ -126,14 +123,14 @@ def rejected_values(
         home_goals, away_goals = score_goals(text)
         return home_goals.isNotNull() & away_goals.isNotNull()
 
-    fixture_checks = dict.fromkeys(("wk", "home_xg", "away_xg"), is_number)
-    fixture_checks |= {"match_date": is_date, "score": is_score}
-    log_checks = {"goals_for": is_number, "goals_against": is_number, "match_date": is_date}
     rejected = union_all(
         [
-            _rejected_cells("season_stats", stat_rows, dict.fromkeys(FIGURES, is_number)),
-            _rejected_cells("fixture_rows", fixture_rows, fixture_checks),
-            _rejected_cells("match_logs", log_lines, log_checks),
+            _rejected_cells("season_stats", stat_rows, FIGURES, is_number),
+            _rejected_cells("fixture_rows", fixture_rows, ["wk", "home_xg", "away_xg"], is_number),
+            _rejected_cells("fixture_rows", fixture_rows, ["match_date"], is_date),
+            _rejected_cells("fixture_rows", fixture_rows, ["score"], is_score),
+            _rejected_cells("match_logs", log_lines, ["goals_for", "goals_against"], is_number),
+            _rejected_cells("match_logs", log_lines, ["match_date"], is_date),
         ]
     )
     return rejected.groupBy(*rejected.columns).agg(F.count("*").alias("cell_count"))
@@ -144,7 +141,7 @@ def reconcile(fixtures: DataFrame, meetings: DataFrame) -> DataFrame:
     played = fixtures.select(
         "row_id", "match_date", "home", "away", "home_goals", "away_goals"
     ).dropna()
-    logged = meetings.withColumns(club_pair("team", "opponent")).select(
+    logged = with_pair(meetings).select(
         *MEETING_KEY, "team", F.array("goals_for", "goals_against").alias("goals")
     )
     goals = F.when(F.col("team") == F.col("home"), F.col("goals")).otherwise(F.reverse("goals"))
@@ -198,14 +195,11 @@ def name_coverage(
 
 
 def _rejected_cells(
-    table_name: str, rows: DataFrame, checks: Mapping[str, Callable[[Column], Column]]
+    table_name: str, rows: DataFrame, columns: Sequence[str], passes: Callable[[Column], Column]
 ) -> DataFrame:
-    rejected = rows.select(
-        *(F.when(~passes(F.col(name)), F.col(name)).alias(name) for name, passes in checks.items())
-    )
+    text = F.col("raw_value")
     return (
-        rejected.dropna(how="all")
-        .unpivot([], list(checks), "column_name", "raw_value")
-        .dropna()
+        rows.unpivot([], columns, "column_name", "raw_value")
+        .where(text.isNotNull() & ~passes(text))
         .select(F.lit(table_name).alias("table_name"), "column_name", "raw_value")
     )

@@ -6,12 +6,13 @@ ratings stay in tables, and the lineage is cut in the shared folder as the passe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchwork.functions.football import RESULTS, or_zero
 from pitchwork.operators.columns import union_all
 from pitchwork.operators.joins import lookup
+from pitchwork.plans.fixtures import OTHER_SIDE
 from pitchwork.plans.meetings import from_both_sides
 from pitchwork.sources.scratch import materialize
 
@@ -45,7 +46,7 @@ def attack_and_defence(meetings: DataFrame, passes: int = FITTING_PASSES) -> Dat
     totals = pairs.groupBy("team").agg(
         *(F.sum(name).alias(name) for name in ("meetings", "scored", "conceded"))
     )
-    mean_goals = pairs.agg(F.try_divide(F.sum("scored"), F.sum("meetings"))).first()[0]
+    mean_goals = _mean_goals(pairs)
     if not mean_goals:
         return totals.withColumns({"attack": F.lit(1.0), "defence": F.lit(1.0)}).limit(0)
 
@@ -68,6 +69,28 @@ def attack_and_defence(meetings: DataFrame, passes: int = FITTING_PASSES) -> Dat
     )
 
 
+def with_goal_forecasts(fixtures: DataFrame, club_ratings: DataFrame) -> DataFrame:
+    """Add each side's expected goals by `attack_and_defence`, and its chance of a clean sheet.
+
+    Goals are taken to follow a Poisson distribution. A club without a rating counts as average.
+    """
+    mean_goals = F.lit(_mean_goals(club_ratings)).cast("double")
+    strengths = club_ratings.select("team", F.struct("attack", "defence"))
+    rated = fixtures
+    for side in OTHER_SIDE:
+        rated = lookup(rated, strengths.toDF(side, f"{side}_rating"), [side])
+
+    def goals_of(side: str) -> Column:
+        attack = F.coalesce(f"{side}_rating.attack", F.lit(1))
+        return mean_goals * attack * F.coalesce(f"{OTHER_SIDE[side]}_rating.defence", F.lit(1))
+
+    return rated.select(
+        *fixtures.columns,
+        *(goals_of(side).alias(f"{side}_expected_goals") for side in OTHER_SIDE),
+        *(F.exp(-goals_of(OTHER_SIDE[side])).alias(f"{side}_clean_sheet") for side in OTHER_SIDE),
+    )
+
+
 def monthly_elo(meetings: DataFrame) -> DataFrame:
     """Each club's Elo rating before and after every month in which it played.
 
@@ -106,3 +129,7 @@ def monthly_elo(meetings: DataFrame) -> DataFrame:
         tables.append(materialize(play(ratings, pairs.where(F.col("month_start") == month))))
         ratings = tables[-1].select("team", "rating_after")
     return union_all(tables or [play(ratings, pairs)]).where(F.col("month_start").isNotNull())
+
+
+def _mean_goals(totals: DataFrame) -> float | None:
+    return totals.agg(F.try_divide(F.sum("scored"), F.sum("meetings"))).first()[0]

@@ -6,8 +6,6 @@ newest usable page of every schedule or log into rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +14,8 @@ from pitchwork.functions.arrays import cell_map, cell_under, named_cells
 from pitchwork.functions.headers import has_headers, unique_names
 from pitchwork.functions.naming import log_file_name
 from pitchwork.operators.columns import with_computed
-from pitchwork.operators.picking import last_per_key
 from pitchwork.plans import fixtures
-from pitchwork.plans.page_tables import body_rows, first_table
+from pitchwork.plans.page_tables import body_rows, cells_by_header, first_table, newest_usable
 
 # The header under which the site prints each column. 'xG.1' is the second column called 'xG'.
 SCHEDULE_HEADERS = {
@@ -54,10 +51,10 @@ def fixture_tables(pages: DataFrame) -> DataFrame:
 def typed_fixtures(tables: DataFrame) -> DataFrame:
     """The fixtures in `fixture_tables`; `row_no` also counts the header and spacer rows."""
     newest = with_computed(
-        _newest_usable(tables, fixtures.SCHEDULE_KEY), names=unique_names(F.col("names"))
+        newest_usable(tables, fixtures.SCHEDULE_KEY), names=unique_names(F.col("names"))
     )
     rows = body_rows(newest).select(
-        "page_id", "row_no", *fixtures.SCHEDULE_KEY, *_cells(FIXTURE_HEADERS)
+        "page_id", "row_no", *fixtures.SCHEDULE_KEY, *cells_by_header(FIXTURE_HEADERS)
     )
     return fixtures.typed(rows).select("page_id", "row_no", *fixtures.FIXTURE_COLUMNS)
 
@@ -74,14 +71,15 @@ def schedule_tables(pages: DataFrame) -> DataFrame:
 def printed_schedules(tables: DataFrame) -> DataFrame:
     """The dated rows of `schedule_tables` as text, with further columns in `other_columns`."""
     other_names = F.transform(
-        unique_names(F.col("names")), lambda name: F.when(~name.isin(*SCHEDULE_HEADERS.values()), name)
+        unique_names(F.col("names")),
+        lambda name: F.when(~name.isin(*SCHEDULE_HEADERS.values()), name),
     )
-    newest = with_computed(_newest_usable(tables, fixtures.SCHEDULE_KEY), other_names=other_names)
+    newest = with_computed(newest_usable(tables, fixtures.SCHEDULE_KEY), other_names=other_names)
     return body_rows(newest, _is_dated).select(
         "page_id",
         "row_no",
         *fixtures.SCHEDULE_KEY,
-        *_cells(SCHEDULE_HEADERS),
+        *cells_by_header(SCHEDULE_HEADERS),
         cell_map(named_cells(F.col("other_names"), F.col("cells"))).alias("other_columns"),
     )
 
@@ -101,28 +99,16 @@ def log_tables(pages: DataFrame) -> DataFrame:
 def log_lines(tables: DataFrame) -> DataFrame:
     """The rows of `log_tables` that have a date and an opponent, as text."""
     rows = body_rows(
-        _newest_usable(tables, ["file_name"]),
+        newest_usable(tables, ["file_name"]),
         lambda cells: _is_dated(cells) & cell_under(F.col("names"), cells, "Opponent").isNotNull(),
     )
     return rows.select(
         *("team", "season", "file_name"),
         F.col("row_no").alias("line_no"),
         "page_id",
-        *_cells(LOG_HEADERS),
+        *cells_by_header(LOG_HEADERS),
     )
 
 
-def _newest_usable(tables: DataFrame, keys: Sequence[str]) -> DataFrame:
-    usable = tables.where(F.col("problem").isNull()).drop("problem", "page_type")
-    return last_per_key(usable, keys, ["fetched_at", "page_id"])
-
-
 def _is_dated(cells: Column) -> Column:
     return cell_under(F.col("names"), cells, "Date") != "Date"
-
-
-def _cells(headers: Mapping[str, str]) -> list[Column]:
-    return [
-        cell_under(F.col("names"), F.col("cells"), header).alias(name)
-        for name, header in headers.items()
-    ]

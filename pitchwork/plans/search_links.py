@@ -43,9 +43,8 @@ def players_by_full_name(players: DataFrame, search_pages: DataFrame) -> DataFra
 def players_by_surname(players: DataFrame, search_pages: DataFrame) -> DataFrame:
     """The first link in the scores site's Players section that shows the player's surname."""
     links = _links_to("/player/", markup.section_headed(F.col("html"), "Players"))
-    answered = _answer_by_terms(
-        players, F.col("full_name"), _newest_pages(search_pages, SCORES, links=links), ["second_name"]
-    )
+    pages = _newest_pages(search_pages, SCORES, links=links)
+    answered = _answer_by_terms(players, F.col("full_name"), pages, ["second_name"])
     problem = (
         F.when(F.coalesce("second_name", F.lit("")) == "", "no surname")
         .when(F.col("page_id").isNotNull() & ~F.col("searchable"), "no Players section")

@@ -9,11 +9,25 @@ from pyspark.sql import functions as F
 
 from pitchwork.functions import markup
 from pitchwork.functions.arrays import bind, blank_repeats, cell_map, cell_under, named_cells
-from pitchwork.functions.headers import KEY_HEADERS, RANK_HEADER, joined_names, player_header
+from pitchwork.functions.headers import (
+    FIGURE_HEADERS,
+    KEY_HEADERS,
+    RANK_HEADER,
+    joined_names,
+    player_header,
+)
 from pitchwork.functions.parsing import is_number, to_number
 from pitchwork.functions.text import looks_like_header
 from pitchwork.operators.columns import with_computed
-from pitchwork.plans.page_tables import NO_HTML, NO_TABLE, body_rows, read_table
+from pitchwork.operators.numbering import number_rows
+from pitchwork.plans.page_tables import (
+    NO_HTML,
+    NO_TABLE,
+    body_rows,
+    cells_by_header,
+    newest_usable,
+    read_table,
+)
 from pitchwork.plans.player_seasons import FIGURES_BY_KIND
 
 TABLE_IDS = tuple(f"stats_{kind}" for kind in FIGURES_BY_KIND)
@@ -64,9 +78,10 @@ def tables_in_containers(
 def all_cells(tables: DataFrame) -> DataFrame:
     """One row per cell position, header and footer rows included."""
     table = ("page_id", "season", "table_id")
+    cells = F.posexplode("row.cells").alias("index", "value")
     return (
         tables.select(*table, F.posexplode("rows").alias("row_index", "row"))
-        .select(*table, "row_index", "row.in_header", F.posexplode("row.cells").alias("index", "value"))
+        .select(*table, "row_index", "row.in_header", cells)
         .select(
             *table,
             (F.col("row_index") + 1).alias("row_no"),
@@ -79,10 +94,25 @@ def all_cells(tables: DataFrame) -> DataFrame:
 
 def ranked_cells(tables: DataFrame) -> DataFrame:
     """The filled cells of the rows that have a running number, without that number."""
-    rows = body_rows(tables, lambda cells: is_number(cell_under(F.col("names"), cells, RANK_HEADER)))
+    names = F.col("names")
+    rows = body_rows(tables, lambda cells: is_number(cell_under(names, cells, RANK_HEADER)))
     return _filled_cells(rows).where(F.col("column_name") != RANK_HEADER)
 
 
+def as_stat_rows(tables: DataFrame) -> DataFrame:
+    """The newest copy of each league's season tables, with the columns of `season_stats`."""
+    rows = body_rows(newest_usable(tables, ["league_id", "season", "table_id"])).select(
+        "league_id",
+        "season",
+        _table_no(),
+        "row_no",
+        _kind().alias("kind"),
+        *cells_by_header({"rk": RANK_HEADER, **KEY_HEADERS, **FIGURE_HEADERS}),
+    )
+    numbered = number_rows(rows, ["league_id", "season", "table_no", "row_no"], "row_id")
+    return numbered.drop("table_no", "row_no")
+
+
 def with_joined_headers(tables: DataFrame) -> DataFrame:
     """Name the columns by both header levels, and find the player column among them."""
     joined = with_computed(tables, joined=joined_names(F.col("head")))
@@ -109,19 +139,19 @@ def merged_players(tables: DataFrame) -> DataFrame:
     A row takes the first row with the same player key from each other table. A column name that
     an earlier table has gets its table's kind as a suffix. Only rows of one page ever meet.
     """
-    table_no = F.array_position(F.lit(list(TABLE_IDS)), F.col("table_id"))
     earlier = (
         Window.partitionBy("page_id").orderBy("table_no").rowsBetween(Window.unboundedPreceding, -1)
     )
 
     def figure_name(name: Column) -> Column:
-        suffixed = F.concat_ws("_", name, F.substring_index("table_id", "_", -1))
+        suffixed = F.concat_ws("_", name, _kind())
         own = F.when(F.array_contains("taken", name), suffixed).otherwise(name)
         return F.when(~name.isin(RANK_HEADER, *KEY_HEADERS.values()), own)
 
     named = with_computed(
-        tables.select("page_id", "season", "table_id", "names", "body", table_no.alias("table_no"))
-        .withColumn("taken", F.flatten(F.collect_list("names").over(earlier))),
+        tables.select("page_id", "season", "table_id", "names", "rows", _table_no()).withColumn(
+            "taken", F.flatten(F.collect_list("names").over(earlier))
+        ),
         figure_names=F.transform(blank_repeats(F.col("names")), figure_name),
     )
     numbers = F.zip_with(
@@ -129,10 +159,7 @@ def merged_players(tables: DataFrame) -> DataFrame:
     )
     rows = body_rows(named, lambda cells: ~looks_like_header(F.get(cells, 0))).select(
         *("page_id", "season", "table_no", "row_no"),
-        *(
-            cell_under(F.col("names"), F.col("cells"), header).alias(name)
-            for name, header in KEY_HEADERS.items()
-        ),
+        *cells_by_header(KEY_HEADERS),
         named_cells(F.col("figure_names"), numbers).alias("entries"),
     )
 
@@ -160,7 +187,7 @@ def _per_table_id(
     candidates: Column,
     element_id: Callable[[Column], Column],
 ) -> DataFrame:
-    """One row per stats page and table id, with the first of the `candidates` that belongs to it."""
+    """One row per stats page and table id, with its first element among the `candidates`."""
 
     def pick(found: Column) -> Column:
         return F.transform(
@@ -173,14 +200,24 @@ def _per_table_id(
 
     return pages.where(F.col("page_type") == "stats").select(
         "page_id",
+        "league_id",
         "season",
+        "fetched_at",
         F.when(F.col("html").isNull(), NO_HTML).alias("problem"),
         F.inline(bind(candidates, pick)),
     )
 
 
+def _kind() -> Column:
+    return F.substring_index("table_id", "_", -1)
+
+
+def _table_no() -> Column:
+    return F.array_position(F.lit(list(TABLE_IDS)), F.col("table_id")).alias("table_no")
+
+
 def _read(located: DataFrame) -> DataFrame:
-    return _noting(read_table(located), F.col("body").isNull(), NO_TABLE)
+    return _noting(read_table(located), F.col("rows").isNull(), NO_TABLE)
 
 
 def _noting(tables: DataFrame, condition: Column, problem: str) -> DataFrame:

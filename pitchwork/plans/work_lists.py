@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchwork.functions.naming import log_file_name, match_file_name, player_file_name
@@ -12,9 +12,10 @@ from pitchwork.operators.joins import without
 from pitchwork.operators.picking import last_per_key
 from pitchwork.plans.match_pages import MATCH_KEY
 
-# Addresses below the two sites: a club's match log, and a search.
+# Addresses below the sites: a club's match log, and a search on the scores and the facts site.
 _LOG_ADDRESS = "%s/en/squads/%s/%smatchlogs/all_comps/%s-Match-Logs-All-Competitions"
-_SEARCH_ADDRESS = "%s/search/results?q=%s"
+_SCORES_SEARCH = "/search/results?q="
+_FACTS_SEARCH = "/search?q="
 
 
 def unsaved(rows: DataFrame, saved_files: DataFrame, folder: str) -> DataFrame:
@@ -50,11 +51,11 @@ def distinct_matches(fixtures: DataFrame) -> DataFrame:
 
 def matches(fixtures: DataFrame, saved_files: DataFrame, site_address: str) -> DataFrame:
     """The played matches without a saved file, each with the address that searches for it."""
-    query = F.replace(F.concat_ws(" ", "home", "away"), F.lit(" "), F.lit("+"))
+    clubs = F.concat_ws(" ", "home", "away")
     wanted = distinct_matches(fixtures.where(F.col("home_goals").isNotNull())).withColumns(
         {
             "file_name": match_file_name(*map(F.col, MATCH_KEY)),
-            "search_url": F.format_string(_SEARCH_ADDRESS, F.lit(site_address), query),
+            "search_url": _search_url(site_address + _SCORES_SEARCH, clubs),
         }
     )
     return unsaved(wanted, saved_files, "matches")
@@ -65,3 +66,18 @@ def players(directory: DataFrame, saved_files: DataFrame) -> DataFrame:
     file_name = player_file_name(F.col("player_id"), F.col("full_name"))
     wanted = directory.select("player_id", "full_name", file_name.alias("file_name"))
     return unsaved(wanted, saved_files, "players")
+
+
+def with_player_searches(wanted: DataFrame, scores_site: str, facts_site: str) -> DataFrame:
+    """Add the addresses that search the two sites for each player's full name."""
+    name = F.col("full_name")
+    return wanted.withColumns(
+        {
+            "scores_url": _search_url(scores_site + _SCORES_SEARCH, name),
+            "facts_url": _search_url(facts_site + _FACTS_SEARCH, name),
+        }
+    )
+
+
+def _search_url(search_page: str, words: Column) -> Column:
+    return F.concat(F.lit(search_page), F.replace(words, F.lit(" "), F.lit("+")))

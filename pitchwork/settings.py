@@ -1,4 +1,4 @@
-"""Defaults for the seasons and sites that the jobs cover. Each is a parameter of its job."""
+"""Defaults for seasons, sites and sizes. Each is a parameter of its job."""
 
 STAT_SEASONS = ("2023-2024", "2024-2025", "2025-2026")
 RUNNING_SEASON = "2025-2026"
@@ -7,6 +7,11 @@ LAST_FINISHED_SEASON = "2024-2025"
 
 STATS_SITE = "https://stats.example"
 SCORES_SITE = "https://scores.example"
+FACTS_SITE = "https://facts.example"
 
 PLAYER_BATCH_SIZE = 50
 LEADERBOARD_SIZE = 20
+
+# The folders into which a table merged by hashed key is cut. The more there are, the less a
+# small load has to rewrite.
+HASH_BUCKETS = 8

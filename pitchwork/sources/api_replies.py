@@ -55,7 +55,10 @@ def invalid(parsed: DataFrame) -> DataFrame:
 def _read(body: Column, schema: StructType) -> Column:
     """Read `body` inside an envelope, since `from_json` overlooks text after the first value."""
     envelope = (
-        StructType().add("values", ArrayType(schema)).add("whole", "boolean").add("unread", "string")
+        StructType()
+        .add("values", ArrayType(schema))
+        .add("whole", "boolean")
+        .add("unread", "string")
     )
     wrapped = F.concat(F.lit('{"values":['), body, F.lit('],"whole":true}'))
     return F.from_json(wrapped, envelope, _STRICT_JSON)

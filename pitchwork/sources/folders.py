@@ -20,6 +20,7 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
         return self._files.exists(self._handle)
 
     def qualified(self) -> str:
@@ -37,6 +38,7 @@ class Location:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._handle))
 
     def read_text(self) -> str:
+        """The content of a small file."""
         stream = self._files.open(self._handle)
         try:
             return bytes(stream.readAllBytes()).decode()

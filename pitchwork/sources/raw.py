@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from pitchwork.errors import MissingInputError
 from pitchwork.sources.folders import Location
 
+Reader = DataFrameReader | DataStreamReader
+
+# The top folders of landed files: today's layout and the older one.
+CURRENT, LEGACY = "raw", "legacy"
+
 SCHEMAS = {
     "api_histories": "fetch_id bigint, player_id bigint, fetched_at timestamp, status int, "
     "body string",
@@ -41,15 +45,30 @@ SCHEMAS = {
     "team string, fetched_at timestamp, html string",
 }
 
-# Tables whose rows cost far more to parse than to move. Each starts with a unique id.
-_DOCUMENT_TABLES = frozenset(
-    {"api_histories", "api_snapshots", "landed_files", "match_pages", "search_pages", "table_pages"}
-)
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+# The tables whose rows cost far more to parse than to move, and what tells their rows apart.
+_COSTLY_ROWS = {
+    "api_histories": ["fetch_id"],
+    "api_snapshots": ["fetch_id"],
+    "landed_files": ["path"],
+    "match_logs": ["path", "line_no"],
+    "match_pages": ["page_id"],
+    "search_pages": ["page_id"],
+    "table_pages": ["page_id"],
+}
+
+# A task reads whole row groups, so with less than this per core most cores would get none.
+# Only a table that small is dealt out before it is parsed.
+_BYTES_PER_BUSY_CORE = 32 * 1024 * 1024
+
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class RawTables:
-    """A folder that holds each raw table as a Parquet file or folder called `<name>.parquet`."""
+    """A folder that holds each raw table as a Parquet file or folder called `<name>.parquet`.
+
+    In place of the table `landed_files` it may hold the files themselves, in the folders `raw`
+    and `legacy`. Spark does not see those that are empty or whose name starts with '_' or '.'.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -57,50 +76,40 @@ class RawTables:
 
     def read(self, name: str) -> DataFrame:
         """The whole table, with its declared schema."""
-        location = self._existing(name)
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(location.path)
-        return self._on_every_core(rows, location) if name in _DOCUMENT_TABLES else rows
+        return self._load(self.spark.read, name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that it has now or gains later."""
-        location = self._existing(name)
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default Spark would pass over a file that is a week older than the newest one.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # Files count however old they are. Only a glob lets the source start from a single file.
-        rows = reader.option("maxFileAge", "36500d").parquet(re.sub(".$", r"[\g<0>]", location.path))
-        return self._on_every_core(rows, location) if name in _DOCUMENT_TABLES else rows
-
-    def landed_files(self) -> DataFrame:
-        """(path, modified_at, content) of the landed files.
-
-        They come from the table `landed_files` if there is one, else from the real folders `raw`
-        and `legacy`, with paths relative to the data folder.
-        """
-        folders = [self.folder / name for name in ("raw", "legacy")]
-        paths = [folder.path for folder in folders if folder.exists()]
-        if not paths or self._location("landed_files").exists():
-            return self.read("landed_files")
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+        return self._load(reader, name)
+
+    def _load(self, reader: Reader, name: str) -> DataFrame:
+        table = self.folder / f"{name}.parquet"
+        if not table.exists():
+            if name == "landed_files" and {CURRENT, LEGACY} & set(self.folder.names()):
+                return self._load_real_files(reader)
+            raise MissingInputError(f"the raw table {name} is missing: no {table.path}")
+
+        # A stream accepts a single file only as a glob, here one that matches nothing else.
+        rows = reader.schema(SCHEMAS[name]).parquet((self.folder / f"{name}[.]parquet").path)
+        cores = self.spark.sparkContext.defaultParallelism
+        if name in _COSTLY_ROWS and table.size() < cores * _BYTES_PER_BUSY_CORE:
+            return rows.repartition(cores, *_COSTLY_ROWS[name])
+        return rows
+
+    def _load_real_files(self, reader: Reader) -> DataFrame:
+        files = (
+            reader.format("binaryFile")
+            .schema(_BINARY_FILE)
+            .option("recursiveFileLookup", True)
+            .load((self.folder / f"{{{CURRENT},{LEGACY}}}").path)
+        )
         root = self.folder.qualified().rstrip("/")
         return files.select(
             F.substr("path", F.lit(len(root) + 2)).alias("path"),
             F.col("modificationTime").alias("modified_at"),
             F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
         )
-
-    def _location(self, name: str) -> Location:
-        return self.folder / f"{name}.parquet"
-
-    def _existing(self, name: str) -> Location:
-        location = self._location(name)
-        if not location.exists():
-            raise MissingInputError(f"the raw table {name} is missing: no {location.path}")
-        return location
-
-    def _on_every_core(self, rows: DataFrame, location: Location) -> DataFrame:
-        """Deal out a table too small to give every core a row group; a large one is not moved."""
-        cores = self.spark.sparkContext.defaultParallelism
-        if location.size() >= cores * _ROW_GROUP_BYTES:
-            return rows
-        return rows.repartition(cores, rows.columns[0])

@@ -25,6 +25,9 @@ from pitchwork.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
+Order = Sequence[Column | str]
+
+_LOAD_PREFIX = "load=v"
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -39,22 +42,24 @@ class _Manifest:
 class StoredTable:
     """One table. Each write takes effect whole or not at all and returns the rows it wrote.
 
-    Partition columns must not be null.
+    `version` counts the writes that have taken effect. Partition columns must not be null. With
+    an `order_by`, each partition's files, taken by name, hold its rows in that order.
     """
 
     def __init__(self, name: str, location: Location):
         self.name = name
         self.location = location
+        self.version = 0
         self._manifests = location / "_manifests"
-        versions = [name for name in self._manifests.names() if name.endswith(".json")]
-        self._version = int(versions[-1].removesuffix(".json")) if versions else 0
-        self._manifest = None
-        if versions:
-            self._manifest = _Manifest(**json.loads((self._manifests / versions[-1]).read_text()))
+        self._manifest: _Manifest | None = None
+        self._own_loads: dict[str, NewFolder] = {}
+        if files := [file for file in self._manifests.names() if file.endswith(".json")]:
+            self.version = int(files[-1].removesuffix(".json"))
+            self._manifest = _Manifest(**json.loads((self._manifests / files[-1]).read_text()))
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
-        return self._version > 0
+        return self.version > 0
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -72,50 +77,69 @@ class StoredTable:
         paths = [self._path(folder) for folder in _among(self._current().folders, [partition])]
         return self.location.spark.read.parquet(*paths).columns if paths else []
 
+    def leftovers(self) -> list[str]:
+        """The paths of replaced and unfinished writes, for an operator to remove between runs."""
+        in_use = _loads(self._folders())
+        loads = (name for name in self.location.names() if name.startswith(_LOAD_PREFIX))
+        return [self._path(name) for name in loads if name not in in_use]
+
     def replace(
         self,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         *,
+        order_by: Order = (),
         counts: Mapping[str, Column] | None = None,
+        only_counted: Sequence[str] = (),
         notes: Mapping[str, Any] | None = None,
         omit_if_empty: Sequence[str] = (),
         allow_empty: bool = False,
     ) -> DataFrame:
         """Make `rows` the whole table.
 
-        `counts` are aggregates taken during the write; they are logged and kept with `notes`.
-        A column in `omit_if_empty` that has no value stays out of the files and reads as null.
-        Without `allow_empty`, no rows means no write: a failed scrape does not wipe out the
-        stored table, although the rest of this run sees it empty.
+        Args:
+            counts: Aggregates to take during the write. They are logged and kept with `notes`.
+            only_counted: Columns that `counts` need, but the table does not.
+            omit_if_empty: Columns that stay out of the files, and read as null, if they have no
+                value.
+            allow_empty: Without it, no rows means no write. A failed scrape then does not wipe
+                out the stored table, although the rest of this run sees it empty.
         """
         if omit_if_empty:
             counts = {**(counts or {}), "empty_columns": _empty_among(omit_if_empty)}
-        load = self._write(rows, partition_by, counts, notes)
+        load = self._write(rows, partition_by, order_by, counts, only_counted)
+        load.notes.update(notes or {})
         if load.folders or allow_empty:
-            return self._publish(load, kept=[])
+            return self._publish(self._without_empty_columns(load, order_by), kept=[])
         log.warning("%s: no usable rows, nothing written %s", self.name, load.notes)
         self._manifest = load
         return self.read()
 
     def replace_partitions(
-        self, rows: DataFrame, partition: str, values: Collection[Any]
+        self, rows: DataFrame, partition: str, values: Collection[Any], order_by: Order = ()
     ) -> DataFrame:
         """Put `rows` in place of the partitions with these `values`; the others are not touched."""
+        if self.exists() and (stored := self._current().partition_by) != [partition]:
+            raise WriteError(f"{self.name} is partitioned by {stored}, not by {partition}")
         replaced = set(_among(self._folders(), values))
         kept = [folder for folder in self._folders() if folder not in replaced]
-        return self._publish(self._write(rows, [partition]), kept)
+        return self._publish(self._write(rows, [partition], order_by), kept)
 
     def append(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), batch_no: int | None = None
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        *,
+        order_by: Order = (),
+        batch_no: int | None = None,
     ) -> DataFrame:
         """Add `rows`. A `batch_no` that is not above the last one is a replay and adds nothing."""
-        if batch_no is None:
-            return self._publish(self._write(rows, partition_by), self._folders())
-        if self.exists() and batch_no <= self.notes["batch_no"]:
+        if batch_no is not None and self.exists() and batch_no <= self.notes["batch_no"]:
             return rows.limit(0)
-        load = self._write(rows, partition_by, notes={"batch_no": batch_no})
-        return self._publish(load, self._folders())
+        load = self._write(rows, partition_by, order_by)
+        if batch_no is not None:
+            load.notes["batch_no"] = batch_no
+        return self._publish(load, kept=self._folders())
 
     def _current(self) -> _Manifest:
         if self._manifest is None:
@@ -150,43 +174,56 @@ class StoredTable:
         self,
         rows: DataFrame,
         partition_by: Sequence[str],
+        order_by: Order,
         counts: Mapping[str, Column] | None = None,
-        notes: Mapping[str, Any] | None = None,
+        only_counted: Sequence[str] = (),
     ) -> _Manifest:
         """Write `rows` into a new folder that no reader knows of yet, and describe it."""
-        folder = NewFolder(self.location, "load=v")
+        folder = NewFolder(self.location, _LOAD_PREFIX)
         counts = {"rows_written": F.count("*"), **(counts or {})}
         seen = Observation()
-        watched = rows.observe(seen, *(count.alias(name) for name, count in counts.items()))
+        if order_by:
+            rows = rows.repartitionByRange(*partition_by, *order_by)
+        counted = rows.observe(seen, *(count.alias(name) for name, count in counts.items()))
+        stored = counted.drop(*only_counted)
+        if order_by:
+            stored = stored.sortWithinPartitions(*partition_by, *order_by)
         try:
-            watched.write.partitionBy(*partition_by).parquet(folder.path)
+            stored.write.partitionBy(*partition_by).parquet(folder.path)
         except Exception as error:
             log.error("%s: the write failed and the table is unchanged", self.name)
             folder.discard()
             raise WriteError(f"could not write {self.name} to {self.location.path}") from error
 
-        load = _Manifest(rows.schema.jsonValue(), list(partition_by), [], seen.get | dict(notes or {}))
+        load = _Manifest(stored.schema.jsonValue(), list(partition_by), [], seen.get)
         if load.notes["rows_written"] == 0:
             folder.discard()
             return load
+        self._own_loads[folder.name] = folder
         partitions = [f"{folder.name}/{name}" for name in folder.names() if "=" in name]
-        load = replace(load, folders=partitions or [folder.name])
-        # Empty columns are rare, so a second write then is cheaper than always looking first.
-        if empty := load.notes.get("empty_columns"):
-            slim = self._write(self._scan(load, load.folders).drop(*empty.split(",")), partition_by)
-            folder.discard()
-            load = replace(load, folders=slim.folders)
-        return load
+        return replace(load, folders=partitions or [folder.name])
+
+    def _without_empty_columns(self, load: _Manifest, order_by: Order) -> _Manifest:
+        """Empty columns are rare, so a second write then is cheaper than always looking first."""
+        empty = load.notes.get("empty_columns")
+        if not empty:
+            return load
+        slim = self._scan(load, load.folders).drop(*empty.split(","))
+        return replace(load, folders=self._write(slim, load.partition_by, order_by).folders)
 
     def _publish(self, load: _Manifest, kept: Sequence[str]) -> DataFrame:
         manifest = replace(load, folders=[*kept, *load.folders])
         try:
-            file = self._manifests / f"{self._version + 1:012d}.json"
+            file = self._manifests / f"{self.version + 1:012d}.json"
             file.create_text(json.dumps(asdict(manifest)))
         except Exception as error:
             raise WriteError(f"could not publish {self.name} in {self.location.path}") from error
-        self._version, self._manifest = self._version + 1, manifest
         log.info("%s: %s", self.name, load.notes)
+
+        # A stream would pile up a copy per batch. The version before stays for its readers.
+        for name in self._own_loads.keys() - _loads([*manifest.folders, *self._folders()]):
+            self._own_loads.pop(name).discard()
+        self.version, self._manifest = self.version + 1, manifest
         return self._scan(load, load.folders)
 
 
@@ -199,14 +236,23 @@ class Warehouse:
         self._tables: dict[str, StoredTable] = {}
 
     def table(self, name: str) -> StoredTable:
+        """The table in the subfolder `name`, whether or not it has been written yet."""
         if name not in self._tables:
-            self._tables[name] = StoredTable(name, self.folder / name)
+            self._tables.setdefault(name, StoredTable(name, self.folder / name))
         return self._tables[name]
 
-    def report(self, name: str, rows: DataFrame, **counts: Column) -> None:
-        """Store the `rows` that have a `problem` as the table `reports/<name>`, and warn of them."""
-        table = self.table(f"reports/{name}")
-        table.replace(rows.where(F.col("problem").isNotNull()), counts=counts, allow_empty=True)
+    def report(
+        self, name: str, rows: DataFrame, batch_no: int | None = None, **counts: Column
+    ) -> None:
+        """Store the `rows` that have a `problem` as the table `reports/<name>`, and warn of them.
+
+        With a `batch_no`, they are added to those of the earlier batches.
+        """
+        table, problems = self.table(f"reports/{name}"), rows.where(F.col("problem").isNotNull())
+        if batch_no is None:
+            table.replace(problems, counts=counts, allow_empty=True)
+        else:
+            table.append(problems, batch_no=batch_no)
         if table.notes["rows_written"]:
             log.warning("%s: %s, listed in %s", name, table.notes, table.location.path)
 
@@ -230,6 +276,11 @@ class Warehouse:
         return folder.path
 
 
+def _loads(folders: Sequence[str]) -> set[str]:
+    """The top folders of the writes that made `folders`."""
+    return {folder.partition("/")[0] for folder in folders}
+
+
 def _among(folders: Sequence[str], values: Collection[Any]) -> list[str]:
     """The partition folders that stand for one of `values`."""
     wanted = {str(value) or _EMPTY_PARTITION for value in values}

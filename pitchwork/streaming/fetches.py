@@ -5,47 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchwork.functions.parsing import utc_day
 from pitchwork.operators.columns import union_all
 from pitchwork.operators.merging import by_hash, by_month, upsert
 from pitchwork.operators.picking import last_per_key
-from pitchwork.functions.parsing import utc_day
 from pitchwork.plans import fetch_logs, game
-from pitchwork.session import concurrently
+from pitchwork.settings import HASH_BUCKETS
 from pitchwork.sources import api_replies
 from pitchwork.sources.raw import RawTables
+from pitchwork.sources.scratch import cached
 from pitchwork.sources.warehouse import Warehouse
 from pitchwork.streaming.runner import catch_up
 
 
 def stream_gameweek_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    buckets: int = HASH_BUCKETS,
 ) -> DataFrame:
     """Maintain each player's season totals, and set failed fetches aside.
 
-    The stream's state is one small row per player.
+    A reply is summed where it is read, so only one small row per fetch is shuffled.
     """
     warehouse = Warehouse(spark, out_dir)
-    totals, buckets = warehouse.table("live_player_totals"), by_hash("player_id")
-    failed = warehouse.table("reports/live_history_fetches")
-
-    def store(changed: DataFrame, _: int) -> None:
-        upsert(totals, changed, buckets, lambda rows: last_per_key(rows, ["player_id"], game.FETCH_ORDER))
+    totals, by_player = warehouse.table("live_player_totals"), by_hash(buckets, "player_id")
 
-    def set_aside(fetches: DataFrame, batch_no: int) -> None:
-        failed.append(fetches, batch_no=batch_no)
+    def store(fetches: DataFrame, batch_no: int) -> None:
+        with cached(fetches):
+            warehouse.report("live_history_fetches", api_replies.invalid(fetches), batch_no)
+            valid = api_replies.valid(fetches)
+            new = valid.select("player_id", "fetch_id", "fetched_at", "reply.*")
+            upsert(totals, new, by_player, game.newest_per_player)
 
     replies = RawTables(spark, data_dir).stream("api_histories", files_per_batch)
     histories = game.parse_histories(replies, game.TOTALLED_FIELDS)
-    concurrently(
-        spark,
-        lambda: catch_up(game.season_totals(histories), warehouse, totals.name, store, "update"),
-        lambda: catch_up(api_replies.invalid(histories), warehouse, failed.name, set_aside),
-    )
-    return totals.read().drop(buckets.name)
+    catch_up(game.with_totals(histories), warehouse, totals.name, store)
+    return totals.read().drop(by_player.name)
 
 
 def stream_fetch_health(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Maintain hourly counts of how the game's API answered.
 
@@ -54,9 +58,12 @@ def stream_fetch_health(
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
     health, months = warehouse.table("live_fetch_health"), by_month(utc_day(F.col("hour_start")))
 
-    def store(changed: DataFrame, _: int) -> None:
+    def newest(counts: DataFrame) -> DataFrame:
         # Counts only grow, so the row with the most fetches is the current one.
-        upsert(health, changed, months, lambda rows: last_per_key(rows, ["source", "hour_start"], ["fetches"]))
+        return last_per_key(counts, ["source", "hour_start"], ["fetches"])
+
+    def store(changed: DataFrame, _: int) -> None:
+        upsert(health, changed, months, newest)
 
     fetches = union_all(
         raw.stream(source, files_per_batch).withColumn("source", F.lit(source))
@@ -67,7 +74,10 @@ def stream_fetch_health(
 
 
 def stream_search_to_match_page(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Maintain which match pages followed each search, and which searches led to none.
 
@@ -78,8 +88,13 @@ def stream_search_to_match_page(
     pairs, months = warehouse.table("live_search_answers"), by_month(utc_day(F.col("slot")))
 
     def store(events: DataFrame, _: int) -> None:
-        seen = warehouse.table("live_search_events")
-        upsert(seen, events, months, lambda rows: rows.distinct(), (pairs, fetch_logs.search_answers))
+        upsert(
+            warehouse.table("live_search_events"),
+            events,
+            months,
+            lambda rows: rows.distinct(),
+            summary=(pairs, fetch_logs.search_answers),
+        )
 
     events = fetch_logs.search_events(
         raw.stream("search_pages", files_per_batch), raw.stream("match_pages", files_per_batch)

@@ -14,7 +14,10 @@ from pitchwork.streaming.runner import catch_up
 
 
 def stream_landed_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append the cells of every new file exactly once, and keep a ledger of all files seen."""
     warehouse = Warehouse(spark, out_dir)
@@ -22,11 +25,9 @@ def stream_landed_files(
 
     def store(files: DataFrame, batch_no: int) -> None:
         with cached(files):
-            unreadable = files.where(is_csv & F.col("problem").isNotNull())
             warehouse.table("landed_cells").append(csv_files.cells(files), batch_no=batch_no)
-            warehouse.table("reports/unreadable_files").append(
-                unreadable.select("path", "modified_at", "problem"), batch_no=batch_no
-            )
+            problems = files.where(is_csv).select("path", "modified_at", "problem")
+            warehouse.report("unreadable_files", problems, batch_no)
             ledger.append(_ledger_entries(files), batch_no=batch_no)
 
     landed = RawTables(spark, data_dir).stream("landed_files", files_per_batch)

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from pitchwork.operators.merging import by_hash, by_month, upsert
 from pitchwork.plans import appearances, meetings
 from pitchwork.plans.meetings import MEETING_COLUMNS, PAIR
+from pitchwork.settings import HASH_BUCKETS
 from pitchwork.sources.raw import RawTables
 from pitchwork.sources.warehouse import Warehouse
 from pitchwork.streaming.runner import catch_up
 
 
 def stream_h2h_meetings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Maintain one row per meeting, with how often and when it was reported.
 
@@ -25,8 +29,13 @@ def stream_h2h_meetings(
     current, months = warehouse.table("live_meetings"), by_month(F.col("match_date"))
 
     def store(reports: DataFrame, _: int) -> None:
-        seen = warehouse.table("live_meeting_reports")
-        upsert(seen, reports, months, lambda rows: rows.distinct(), (current, _counted_meetings))
+        upsert(
+            warehouse.table("live_meeting_reports"),
+            reports,
+            months,
+            lambda rows: rows.distinct(),
+            summary=(current, _counted_meetings),
+        )
 
     lines = RawTables(spark, data_dir).stream("match_logs", files_per_batch)
     catch_up(meetings.reports(lines), warehouse, current.name, store)
@@ -34,7 +43,11 @@ def stream_h2h_meetings(
 
 
 def stream_pair_records(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    buckets: int = HASH_BUCKETS,
 ) -> DataFrame:
     """Maintain the wins and draws of every pair of clubs.
 
@@ -42,22 +55,30 @@ def stream_pair_records(
     stored meetings.
     """
     warehouse = Warehouse(spark, out_dir)
-    records, buckets = warehouse.table("live_pair_records"), by_hash(*PAIR)
+    records, by_pair = warehouse.table("live_pair_records"), by_hash(buckets, *PAIR)
 
     def store(reports: DataFrame, _: int) -> None:
-        met = warehouse.table("live_pair_meetings")
-        upsert(met, reports, buckets, meetings.first_reports, (records, meetings.pair_records))
+        upsert(
+            warehouse.table("live_pair_meetings"),
+            reports,
+            by_pair,
+            meetings.first_reports,
+            summary=(records, meetings.pair_records),
+        )
 
     lines = RawTables(spark, data_dir).stream("match_logs", files_per_batch)
     reported = meetings.reports(lines).select(
         *meetings.MEETING_KEY, *meetings.REPORT_ORDER, "team", "opponent", "result"
     )
     catch_up(reported, warehouse, records.name, store)
-    return records.read().drop(buckets.name)
+    return records.read().drop(by_pair.name)
 
 
 def stream_team_week_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Maintain every club's weekly totals.
 
@@ -68,10 +89,16 @@ def stream_team_week_totals(
     totals, months = warehouse.table("live_week_totals"), by_month(F.col("week_start"))
 
     def store(deliveries: DataFrame, _: int) -> None:
-        played = warehouse.table("live_appearances")
-        upsert(played, deliveries, months, appearances.current, (totals, appearances.weekly_totals))
-
-    delivered = RawTables(spark, data_dir).stream("player_matches", files_per_batch).select(
+        upsert(
+            warehouse.table("live_appearances"),
+            deliveries,
+            months,
+            appearances.current,
+            summary=(totals, appearances.weekly_totals),
+        )
+
+    figures = RawTables(spark, data_dir).stream("player_matches", files_per_batch)
+    delivered = figures.select(
         *appearances.APPEARANCE_KEY,
         "team",
         *appearances.WEEKLY_FIGURES,

@@ -38,7 +38,8 @@ def csv_files(folder, pattern=".*"):
 
 def folders(folder, pattern):
     found = defaultdict(list)
-    for file in sorted(csv_files(folder, pattern), key=lambda f: ("standard" not in f.name, f.name)):
+    files = csv_files(folder, pattern)
+    for file in sorted(files, key=lambda file: ("standard" not in file.name, file.name)):
         if file.columns:
             found[tuple(file.path.split("/")[1:3])].append(file)
     return found.items()
@@ -145,10 +146,10 @@ def h2h_merge_new_files(folder, duck):
 
 
 def season_master_upsert(folder, duck):
-    stored = {
-        (r.season, r.player, r.nation, r.pos, r.squad, r.age): [r.minutes, r.gls, r.ast, r.xg, r.xag]
-        for r in records(stated(duck, "player_season_master"))
-    }
+    stored = {}
+    for row in records(stated(duck, "player_season_master")):
+        key = row.season, row.player, row.nation, row.pos, row.squad, row.age
+        stored[key] = [row.minutes, row.gls, row.ast, row.xg, row.xag]
     by_league = sorted(merged_players(folder).items(), key=lambda item: item[0][0], reverse=True)
     new = {
         key[1:]: [number(stats.get(name)) for name in ("Min", "Gls", "Ast", "xG", "xAG")]
@@ -158,4 +159,5 @@ def season_master_upsert(folder, duck):
     for key in new.keys() | stored.keys():
         old = stored.get(key, [None] * 5)
         figures = [was if now is None else now for was, now in zip(old, new.get(key, old))]
-        yield *key, *figures, "inserted" if key not in stored else "kept" if figures == old else "updated"
+        action = "kept" if figures == old else "updated"
+        yield *key, *figures, action if key in stored else "inserted"

@@ -63,7 +63,8 @@ def player_work_batch(folder, duck):
 
 def match_link_by_teams(folder, duck):
     wanted = records(stated(duck, "match_work_list"))
-    for match, page_id, document in searched(folder, "scores", wanted, lambda m: f"{m.home} {m.away}"):
+    answered = searched(folder, "scores", wanted, lambda match: f"{match.home} {match.away}")
+    for match, page_id, document in answered:
         if link := first_link(document, "/football/", match.home, match.away):
             yield match.match_date, match.home, match.away, page_id, SITE + link[0]
 
@@ -71,7 +72,9 @@ def match_link_by_teams(folder, duck):
 def match_link_by_date(folder, duck):
     keys = {(f.match_date, f.home, f.away) for f in records(stated(duck, "fixtures_master"))}
     wanted = [key for key in keys if None not in key]
-    for key, page_id, document in searched(folder, "scores", wanted, lambda k: "{1} vs {2} {0}".format(*k)):
-        result = first(r for r in document.find(word="search-result") if str(key[0]) in (r.text or ""))
+    answered = searched(folder, "scores", wanted, lambda key: "{1} vs {2} {0}".format(*key))
+    for key, page_id, document in answered:
+        results = document.find(word="search-result")
+        result = first(found for found in results if str(key[0]) in (found.text or ""))
         if result and result.links:
             yield *key, page_id, result.links[0][0]

@@ -1,6 +1,7 @@
 """The page jobs, page by page on a document tree."""
 
 import re
+from itertools import chain
 from types import SimpleNamespace
 
 from tests.brute_force.tree import parse
@@ -9,6 +10,15 @@ from tests.support import raw_rows
 
 KINDS = ("standard", "shooting", "passing", "gca", "defense", "possession")
 KEYS = ("Player", "Nation", "Pos", "Squad", "Age")
+SCHEDULE = ("Wk", "Date", "Home", "Score", "Away")
+FIGURES = {
+    "standard": ("Starts", "Min", "90s", "Gls", "Ast", "CrdY", "CrdR", "xG", "npxG", "xAG"),
+    "shooting": ("Sh",),
+    "passing": ("Cmp", "Att"),
+    "gca": ("SCA", "GCA"),
+    "defense": ("Tkl",),
+    "possession": ("Touches",),
+}
 
 
 def read(table):
@@ -109,6 +119,28 @@ def stat_pages_harvest(folder):
                 taken |= set(table.names)
 
 
+def stat_pages_master(folder):
+    latest = {}
+    for page in sorted(pages_of(folder, "stats"), key=lambda page: (page.fetched_at, page.page_id)):
+        for kind, table in tables_anywhere(page).items():
+            if table.rows:
+                latest[page.league_id, page.season, KINDS.index(kind)] = table
+    rows = [
+        (season, KINDS[kind_no], table.names, row)
+        for (_, season, kind_no), table in sorted(latest.items())
+        for row in table.body
+    ]
+    players = {}
+    for row_id, (season, kind, names, row) in enumerate(rows, 1):
+        if number(cell(names, row, "Rk")) is not None:
+            key = season, *(cell(names, row, name) for name in KEYS)
+            figures = [number(cell(names, row, name)) for name in FIGURES[kind]]
+            players.setdefault(key, {"id": row_id}).setdefault(kind, figures)
+    for key, found in players.items():
+        figures = (found.get(kind, [None] * len(names)) for kind, names in FIGURES.items())
+        yield found["id"], *key, *chain(*figures)
+
+
 def with_table(pages, **selector):
     for page in pages:
         page.table = read(first(parse(page.html).find("table", **selector)))
@@ -116,16 +148,15 @@ def with_table(pages, **selector):
 
 
 def schedule_pages_extract(folder):
-    needed = ("Wk", "Date", "Home", "Score", "Away")
     usable = [
         page
         for page in with_table(pages_of(folder, "schedule"), word="stats_table")
-        if set(needed) <= set(page.table.names) and page.table.names.count("xG") >= 2
+        if set(SCHEDULE) <= set(page.table.names) and page.table.names.count("xG") >= 2
     ]
     for key, page in newest(usable, lambda page: (page.league_id, page.season)).items():
         names = page.table.names
         for row_no, row in enumerate(page.table.body, 1):
-            week, date, home, score, away = (cell(names, row, name) for name in needed)
+            week, date, home, score, away = (cell(names, row, name) for name in SCHEDULE)
             goals = [*re.split("[-–]", score or ""), None][:2]
             expected = [*(value for name, value in zip(names, row) if name == "xG"), None, None][:2]
             if number(week) is not None:
@@ -142,7 +173,7 @@ def schedule_pages_harvest(folder):
     usable = [page for page in pages if "Date" in page.table.names]
     for key, page in newest(usable, lambda page: (page.league_id, page.season)).items():
         for row_no, row in enumerate(dated_rows(page.table), 1):
-            texts = (cell(page.table.names, row, n) for n in ("Wk", "Date", "Home", "Score", "Away"))
+            texts = (cell(page.table.names, row, name) for name in SCHEDULE)
             yield page.page_id, row_no, *key, *texts
 
 
@@ -209,7 +240,10 @@ def match_pages_harvest(folder):
 
 def player_heatmap_centres(folder):
     for page, player_no, block in player_blocks(folder):
-        circles = [[number(c.attrs.get(n)) for n in ("cx", "cy", "r")] for c in block.find("circle")]
+        circles = [
+            [number(circle.attrs.get(name)) for name in ("cx", "cy", "r")]
+            for circle in block.find("circle")
+        ]
         spots = [spot for spot in circles if None not in spot and spot[2] > 0]
         weight = sum(radius for _, _, radius in spots)
         centre = (sum(s[axis] * s[2] for s in spots) / weight if spots else None for axis in (0, 1))

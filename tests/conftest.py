@@ -1,6 +1,6 @@
 """The session and the tables that the tests share.
 
-`TEST_DATA_DIR` must name the folder that holds the sample tables in `sf0.001`, `sf0.01` and `sf0.1`.
+`TEST_DATA_DIR` must name the folder with the sample tables in `sf0.001`, `sf0.01` and `sf0.1`.
 """
 
 import os
@@ -16,7 +16,7 @@ from tests.rough_tables import write_rough_copy
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.01", help="folder in TEST_DATA_DIR to test the jobs on")
+    parser.addoption("--tables", default="sf0.01", help="folder in TEST_DATA_DIR to run jobs on")
 
 
 @pytest.fixture(scope="session")

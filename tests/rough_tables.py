@@ -38,11 +38,15 @@ STATS_PAGE = """
 <p title="<table id='stats_standard'> a > b"></p>
 <DIV data-id=div_stats_gca ID = div_stats_standard><div><div></div></div><!-- loaded -->
 <TABLE Id='stats_standard'><THEAD><tr><th colspan=3></th><th COLSPAN='2'>Per&nbsp;90</th></tr>
-<tr><th>Rk</th><th>Player</th><th>Squad</th><th data-tip="<b>goals</b>">Gls</th><th></th><th>Gls</th></tr>
-</THEAD><tr><th>1</th><td>Luka <b>Peri&cacute;</b>\n &amp;amp; &#x1F600;</td><td>1 < 2</td><td>1,200</td>
+<tr><th>Rk</th><th>Player</th><th>Squad</th>
+<th data-tip="<b>goals</b>">Gls</th><th></th><th>Gls</th></tr>
+</THEAD><tr><th>1</th><td>Luka <b>Peri&cacute;</b>\n &amp;amp; &#x1F600;</td>
+<td>1 < 2</td><td>1,200</td>
 <td>7</td><td>8</td><td>9</td></tr><tr><td>2</td><td>Gary Player</td></tr><tr></tr>
-<tr><td>2</td><td>Gary Player</td></tr><tfoot><tr><td colspan="3"></td><td>5</td></tr></tfoot></TABLE></DIV>
-<div id="div_stats_shooting"><!-- <div><table id=stats_shooting><thead><tr><th>Rk</th><th>Player</th>
+<tr><td>2</td><td>Gary Player</td></tr>
+<tfoot><tr><td colspan="3"></td><td>5</td></tr></tfoot></TABLE></DIV>
+<div id="div_stats_shooting"><!-- <div><table id=stats_shooting>
+<thead><tr><th>Rk</th><th>Player</th>
 <th>Gls</th></tr></thead><tr><td>1</td><td>Gary Player</td><td>3</td></tr>
 <tr><td>2</td><td>Gary Player</td><td>4</td></tr></table></div> --></div>
 <div id="div_stats_gca"><table id="stats_gca"><thead><tr><th>Name</th></tr></thead>
@@ -51,7 +55,8 @@ STATS_PAGE = """
 """
 
 SEARCH_PAGE = """
-<a name=top>Top</a><!-- <a href="/player/0">Émile d'Or</a> --><A HREF=/player/1?a=1&amp;b=2>émile D'OR</A>
+<a name=top>Top</a><!-- <a href="/player/0">Émile d'Or</a> -->
+<A HREF=/player/1?a=1&amp;b=2>émile D'OR</A>
 <abbr href="/player/2">Émile d'Or</abbr><a data-href="/player/3">Émile d'Or</a><a href=""></a>
 <div><div><b>Players</b></div><a href='/player/4'>d'Or</a></div>
 <div><div><div>Teams</div></div><h2><div> Players </div></h2><div><a href="/Player/5">d'Or</a>
@@ -69,14 +74,19 @@ MATCH_PAGE = """
 <section class="big player-row"><img class="player-name-x"><b class=player-name>A <i>B</i></b>
 <div data-tab=Passing><div></div><br><u class="xg-value">0.1</u></div><div data-tab="attacking">
 <u class="xg-value">0.2</u></div><div data-tab="Defending"></div><u class="xg-value">0.3</u>
-<svg><circle cx="1" cy='2' r="3"/><CIRCLE R=1 CX=" 5 " cy=1e1></CIRCLE><circle cx=x cy=1 r=1></circle></svg>
+<svg><circle cx="1" cy='2' r="3"/><CIRCLE R=1 CX=" 5 " cy=1e1></CIRCLE>
+<circle cx=x cy=1 r=1></circle></svg>
 </section><circle cx=9 cy=9 r=9></circle><div class="player-row"></div>
 """
 
 KEYS = "Player,Nation,Pos,Squad,Age"
 FILES = {
-    f"raw/x/{SEASON}/b_standard.csv": f'\ufeff\r\n"Player",{KEYS[7:]},Min,min,,`a.b`\nAnn,,FW,Reds,25,"1,200",3\n',
-    f"raw/x/{SEASON}/a_stats_.csv": f'{KEYS},Min,xG\n"A ""B""\r\nC",NA,FW,Reds,25,9\nAnn,,FW,Reds,25,9, 1\nAnn,,FW,Reds,25,,2',
+    f"raw/x/{SEASON}/b_standard.csv": (
+        '\ufeff\r\n"Player",Nation,Pos,Squad,Age,Min,min,,`a.b`\nAnn,,FW,Reds,25,"1,200",3\n'
+    ),
+    f"raw/x/{SEASON}/a_stats_.csv": (
+        f'{KEYS},Min,xG\n"A ""B""\r\nC",NA,FW,Reds,25,9\nAnn,,FW,Reds,25,9, 1\nAnn,,FW,Reds,25,,2'
+    ),
     f"raw/x/{SEASON}/keys.csv": f"Rk,{KEYS}\n1,Cy\nRk,{KEYS}\n\n,\n",
     f"raw/x/{SEASON}/open.csv": f'{KEYS}\nAnn,"ENG\n',
     f"raw/x/{SEASON}/long.csv": "Player\nAnn,\n",
@@ -85,7 +95,9 @@ FILES = {
     f"legacy/x/{SEASON}/a.csv": "x_Gls,y_Gls,1_Player,Season\n,2, Ann\\ann ,s\n3,4,\\x\n",
     f"legacy/x/{SEASON}/b.csv": "Player,Ast\nAnn,1\n",
     f"legacy/y/{SEASON}/a.csv": "Name\nAnn\n",
-    f"raw/x/h2h/Blues_{SEASON}_h2h.csv": "Opponent,Date,Result\nReds,3/1/2026,W\nGreens,2026-01-04\n",
+    f"raw/x/h2h/Blues_{SEASON}_h2h.csv": (
+        "Opponent,Date,Result\nReds,3/1/2026,W\nGreens,2026-01-04\n"
+    ),
 }
 
 
@@ -119,14 +131,18 @@ def _awkward_rows():
             {"id": -2},
             {"first_name": "Nobody"},
         ],
-        "teams": [{"code": 1, "name": "Old Reds"}, {"code": 1, "name": "Reds"}, {"name": "Codeless"}],
+        "teams": [
+            {"code": 1, "name": "Old Reds"},
+            {"code": 1, "name": "Reds"},
+            {"name": "Codeless"},
+        ],
     }
     entry = {"fixture": 1, "kickoff_time": "2025-08-01T23:00:00-02:00", "minutes": 60, "saves": 3}
     history = {"history": [{**entry, "total_points": 1}, {**entry, "total_points": 2}, {}]}
-    search = "Reds vs Blues 2026-01-09"
+    search, shouted = "Reds vs Blues 2026-01-09", "ÉMILE  d'Or\\x"
     return {
         "season_stats": [
-            (-1, LEAGUE, SEASON, "standard", " 1 ", "ÉMILE  d'Or\\x", None, "fw", "Reds", "", "", "0"),
+            (-1, LEAGUE, SEASON, "standard", " 1 ", shouted, None, "fw", "Reds", "", "", "0"),
             (-2, LEAGUE, "", "keeping", "1e0", None),
         ],
         "fixture_rows": [

@@ -45,7 +45,8 @@ def land(folder, name, rows):
     """Add one file with `rows` to a raw table in `folder`, and return the folder's path."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(SCHEMAS[name], rows), table / f"{len(list(table.iterdir()))}.parquet")
+    file_no = len(list(table.iterdir()))
+    pq.write_table(arrow_table(SCHEMAS[name], rows), table / f"{file_no}.parquet")
     return str(folder)
 
 
@@ -79,7 +80,8 @@ def assert_same_rows(actual, expected):
 
 
 def _order(row):
-    return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    rounded = (round(value, 6) if isinstance(value, float) else value for value in row)
+    return [(value is None, value) for value in rounded]
 
 
 def _close(got, wanted):

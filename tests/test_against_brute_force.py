@@ -14,6 +14,7 @@ PAGE_JOBS = [
     pages.stat_pages_extract,
     pages.stat_pages_extract_joined_headers,
     pages.stat_pages_harvest,
+    pages.stat_pages_master,
     pages.schedule_pages_extract,
     pages.schedule_pages_harvest,
     pages.match_log_pages_extract,

@@ -13,20 +13,19 @@ def test_help_lists_batch_and_stream_jobs():
 
 
 def test_options_reach_the_job_and_the_result_is_exported(spark, tmp_path):
-    land(tmp_path, "squads", [(1, 1, "Old Town", "wrong", "x"), (2, 1, "Old Town", "a1", "Old-Town")])
+    entries = [(1, 1, "Old Town", "wrong", "x"), (2, 1, "Old Town", "a1", "Old-Town")]
+    folder = land(tmp_path, "squads", entries)
     land(tmp_path, "saved_files", [("Old_Town_2001_h2h.csv", "h2h", at("2024-01-01"))])
     options = "--seasons 2001 2002 2003 --most-recent-season 2003 --site-address https://s.example"
-    status = cli.main(["match_log_work_list", str(tmp_path), "--csv", str(tmp_path), *options.split()])
+    status = cli.main(["match_log_work_list", folder, "--csv", folder, *options.split()])
     urls = {
         line["url"]
         for part in tmp_path.rglob("part-*.csv")
         for line in csv.DictReader(part.read_text().splitlines())
     }
     assert status == 0
-    assert urls == {
-        f"https://s.example/en/squads/a1/{season}matchlogs/all_comps/Old-Town-Match-Logs-All-Competitions"
-        for season in ("2002/", "")
-    }
+    page = "matchlogs/all_comps/Old-Town-Match-Logs-All-Competitions"
+    assert urls == {f"https://s.example/en/squads/a1/{season}{page}" for season in ("2002/", "")}
 
 
 def test_missing_input_ends_with_a_message(spark, tmp_path, caplog):

@@ -1,8 +1,9 @@
 """Ratings, identities and sketches against exact computations in plain Python."""
 
+import math
 import unicodedata
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from collections import defaultdict
 from statistics import mean
 
 import pytest
@@ -40,6 +41,24 @@ def test_attack_and_defence(job, result_of, meetings):
     assert_same_rows(result_of(job), expected)
 
 
+@on(clubs.fixture_goal_forecast)
+def test_goal_forecasts_follow_from_the_ratings(job, result_of, duck):
+    rated = records(result_of(clubs.team_attack_defence_ratings))
+    usual = sum(club.scored for club in rated) / sum(club.meetings for club in rated)
+    attack, defence = ({c.team: vars(c)[name] for c in rated} for name in ("attack", "defence"))
+    scraped = {row.row_id: row.scraped_at for row in records(stated(duck, "typed_fixture_rows"))}
+    expected = []
+    for f in records(stated(duck, "fixtures_master")):
+        unplayed = f.home_goals is None and f.away_goals is None
+        if unplayed and f.match_date and f.match_date >= scraped[f.row_id].date():
+            home = usual * attack.get(f.home, 1) * defence.get(f.away, 1)
+            away = usual * attack.get(f.away, 1) * defence.get(f.home, 1)
+            forecast = home, away, math.exp(-away), math.exp(-home)
+            expected.append((f.row_id, f.league_id, f.match_date, f.home, f.away, *forecast))
+    assert expected
+    assert_same_rows(result_of(job), expected)
+
+
 @on(clubs.team_elo_ratings)
 def test_elo(job, result_of, meetings):
     months = defaultdict(lambda: defaultdict(list))
@@ -52,14 +71,18 @@ def test_elo(job, result_of, meetings):
         before = rating.copy()
         for club, games in months[month].items():
             rating[club] += 32 * mean(
-                score - 1 / (1 + 10 ** ((before[other] - before[club]) / 400)) for other, score in games
+                score - 1 / (1 + 10 ** ((before[other] - before[club]) / 400))
+                for other, score in games
             )
             expected.append((club, month, len(games), before[club], rating[club]))
     assert_same_rows(result_of(job), expected)
 
 
 def test_ratings_of_nothing(spark):
-    schema = "team string, opponent string, match_date date, result string, goals_for double, goals_against double"
+    schema = (
+        "team string, opponent string, match_date date, result string, "
+        "goals_for double, goals_against double"
+    )
     goalless = frame(spark, schema, [("Reds", "Blues", None, None, 0.0, 0.0)])
     assert ratings.attack_and_defence(goalless).isEmpty()
     assert ratings.monthly_elo(goalless).isEmpty()
@@ -78,7 +101,8 @@ def test_identity_groups(job, result_of, duck):
         joined = set().union(*(groups[player_id] for player_id in ids))
         groups |= dict.fromkeys(joined, joined)
     assert max(map(len, groups.values())) > 2
-    assert_same_rows(result_of(job), [(one, min(group), len(group)) for one, group in groups.items()])
+    expected = [(player_id, min(group), len(group)) for player_id, group in groups.items()]
+    assert_same_rows(result_of(job), expected)
 
 
 def test_club_spellings_are_joined_but_lookalikes_are_not(spark):
@@ -104,7 +128,10 @@ def test_club_spellings_are_joined_but_lookalikes_are_not(spark):
 
     aliases = identities.club_aliases(
         names("Atlético Sur", "de Graaf", "Graaf"),
-        {"stats": names(*expected, "New Town FC", "New Town FC", None), "logs": names("New Town", "Graaf")},
+        {
+            "stats": names(*expected, "New Town FC", "New Town FC", None),
+            "logs": names("New Town", "Graaf"),
+        },
     )
     assert_same_rows(aliases.select("alias", "team"), expected.items())
 
@@ -119,11 +146,23 @@ def test_aliases_bring_players_to_their_clubs_fixtures(job, result_of, duck):
     assert {name[squad] for squad in squads} <= {name[host] for host in hosts}
 
 
+@on(linking.player_h2h_features_resolved)
+def test_resolved_names_give_more_players_a_record_and_lose_none(job, result_of, duck):
+    exact, resolved = records(stated(duck, "player_h2h_features")), records(result_of(job))
+    assert sorted(row.stat_id for row in resolved) == sorted(row.stat_id for row in exact)
+
+    def with_record(rows):
+        return {row.stat_id for row in rows if row.home_avg_goals > 0}
+
+    assert with_record(exact) < with_record(resolved)
+
+
 @on(matches.approx_collection_coverage)
 def test_coverage_estimates(job, result_of, data_dir):
     groups = defaultdict(list)
     for row in raw_rows(data_dir, "player_matches"):
-        for period in [("month", f"{row.match_date:%Y-%m}"), ("season", row.season), ("all", "all")]:
+        month = f"{row.match_date:%Y-%m}"
+        for period in [("month", month), ("season", row.season), ("all", "all")]:
             groups[period].append(row)
     estimates = {(row.level, row.period): row for row in records(result_of(job))}
     assert estimates.keys() == groups.keys()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchwork.functions import markup
+from tests.brute_force.pages import read as read_table
 from tests.brute_force.tree import parse
 from tests.brute_force.values import first
 from tests.support import frame, records
@@ -14,6 +15,7 @@ LEAVES = [
     "Players",
     " a &amp;&nbsp;b ",
     "&lt;div&gt; &lstrok;&#233;&#x1F600; &unknown; R&D",
+    "2&#150;1 &#39; &amp ",
     "1 < 2 > 0",
     "<br>",
     "<div/>",
@@ -46,6 +48,21 @@ def random_markup(chance, depth):
     return f"<{name}{chance.choice(ATTRIBUTES)}>{content}</{name.lower()} >"
 
 
+def random_table(chance):
+    def cell():
+        name = chance.choice(["td", "td", "th", "TD"])
+        attributes = chance.choice([*ATTRIBUTES, " colspan=2", " id=a COLSPAN='3'"])
+        texts = ["", "7", "a b", "a  b", " 7", "7\xa0", "a\nb", "a > b", random_markup(chance, 2)]
+        before = chance.choice(["", "", "\n ", "<!-- <td>old</td> -->"])
+        return f"{before}<{name}{attributes}>{chance.choice(texts)}</{name}>"
+
+    def rows():
+        lengths = [chance.randrange(6) for _ in range(chance.randrange(3))]
+        return "".join(f"<tr>{''.join(cell() for _ in range(n))}</tr>" for n in lengths)
+
+    return f"<table><thead>{rows()}</thead>{rows()}<tfoot>{rows()}</tfoot></table>"
+
+
 def read(spark, documents):
     html, hit = F.col("html"), markup.with_class("hit")
     return records(
@@ -56,6 +73,7 @@ def read(spark, documents):
             markup.text(markup.section_headed(html, "Players")).alias("section"),
             markup.links(html).alias("links"),
             markup.comments(html).alias("comments"),
+            markup.table_rows(F.get(markup.tables(html), 0)).alias("rows"),
         )
     )
 
@@ -81,11 +99,19 @@ def test_links_and_comments(pages):
 
 def test_section_around_a_heading(pages):
     for page in pages:
-        heading = first(d for d in parse(page.html).find("div") if not d.find() and d.text == "Players")
+        divs = parse(page.html).find("div")
+        heading = first(div for div in divs if not div.find() and div.text == "Players")
         section = heading and heading.around("div")
         assert page.section == (section and section.text), page.html
 
 
+def test_table_cells_and_spans(spark):
+    chance = random.Random(6)
+    for page in read(spark, [random_table(chance) for _ in range(300)]):
+        expected = read_table(first(parse(page.html).find("table"))).rows
+        assert [tuple(row.values()) for row in page.rows] == expected, page.html
+
+
 def test_long_and_deep_pages_need_no_stack(spark):
     deep = "<div class=hit>" + "<div>" * 5_000 + "in" + "</div>" * 5_001 + "out"
     long = "<p>x</p>" * 50_000 + "<!--" + "- " * 100_000 + "--><a href=z>end</a>"
@@ -95,5 +121,6 @@ def test_long_and_deep_pages_need_no_stack(spark):
 
 
 def test_broken_markup_raises_nothing(spark):
-    broken = ["<div class=hit>open", "</div><div>Players</div></div>", "<a href='x", "<!--", "&#99999999999;", None]
+    broken = ["<div class=hit>open", "</div><div>Players</div></div>", "<a href='x", "<!--", None]
+    broken += ["<p class=hit>&#99999999999;&#x123456789;</p>", "<table><tr><td>1<td"]
     assert read(spark, broken)[0].hits == ["open"]

@@ -3,7 +3,7 @@
 import pytest
 
 from pitchwork.errors import MissingInputError
-from pitchwork.jobs import clubs, fantasy, landing, seasons, stored
+from pitchwork.jobs import clubs, fantasy, landing, linking, seasons, stored, upserts
 from pitchwork.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, at, land
 
@@ -77,8 +77,46 @@ def test_history_counts_each_earlier_meeting_once(spark, tmp_path):
     )
     table = Warehouse(spark, out).table
     assert table("h2h_master").notes == {"rows_written": 4, "duplicates_removed": 2}
-    assert table("fixtures_master").notes == {"rows_written": 5, "unreadable_dates": 1, "unreadable_scores": 1}
-    assert table("reports/match_log_files").notes == {"rows_written": 2, "misnamed_files": 1, "unreadable_dates": 1}
+    assert table("fixtures_master").notes == {
+        "rows_written": 5,
+        "unreadable_dates": 1,
+        "unreadable_scores": 1,
+    }
+    assert table("reports/match_log_files").notes == {
+        "rows_written": 2,
+        "misnamed_files": 1,
+        "unreadable_dates": 1,
+    }
+
+
+def test_misspelt_clubs_share_one_history(spark, tmp_path):
+    lines = [
+        log_line("Reds", 1, "2023-09-01", "BLUES", "W", "3", "1"),
+        log_line("Blues", 1, "2023-09-01", "Reds FC", "L", "1", "3"),
+        log_line("Blues", 2, "2023-10-01", "Reds", "W", "1", "0"),
+    ]
+    games = [fixture(1, "2024-02-01", "Reds", "Blues "), fixture(2, "2024-03-01", "Blues", "REDS")]
+    land(tmp_path, "match_logs", lines)
+    land(tmp_path, "fixture_rows", games)
+    land(tmp_path, "squads", [(1, 1, "Reds", "r", "Reds"), (2, 1, "Blues", "b", "Blues")])
+    land(tmp_path, "api_snapshots", [])
+    data = land(tmp_path, "season_stats", [stat_row(1, "standard", "Ann", "FW", squad="en Reds")])
+    features = linking.player_h2h_features_resolved(spark, data)
+    record = features.select("squad", "home_win_share", "away_avg_goals")
+    assert_same_rows(record, [("Reds", 0.5, 1.5)])
+
+
+def test_result_from_another_seasons_file_moves_its_meeting_and_nothing_else(spark, tmp_path):
+    older = ("h2h/Reds_2020_h2h.csv", 1, "2020-01-01", "Cup", "Blues", "D", "0", "0", NOW)
+    open_match = log_line("Reds", 1, "2024-09-01", "Blues", None, None, None)
+    new_file = ("raw/1/h2h/Blues_2025_h2h.csv", NOW, "Date,Opponent,Result\n2024-09-01,Reds,W\n")
+    land(tmp_path, "match_logs", [older, open_match])
+    data, out = land(tmp_path, "landed_files", [new_file]), str(tmp_path / "out")
+    files_before = clubs.h2h_master(spark, data, out).inputFiles()
+    upserts.h2h_merge_new_files(spark, data, out)
+    master = Warehouse(spark, out).table("h2h_master")
+    assert_same_rows(master.read().select("season", "result"), [("2020", "D"), ("2025", "W")])
+    assert set(master.read(["2020"]).inputFiles()) < set(files_before)
 
 
 def test_unusable_input_writes_no_master(spark, tmp_path):
@@ -98,7 +136,8 @@ def test_new_api_fields_are_stored_and_bad_types_spoil_nothing(spark, tmp_path):
     out = str(tmp_path / "out")
     fantasy.gameweek_history(spark, land(tmp_path, "api_histories", fetches), out)
     table = Warehouse(spark, out).table
-    assert_same_rows(table("gameweek_history").read().select("minutes", "saves"), [(90, "4"), (None, None)])
+    gameweeks = stored.stored_table(spark, out, "gameweek_history")
+    assert_same_rows(gameweeks.select("minutes", "saves"), [(90, "4"), (None, None)])
     assert_same_rows(table("reports/players_without_history").read(), [(2, "no valid fetch")])
 
 
@@ -109,9 +148,11 @@ def test_real_season_folders_are_consolidated(spark, tmp_path):
     (folder / "standard.csv").write_text(f"{keys},Gls,Notes\nZoë,,FW,Reds,25,2,\n", "utf-8")
     (folder / "shooting.csv").write_text(f"{keys},Gls,Sh\nZoë,,FW,Reds,25,99,7\n", "utf-8")
     (folder / "other.csv").write_text("Player,Nation,Pos\n")
-    out = str(tmp_path / "out")
-    values = landing.season_folders_consolidate(spark, str(tmp_path / "my data"), out, ["2024", "2025"])
-    assert_same_rows(values.select("player", "stat", "value"), [("Zoë", "Gls", "2"), ("Zoë", "Sh", "7")])
+    data, out = str(tmp_path / "my data"), str(tmp_path / "out")
+    values = landing.season_folders_consolidate(spark, data, out, ["2024", "2025"])
+    assert_same_rows(
+        values.select("player", "stat", "value"), [("Zoë", "Gls", "2"), ("Zoë", "Sh", "7")]
+    )
     table = Warehouse(spark, out).table
     assert table("folder_master").read().columns[-3:] == ["age", "Gls", "Sh"]
     assert_same_rows(

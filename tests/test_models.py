@@ -26,7 +26,8 @@ RANKINGS = {BASE: forecasts.predict_base_report, H2H: forecasts.predict_h2h_repo
 
 
 def on_each(jobs):
-    return pytest.mark.parametrize(("profile", "job"), list(jobs.items()), ids=[p.name for p in jobs])
+    names = [profile.name for profile in jobs]
+    return pytest.mark.parametrize(("profile", "job"), list(jobs.items()), ids=names)
 
 
 def by_id(table):
@@ -59,7 +60,9 @@ def error_ratio(rows, target, predicted, power=1):
 
 
 def assert_ranked(rows):
-    in_order = sorted(rows, key=lambda row: (-row.predicted_points, getattr(row, "stat_id", row.points_rank)))
+    in_order = sorted(
+        rows, key=lambda row: (-row.predicted_points, getattr(row, "stat_id", row.points_rank))
+    )
     assert [row.points_rank for row in in_order] == list(range(1, len(rows) + 1))
 
 
@@ -108,7 +111,8 @@ def test_leaders_score_far_above_the_mean(job, result_of, duck):
     predicted = [row.predicted_points for row in leaders]
     assert predicted == sorted((round(points, 2) for points in predicted), reverse=True)
     points = {r.stat_id: r.points for r in labelled(duck, EXPERIMENT) if r.season == "2025-2026"}
-    assert mean(points[r.stat_id] for r in leaders if r.stat_id in points) >= 1.5 * mean(points.values())
+    leading = [points[row.stat_id] for row in leaders if row.stat_id in points]
+    assert mean(leading) >= 1.5 * mean(points.values())
 
 
 @on(forecasts.training_data_gate)
@@ -125,7 +129,8 @@ def test_gate_counts_the_gaps(job, result_of, duck):
 @on(forecasts.model_profile_comparison)
 def test_profiles_are_compared_on_shared_rows(job, result_of):
     scored = {profile: by_id(result_of(training)) for profile, training in TRAINING.items()}
-    shared = [r for r in records(result_of(DATA[BASE])) if all(r.stat_id in s for s in scored.values())]
+    shared_ids = set.intersection(*map(set, scored.values()))
+    shared = [row for row in records(result_of(DATA[BASE])) if row.stat_id in shared_ids]
     expected = []
     for profile, rows in scored.items():
         usual = mean(row.fantasy_points for row in rows.values() if row.split == "train")
@@ -157,8 +162,9 @@ def test_next_season_is_foreseen_better_than_by_the_mean(job, result_of, duck):
     ]
     counts = Counter(key for key, _ in keyed)
     unique = {key: row for key, row in keyed if counts[key] == 1}
+    split = dict.fromkeys(seasons, "train") | {seasons[-1]: "test"}
     expected = [
-        (row.stat_id, later.stat_id, "test" if later.season == seasons[-1] else "train", later.points / later.nineties)
+        (row.stat_id, later.stat_id, split[later.season], later.points / later.nineties)
         for (*person, season_no), row in unique.items()
         if (later := unique.get((*person, season_no + 1)))
     ]

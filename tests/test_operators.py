@@ -19,7 +19,8 @@ from tests.support import assert_same_rows, at, frame, tuples
 
 
 def test_picked_rows_stay_whole_and_null_keys_are_one_key(spark):
-    rows = frame(spark, "k string, n int, v string", [(None, 2, "x"), (None, 1, None), ("a", 1, "y")])
+    values = [(None, 2, "x"), (None, 1, None), ("a", 1, "y")]
+    rows = frame(spark, "k string, n int, v string", values)
     assert_same_rows(first_per_key(rows, ["k"], ["n"]), [(None, 1, None), ("a", 1, "y")])
     assert_same_rows(
         last_per_key(rows, ["k"], ["n"], seen=F.count("*")), [(None, 2, "x", 2), ("a", 1, "y", 1)]
@@ -29,14 +30,15 @@ def test_picked_rows_stay_whole_and_null_keys_are_one_key(spark):
 def test_null_matches_nothing_in_a_lookup(spark):
     facts = frame(spark, "k string", [("a",), ("a",), ("",), (None,)])
     dimension = frame(spark, "k string, v int", [("a", 1), (None, 2)])
-    assert_same_rows(lookup(facts, dimension, ["k"]), [("a", 1), ("a", 1), ("", None), (None, None)])
+    found = lookup(facts, dimension, ["k"])
+    assert_same_rows(found, [("a", 1), ("a", 1), ("", None), (None, None)])
     assert_same_rows(without(facts, dimension, ["k"]), [("",), (None,)])
 
 
 def test_totals_count_strictly_earlier_days_only(spark):
     chance = random.Random(1)
     keys, days = ["a", "b", None], [*range(6), None]
-    events = [(chance.choice(keys), chance.choice(days), chance.choice([1, 5, None])) for _ in range(60)]
+    events = [tuple(map(chance.choice, (keys, days, [1, 5, None]))) for _ in range(60)]
     probes = [(key, day) for key in [*keys, "unseen"] for day in days] * 2
 
     def total(key, day):
@@ -62,6 +64,17 @@ def test_rows_are_numbered_across_many_ranges(spark):
     assert numbering.number_rows(session.range(0), ["id"], "n").isEmpty()
 
 
+def test_ties_share_a_rank_and_leave_a_gap(spark):
+    chance = random.Random(8)
+    rows = [(chance.choice("ab"), chance.randrange(4), chance.randrange(3)) for _ in range(50)]
+    expected = [
+        (key, *score, 1 + sum(other == key and better > score for other, *better in rows))
+        for key, *score in rows
+    ]
+    scores = frame(spark, "k string, points int, goals int", rows)
+    assert_same_rows(numbering.rank_within(scores, ["k"], ["points", "goals"], "rank"), expected)
+
+
 @pytest.mark.parametrize("size", [0, 1, 5, 6, 20_001])
 def test_draw_has_the_exact_size_in_any_layout(spark, monkeypatch, size):
     def drawn(rows):
@@ -86,7 +99,8 @@ def test_periods_are_joined_up_across_days(spark):
     chance, observed, expected = random.Random(4), [], []
     for key in range(30):
         hours = sorted(chance.sample(range(150), chance.choice([1, 6, 60])))
-        seen = [(at("2025-01-01") + timedelta(hours=h), chance.choice([1, 1, 1, 2, None])) for h in hours]
+        times = [at("2025-01-01") + timedelta(hours=hour) for hour in hours]
+        seen = [(time, chance.choice([1, 1, 1, 2, None])) for time in times]
         starts = [next(run) for _, run in groupby(seen, key=lambda sighting: sighting[1])]
         observed += [(key, *sighting) for sighting in seen]
         expected += [(key, a[0], b[0], a[1]) for a, b in pairwise([*starts, (None, None)])]
@@ -99,7 +113,12 @@ def test_periods_are_joined_up_across_days(spark):
     [(9, ["id", "Att", "Cmp_pct", "ID_2", "a_b", "att_2"]), (1, ["id", "stats", "Att"])],
 )
 def test_gather_undoes_spread(spark, max_columns, columns):
-    maps = {1: {"Att": "1", "att": "2", "`a.b`": "3"}, 2: {"Att": "4", "ID": "5", "Cmp%": "6"}, 3: {}}
-    wide = spread(frame(spark, "id int, stats map<string,string>", maps.items()), "stats", max_columns)
+    maps = {
+        1: {"Att": "1", "att": "2", "`a.b`": "3"},
+        2: {"Att": "4", "ID": "5", "Cmp%": "6"},
+        3: {},
+    }
+    narrow = frame(spark, "id int, stats map<string,string>", maps.items())
+    wide = spread(narrow, "stats", max_columns)
     assert wide.columns == columns
     assert dict(gather(wide, "stats").collect()) == maps

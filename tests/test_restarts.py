@@ -119,9 +119,25 @@ def test_batches_work_through_the_directory(spark, small, stop_at, tmp_path):
 
 @pytest.mark.parametrize(
     ("collect", "table"),
-    [(pages.match_log_pages_extract, "page_match_logs"), (collection.match_link_by_teams, "match_links")],
+    [
+        (pages.match_log_pages_extract, "page_match_logs"),
+        (collection.match_link_by_teams, "match_links"),
+    ],
 )
 def test_finished_work_is_not_written_again(spark, data_dir, tmp_path, collect, table):
     first = tuples(collect(spark, data_dir, str(tmp_path)))
     assert_same_rows(collect(spark, data_dir, str(tmp_path)), first)
     assert first and Warehouse(spark, str(tmp_path)).table(table).notes["rows_written"] == 0
+
+
+def test_real_files_are_streamed_once_each(spark, tmp_path):
+    folder, out = tmp_path / "raw" / "1", str(tmp_path / "out")
+    folder.mkdir(parents=True)
+    (folder / "first.csv").write_text("a,b\n1,2\n")
+    files.stream_landed_files(spark, str(tmp_path), out)
+    (folder / "second.csv").write_text("a\n1,2\n")
+    assert_same_rows(
+        files.stream_landed_files(spark, str(tmp_path), out).drop("modified_at"),
+        [("raw/1/first.csv", "loaded", 1, 2), ("raw/1/second.csv", "unreadable", 0, 0)],
+    )
+    assert Warehouse(spark, out).table("landed_cells").read().count() == 2

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchwork.errors import MissingInputError, ValidationError
-from pitchwork.jobs import stages, stored
+from pitchwork.jobs import forecasts, stages, stored
 from pitchwork.models import datasets
 from pitchwork.models.forest import PointsModel
 from pitchwork.models.profiles import BASE, PREDICTION, TARGET
@@ -34,7 +34,8 @@ def warehouse(spark, tmp_path_factory):
         season, squad = chance.choice(["2024", "2025"]), chance.choice(["A", "B", "b", None])
         position, goals = chance.choice(["DEF", "FWD"]), chance.randrange(10)
         cards = None if stat_id < 3 else 0
-        rows.append((stat_id, season, f' P, "{stat_id}"', squad, position, 900, goals, 0, cards, 0, goals / 10))
+        figures = 900, goals, 0, cards, 0, goals / 10
+        rows.append((stat_id, season, f' P, "{stat_id}"', squad, position, *figures))
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("training")))
     warehouse.table(BASE.feature_table).replace(frame(spark, FEATURES, rows))
     stages.store_dataset(warehouse, BASE)
@@ -71,13 +72,18 @@ def test_reloaded_model_predicts_the_same(spark, model, warehouse, dataset):
 def test_test_targets_and_row_order_do_not_shape_the_model(spark, model, warehouse, dataset):
     spoilt = F.when(F.col("split") == "test", 1e6).otherwise(F.col(TARGET))
     other = Warehouse(spark)
-    stages.dataset_table(other, BASE).replace(dataset.withColumn(TARGET, spoilt).repartition(7), ["split"])
+    shuffled = dataset.withColumn(TARGET, spoilt).repartition(7)
+    stages.dataset_table(other, BASE).replace(shuffled, ["split"])
     stages.template_table(other, BASE).replace(stages.template_table(warehouse, BASE).read())
-    assert predictions(stages.train_model(other, BASE, trees=TREES), dataset) == predictions(model, dataset)
+    retrained = stages.train_model(other, BASE, trees=TREES)
+    assert predictions(retrained, dataset) == predictions(model, dataset)
 
 
 def test_unseen_null_and_first_club_score_alike(spark, model):
-    rows = [(n, "2026", "P", squad, "FWD", 900, 0, 0, None, 0, 0.5) for n, squad in enumerate(["A", "New", None])]
+    rows = [
+        (stat_id, "2026", "P", squad, "FWD", 900, 0, 0, None, 0, 0.5)
+        for stat_id, squad in enumerate(["A", "New", None])
+    ]
     assert len(set(predictions(model, frame(spark, FEATURES, rows)).values())) == 1
 
 
@@ -94,13 +100,23 @@ def test_ranking_is_exported_in_order(spark, model, warehouse):
     ]
 
 
+def test_new_data_is_ranked_by_the_model_in_another_folder(spark, model, warehouse, samples):
+    out = Warehouse(spark)
+    data_dir, model_dir = str(samples / "sf0.001"), warehouse.folder.path
+    ranking = forecasts.predict_base_report(spark, data_dir, out.folder.path, model_dir)
+    latest = out.table(BASE.feature_table).read(["2025-2026"])
+    assert dict(ranking.select("stat_id", PREDICTION).collect()) == predictions(model, latest)
+    assert not stages.model_table(out, "base").exists()
+
+
 def test_validation_names_what_is_wrong(dataset):
     whole = datasets.complete(dataset, BASE)
     with pytest.raises(ValidationError, match="the test set .* has no usable row"):
         datasets.validate(whole, whole.limit(0), BASE)
     with pytest.raises(ValidationError, match=r"missing values in \['crdy', 'fantasy_points'\]"):
         datasets.validate(dataset, whole, BASE)
-    with pytest.raises(ValidationError, match=r"lacks the columns \['crdr'\] .* extra columns \['red'\]"):
+    renamed = r"lacks the columns \['crdr'\] .* extra columns \['red'\]"
+    with pytest.raises(ValidationError, match=renamed):
         datasets.validate(whole, whole.withColumnRenamed("crdr", "red"), BASE)
     with pytest.raises(ValidationError, match="no target column"):
         datasets.validate(whole.drop(TARGET), whole.drop(TARGET), BASE)

@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,7 +38,8 @@ def test_failed_write_leaves_the_last_table_and_no_files(spark, reopen, tmp_path
     with pytest.raises(WriteError, match="could not write t"):
         reopen().replace(rows.repartition(2).where(F.assert_true(F.col("n") < 3).isNull()))
     assert_same_rows(reopen().read(), ROWS)
-    assert {path for path in tmp_path.rglob("*.parquet") if "_temporary" not in path.parts} <= before
+    after = {path for path in tmp_path.rglob("*.parquet") if "_temporary" not in path.parts}
+    assert after <= before
 
 
 def test_no_rows_means_no_write(spark, reopen):
@@ -63,6 +65,35 @@ def test_other_partitions_keep_their_files(spark, reopen):
     assert reopen().read(["2024/25"]).inputFiles() == files
 
 
+def test_another_partitioning_is_refused(spark, reopen):
+    reopen().replace(frame(spark, SCHEMA, ROWS), ["season"])
+    with pytest.raises(WriteError, match="is partitioned by"):
+        reopen().replace_partitions(frame(spark, SCHEMA, ROWS), "n", [1])
+
+
+def test_files_hold_the_rows_in_order_and_counted_columns_stay_out(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(500).repartition(3).selectExpr("id % 2 AS half", "id", "1 AS weight")
+    table = Warehouse(session, str(tmp_path)).table("t")
+    counts = {"weight": F.sum("weight")}
+    table.replace(rows, ["half"], order_by=[F.desc("id")], counts=counts, only_counted=["weight"])
+    files = [pq.ParquetFile(path).read() for path in sorted(tmp_path.rglob("*.parquet"))]
+    assert len(files) > 2 and table.notes == {"rows_written": 500, "weight": 500}
+    in_order = [*range(498, -1, -2), *range(499, 0, -2)]
+    assert [row for file in files for row in file.to_pylist()] == [{"id": n} for n in in_order]
+
+
+def test_a_run_removes_only_its_own_outdated_writes(spark, reopen, tmp_path):
+    rows = frame(spark, SCHEMA, ROWS)
+    reopen().replace(rows)
+    (from_earlier_run,) = tmp_path.glob("t/load=*")
+    table = reopen()
+    versions = [table.replace(rows) for _ in range(3)]
+    assert_same_rows(versions[1], ROWS)
+    assert len(table.leftovers()) == 2 and str(from_earlier_run) in table.leftovers()
+
+
 def test_replayed_batch_is_appended_once(spark, reopen):
     for batch_no in (0, 0, 1):
         reopen().append(frame(spark, SCHEMA, [ROWS[batch_no]]), batch_no=batch_no)
