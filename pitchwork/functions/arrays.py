@@ -56,11 +56,12 @@ def cell_map(entries: Column) -> Column:
     """Entries of `named_cells` as a map from name to value; of a repeated name the first counts."""
 
     def as_map(found: Column, names: Column) -> Column:
-        firsts = F.filter(
-            found, lambda entry, index: F.array_position(names, entry["name"]) == index + 1
-        )
-        return F.map_from_entries(
-            F.transform(firsts, lambda entry: F.struct(entry["name"], entry["value"]))
+        values = F.when(F.size(names) == F.size(found), found["value"]).otherwise(
+            F.transform(names, lambda name: cell_under(found["name"], found["value"], name))
         )
+        return F.map_from_arrays(names, values)
 
-    return bind(entries, lambda found: bind(found["name"], lambda names: as_map(found, names)))
+    return bind(
+        entries,
+        lambda found: bind(F.array_distinct(found["name"]), lambda names: as_map(found, names)),
+    )

@@ -36,7 +36,11 @@ def html_table_cells(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def stat_pages_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the players' cells of the six stat tables under plain column names."""
+    """Store the players' cells of the six stat tables under plain column names.
+
+    Each season and kind has a folder with one row per filled cell, so tables whose columns differ
+    from page to page fit together, and a wholly empty column leaves no trace.
+    """
     warehouse = Warehouse(spark, out_dir)
     tables = stat_pages.tables_in_containers(_table_pages(spark, data_dir))
     with _reported(tables, warehouse, "stat_tables"):

@@ -69,10 +69,10 @@ def club_aliases(listed: DataFrame, mentions: Mapping[str, DataFrame]) -> DataFr
 
     `listed` holds the hand-kept names and `mentions` each source's, all as one column of text.
     Spellings that differ only in case, accents, punctuation, spacing or a trailing 'FC' are one
-    club, named as it is listed, else as most sources write it. A leading country code is dropped
-    only if the rest is a better attested club, since true names may begin alike ('de Graaf').
-    A listed name always stays itself. Names that are merely similar are never joined: a wrong
-    merge would credit one club with another's history.
+    club, named as it is listed, else as most sources write it. True names may begin like a
+    country code ('de Graaf'), so one is dropped only if a single source has the name and the rest
+    is a better attested club. A listed name always stays itself. Names that are merely similar
+    are never joined: a wrong merge would credit one club with another's history.
     """
     alias = F.col("alias")
     spellings = materialize(
@@ -96,14 +96,20 @@ def club_aliases(listed: DataFrame, mentions: Mapping[str, DataFrame]) -> DataFr
             }
         )
     )
-    unlisted = (~F.col("listed")).alias("unlisted")
-    preference = F.struct(unlisted, -F.size("sources"), -F.col("mentions"), alias.alias("team"))
+    unlisted, source_count = ~F.col("listed"), F.size("sources")
+    preference = F.struct(
+        (unlisted & (source_count == 1)).alias("doubtful"),
+        unlisted,
+        -source_count,
+        -F.col("mentions"),
+        alias.alias("team"),
+    )
     clubs = spellings.where(F.col("key") != "").groupBy("key").agg(F.min(preference).alias("club"))
     matched = lookup(spellings, clubs, ["key"])
     matched = lookup(matched, clubs.toDF("bare_key", "bare"), ["bare_key"])
 
     stays = F.col("listed") | F.col("club").isNull()
-    has_code = F.col("club.unlisted") & (F.col("bare") < F.col("club"))
+    has_code = F.col("club.doubtful") & (F.col("bare") < F.col("club"))
     team = F.when(stays, alias).when(has_code, F.col("bare.team")).otherwise(F.col("club.team"))
     rule = F.when(team == alias, "same").when(has_code, "country_code").otherwise("spelling")
     return matched.select(

@@ -58,14 +58,11 @@ def consolidate(stat_rows: DataFrame, *aggregates: Column) -> DataFrame:
     shuffles once instead of five times and combines repeated keys before the shuffle. Further
     `aggregates` over a key's rows become further columns.
     """
-    figures = []
-    for kind, names in FIGURES_BY_KIND.items():
-        is_owner = F.col("kind") == kind
-        figures += [
-            F.min_by(to_number(F.when(is_owner, F.col(name))), F.when(is_owner, F.col("row_id")))
-            .alias(name)
-            for name in names
-        ]
+    figures = [
+        F.min_by(to_number(F.col(name)), F.when(F.col("kind") == kind, F.col("row_id"))).alias(name)
+        for kind, names in FIGURES_BY_KIND.items()
+        for name in names
+    ]
     master = (
         stat_rows.where(is_player_row())
         .groupBy(*SEASON_KEY)

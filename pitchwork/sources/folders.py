@@ -67,3 +67,7 @@ class NewFolder(Location):
     def discard(self) -> None:
         """Remove the folder and whatever this run has written into it."""
         self._files.delete(self._handle, True)
+
+    def discard_at_exit(self) -> None:
+        """Have the folder, which must exist by now, removed when the application ends."""
+        self._files.deleteOnExit(self._handle)

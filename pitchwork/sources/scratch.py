@@ -30,8 +30,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute `rows` once into the shared folder and go on from there, with the lineage cut."""
-    return _written(rows, scratch_folder(rows.sparkSession, "step"), partition_by)
+    """Compute `rows` once into the shared folder and go on from there, with the lineage cut.
+
+    The files last as long as the application. Unlike a checkpoint's, they tell Spark their true
+    size, and can be read by column and partition.
+    """
+    folder = scratch_folder(rows.sparkSession, "step")
+    written = _written(rows, folder, partition_by)
+    folder.discard_at_exit()
+    return written
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """The command line."""
 
 import csv
+from pathlib import Path
 
 from pitchwork import cli
 from tests.support import at, land
@@ -31,3 +32,8 @@ def test_options_reach_the_job_and_the_result_is_exported(spark, tmp_path):
 def test_missing_input_ends_with_a_message(spark, tmp_path, caplog):
     assert cli.main(["league_table", str(tmp_path)]) == 1
     assert "the raw table fixture_rows is missing" in caplog.text
+
+
+def test_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in cli.all_jobs() if f"`{name}`" not in readme] == []

@@ -119,6 +119,7 @@ def test_club_spellings_are_joined_but_lookalikes_are_not(spark):
         "FC Graaf": "FC Graaf",
         "New Town": "New Town",
         "New Town FC": "New Town",
+        "el Graaf": "el Graaf",
         "?": "?",
         "-": "-",
     }
@@ -130,7 +131,7 @@ def test_club_spellings_are_joined_but_lookalikes_are_not(spark):
         names("Atlético Sur", "de Graaf", "Graaf"),
         {
             "stats": names(*expected, "New Town FC", "New Town FC", None),
-            "logs": names("New Town", "Graaf"),
+            "logs": names("New Town", "Graaf", "el Graaf"),
         },
     )
     assert_same_rows(aliases.select("alias", "team"), expected.items())

@@ -13,6 +13,7 @@ from pitchwork.models import datasets
 from pitchwork.models.forest import PointsModel
 from pitchwork.models.profiles import BASE, PREDICTION, TARGET
 from pitchwork.sources.warehouse import Warehouse
+from pitchwork.streaming.predictions import stream_points_predictions
 from tests.support import frame, records
 
 # Only some of the base profile's features, as after a scrape that lacked the others.
@@ -134,3 +135,11 @@ def test_validation_names_what_is_wrong(dataset):
 def test_stage_without_its_input_says_so(spark, tmp_path, stage, message):
     with pytest.raises(MissingInputError, match=message):
         stage(spark, str(tmp_path))
+
+
+def test_a_named_folder_without_its_template_or_model_is_an_error(spark, samples, tmp_path):
+    data_dir, nothing = str(samples / "sf0.001"), str(tmp_path)
+    with pytest.raises(MissingInputError, match="training_column_template is missing"):
+        forecasts.prediction_rows_aligned(spark, data_dir, template_dir=nothing)
+    with pytest.raises(MissingInputError, match="no saved model"):
+        stream_points_predictions(spark, data_dir, model_dir=nothing)

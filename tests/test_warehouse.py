@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchwork.errors import MissingInputError, PitchworkError, WriteError
+from pitchwork.jobs.stored import stored_leftovers
 from pitchwork.sources.raw import RawTables
 from pitchwork.sources.scratch import scratch_folder
 from pitchwork.sources.warehouse import Warehouse
@@ -91,7 +92,8 @@ def test_a_run_removes_only_its_own_outdated_writes(spark, reopen, tmp_path):
     table = reopen()
     versions = [table.replace(rows) for _ in range(3)]
     assert_same_rows(versions[1], ROWS)
-    assert len(table.leftovers()) == 2 and str(from_earlier_run) in table.leftovers()
+    leftovers = [row.path for row in stored_leftovers(spark, str(tmp_path), "t").collect()]
+    assert len(leftovers) == 2 and str(from_earlier_run) in leftovers
 
 
 def test_replayed_batch_is_appended_once(spark, reopen):
