@@ -48,9 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder to read")
         _add_parameters(command, job)
-        command.add_argument("--show", type=int, default=20, help="rows of the result to print")
-        command.add_argument("--csv", metavar="FOLDER", help="also export the result as CSV")
-        command.add_argument("--log-level", default="INFO", choices=["INFO", "WARNING", "ERROR"])
+        _add_common_options(command)
     return parser
 
 
@@ -60,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, show, csv_dir, level = (options.pop(name) for name in ("job", "show", "csv", "log_level"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(level)
-    spark = build_session()
+    spark = build_session(settings=dict(options.pop("conf")))
     try:
         result = job(spark, **options)
         if csv_dir:
@@ -83,3 +81,21 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
             default=parameter.default,
             help="default: %(default)s",
         )
+
+
+def _add_common_options(command: argparse.ArgumentParser) -> None:
+    def setting(text: str) -> tuple[str, str]:
+        name, value = text.split("=", 1)
+        return name, value
+
+    command.add_argument("--show", type=int, default=20, help="rows of the result to print")
+    command.add_argument("--csv", metavar="FOLDER", help="also export the result as CSV")
+    command.add_argument("--log-level", default="INFO", choices=["INFO", "WARNING", "ERROR"])
+    command.add_argument(
+        "--conf",
+        type=setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a Spark setting; may be repeated",
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchwork.plans import fixtures, meetings, player_seasons, quality
+from pitchwork.plans import appearances, fixtures, meetings, player_seasons, quality
 from pitchwork.sources.raw import RawTables
 from pitchwork.sources.scratch import materialize
 
@@ -51,6 +51,22 @@ def fixtures_logs_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def match_collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the played matches for which one or both clubs' player figures never arrived."""
+    raw = RawTables(spark, data_dir)
+    lineups = materialize(appearances.lineups(raw.read("player_matches")))
+    return quality.collection_gaps(fixtures.current(raw.read("fixture_rows")), lineups)
+
+
+def season_totals_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the scraped season totals that the models learn from against the single matches."""
+    raw = RawTables(spark, data_dir)
+    played = appearances.current(
+        raw.read("player_matches"), "season", "team", "player_name", "minutes", "goals"
+    )
+    return quality.reconcile_totals(player_seasons.consolidate(raw.read("season_stats")), played)
+
+
 def team_name_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find club names that some source lacks; their players' head-to-head features are all 0."""
     raw = RawTables(spark, data_dir)

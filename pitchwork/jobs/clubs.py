@@ -45,7 +45,7 @@ def team_season_h2h(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_h2h_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give those season averages as of each fixture, so that no later match leaks into them."""
+    """Give each club's season averages as of each fixture, so that no later match leaks in."""
     history = head_to_head.fixture_history(_fixtures(spark, data_dir), _meetings(spark, data_dir))
     return head_to_head.club_seasons_so_far(materialize(history))
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchwork.jobs import stages
+from pitchwork.jobs import forecasts, stages
+from pitchwork.models.profiles import PREDICTION
+from pitchwork.operators.joins import lookup
 from pitchwork.plans import (
     appearances,
     fixtures,
@@ -15,6 +17,7 @@ from pitchwork.plans import (
     meetings,
     player_seasons,
 )
+from pitchwork.settings import LEADERBOARD_SIZE
 from pitchwork.sources.raw import RawTables
 from pitchwork.sources.scratch import materialize
 from pitchwork.sources.warehouse import Warehouse
@@ -31,6 +34,28 @@ def directory_stats_link(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_value_ranking(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    count: int = LEADERBOARD_SIZE,
+) -> DataFrame:
+    """Name the players of each league to whom the base model gives the most points for their price.
+
+    The model knows players by name and the game by id, so those who cannot be linked are left out.
+    """
+    out_dir = Warehouse(spark, out_dir).folder.path
+    points = forecasts.predict_base_report(spark, data_dir, out_dir, model_dir)
+    master = Warehouse(spark, out_dir).table(stages.PLAYER_MASTER)
+    latest = master.read([player_seasons.latest_season(master.read())])
+    snapshots = game.parse_snapshots(RawTables(spark, data_dir).read("api_snapshots"))
+    directory = materialize(game.directory(snapshots))
+    linked = lookup(identities.link_to_season_rows(directory, latest), points, ["stat_id"], "inner")
+    scores = linked.select("player_id", "stat_id", PREDICTION)
+    return game.best_for_the_price(directory, scores, PREDICTION, count)
+
+
 def player_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out which player ids of the per-match figures belong to one person."""
     deliveries = RawTables(spark, data_dir).read("player_matches")

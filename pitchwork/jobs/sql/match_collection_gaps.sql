@@ -1,0 +1,14 @@
+-- Uses: fixtures_master, player_match_load
+WITH played AS (
+    SELECT DISTINCT season, match_date, home, away
+    FROM fixtures_master
+    WHERE home_goals IS NOT NULL AND season IN (SELECT season FROM player_match_load)
+      AND match_date IS NOT NULL AND home IS NOT NULL AND away IS NOT NULL
+)
+SELECT played.*,
+       count(*) FILTER (team = home AND opponent = away) AS home_players,
+       count(*) FILTER (team = away AND opponent = home) AS away_players
+FROM played
+LEFT JOIN player_match_load USING (season, match_date)
+GROUP BY ALL
+HAVING home_players = 0 OR away_players = 0

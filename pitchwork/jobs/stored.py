@@ -42,7 +42,8 @@ def model_data_from_stored(
     spark: SparkSession, data_dir: str, profile: str = BASE.name
 ) -> DataFrame:
     """Prepare a profile's training and test sets from its stored feature table."""
-    return stages.store_dataset(Warehouse(spark, data_dir), profile_named(profile))
+    dataset = stages.store_dataset(Warehouse(spark, data_dir), profile_named(profile))
+    return dataset.drop("indicators")
 
 
 def train_from_stored(

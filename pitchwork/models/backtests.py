@@ -38,7 +38,8 @@ def season_pairs(master: DataFrame) -> DataFrame:
         season_no.alias("season_no"),
         "stat_id",
         (F.col(TARGET) / F.col("nineties")).alias("points_p90"),
-        _season_inputs().alias("inputs"),
+        "position",
+        *BASE.numeric_features,
     )
     firsts = first_per_key(rows, [*person, "season_no"], ["stat_id"], alone=F.count("*") == 1)
 
@@ -54,7 +55,7 @@ def season_pairs(master: DataFrame) -> DataFrame:
             F.col("later.stat_id").alias("next_stat_id"),
             F.when(F.col("later.season_no") == len(seasons), TEST).otherwise(TRAIN).alias("split"),
             F.col("later.points_p90").alias("next_points_p90"),
-            "inputs",
+            _season_inputs().alias("inputs"),
         )
     )
 
@@ -63,12 +64,18 @@ def gameweek_examples(with_form: DataFrame) -> DataFrame:
     """The gameweeks that have some form before them; each player's last is the test set."""
     in_order = Window.partitionBy("player_id").orderBy("kickoff_time", "entry_no")
     split = F.when(F.lead("entry_no").over(in_order).isNull(), TEST).otherwise(TRAIN)
-    inputs = F.array(*(or_zero(F.col(name).cast("double")) for name in (*FORM_COLUMNS, "was_home")))
+    inputs = form_inputs(F.col("was_home"))
     return with_form.where(F.col("form_matches") > 0).select(
-        "player_id", "entry_no", split.alias("split"), "total_points", inputs.alias("inputs")
+        "player_id", "entry_no", split.alias("split"), "total_points", inputs
     )
 
 
+def form_inputs(at_home: Column) -> Column:
+    """The gameweek model's `inputs`: a player's form and the venue, with 0 for what is unknown."""
+    values = [*map(F.col, FORM_COLUMNS), at_home]
+    return F.array(*(or_zero(value.cast("double")) for value in values)).alias("inputs")
+
+
 def fit(examples: DataFrame, target: str) -> LinearRegressionModel | None:
     """Regress `target` on the `inputs` of the training rows; None if there are none."""
     train = examples.where(F.col("split") == TRAIN)

@@ -72,14 +72,13 @@ def upsert(
 def claim(deliveries: DataFrame, ledger: StoredTable, table: StoredTable) -> DataFrame:
     """The distinct `deliveries` that are new to `table`, whose next write must take them in.
 
-    They are added to `ledger` under the version that this write will make, and so count as
-    taken in only once it has succeeded. The ledger holds nothing but keys and is never rewritten.
+    They are filed in `ledger` under the table's present version, and count as taken in only once
+    that write has made it a past one. The ledger holds nothing but keys and is never rewritten.
     """
-    new, version = deliveries.distinct(), table.version + 1
-    if ledger.exists():
-        new = without(new, ledger.read(range(version)), new.columns)
-    entries = new.withColumn("version", F.lit(version))
-    return ledger.replace_partitions(entries, "version", [version]).drop("version")
+    new = deliveries.distinct()
+    if table.exists():
+        new = without(new, ledger.read(range(table.version)), new.columns)
+    return ledger.put_batch(new, table.version)
 
 
 def loads_by_time(rows: DataFrame, time: str, count: int) -> Iterator[DataFrame]:

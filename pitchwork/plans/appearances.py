@@ -111,6 +111,12 @@ def formation_matchups(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def lineups(deliveries: DataFrame) -> DataFrame:
+    """The number of `players` with figures, for each club in each match."""
+    club_match = ["season", "match_date", "team", "opponent"]
+    return current(deliveries, *club_match).groupBy(*club_match).agg(F.count("*").alias("players"))
+
+
 def week_start() -> Column:
     """The Monday on or before an appearance's match day."""
     return F.date_sub("match_date", F.weekday("match_date"))

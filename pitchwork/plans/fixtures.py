@@ -72,6 +72,14 @@ def sides(fixtures: DataFrame, **columns: str) -> DataFrame:
     return fixtures.select("*", F.inline(F.array(*views))).where(F.col("squad").isNotNull())
 
 
+def next_for_players(directory: DataFrame, coming: DataFrame, **columns: str) -> DataFrame:
+    """Each player with their club's first `coming` fixture; `columns` are as in `sides`."""
+    club = ["league_id", "team_name"]
+    by_club = sides(coming, opponent="{other}", **columns).withColumnRenamed("squad", "team_name")
+    soonest = first_per_key(by_club, club, ["match_date", "row_id", F.col("side") == "away"])
+    return lookup(directory, soonest, club, "inner")
+
+
 def sightings(fixture_rows: DataFrame) -> DataFrame:
     """What each scrape, old or new, says about the pairings that it names."""
     return (

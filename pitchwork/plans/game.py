@@ -46,6 +46,11 @@ SCORED_FIELDS = ("minutes", "goals_scored", "assists", "yellow_cards", "red_card
 FORM_FIELDS = ("kickoff_time", "total_points", "minutes", "expected_goals")
 FORM_COLUMNS = ("form_matches", "form_points", "form_minutes", "form_xg", "points_before")
 
+_FORM_MEANS = {
+    "form_points": "total_points",
+    "form_minutes": "minutes",
+    "form_xg": "expected_goals",
+}
 _SENT_AS_TEXT = {"kickoff_time": to_instant, "expected_goals": to_number}
 _PRICE_UNITS = 10
 _SNAPSHOT = """
@@ -188,14 +193,30 @@ def with_form(player_gameweeks: DataFrame, length: int = FORM_GAMEWEEKS) -> Data
     return player_gameweeks.dropna(subset=["kickoff_time", "total_points"]).withColumns(
         {
             "form_matches": F.count("*").over(recent).cast("int"),
-            "form_points": F.avg("total_points").over(recent),
-            "form_minutes": F.avg("minutes").over(recent),
-            "form_xg": F.avg("expected_goals").over(recent),
+            **{name: F.avg(field).over(recent) for name, field in _FORM_MEANS.items()},
             "points_before": or_zero(F.sum("total_points").over(earlier)),
         }
     )
 
 
+def current_form(player_gameweeks: DataFrame, length: int = FORM_GAMEWEEKS) -> DataFrame:
+    """One row per player with the columns that `with_form` will give their next gameweek."""
+    newest_first = Window.partitionBy("player_id").orderBy(
+        F.desc("kickoff_time"), F.desc("entry_no")
+    )
+    recent = F.col("recent")
+    return (
+        player_gameweeks.dropna(subset=["kickoff_time", "total_points"])
+        .withColumn("recent", F.row_number().over(newest_first) <= length)
+        .groupBy("player_id")
+        .agg(
+            F.count_if(recent).cast("int").alias("form_matches"),
+            *(F.avg(F.when(recent, F.col(of))).alias(name) for name, of in _FORM_MEANS.items()),
+            F.sum("total_points").alias("points_before"),
+        )
+    )
+
+
 def proxy_points(player_gameweeks: DataFrame, players: DataFrame) -> DataFrame:
     """Each gameweek's points by the scoring rule, and how many more the game awarded."""
     position = F.coalesce("position", F.lit(UNKNOWN))
@@ -226,15 +247,21 @@ def best_value(player_gameweeks: DataFrame, players: DataFrame, count: int) -> D
         .agg(*(or_zero(F.sum(name)).alias(name) for name in ("total_points", "minutes")))
         .where(F.col("minutes") > MATCH_MINUTES)
     )
+    return best_for_the_price(players, totals, "total_points", count)
+
+
+def best_for_the_price(players: DataFrame, scores: DataFrame, points: str, count: int) -> DataFrame:
+    """Each league's `count` players with the most `points` in `scores` per unit of price."""
     priced = (
         players.where(F.col("current_price") > 0)
-        .join(totals, "player_id")
-        .withColumn("points_per_price", F.col("total_points") / F.col("current_price"))
+        .join(scores, "player_id")
+        .withColumn("points_per_price", F.col(points) / F.col("current_price"))
     )
     order = [F.round("points_per_price", 6).desc(), "player_id"]
     return top_per_key(priced, ["league_id"], order, count, "value_rank").select(
         *("league_id", "value_rank", "player_id", "full_name", "position", "current_price"),
-        *("total_points", "minutes", "points_per_price"),
+        *scores.drop("player_id").columns,
+        "points_per_price",
     )
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pitchwork.functions.football import DRAW_POINTS, RESULTS, WIN_POINTS, club_pair, or_zero
 from pitchwork.operators.joins import lookup, totals_before
-from pitchwork.operators.picking import first_per_key, top_per_key
-from pitchwork.plans.fixtures import OTHER_SIDE, sides
+from pitchwork.operators.picking import top_per_key
+from pitchwork.plans.fixtures import OTHER_SIDE, next_for_players, sides
 from pitchwork.plans.meetings import PAIR, from_both_sides, goals_by, with_pair, won_by
 
 FORM_MATCHES = 5
@@ -149,12 +149,7 @@ def recent_form(fixtures: DataFrame, meetings: DataFrame, length: int = FORM_MAT
 
 def next_opponents(directory: DataFrame, upcoming: DataFrame, meetings: DataFrame) -> DataFrame:
     """Each player's first `upcoming` fixture, with the club's record against that opponent."""
-    outlook = ("row_id", "match_date", "side", "opponent", "matches_played", *_OWN_RECORD)
-    by_club = sides(with_history(upcoming, meetings), opponent="{other}", **_OWN_RECORD).select(
-        "league_id", F.col("squad").alias("team_name"), *outlook
-    )
-    club = ["league_id", "team_name"]
-    soonest = first_per_key(by_club, club, ["match_date", "row_id", F.col("side") == "away"])
-    return lookup(directory, soonest, club, "inner").select(
+    outlook = ["row_id", "match_date", "side", "opponent", "matches_played", *_OWN_RECORD]
+    return next_for_players(directory, with_history(upcoming, meetings), **_OWN_RECORD).select(
         "player_id", "full_name", "team_name", *outlook
     )

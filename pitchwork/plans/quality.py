@@ -11,10 +11,10 @@ from pitchwork.functions.football import club_pair
 from pitchwork.functions.headers import KEY_HEADERS, missing_headers, player_header
 from pitchwork.functions.naming import base_name
 from pitchwork.functions.parsing import is_number, score_goals, to_date, to_number
-from pitchwork.functions.text import looks_like_header
-from pitchwork.operators.columns import union_all
+from pitchwork.functions.text import folded_name, looks_like_header
+from pitchwork.operators.columns import union_all, with_computed
 from pitchwork.operators.joins import lookup
-from pitchwork.plans.fixtures import sides
+from pitchwork.plans.fixtures import OTHER_SIDE, sides
 from pitchwork.plans.meetings import MEETING_KEY, is_log_file, with_pair
 from pitchwork.plans.player_seasons import FIGURES, is_player_row
 from pitchwork.sources import csv_files
@@ -138,8 +138,9 @@ def rejected_values(
 
 def reconcile(fixtures: DataFrame, meetings: DataFrame) -> DataFrame:
     """Every played fixture beside the score that the match logs give for it."""
-    played = fixtures.select(
-        "row_id", "match_date", "home", "away", "home_goals", "away_goals"
+    names = ("match_date", "home", "away", "home_goals", "away_goals")
+    played = with_computed(
+        fixtures.select("row_id", *names), **{name: F.col(name) for name in names}
     ).dropna()
     logged = with_pair(meetings).select(
         *MEETING_KEY, "team", F.array("goals_for", "goals_against").alias("goals")
@@ -159,6 +160,53 @@ def reconcile(fixtures: DataFrame, meetings: DataFrame) -> DataFrame:
     )
 
 
+def collection_gaps(fixtures: DataFrame, lineups: DataFrame) -> DataFrame:
+    """The played matches for which `lineups` has no player of one side, or of both.
+
+    `lineups` counts the `players` by season, day, team and opponent. Seasons that it lacks
+    altogether were never collected and are left out.
+    """
+    collected = lineups.select("season").distinct()
+    played = lookup(fixtures.dropna(subset=["home_goals"]), collected, ["season"], "left_semi")
+    matches = played.select("season", "match_date", "home", "away").distinct().dropna()
+    key = matches.columns
+    for own, other in OTHER_SIDE.items():
+        names = {"team": own, "opponent": other, "players": f"{own}_players"}
+        matches = matches.join(lineups.withColumnsRenamed(names), key, "left")
+    return matches.fillna(0).where(F.least("home_players", "away_players") == 0)
+
+
+def reconcile_totals(master: DataFrame, played: DataFrame) -> DataFrame:
+    """Minutes and goals by the season tables and by the single matches, per club and folded name.
+
+    Names are folded after a first aggregation, so once per spelling and not once per match.
+    """
+    figures = ["table_minutes", "table_goals", "match_minutes", "match_goals"]
+    sums = [F.sum(name).alias(name) for name in ("table_rows", "matches", *figures)]
+    key = ["season", "team", "name"]
+    in_tables = master.select("season", "squad", "player", F.lit(1), "minutes", "gls")
+    in_matches = played.select("season", "team", "player_name", F.lit(1), "minutes", "goals")
+    both = union_all(
+        [
+            in_tables.toDF(*key, "table_rows", "table_minutes", "table_goals"),
+            in_matches.toDF(*key, "matches", "match_minutes", "match_goals"),
+        ]
+    )
+    spellings = both.dropna(subset=key).groupBy(*key).agg(*sums)
+    players = spellings.withColumn("name", folded_name(F.col("name"))).groupBy(*key).agg(*sums)
+
+    def agree_on(figure: str) -> Column:
+        return F.col(f"table_{figure}").eqNullSafe(F.col(f"match_{figure}"))
+
+    status = (
+        F.when(F.col("matches").isNull(), "no_matches")
+        .when(F.col("table_rows").isNull(), "no_table_row")
+        .when(agree_on("minutes") & agree_on("goals"), "agrees")
+        .otherwise("differs")
+    )
+    return players.select(*key, *figures, status.alias("status"))
+
+
 def name_coverage(
     master: DataFrame, fixtures: DataFrame, meetings: DataFrame, squads: DataFrame
 ) -> DataFrame:

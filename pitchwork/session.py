@@ -14,8 +14,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One club can hold a third of a table, so splitting a join is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column doubles the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM only interprets a longer method, which is slower than not fusing the operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -24,7 +24,15 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session. Without `master`, the one given to `spark-submit` is used."""
     builder = SparkSession.builder.appName("pitchwork").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -23,6 +23,10 @@ class Location:
         """Whether there is a file or folder at this path."""
         return self._files.exists(self._handle)
 
+    def is_folder(self) -> bool:
+        """Whether this path, which must exist, is a folder."""
+        return self._files.getFileStatus(self._handle).isDirectory()
+
     def qualified(self) -> str:
         """The absolute path with its scheme, as Spark reports the files below it."""
         return self._files.makeQualified(self._handle).toString()

@@ -49,6 +49,7 @@ SCHEMAS = {
 _COSTLY_ROWS = {
     "api_histories": ["fetch_id"],
     "api_snapshots": ["fetch_id"],
+    "fixture_rows": ["row_id"],
     "landed_files": ["path"],
     "match_logs": ["path", "line_no"],
     "match_pages": ["page_id"],
@@ -93,8 +94,11 @@ class RawTables:
                 return self._load_real_files(reader)
             raise MissingInputError(f"the raw table {name} is missing: no {table.path}")
 
-        # A stream accepts a single file only as a glob, here one that matches nothing else.
-        rows = reader.schema(SCHEMAS[name]).parquet((self.folder / f"{name}[.]parquet").path)
+        source = table
+        if isinstance(reader, DataStreamReader) and not table.is_folder():
+            # A stream accepts a single file only as a glob, here one that matches nothing else.
+            source = self.folder / f"{name}[.]parquet"
+        rows = reader.schema(SCHEMAS[name]).parquet(source.path)
         cores = self.spark.sparkContext.defaultParallelism
         if name in _COSTLY_ROWS and table.size() < cores * _BYTES_PER_BUSY_CORE:
             return rows.repartition(cores, *_COSTLY_ROWS[name])

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchwork.errors import PitchworkError
+from pitchwork.session import is_local
 from pitchwork.sources.folders import Location, NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -22,7 +23,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise PitchworkError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="pitchwork-"))
         shared = context.getCheckpointDir()

@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 
 Order = Sequence[Column | str]
 
+BATCH_NO = "batch_no"
+
 _LOAD_PREFIX = "load=v"
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -126,20 +128,15 @@ class StoredTable:
         return self._publish(self._write(rows, [partition], order_by), kept)
 
     def append(
-        self,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        *,
-        order_by: Order = (),
-        batch_no: int | None = None,
+        self, rows: DataFrame, partition_by: Sequence[str] = (), order_by: Order = ()
     ) -> DataFrame:
-        """Add `rows`. A `batch_no` that is not above the last one is a replay and adds nothing."""
-        if batch_no is not None and self.exists() and batch_no <= self.notes["batch_no"]:
-            return rows.limit(0)
-        load = self._write(rows, partition_by, order_by)
-        if batch_no is not None:
-            load.notes["batch_no"] = batch_no
-        return self._publish(load, kept=self._folders())
+        """Add `rows`."""
+        return self._publish(self._write(rows, partition_by, order_by), kept=self._folders())
+
+    def put_batch(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """Add `rows` as the partition `batch_no`. A repeated batch replaces its first attempt."""
+        numbered = rows.withColumn(BATCH_NO, F.lit(batch_no).cast("bigint"))
+        return self.replace_partitions(numbered, BATCH_NO, [batch_no]).drop(BATCH_NO)
 
     def _current(self) -> _Manifest:
         if self._manifest is None:
@@ -252,7 +249,7 @@ class Warehouse:
         if batch_no is None:
             table.replace(problems, counts=counts, allow_empty=True)
         else:
-            table.append(problems, batch_no=batch_no)
+            table.put_batch(problems, batch_no)
         if table.notes["rows_written"]:
             log.warning("%s: %s, listed in %s", name, table.notes, table.location.path)
 

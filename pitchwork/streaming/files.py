@@ -9,7 +9,7 @@ from pitchwork.functions.football import or_zero
 from pitchwork.sources import csv_files
 from pitchwork.sources.raw import RawTables
 from pitchwork.sources.scratch import cached
-from pitchwork.sources.warehouse import Warehouse
+from pitchwork.sources.warehouse import BATCH_NO, Warehouse
 from pitchwork.streaming.runner import catch_up
 
 
@@ -25,15 +25,15 @@ def stream_landed_files(
 
     def store(files: DataFrame, batch_no: int) -> None:
         with cached(files):
-            warehouse.table("landed_cells").append(csv_files.cells(files), batch_no=batch_no)
+            warehouse.table("landed_cells").put_batch(csv_files.cells(files), batch_no)
             problems = files.where(is_csv).select("path", "modified_at", "problem")
             warehouse.report("unreadable_files", problems, batch_no)
-            ledger.append(_ledger_entries(files), batch_no=batch_no)
+            ledger.put_batch(_ledger_entries(files), batch_no)
 
     landed = RawTables(spark, data_dir).stream("landed_files", files_per_batch)
     parsed = csv_files.parse(landed.withColumn("content", F.when(is_csv, F.col("content"))))
     catch_up(parsed, warehouse, ledger.name, store)
-    return ledger.read()
+    return ledger.read().drop(BATCH_NO)
 
 
 def _ledger_entries(files: DataFrame) -> DataFrame:

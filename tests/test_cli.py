@@ -29,6 +29,11 @@ def test_options_reach_the_job_and_the_result_is_exported(spark, tmp_path):
     assert urls == {f"https://s.example/en/squads/a1/{season}{page}" for season in ("2002/", "")}
 
 
+def test_spark_settings_are_collected():
+    arguments = ["league_table", "data", "--conf", "a=1", "--conf", "b=x=y"]
+    assert cli.build_parser().parse_args(arguments).conf == [("a", "1"), ("b", "x=y")]
+
+
 def test_missing_input_ends_with_a_message(spark, tmp_path, caplog):
     assert cli.main(["league_table", str(tmp_path)]) == 1
     assert "the raw table fixture_rows is missing" in caplog.text

@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from pitchwork.jobs import collection, matches
+from pitchwork.jobs import audits, clubs, collection, fantasy, linking, matches, pages, seasons
 from pitchwork.operators.joins import lookup, totals_before, without
 from pitchwork.operators.picking import first_per_key, last_per_key, top_per_key
+from tests.support import job_name
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +63,30 @@ def test_losers_are_dropped_before_the_shuffle(rows, capsys, pick):
     assert re.search("WindowGroupLimit.*Partial|partial_min_by", before_shuffle)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        audits.fixtures_logs_reconcile,
+        audits.season_totals_reconcile,
+        audits.team_name_coverage,
+        clubs.team_form_before_fixture,
+        clubs.team_season_h2h,
+        collection.match_log_work_list,
+        fantasy.best_value_players,
+        fantasy.next_fixture_outlook,
+        linking.directory_stats_link,
+        matches.player_opponent_history,
+        pages.player_heatmap_centres,
+        seasons.xg_overperformers,
+    ],
+    ids=job_name,
+)
+def test_large_tables_are_never_gathered_paired_up_or_broadcast(rows, samples, capsys, job):
+    job(rows.sparkSession, str(samples / "sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert not re.search("SinglePartition|CartesianProduct|Broadcast|BatchEvalPython", plan)
+
+
 def test_scans_read_only_what_is_needed(spark, samples, capsys):
     matches.approx_collection_coverage(spark, str(samples / "sf0.001")).explain("formatted")
     assert "acc_passes" not in capsys.readouterr().out

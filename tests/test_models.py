@@ -1,12 +1,14 @@
 """Model data against brute force, and the models by their held-out errors."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from statistics import mean
 
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import LinearRegressionModel
 
-from pitchwork.jobs import forecasts, runs
+from pitchwork.jobs import forecasts, linking, lookahead, runs
 from pitchwork.models.profiles import BASE, EXPERIMENT, H2H
 from pitchwork.streaming.predictions import stream_points_predictions
 from tests.brute_force.files import merged_players
@@ -151,7 +153,7 @@ def test_goal_features_matter_most(job, result_of):
     assert {"xg_p90", "gls_minus_xg"} <= {row.feature for row in rows[:5]}
 
 
-@on(forecasts.next_season_backtest)
+@on(lookahead.next_season_backtest)
 def test_next_season_is_foreseen_better_than_by_the_mean(job, result_of, duck):
     master = by_id(stated(duck, "player_season_master"))
     seasons = sorted({row.season for row in master.values()})
@@ -172,7 +174,7 @@ def test_next_season_is_foreseen_better_than_by_the_mean(job, result_of, duck):
     assert error_ratio(records(result_of(job)), "next_points_p90", "predicted_p90") <= 0.92
 
 
-@on(forecasts.next_gameweek_forecast)
+@on(lookahead.next_gameweek_forecast)
 def test_form_foresees_a_gameweek_better_than_the_mean(job, result_of, duck):
     form = [row for row in records(stated(duck, "player_gameweek_form")) if row.form_matches]
     last = {r.player_id: r for r in sorted(form, key=lambda row: (row.kickoff_time, row.entry_no))}
@@ -184,6 +186,45 @@ def test_form_foresees_a_gameweek_better_than_the_mean(job, result_of, duck):
     assert error_ratio(records(result_of(job)), "total_points", "predicted_points", 2) <= 0.99
 
 
+def test_saved_gameweek_model_scores_the_next_fixture(spark, data_dir, duck, tmp_path):
+    lookahead.next_gameweek_forecast(spark, data_dir, str(tmp_path))
+    (saved,) = tmp_path.glob("next_gameweek_forecast/_model-*")
+    model, played = LinearRegressionModel.load(str(saved)), defaultdict(list)
+    for row in records(stated(duck, "gameweek_history")):
+        if None not in (row.kickoff_time, row.total_points):
+            played[row.player_id].append(row)
+    expected = []
+    for row in records(stated(duck, "next_fixture_outlook")):
+        if weeks := sorted(played[row.player_id], key=lambda w: (w.kickoff_time, w.entry_no)):
+            recent = zip(*((w.total_points, w.minutes, w.expected_goals) for w in weeks[-5:]))
+            form = [mean([v for v in values if v is not None] or [0]) for values in recent]
+            so_far = sum(week.total_points for week in weeks)
+            inputs = Vectors.dense(len(weeks[-5:]), *form, so_far, row.side == "home")
+            fixture = row.team_name, row.match_date, row.side, row.opponent
+            expected.append((row.player_id, row.full_name, *fixture, model.predict(inputs)))
+    assert expected
+    assert_same_rows(lookahead.next_fixture_points(spark, data_dir, str(tmp_path)), expected)
+
+
+@on(linking.forecast_value_ranking)
+def test_predicted_points_are_set_against_prices(job, result_of, duck):
+    ranking = by_id(result_of(RANKINGS[BASE]))
+    links = {row.player_id: row.stat_id for row in records(stated(duck, "directory_stats_link"))}
+    leagues = defaultdict(list)
+    for player in records(stated(duck, "player_directory")):
+        if (player.current_price or 0) > 0 and links[player.player_id] is not None:
+            value = ranking[links[player.player_id]].predicted_points / player.current_price
+            leagues[player.league_id].append((-round(value, 6), player.player_id, value))
+    expected = [
+        (league, rank, player_id, value)
+        for league, players in leagues.items()
+        for rank, (_, player_id, value) in enumerate(sorted(players)[:20], 1)
+    ]
+    columns = ["league_id", "value_rank", "player_id", "points_per_price"]
+    assert expected
+    assert_same_rows(result_of(job).select(columns), expected)
+
+
 @on(runs.folders_to_forecast_run)
 def test_folders_are_ranked(job, result_of, data_dir):
     players = [(key[0], *key[2:]) for key in merged_players(data_dir) if key[1] == "2025-2026"]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchwork.errors import MissingInputError, PitchworkError, WriteError
 from pitchwork.jobs.stored import stored_leftovers
+from pitchwork.operators.merging import claim
 from pitchwork.sources.raw import RawTables
 from pitchwork.sources.scratch import scratch_folder
 from pitchwork.sources.warehouse import Warehouse
@@ -98,8 +99,21 @@ def test_a_run_removes_only_its_own_outdated_writes(spark, reopen, tmp_path):
 
 def test_replayed_batch_is_appended_once(spark, reopen):
     for batch_no in (0, 0, 1):
-        reopen().append(frame(spark, SCHEMA, [ROWS[batch_no]]), batch_no=batch_no)
-    assert_same_rows(reopen().read(), ROWS[:2])
+        reopen().put_batch(frame(spark, SCHEMA, [ROWS[batch_no]]), batch_no)
+    assert_same_rows(reopen().read(), [(*ROWS[0], 0), (*ROWS[1], 1)])
+
+
+def test_deliveries_stay_new_until_their_table_is_written(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    table, ledger = warehouse.table("t"), warehouse.table("ledger")
+
+    def claimed(*ids):
+        return claim(frame(spark, "id int", [(one,) for one in ids]), ledger, table)
+
+    assert_same_rows(table.append(claimed(1, 1, 2)), [(1,), (2,)])
+    assert_same_rows(claimed(2, 3, 4), [(3,), (4,)])
+    assert_same_rows(table.append(claimed(2, 3)), [(3,)])
+    assert_same_rows(claimed(1, 3, 4), [(4,)])
 
 
 def test_second_writer_is_refused(spark, reopen):
