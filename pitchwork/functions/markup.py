@@ -2,68 +2,23 @@
 
 An element is passed around as its markup, from its start tag up to its end tag, and can be
 searched again. Every search steps over comments, scripts and whole tags, so markup that is only
-quoted in one of them is never found. Tag case and attribute quoting do not matter. The patterns
-are possessive: they read a page once and need no stack, however long it is.
+quoted in one of them is never found. Selectors come from `markup_patterns`.
 """
 
 from __future__ import annotations
 
-import json
-import re
-import sys
-from functools import cache
-from html.entities import html5
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pitchwork.functions import markup_patterns as patterns
 from pitchwork.functions.arrays import bind, first_where
+from pitchwork.functions.entities import decode_entities
+from pitchwork.functions.markup_patterns import TAG, tag, up_to, with_attribute
 from pitchwork.functions.text import captured, null_if_empty, squeeze
 
-_ANY_NAME = r"[a-zA-Z][^\s/>]*+"
-_TAG_REST = r"""(?:[^>=]+|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
-_TAG = rf"<[/!?]?[a-zA-Z]{_TAG_REST}"
-_COMMENT_TEXT = r"(?:[^-]+|-(?!->))*+"
-_COMMENT = rf"<!--{_COMMENT_TEXT}(?:-->|\z)"
-_SCRIPT = "|".join(
-    rf"<(?i:{name})(?=[\s/>])(?:[^<]++|<(?!/(?i:{name})[\s/>]))*+" for name in ("script", "style")
-)
-# The commonest case comes first: a tag that has no attribute values and starts no script.
-_BARE_TAG = r"<(?:/|(?![sS]))[a-zA-Z][^>=]*>"
-_NOT_TEXT = f"{_BARE_TAG}|{_COMMENT}|{_SCRIPT}|{_TAG}"
-_CLEAN_TEXT = r"(?U:[^\s<&]+(?: [^\s<&]+)*+)?+"
-_ATTRIBUTE = r"""[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
-_ENTITY = r"&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[a-zA-Z][a-zA-Z0-9]*+(?:;|(?!=)))"
-
-# From the HTML standard: the elements that have no end tag, and the widest span of a cell.
-_VOID_NAMES = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
+# The most columns that a cell can span, by the HTML standard.
 _WIDEST_SPAN = 1000
 
-# Also from the standard: numeric entities in this range stand for Windows-1252 characters.
-_WINDOWS_CODES = bytes(range(0x80, 0xA0))
-
-
-def tag(name: str = _ANY_NAME) -> str:
-    """A selector for the elements whose name matches the pattern `name`."""
-    return rf"<(?i:{name})(?=[\s/>])"
-
-
-def with_attribute(attribute_name: str, *values: str, name: str = _ANY_NAME) -> str:
-    """A selector for the elements that have an attribute, equal to one of `values` if given."""
-    wanted = rf"(?i:{attribute_name})(?=[\s/>=])"
-    selector = rf"{tag(name)}(?:[\s/]++|(?!{wanted}){_ATTRIBUTE})*+{wanted}"
-    if not values:
-        return selector
-    value = "(?:" + "|".join(map(re.escape, values)) + ")"
-    return rf"""{selector}\s*+=\s*+(?:"{value}"|'{value}'|{value}[\s>])"""
-
-
-def with_class(word: str, name: str = _ANY_NAME) -> str:
-    """A selector for the elements that have `word`, whole, among their classes."""
-    word = re.escape(word)
-    quoted = "|".join(rf"{quote}(?:[^{quote}]*\s)?{word}[\s{quote}]" for quote in "\"'")
-    return rf"{with_attribute('class', name=name)}\s*+=\s*+(?:{quoted}|{word}[\s>])"
-
 
 def elements(markup: Column, selector: str) -> Column:
     """The elements that `selector` picks, in document order, nested to any depth."""
@@ -82,7 +37,7 @@ def elements(markup: Column, selector: str) -> Column:
 def first_element(markup: Column, selector: str) -> Column:
     """The first element that `selector` picks, or null."""
     return bind(
-        captured(markup, rf"(?s)\A{_up_to(selector)}(.+)"),
+        captured(markup, rf"(?s)\A{up_to(selector)}(.+)"),
         lambda rest: F.coalesce(_leading_element(rest), rest),
     )
 
@@ -94,37 +49,37 @@ def first_with_id(candidates: Column, element_id: Column) -> Column:
 
 def start_tags(markup: Column, selector: str) -> Column:
     """The start tags of the elements that `selector` picks, which is all `attribute` needs."""
-    return F.regexp_extract_all(markup, F.lit(rf"\G{_up_to(selector)}({_TAG})"), 1)
+    return F.regexp_extract_all(markup, F.lit(rf"\G{up_to(selector)}({TAG})"), 1)
 
 
 def inside(element: Column) -> Column:
     """The markup within `element`, to search it without finding the element itself."""
-    return F.regexp_extract(element, rf"(?s)\A{_TAG}(.*)", 1)
+    return F.regexp_extract(element, rf"(?s)\A{TAG}(.*)", 1)
 
 
 def section_headed(markup: Column, heading: str) -> Column:
     """The nearest div around the first div that holds nothing but the text `heading`, or null."""
-    childless = rf"\A(?!</){_TAG}(?:[^<]++|{_COMMENT}|(?!{_TAG})<)*+\z"
 
     def section(pieces: Column) -> Column:
         def is_heading(piece: Column, index: Column) -> Column:
-            leaf = _is_end_tag(F.get(pieces, index + 1)) & piece.rlike(childless)
+            leaf = _is_end_tag(F.get(pieces, index + 1)) & piece.rlike(patterns.CHILDLESS)
             return F.when(leaf, text(piece) == heading)
 
         def around(position: Column) -> Column:
             earlier = F.reverse(F.slice(pieces, 1, position - 1))
-            start = position - 1 - _first_unpaired(F.transform(earlier, lambda p: ~_is_end_tag(p)))
-            onward = F.array_join(F.slice(pieces, start, F.size(pieces)), "")
-            return F.when(position > 0, bind(onward, _leading_element))
+            opens = F.transform(earlier, lambda piece: ~_is_end_tag(piece))
+            onward = F.slice(pieces, position - 1 - _first_unpaired(opens), F.size(pieces))
+            return F.when(position > 0, bind(onward, _up_to_end_tag))
 
         return bind(F.array_position(F.transform(pieces, is_heading), True).cast("int"), around)
 
-    return bind(_stretches(markup, _paired_tag("div")), section)
+    return bind(_stretches(markup, patterns.paired_tag("div")), section)
 
 
 def comments(markup: Column) -> Column:
     """The text between the marks of every comment, in document order."""
-    return F.regexp_extract_all(markup, F.lit(rf"\G{_up_to('<!--')}<!--({_COMMENT_TEXT})-->"), 1)
+    pattern = rf"\G{up_to('<!--')}<!--({patterns.COMMENT_TEXT})-->"
+    return F.regexp_extract_all(markup, F.lit(pattern), 1)
 
 
 def links(markup: Column) -> Column:
@@ -159,139 +114,57 @@ def table_rows(table: Column) -> Column:
 
 def attribute(element: Column, name: str) -> Column:
     """An attribute's value as written in the element's start tag; null without the attribute."""
-    value = r"""(?:\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+))?"""
-    return captured(element, rf"\A{with_attribute(name)}{value}")
+    return captured(element, rf"\A{with_attribute(name)}{patterns.ATTRIBUTE_VALUE}")
 
 
 def text(element: Column) -> Column:
     """What a reader sees: no tags, entities decoded, white space squeezed, null if empty."""
-    return null_if_empty(squeeze(decode_entities(F.regexp_replace(element, _NOT_TEXT, ""))))
+    return null_if_empty(squeeze(decode_entities(F.regexp_replace(element, patterns.NOT_TEXT, ""))))
 
 
-def decode_entities(encoded: Column) -> Column:
-    """`encoded` with named and numeric entities decoded; unknown names stay as they are."""
+def _stretches(markup: Column, start: str, stop: str | None = None) -> Column:
+    """The markup from every `start` tag up to the next `stop` tag, by default the next start."""
+    return F.regexp_extract_all(markup, F.lit(patterns.stretch(start, stop or start)), 1)
 
-    def decoded(piece: Column) -> Column:
-        hexadecimal = captured(piece, r"\A&#[xX]0*([0-9a-fA-F]{1,6});?\z")
-        number = F.coalesce(F.conv(hexadecimal, 16, 10), captured(piece, "#([0-9]+)"))
-        return (
-            F.when(~piece.startswith("&"), piece)
-            .when(~piece.startswith("&#"), F.coalesce(_named_character(piece), piece))
-            .otherwise(bind(number.try_cast("int"), _character))
-        )
 
-    def decode(source: Column) -> Column:
-        pieces = F.regexp_extract_all(source, F.lit(f"{_ENTITY}|&|[^&]+"), 0)
-        return F.when(
-            source.contains("&"), F.array_join(F.transform(pieces, decoded), "")
-        ).otherwise(source)
+def _cell_texts(row: Column) -> Column:
+    def texts(cell: Column) -> Column:
+        span = F.greatest(attribute(cell, "colspan").try_cast("int"), F.lit(1))
+        spanned = F.array_repeat(text(cell), F.least(span, F.lit(_WIDEST_SPAN)))
+        return F.when(cell.startswith("<"), spanned).otherwise(F.array(F.when(cell != "", cell)))
 
-    return bind(encoded, decode)
+    return F.flatten(F.transform(F.regexp_extract_all(row, F.lit(patterns.next_cell()), 1), texts))
 
 
-def _cell_texts(row: Column) -> Column:
-    """The texts of a row's cells, each as often as the cell has columns.
+def _leading_element(markup: Column) -> Column:
+    """The element with whose start tag `markup` begins; null if `markup` does not close it.
 
-    Most cells hold nothing but a clean text. Those are cut out without their tag and need no
-    further work; the others are cut out as elements.
+    One fixed pattern covers the usual element. For the others, a pattern is made for the name at
+    hand, and the tags of that name are paired up by counting.
     """
-    cell, end = tag("t[dh]"), tag("/?t[dh]")
-    one_column = rf"<t[dh]>|(?={cell})(?!{with_attribute('colspan')}){_TAG}"
-    before_text = rf"\s*+(?>{one_column})(?={_CLEAN_TEXT}</[tT][dhDH]>)"
-    before_element = rf"{_up_to(cell)}(?={_TAG})"
-    element = rf"(?={cell}){_TAG}{_up_to(end)}"
-    pattern = rf"\G(?>{before_text}|{before_element})({element}|{_CLEAN_TEXT})"
-
-    def texts(piece: Column) -> Column:
-        span = F.greatest(attribute(piece, "colspan").try_cast("int"), F.lit(1))
-        return F.when(
-            piece.startswith("<"), F.array_repeat(text(piece), F.least(span, F.lit(_WIDEST_SPAN)))
-        ).otherwise(F.array(F.when(piece != "", piece)))
-
-    return F.flatten(F.transform(F.regexp_extract_all(row, F.lit(pattern), 1), texts))
-
-
-def _named_character(entity: Column) -> Column:
-    """What an entity such as '&amp;' stands for, or null."""
-    by_initial = F.from_json(F.lit(_entities_by_initial()), "map<string,map<string,string>>")
-    return F.try_element_at(F.try_element_at(by_initial, F.substring(entity, 2, 1)), entity)
-
-
-@cache
-def _entities_by_initial() -> str:
-    """The named entities as JSON, in short groups because Spark searches a map entry by entry."""
-    groups: dict[str, dict[str, str]] = {}
-    for name, characters in html5.items():
-        groups.setdefault(name[0], {})[f"&{name}"] = characters
-    return json.dumps(groups)
-
-
-def _character(point: Column) -> Column:
-    """The character with this code point, or the replacement character if there is none."""
-    valid = point.between(1, sys.maxunicode) & ~point.between(0xD800, 0xDFFF)
-    character = F.translate(
-        F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32"),
-        _WINDOWS_CODES.decode("latin-1"),
-        _WINDOWS_CODES.decode("cp1252", "replace"),
+    name = F.regexp_extract(markup, r"\A<([\w:-]+)", 1)
+    own_tag = patterns.paired_tag("%1$s")
+    has_content = F.rlike(markup, F.format_string(rf"\A{patterns.opening_tag('%1$s')}", name))
+    pieces = F.regexp_extract_all(
+        markup, F.format_string(patterns.stretch(own_tag, own_tag), name), 1
     )
-    return F.when(valid, character).otherwise("\N{REPLACEMENT CHARACTER}")
-
-
-def _up_to(stop: str) -> str:
-    """A pattern for the markup before the next place, outside any tag, where `stop` matches."""
-    return rf"(?:[^<]+|(?!{stop})(?:{_NOT_TEXT}|<))*+"
-
-
-def _stretches(markup: Column, start: str, stop: str | None = None) -> Column:
-    """The markup from every `start` tag up to the next `stop` tag, by default the next start."""
-    return F.regexp_extract_all(markup, F.lit(_stretch_pattern(start, stop or start)), 1)
-
-
-def _stretch_pattern(start: str, stop: str) -> str:
-    return rf"\G{_up_to(start)}({_TAG}{_up_to(stop)})"
+    counted = F.when(has_content, bind(pieces, _up_to_end_tag)).otherwise(
+        F.regexp_extract(markup, rf"\A{TAG}", 0)
+    )
+    return F.coalesce(captured(markup, patterns.shallow_element()), counted)
 
 
-def _paired_tag(name: str) -> str:
-    """A selector for the start and end tags of one name, other than those that close themselves."""
-    return rf"{tag(f'/?{name}')}(?!/>){_TAG_REST}(?<![\s\"']/>)"
+def _up_to_end_tag(pieces: Column) -> Column:
+    """Join `pieces`, which each start with a tag of one name, up to the first one's end tag."""
+    closes = F.transform(F.slice(pieces, 2, F.size(pieces)), _is_end_tag)
+    return F.array_join(F.slice(pieces, 1, _first_unpaired(closes) + 1), "")
 
 
 def _is_end_tag(piece: Column) -> Column:
     return piece.startswith("</")
 
 
-def _first_unpaired(closes: Column) -> Column:
+def _first_unpaired(flags: Column) -> Column:
     """The index of the first true flag that has no false flag left before it to pair up with."""
-    indexes = F.array_compact(F.transform(closes, lambda flag, index: F.when(flag, index)))
+    indexes = F.array_compact(F.transform(flags, lambda flag, index: F.when(flag, index)))
     return F.get(F.filter(indexes, lambda index, earlier: index == 2 * earlier), 0)
-
-
-def _leading_element(markup: Column) -> Column:
-    """The element with whose start tag `markup` begins; null if `markup` does not close it.
-
-    One pattern covers the usual element, whose own name is nested in it at most one level deep.
-    """
-    own_tag = _paired_tag(r"\k<name>")
-    between = _up_to(own_tag)
-    content = rf"{between}(?:(?!</){own_tag}{between}(?=</){own_tag}{between})*+"
-    shallow = rf"\A((?=<(?<name>[\w:-]++))(?!{tag(_VOID_NAMES)}){own_tag}{content})</"
-    return F.coalesce(captured(markup, shallow), _deep_element(markup))
-
-
-def _deep_element(markup: Column) -> Column:
-    """`_leading_element` for any depth: the tags of its name are paired up by counting."""
-    name = F.regexp_extract(markup, r"\A<([\w:-]+)", 1)
-    own_tag = _paired_tag("%1$s")
-    has_content = F.rlike(markup, F.format_string(rf"\A(?!{tag(_VOID_NAMES)}){own_tag}", name))
-
-    def closed(pieces: Column) -> Column:
-        later = F.slice(pieces, 2, F.size(pieces))
-        length = _first_unpaired(F.transform(later, _is_end_tag)) + 1
-        return F.array_join(F.slice(pieces, 1, length), "")
-
-    pieces = F.regexp_extract_all(
-        markup, F.format_string(_stretch_pattern(own_tag, own_tag), name), 1
-    )
-    return F.when(has_content, bind(pieces, closed)).otherwise(
-        F.regexp_extract(markup, rf"\A{_TAG}", 0)
-    )

@@ -31,13 +31,15 @@ def finite(value: Column) -> Column:
     return F.nanvl(value % math.inf, F.lit(None))
 
 
-def to_number(text: Column) -> Column:
-    """A finite decimal literal, which may be padded and hold thousands separators.
+def to_decimal(text: Column) -> Column:
+    """A finite decimal literal, perhaps padded. A bare cast would also accept '1d' or 'nan'."""
+    return finite(_unpadded(text, _DECIMAL).cast("double"))
+
 
-    A bare cast would also accept '1d', 'nan' and 'inf'.
-    """
-    cleaned = _unpadded(F.replace(text, F.lit(",")), _DECIMAL).cast("double")
-    return F.when(text.rlike(_PLAIN_DECIMAL), text.cast("double")).otherwise(finite(cleaned))
+def to_number(text: Column) -> Column:
+    """`to_decimal` for a number printed for people, which may hold thousands separators."""
+    plain = F.when(text.rlike(_PLAIN_DECIMAL), text.cast("double"))
+    return plain.otherwise(to_decimal(F.replace(text, F.lit(","))))
 
 
 def is_number(text: Column) -> Column:

@@ -10,28 +10,46 @@ from pitchwork.sources.scratch import materialize
 
 
 def csv_header_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every landed stat file whether it can be merged."""
+    """Say of every landed stat file whether it can be merged.
+
+    There is one row per file: 'ok', 'missing_keys' or 'unreadable', with its size and the number of
+    its empty columns.
+    """
     return quality.header_gate(RawTables(spark, data_dir).read("landed_files"))
 
 
 def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stat files whose columns differ from those usual for their kind."""
+    """Find the stat files whose columns differ from those usual for their kind.
+
+    A column is usual if more than half of the kind's files have it. There is one row per file and
+    missing or extra column, which gives early warning that the site has changed.
+    """
     headers = quality.stat_file_headers(RawTables(spark, data_dir).read("landed_files"))
     return quality.schema_drift(materialize(headers))
 
 
 def stat_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how well each scraped column is filled, and with what range of numbers."""
+    """Show how well each scraped column is filled, and with what range of numbers.
+
+    There is one row per season, kind of table and figure column of `season_stats`.
+    """
     return quality.column_profile(RawTables(spark, data_dir).read("season_stats"))
 
 
 def junk_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the junk-row rules side by side, to see which of them would lose a real player."""
+    """Set the junk-row rules side by side, to see which of them would lose a real player.
+
+    There is one row per row of `season_stats` that any rule would drop, with a flag per rule.
+    """
     return quality.junk_rows(RawTables(spark, data_dir).read("season_stats"))
 
 
 def rejected_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the texts that cannot be read as the number, date or score they should be."""
+    """Count the texts that cannot be read as the number, date or score they should be.
+
+    Cleaning makes them null without a word. There is one row per table, column and text, so a new
+    format shows up as a high count.
+    """
     raw = RawTables(spark, data_dir)
     return quality.rejected_values(
         raw.read("season_stats"), raw.read("fixture_rows"), raw.read("match_logs")
@@ -39,12 +57,18 @@ def rejected_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mirrored_log_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the meetings on which the logs disagree; the meeting master keeps only one version."""
+    """Find the meetings on which the logs disagree; the meeting master keeps only one version.
+
+    There is one row per such meeting, which says whether the result or the goals are in dispute.
+    """
     return meetings.conflicts(RawTables(spark, data_dir).read("match_logs"))
 
 
 def fixtures_logs_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the schedule's scores against the match logs."""
+    """Check the schedule's scores against the match logs.
+
+    Each played fixture is 'agrees', 'differs', 'no_log_score' or 'not_logged'.
+    """
     raw = RawTables(spark, data_dir)
     return quality.reconcile(
         fixtures.current(raw.read("fixture_rows")), meetings.history(raw.read("match_logs"))
@@ -52,14 +76,22 @@ def fixtures_logs_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the played matches for which one or both clubs' player figures never arrived."""
+    """Find the played matches for which one or both clubs' player figures never arrived.
+
+    A saved file proves only that something was fetched. There is one row per match with a gap, with
+    the number of players that each side has in `player_matches`.
+    """
     raw = RawTables(spark, data_dir)
     lineups = materialize(appearances.lineups(raw.read("player_matches")))
     return quality.collection_gaps(fixtures.current(raw.read("fixture_rows")), lineups)
 
 
 def season_totals_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the scraped season totals that the models learn from against the single matches."""
+    """Check the scraped season totals that the models learn from against the single matches.
+
+    There is one row per season, club and name, with minutes and goals by both sources: 'agrees',
+    'differs', 'no_matches' or 'no_table_row'.
+    """
     raw = RawTables(spark, data_dir)
     played = appearances.current(
         raw.read("player_matches"), "season", "team", "player_name", "minutes", "goals"
@@ -68,7 +100,10 @@ def season_totals_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_name_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find club names that some source lacks; their players' head-to-head features are all 0."""
+    """Find club names that some source lacks; their players' head-to-head features are all 0.
+
+    There is one row per season and exact spelling, with its count in each source.
+    """
     raw = RawTables(spark, data_dir)
     return quality.name_coverage(
         player_seasons.consolidate(raw.read("season_stats")),

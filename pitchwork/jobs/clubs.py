@@ -13,14 +13,23 @@ from pitchwork.sources.warehouse import Warehouse
 
 
 def fixtures_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store one typed fixture list from the newest scrape of every schedule."""
+    """Store one typed fixture list from the newest scrape of every schedule.
+
+    Header and spacer rows of `fixture_rows` are dropped; unplayed fixtures stay, without goals. The
+    table `fixtures_master` notes how many dates and scores could not be read.
+    """
     fixture_rows = RawTables(spark, data_dir).read("fixture_rows")
     stored = stages.store_fixture_master(fixture_rows, Warehouse(spark, out_dir))
     return stored.select("row_id", *fixtures.FIXTURE_COLUMNS)
 
 
 def h2h_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every meeting once, although both clubs' logs report it."""
+    """Store every meeting once, although both clubs' logs report it.
+
+    A meeting in `match_logs` is a date and two clubs in either order; its first report counts. The
+    table is stored as `h2h_master`, and files with a wrong name or unreadable dates are listed in
+    `reports/match_log_files`.
+    """
     log_lines = RawTables(spark, data_dir).read("match_logs")
     return stages.store_meeting_master(log_lines, Warehouse(spark, out_dir))
 
@@ -28,7 +37,11 @@ def h2h_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def fixture_h2h_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Show for every fixture how the two clubs had done against each other until then."""
+    """Show for every fixture how the two clubs had done against each other until then.
+
+    The fixture and meeting masters are stored first. Meetings in any competition count, but none
+    from match day or later, so the figures are safe to predict from.
+    """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
     concurrently(
         spark,
@@ -39,40 +52,67 @@ def fixture_h2h_history(
 
 
 def team_season_h2h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average each club's record against a season's opponents, at home and away."""
+    """Average each club's record against a season's opponents, at home and away.
+
+    There is one row per season and club with both home and away fixtures. These four means of
+    `fixture_h2h_history` are what the head-to-head model learns from.
+    """
     history = head_to_head.fixture_history(_fixtures(spark, data_dir), _meetings(spark, data_dir))
     return head_to_head.club_seasons(history)
 
 
 def team_h2h_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each club's season averages as of each fixture, so that no later match leaks in."""
+    """Give each club's season averages as of each fixture, so that no later match leaks in.
+
+    There is one row per dated fixture and side, which covers the club's earlier fixtures on that
+    side in the same season.
+    """
     history = head_to_head.fixture_history(_fixtures(spark, data_dir), _meetings(spark, data_dir))
     return head_to_head.club_seasons_so_far(materialize(history))
 
 
 def team_form_before_fixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up the last five results of both clubs of every fixture."""
+    """Sum up the last five results of both clubs of every fixture.
+
+    Form is known even for clubs that have never met. There is one row per fixture and side, with
+    points and goals from the match logs of all competitions.
+    """
     return head_to_head.recent_form(_fixtures(spark, data_dir), _meetings(spark, data_dir))
 
 
 def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the clubs of every league and season, with expected goals beside the real ones."""
+    """Rank the clubs of every league and season, with expected goals beside the real ones.
+
+    A fixture that is listed twice counts once. Clubs level on points, goal difference and goals
+    share a rank.
+    """
     return fixtures.standings(materialize(fixtures.season_records(_fixtures(spark, data_dir))))
 
 
 def team_attack_defence_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate how many goals each club scores and concedes, allowing for whom it has played."""
+    """Rate how many goals each club scores and concedes, allowing for whom it has played.
+
+    There is one row per club in the match logs. A rating of 1 is average; a higher attack and a
+    lower defence are better.
+    """
     return ratings.attack_and_defence(_meetings(spark, data_dir))
 
 
 def fixture_goal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the goals and clean sheets of the coming fixtures, even for clubs that never met."""
+    """Forecast the goals and clean sheets of the coming fixtures, even for clubs that never met.
+
+    There is one row per fixture still to be played, judged by `team_attack_defence_ratings`.
+    """
     club_ratings = materialize(team_attack_defence_ratings(spark, data_dir))
     return ratings.with_goal_forecasts(fixtures.upcoming(_fixtures(spark, data_dir)), club_ratings)
 
 
 def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each club's Elo rating through the months."""
+    """Follow each club's Elo rating through the months.
+
+    There is one row per club and month in which it played. `rating_before` depends on earlier
+    months alone, so it can stand for the difficulty of that month's fixtures.
+    """
     return ratings.monthly_elo(_meetings(spark, data_dir))
 
 

@@ -30,7 +30,11 @@ def match_log_work_list(
     most_recent_season: str = LAST_FINISHED_SEASON,
     site_address: str = STATS_SITE,
 ) -> DataFrame:
-    """List the clubs and seasons whose match log has not been saved yet."""
+    """List the clubs and seasons whose match log has not been saved yet.
+
+    Each row has the address to fetch and the file name to save it under. Once `saved_files` lists
+    that name, the row is gone.
+    """
     raw = RawTables(spark, data_dir)
     return work_lists.match_logs(
         raw.read("squads"), raw.read("saved_files"), seasons, most_recent_season, site_address
@@ -43,7 +47,10 @@ def match_work_list(
     season: str = LAST_FINISHED_SEASON,
     site_address: str = SCORES_SITE,
 ) -> DataFrame:
-    """List the played matches of a season whose player figures have not been saved yet."""
+    """List the played matches of a season whose player figures have not been saved yet.
+
+    Each row has the address that searches for the match and the file name to save it under.
+    """
     raw = RawTables(spark, data_dir)
     schedule = fixtures.current(raw.read("fixture_rows").where(F.col("season") == season))
     return work_lists.matches(schedule, raw.read("saved_files"), site_address)
@@ -86,7 +93,11 @@ def player_work_batch(
 def player_link_by_full_name(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, site_address: str = SCORES_SITE
 ) -> DataFrame:
-    """Find each player's page on the scores site by the full name."""
+    """Find each player's page on the scores site by the full name.
+
+    The first player link in the newest saved search that shows the name counts, in any case.
+    Players without a search or a link go to `reports/players_by_full_name`.
+    """
     raw = RawTables(spark, data_dir)
     players = _directory(raw).select("player_id", "full_name")
     answered = search_links.players_by_full_name(players, raw.read("search_pages"))
@@ -97,7 +108,11 @@ def player_link_by_full_name(
 def player_link_by_surname(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, site_address: str = SCORES_SITE
 ) -> DataFrame:
-    """Find each player's page by surname, which also catches abbreviated first names."""
+    """Find each player's page by surname, which also catches abbreviated first names.
+
+    A surname alone is ambiguous, so only the results' Players section is searched. Skipped players
+    go to `reports/players_by_surname`, each with the reason.
+    """
     raw = RawTables(spark, data_dir)
     players = _directory(raw).select("player_id", "full_name", "second_name")
     answered = search_links.players_by_surname(players, raw.read("search_pages"))
@@ -110,7 +125,11 @@ def player_link_by_surname(
 def player_link_first_hit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Take the facts site's first hit for each player."""
+    """Take the facts site's first hit for each player.
+
+    The link's text is returned too, so that wrong hits can be spotted. Players without a hit go to
+    `reports/players_by_first_hit`.
+    """
     raw = RawTables(spark, data_dir)
     players = _directory(raw).select("player_id", "full_name")
     answered = search_links.players_by_first_hit(players, raw.read("search_pages"))
@@ -124,7 +143,11 @@ def match_link_by_teams(
     season: str = LAST_FINISHED_SEASON,
     site_address: str = SCORES_SITE,
 ) -> DataFrame:
-    """Find the pages of the matches on the work list; those found in earlier runs are kept."""
+    """Find the pages of the matches on the work list; those found in earlier runs are kept.
+
+    A link must show both clubs. Found matches are added to `match_links`; the others go to
+    `reports/matches_by_teams` and are tried again next time.
+    """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
     done = warehouse.table("match_links")
     pending = match_work_list(spark, data_dir, season, site_address).select(*MATCH_KEY)
@@ -137,7 +160,10 @@ def match_link_by_teams(
 
 
 def match_link_by_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Find each fixture's page by its date, which tells apart the meetings of the same clubs."""
+    """Find each fixture's page by its date, which tells apart the meetings of the same clubs.
+
+    Fixtures that were searched for in vain go to `reports/matches_by_date`.
+    """
     raw = RawTables(spark, data_dir)
     matches = work_lists.distinct_matches(fixtures.current(raw.read("fixture_rows")))
     answered = search_links.matches_by_date(matches, raw.read("search_pages"))

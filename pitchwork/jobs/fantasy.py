@@ -14,7 +14,12 @@ from pitchwork.sources.warehouse import Warehouse
 
 
 def player_directory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every player's name, club, position and price from the newest snapshots."""
+    """Store every player's name, club, position and price from the newest snapshots.
+
+    A league's newest reply in `api_snapshots` may be broken, so the newest valid one counts and the
+    broken ones go to `reports/snapshot_fetches`. A club or position whose code the reply does not
+    explain is 'Unknown'.
+    """
     warehouse = Warehouse(spark, out_dir)
     with cached(_snapshots(spark, data_dir)) as snapshots:
         warehouse.report("snapshot_fetches", api_replies.invalid(snapshots))
@@ -22,7 +27,11 @@ def player_directory(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def gameweek_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the gameweeks of every player's newest history; new API fields become text columns."""
+    """Store the gameweeks of every player's newest history; new API fields become text columns.
+
+    There is one row per entry of the newest valid reply in `api_histories`. Players without any
+    valid reply are listed in `reports/players_without_history`.
+    """
     warehouse = Warehouse(spark, out_dir)
     fetches = RawTables(spark, data_dir).read("api_histories")
     with cached(game.best_histories(game.parse_whole_histories(fetches))) as best:
@@ -35,20 +44,31 @@ def gameweek_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def player_price_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store from when to when each player had which price and club."""
+    """Store from when to when each player had which price and club.
+
+    The game shows only today's prices, so this is pieced together from all valid snapshots. There
+    is one row per period; the current one has no `valid_to`.
+    """
     periods = game.price_periods(_snapshots(spark, data_dir))
     return Warehouse(spark, out_dir).table("player_price_history").replace(periods)
 
 
 def player_gameweek_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every gameweek the form in which the player went into it."""
+    """Show for every gameweek the form in which the player went into it.
+
+    Form is the mean of points, minutes and expected goals over the five gameweeks before.
+    """
     return game.with_form(_gameweeks(spark, data_dir, *game.FORM_FIELDS)).select(
         "player_id", "entry_no", "kickoff_time", "total_points", *game.FORM_COLUMNS
     )
 
 
 def gameweek_proxy_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of the points really awarded the models' scoring rule explains."""
+    """Measure how much of the points really awarded the models' scoring rule explains.
+
+    The rule knows nothing of bonus points or clean sheets. There is one row per gameweek, with what
+    it misses in `unexplained_points`.
+    """
     gameweeks = _gameweeks(spark, data_dir, *game.SCORED_FIELDS)
     return game.proxy_points(gameweeks, game.directory(_snapshots(spark, data_dir)))
 
@@ -56,13 +76,20 @@ def gameweek_proxy_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_value_players(
     spark: SparkSession, data_dir: str, count: int = LEADERBOARD_SIZE
 ) -> DataFrame:
-    """Name the players of each league who have earned the most points for their price."""
+    """Name the players of each league who have earned the most points for their price.
+
+    There are `count` rows per league, among the players with more than 90 minutes.
+    """
     gameweeks = _gameweeks(spark, data_dir, "fixture", "total_points", "minutes")
     return game.best_value(gameweeks, game.directory(_snapshots(spark, data_dir)), count)
 
 
 def next_fixture_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whom each player faces next and how the club has done against them."""
+    """Show whom each player faces next and how the club has done against them.
+
+    There is one row per player whose club, by its exact name, has a fixture to come in the player's
+    league.
+    """
     raw = RawTables(spark, data_dir)
     return head_to_head.next_opponents(
         game.directory(_snapshots(spark, data_dir)),

@@ -21,7 +21,11 @@ from pitchwork.sources.warehouse import StoredTable, Warehouse
 
 
 def csv_folder_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the cells of all CSV files in one table, whatever columns each file has."""
+    """Store the cells of all CSV files in one table, whatever columns each file has.
+
+    The table `csv_cells` has one row per filled cell. A broken file is rejected whole, not read in
+    part, and listed in `reports/csv_files`.
+    """
     warehouse = Warehouse(spark, out_dir)
     files = RawTables(spark, data_dir).read("landed_files").where(csv_files.is_csv(F.col("path")))
     with cached(csv_files.parse(files)) as parsed:
@@ -35,7 +39,11 @@ def season_folders_consolidate(
     out_dir: str | None = None,
     seasons: Sequence[str] = STAT_SEASONS,
 ) -> DataFrame:
-    """Merge each season folder's files into a wide player master, and list its values."""
+    """Merge each season folder's files into a wide player master, and list its values.
+
+    The table `folder_master` has a column per stat; the result has a row per value. Files that are
+    unreadable or lack a key column, and missing folders, go to `reports/season_files`.
+    """
     warehouse = Warehouse(spark, out_dir)
     players = stages.consolidated_folders(RawTables(spark, data_dir), warehouse, seasons)
     stored = _store_wide(players, warehouse.table("folder_master"))
@@ -45,7 +53,11 @@ def season_folders_consolidate(
 def legacy_folders_consolidate(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the older folders, whose files share only the player's name, into a wide master."""
+    """Merge the older folders, whose files share only the player's name, into a wide master.
+
+    Headers lose their upper level and names their address slug. The table is `legacy_master`, and
+    skipped files go to `reports/legacy_files`.
+    """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
     with cached(season_folders.legacy_files(raw.read("landed_files"))) as parsed:
         files = materialize(season_folders.with_player_column(parsed))

@@ -24,7 +24,11 @@ from pitchwork.sources.warehouse import Warehouse
 
 
 def directory_stats_link(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each of the game's players in the latest season's scraped statistics."""
+    """Find each of the game's players in the latest season's scraped statistics.
+
+    The statistics have no ids, so club and name must match, apart from case, accents and spacing.
+    There is one row per player, with a null `stat_id` if nothing matched.
+    """
     raw = RawTables(spark, data_dir)
     stat_rows = raw.read("season_stats")
     season = player_seasons.latest_season(stat_rows.where(player_seasons.is_player_row()))
@@ -57,13 +61,21 @@ def forecast_value_ranking(
 
 
 def player_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out which player ids of the per-match figures belong to one person."""
+    """Work out which player ids of the per-match figures belong to one person.
+
+    Ids are reissued, for instance after a transfer. There is one row per id, with the lowest id of
+    its group as `person_id`. Namesakes in one club cannot be told apart.
+    """
     deliveries = RawTables(spark, data_dir).read("player_matches")
     return identities.person_groups(appearances.current(deliveries, "team", "player_name"))
 
 
 def team_alias_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose one name for all the spellings that the five sources have for a club."""
+    """Choose one name for all the spellings that the five sources have for a club.
+
+    There is one row per spelling, with the chosen `team`, the `rule` that led to it and where it
+    was seen. `player_h2h_features_resolved` puts the result to use.
+    """
     raw = RawTables(spark, data_dir)
     directory = game.directory(game.parse_snapshots(raw.read("api_snapshots")))
     mentions = {

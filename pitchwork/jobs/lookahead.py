@@ -20,7 +20,11 @@ _GAMEWEEK_FORECAST = "next_gameweek_forecast"
 def next_season_backtest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Predict next season's points per 90 from this season, and test it on the latest season."""
+    """Predict next season's points per 90 from this season, and test it on the latest season.
+
+    There is one row per pair of a player's successive seasons. The stored table notes the test
+    error beside that of guessing the training mean.
+    """
     master = player_seasons.consolidate(RawTables(spark, data_dir).read("season_stats"))
     pairs = materialize(backtests.season_pairs(master))
     target, predicted = "next_points_p90", "predicted_p90"
@@ -34,7 +38,11 @@ def next_season_backtest(
 def next_gameweek_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Predict a gameweek's points from form, test it on each player's last, and save the model."""
+    """Predict a gameweek's points from form, test it on each player's last, and save the model.
+
+    There is one row per gameweek that has another before it. The stored table notes the test error
+    beside that of guessing the training mean.
+    """
     gameweeks = _gameweeks(RawTables(spark, data_dir))
     examples = materialize(backtests.gameweek_examples(game.with_form(gameweeks)))
     table = Warehouse(spark, out_dir).table(_GAMEWEEK_FORECAST)

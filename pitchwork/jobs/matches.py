@@ -11,29 +11,46 @@ from pitchwork.sources.warehouse import Warehouse
 
 
 def player_match_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the last delivered version of every appearance, by season."""
+    """Store the last delivered version of every appearance, by season.
+
+    Figures in `player_matches` are repeated and corrected. A correction replaces the whole row of
+    its player and day. The table is stored as `player_matches`.
+    """
     current = appearances.current(_deliveries(spark, data_dir))
     return Warehouse(spark, out_dir).table("player_matches").replace(current, ["season"])
 
 
 def player_opponent_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every appearance how the player had done against that opponent before."""
+    """Show for every appearance how the player had done against that opponent before.
+
+    Earlier matches count whichever club the player was at.
+    """
     return appearances.opponent_history(_deliveries(spark, data_dir))
 
 
 def player_match_season_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum appearances up to seasons, with rates and the player's share of the club's chances."""
+    """Sum appearances up to seasons, with rates and the player's share of the club's chances.
+
+    There is one row per season, club and player, so a player who moved has two.
+    """
     rates = materialize(appearances.season_rates(_deliveries(spark, data_dir)))
     return appearances.with_club_share(rates)
 
 
 def formation_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each formation creates against each other one."""
+    """Show what each formation creates against each other one.
+
+    There is one row per pair of formations, with goals, shots and expected goals per match.
+    """
     return appearances.formation_matchups(_deliveries(spark, data_dir))
 
 
 def approx_collection_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many players and clubs the collected matches cover in each period."""
+    """Estimate how many players and clubs the collected matches cover in each period.
+
+    A sudden drop shows that a collector has stopped. There is one row per month, one per season and
+    one for all; the estimates are usually within 2%.
+    """
     return appearances.coverage(_deliveries(spark, data_dir))
 
 

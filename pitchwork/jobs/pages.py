@@ -27,7 +27,11 @@ _BY_TABLE = ("season", "table_id")
 
 
 def html_table_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every cell of the six stat tables as printed, wherever a page hides them."""
+    """Store every cell of the six stat tables as printed, wherever a page hides them.
+
+    There is one row per cell position, header rows included, stored by season and table id. Pages
+    without HTML and tables not found are listed in `reports/html_table_cells`.
+    """
     warehouse = Warehouse(spark, out_dir)
     tables = stat_pages.tables_anywhere(_table_pages(spark, data_dir))
     with _reported(tables, warehouse, "html_table_cells"):
@@ -50,7 +54,11 @@ def stat_pages_extract(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stat_pages_extract_joined_headers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the players' cells of four stat tables under names made of both header levels."""
+    """Store the players' cells of four stat tables under names made of both header levels.
+
+    This keeps apart columns that share a name, such as goals in all and goals per 90 minutes.
+    Missing wrappers, tables and player columns are listed in `reports/stat_tables_joined`.
+    """
     warehouse = Warehouse(spark, out_dir)
     tables = stat_pages.with_joined_headers(
         stat_pages.tables_in_containers(
@@ -63,7 +71,11 @@ def stat_pages_extract_joined_headers(
 
 
 def stat_pages_harvest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store one wide, numeric player table straight from the pages, and list its figures."""
+    """Store one wide, numeric player table straight from the pages, and list its figures.
+
+    Each row of a page's standard table is extended by the player's rows in its other tables. The
+    table `page_players` has a column per figure; the result has a row per figure.
+    """
     warehouse = Warehouse(spark, out_dir)
     tables = stat_pages.tables_anywhere(_table_pages(spark, data_dir))
     with _reported(tables, warehouse, "page_players"):
@@ -76,7 +88,10 @@ def stat_pages_harvest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stat_pages_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the player master straight from the newest saved pages, ready for the later stages."""
+    """Build the player master straight from the newest saved pages, ready for the later stages.
+
+    The table takes the place of `player_season_master` and has the same columns.
+    """
     warehouse = Warehouse(spark, out_dir)
     tables = stat_pages.tables_anywhere(_table_pages(spark, data_dir))
     with _reported(tables, warehouse, "master_pages"):
@@ -87,7 +102,11 @@ def stat_pages_master(spark: SparkSession, data_dir: str, out_dir: str | None =
 def schedule_pages_extract(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a typed fixture list straight from the schedule pages."""
+    """Store a typed fixture list straight from the schedule pages.
+
+    The newest page of each league and season that has scores and expected goals counts. The table
+    is `page_fixtures`, and unusable pages are listed in `reports/page_fixtures`.
+    """
     warehouse = Warehouse(spark, out_dir)
     tables = schedule_pages.fixture_tables(_table_pages(spark, data_dir))
     with _reported(tables, warehouse, "page_fixtures"):
@@ -100,7 +119,11 @@ def schedule_pages_extract(
 def schedule_pages_harvest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store each season's schedule as printed, for the collector of match pages to work through."""
+    """Store each season's schedule as printed, for the collector of match pages to work through.
+
+    Nothing is parsed, so a fixture with a date such as 'TBC' stays. The table `page_schedules`
+    keeps every printed column.
+    """
     warehouse = Warehouse(spark, out_dir)
     tables = schedule_pages.schedule_tables(_table_pages(spark, data_dir))
     with _reported(tables, warehouse, "page_schedules"):
@@ -112,7 +135,11 @@ def schedule_pages_harvest(
 def match_log_pages_extract(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Add the logs that are neither saved nor stored yet, and return all stored ones."""
+    """Add the logs that are neither saved nor stored yet, and return all stored ones.
+
+    A log is the newest usable page of one club and season, and is never overwritten. The table
+    `page_match_logs` has a folder per season, sorted by club.
+    """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
     logs = warehouse.table("page_match_logs")
     tables = schedule_pages.log_tables(schedule_pages.log_pages(raw.read("table_pages")))
@@ -125,31 +152,46 @@ def match_log_pages_extract(
 
 
 def match_formations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the two starting formations off every match page."""
+    """Read the two starting formations off every match page.
+
+    There is one row per fetched page, with 'N/A' for a formation that it does not print.
+    """
     return match_pages.formations(RawTables(spark, data_dir).read("match_pages"))
 
 
 def match_pages_harvest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store every player's figures from the match pages, sorted by match for quick lookup."""
+    """Store every player's figures from the match pages, sorted by match for quick lookup.
+
+    A match's newest page with any players counts. The table is `page_match_players`.
+    """
     players = match_pages.player_figures(RawTables(spark, data_dir).read("match_pages"))
     table = Warehouse(spark, out_dir).table("page_match_players")
     return table.replace(players, order_by=[*match_pages.MATCH_KEY, "player_no"])
 
 
 def player_heatmap_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where on the pitch each player spent a match, on average."""
+    """Find where on the pitch each player spent a match, on average.
+
+    There is one row per player of `match_pages_harvest`; a player without a heat map has no centre.
+    """
     return match_pages.heatmap_centres(RawTables(spark, data_dir).read("match_pages"))
 
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the address and text of every link on the search pages."""
+    """List the address and text of every link on the search pages.
+
+    This shows what the link-finding jobs choose from. Links are numbered in document order.
+    """
     return search_links.all_links(RawTables(spark, data_dir).read("search_pages"))
 
 
 def page_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the pages' HTML comments, to see where the site hides its tables."""
+    """List the pages' HTML comments, to see where the site hides its tables.
+
+    There is one row per comment in `table_pages`, with the number of tables inside it.
+    """
     return page_tables.comments(_table_pages(spark, data_dir))
 
 

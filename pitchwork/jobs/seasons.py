@@ -14,13 +14,22 @@ from pitchwork.sources.warehouse import Warehouse
 def player_season_master(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the six scraped stat tables into one typed row per player, club and season."""
+    """Merge the six scraped stat tables into one typed row per player, club and season.
+
+    The site prints a player in up to six tables of `season_stats` and gives no id, so rows belong
+    together if season, name, nation, position, club and age are all the same. The result, in which
+    `stat_id` names such a group, is stored by season as `player_season_master`.
+    """
     stat_rows = RawTables(spark, data_dir).read("season_stats")
     return stages.store_player_master(stat_rows, Warehouse(spark, out_dir))
 
 
 def player_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store per-90 rates, performance against expectation and a position for every season."""
+    """Store per-90 rates, performance against expectation and a position for every season.
+
+    Rates make regular starters and substitutes comparable. There is one row per row of the player
+    master, which is built first; the table is stored as `player_features`.
+    """
     warehouse = Warehouse(spark, out_dir)
     stages.store_player_master(RawTables(spark, data_dir).read("season_stats"), warehouse)
     return stages.store_player_features(warehouse)
@@ -29,7 +38,12 @@ def player_features(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def player_h2h_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store season features that include how the player's club fares against its opponents."""
+    """Store season features that include how the player's club fares against its opponents.
+
+    The three masters are built first. Each row of the player master then gets its club's
+    `team_season_h2h` record, or zeros if no club has exactly that name. The table is stored as
+    `player_h2h_features`.
+    """
     warehouse = Warehouse(spark, out_dir)
     stages.store_h2h_inputs(RawTables(spark, data_dir), warehouse)
     return stages.store_h2h_features(warehouse)
@@ -38,12 +52,20 @@ def player_h2h_features(
 def xg_overperformers(
     spark: SparkSession, data_dir: str, count: int = LEADERBOARD_SIZE
 ) -> DataFrame:
-    """Name the best and worst finishers of each season and position."""
+    """Name the best and worst finishers of each season and position.
+
+    Goals far from the expected goals tend not to last, so these are the players whose points are
+    most likely to change. There are `count` rows for each direction.
+    """
     return leaderboards.against_expected_goals(_features(spark, data_dir), count)
 
 
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate what counts as a low, usual, high and outstanding per-90 rate in each position."""
+    """Estimate what counts as a low, usual, high and outstanding per-90 rate in each position.
+
+    There is one row per season, position and rate, with its 10th, 50th, 90th and 99th percentile
+    among the players with more than 90 minutes.
+    """
     return leaderboards.rate_quantiles(_features(spark, data_dir))
 
 

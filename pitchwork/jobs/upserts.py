@@ -25,7 +25,11 @@ from pitchwork.sources.warehouse import Warehouse
 def fixtures_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = 2
 ) -> DataFrame:
-    """Merge all scrapes, in `loads` steps, into a table with the latest word on every pairing."""
+    """Merge all scrapes, in `loads` steps, into a table with the latest word on every pairing.
+
+    Results and moved dates replace older entries in `fixtures_current`, but a scrape that lands
+    late or was cut short takes nothing away.
+    """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
     current, ledger = warehouse.table("fixtures_current"), warehouse.table("fixtures_ledger")
     by_season = Partitioning("season", F.col("season"))
@@ -46,7 +50,8 @@ def gameweek_history_upsert(
 ) -> DataFrame:
     """Merge all history fetches, in `loads` steps, so that late bonus points reach the table.
 
-    A fetch that was merged before is not parsed again.
+    The table `gameweeks_current` has one row per player and fixture. A fetch that was merged before
+    is not parsed again.
     """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
     current, ledger = warehouse.table("gameweeks_current"), warehouse.table("gameweeks_ledger")
@@ -66,7 +71,8 @@ def h2h_merge_new_files(
 ) -> DataFrame:
     """Bring new meetings and results from landed log files into the meeting master.
 
-    The master is built first if `out_dir` has none. Only the seasons that change are rewritten.
+    All meetings are returned, each as 'inserted', 'updated' or 'kept'. The master is built first if
+    `out_dir` has none. Only the seasons that change are rewritten.
     """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
     master = warehouse.table(stages.MEETING_MASTER)
@@ -92,7 +98,9 @@ def season_master_upsert(
 ) -> DataFrame:
     """Refresh one season of the player master from landed files; the others' files stay put.
 
-    The master is built first if `out_dir` has none. New players get ids above all stored ones.
+    A landed figure replaces the stored one; a gap does not. All rows are returned, each as
+    'inserted', 'updated' or 'kept'. The master is built first if `out_dir` has none. New players
+    get ids above all stored ones.
     """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
     master = warehouse.table(stages.PLAYER_MASTER)

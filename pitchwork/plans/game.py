@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from pitchwork.functions.arrays import last_where
 from pitchwork.functions.football import MATCH_MINUTES, fantasy_points, or_zero
-from pitchwork.functions.parsing import to_instant, to_number
+from pitchwork.functions.parsing import to_decimal, to_instant
 from pitchwork.operators.joins import lookup
 from pitchwork.operators.periods import constant_periods
 from pitchwork.operators.picking import first_per_key, last_per_key, top_per_key
@@ -51,7 +51,7 @@ _FORM_MEANS = {
     "form_minutes": "minutes",
     "form_xg": "expected_goals",
 }
-_SENT_AS_TEXT = {"kickoff_time": to_instant, "expected_goals": to_number}
+_SENT_AS_TEXT = {"kickoff_time": to_instant, "expected_goals": to_decimal}
 _PRICE_UNITS = 10
 _SNAPSHOT = """
     elements array<struct<

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchwork.functions import markup
+from pitchwork.functions.markup_patterns import tag, with_attribute, with_class
 from pitchwork.functions.parsing import to_number
 from pitchwork.operators.columns import with_computed
 from pitchwork.operators.picking import last_per_key
@@ -23,7 +24,7 @@ def formations(pages: DataFrame) -> DataFrame:
     printed = with_computed(
         pages.where(F.col("html").isNotNull()),
         found=F.transform(
-            markup.elements(F.col("html"), markup.with_class("formation-text", name="div")),
+            markup.elements(F.col("html"), with_class("formation-text", name="div")),
             markup.text,
         ),
     )
@@ -47,7 +48,7 @@ def player_figures(pages: DataFrame) -> DataFrame:
     }
 
     def tab_figures(block: Column) -> Column:
-        selectors = (markup.with_attribute("data-tab", name) for name in STAT_TABS)
+        selectors = (with_attribute("data-tab", name) for name in STAT_TABS)
         tabs = F.array(*(markup.first_element(block, selector) for selector in selectors))
         return F.transform(tabs, lambda tab: _text_of_class(markup.inside(tab), "xg-value"))
 
@@ -67,7 +68,7 @@ def heatmap_centres(pages: DataFrame) -> DataFrame:
 
     def spots(block: Column) -> Column:
         return F.filter(
-            F.transform(markup.start_tags(block, markup.tag("circle")), spot),
+            F.transform(markup.start_tags(block, tag("circle")), spot),
             lambda found: found["cx"].isNotNull() & found["cy"].isNotNull() & (found["r"] > 0),
         )
 
@@ -93,9 +94,7 @@ def _player_blocks(
 
     Pages are read before the newest is chosen, so that only what was found is shuffled.
     """
-    blocks = F.transform(
-        markup.elements(F.col("html"), markup.with_class("player-row")), markup.inside
-    )
+    blocks = F.transform(markup.elements(F.col("html"), with_class("player-row")), markup.inside)
     players = F.transform(
         blocks,
         lambda block, index: F.struct(
@@ -110,4 +109,4 @@ def _player_blocks(
 
 
 def _text_of_class(within: Column, word: str) -> Column:
-    return markup.text(markup.first_element(within, markup.with_class(word)))
+    return markup.text(markup.first_element(within, with_class(word)))

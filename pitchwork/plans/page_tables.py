@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchwork.functions import markup
 from pitchwork.functions.arrays import cell_under
+from pitchwork.functions.markup_patterns import tag
 from pitchwork.operators.columns import with_computed
 from pitchwork.operators.picking import last_per_key
 
@@ -77,7 +78,7 @@ def comments(pages: DataFrame) -> DataFrame:
     found = pages.select(
         "page_id", F.posexplode(markup.comments(F.col("html"))).alias("index", "comment")
     )
-    hidden = markup.start_tags(F.col("comment"), markup.tag("table"))
+    hidden = markup.start_tags(F.col("comment"), tag("table"))
     return found.select(
         "page_id",
         (F.col("index") + 1).alias("comment_no"),

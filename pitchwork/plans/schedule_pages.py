@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchwork.functions import markup
 from pitchwork.functions.arrays import cell_map, cell_under, named_cells
 from pitchwork.functions.headers import has_headers, unique_names
+from pitchwork.functions.markup_patterns import with_attribute, with_class
 from pitchwork.functions.naming import log_file_name
 from pitchwork.operators.columns import with_computed
 from pitchwork.plans import fixtures
@@ -35,8 +35,8 @@ LOG_HEADERS = {
     "goals_against": "GA",
 }
 
-_MAIN_TABLE = markup.with_class("stats_table", name="table")
-_FULL_SCHEDULE = markup.with_attribute("id", "sched_all", name="table")
+_MAIN_TABLE = with_class("stats_table", name="table")
+_FULL_SCHEDULE = with_attribute("id", "sched_all", name="table")
 
 
 def fixture_tables(pages: DataFrame) -> DataFrame:

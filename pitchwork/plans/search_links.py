@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pitchwork.functions import markup
 from pitchwork.functions.arrays import first_where
+from pitchwork.functions.markup_patterns import with_class
 from pitchwork.functions.naming import dated_search_text
 from pitchwork.functions.text import contains_any_case
 from pitchwork.operators.columns import with_computed
@@ -70,12 +71,11 @@ def matches_by_date(matches: DataFrame, search_pages: DataFrame) -> DataFrame:
     """The link of the first search result that shows the match date, if that result has one."""
     day = F.regexp_extract("search_text", _DATE_AT_END, 1)
     result = first_where(
-        markup.elements(F.col("html"), markup.with_class("search-result")),
+        markup.elements(F.col("html"), with_class("search-result")),
         lambda candidate: markup.text(candidate).contains(day),
     )
-    pages = _newest_pages(
-        search_pages.where(day != ""), SCORES, link=F.get(markup.links(result), 0)
-    )
+    link = F.get(markup.links(markup.inside(result)), 0)
+    pages = _newest_pages(search_pages.where(day != ""), SCORES, link=link)
     search_text = dated_search_text(F.col("match_date"), F.col("home"), F.col("away"))
     return _answer(matches, search_text, pages)
 

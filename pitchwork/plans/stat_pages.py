@@ -16,6 +16,7 @@ from pitchwork.functions.headers import (
     joined_names,
     player_header,
 )
+from pitchwork.functions.markup_patterns import with_attribute
 from pitchwork.functions.parsing import is_number, to_number
 from pitchwork.functions.text import looks_like_header
 from pitchwork.operators.columns import with_computed
@@ -39,7 +40,7 @@ _CONTAINER_PREFIX = "div_"
 
 def tables_anywhere(pages: DataFrame, table_ids: Sequence[str] = TABLE_IDS) -> DataFrame:
     """One row per stats page and table id: the visible table, else the first in a comment."""
-    html, selector = F.col("html"), markup.with_attribute("id", *table_ids, name="table")
+    html, selector = F.col("html"), with_attribute("id", *table_ids, name="table")
     places = F.concat(F.array(html), markup.comments(html))
     candidates = F.flatten(F.transform(places, lambda place: markup.tables(place, selector)))
     located = _per_table_id(pages, table_ids, candidates, lambda table_id: table_id)
@@ -55,9 +56,7 @@ def tables_in_containers(
     has a comment is not searched any further.
     """
     container_ids = [_CONTAINER_PREFIX + table_id for table_id in table_ids]
-    containers = markup.elements(
-        F.col("html"), markup.with_attribute("id", *container_ids, name="div")
-    )
+    containers = markup.elements(F.col("html"), with_attribute("id", *container_ids, name="div"))
     located = _per_table_id(
         pages, table_ids, containers, lambda table_id: F.concat(F.lit(_CONTAINER_PREFIX), table_id)
     )

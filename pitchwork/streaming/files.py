@@ -19,7 +19,11 @@ def stream_landed_files(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append the cells of every new file exactly once, and keep a ledger of all files seen."""
+    """Append the cells of every new file exactly once, and keep a ledger of all files seen.
+
+    The cells go to `landed_cells`. In `file_ledger`, each file is 'loaded', 'unreadable' or, if it
+    is no CSV file, 'ignored'.
+    """
     warehouse = Warehouse(spark, out_dir)
     ledger, is_csv = warehouse.table("file_ledger"), csv_files.is_csv(F.col("path"))
 

@@ -57,18 +57,18 @@ def duck(data_dir):
         yield connection
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
 def result_of(request, spark, data_dir):
-    """A job's rows on `data_dir`, computed once. A module's `job` parameters run side by side."""
-    with ThreadPoolExecutor(4) as pool:
-        started = {}
-
-        def start(job):
-            if job not in started:
-                started[job] = pool.submit(lambda: job(spark, data_dir).toArrow())
-            return started[job]
-
-        for item in request.session.items:
-            if item.module is request.module and "job" in item.fixturenames:
-                start(item.callspec.params["job"])
-        yield lambda job: start(job).result()
+    """A job's rows on `data_dir`, computed once. The tests' `job` parameters run side by side."""
+    pool, started = ThreadPoolExecutor(4), {}
+
+    def start(job):
+        if job not in started:
+            started[job] = pool.submit(lambda: job(spark, data_dir).toArrow())
+        return started[job]
+
+    for item in request.session.items:
+        if {"job", "result_of"} <= set(item.fixturenames):
+            start(item.callspec.params["job"])
+    yield lambda job: start(job).result()
+    pool.shutdown(cancel_futures=True)

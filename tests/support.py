@@ -26,7 +26,7 @@ def job_name(value):
 
 
 def on(job):
-    """Mark a test as the one for `job`, so that the job starts along with the module's others."""
+    """Mark a test as the one for `job`, so that the job starts along with the others."""
     return pytest.mark.parametrize("job", [job], ids=job_name)
 
 

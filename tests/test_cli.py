@@ -3,17 +3,25 @@
 import csv
 from pathlib import Path
 
+import pytest
+
 from pitchwork import cli
 from tests.support import at, land
 
 
+@pytest.fixture(autouse=True)
+def shared_session(spark, monkeypatch):
+    """Building a session would put its settings in place of those that the other tests rely on."""
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
+
+
 def test_help_lists_batch_and_stream_jobs():
     assert {"league_table", "stream_fetch_health", "train_from_stored"} <= set(
         cli.build_parser().format_help().split()
     )
 
 
-def test_options_reach_the_job_and_the_result_is_exported(spark, tmp_path):
+def test_options_reach_the_job_and_the_result_is_exported(tmp_path):
     entries = [(1, 1, "Old Town", "wrong", "x"), (2, 1, "Old Town", "a1", "Old-Town")]
     folder = land(tmp_path, "squads", entries)
     land(tmp_path, "saved_files", [("Old_Town_2001_h2h.csv", "h2h", at("2024-01-01"))])
@@ -34,7 +42,7 @@ def test_spark_settings_are_collected():
     assert cli.build_parser().parse_args(arguments).conf == [("a", "1"), ("b", "x=y")]
 
 
-def test_missing_input_ends_with_a_message(spark, tmp_path, caplog):
+def test_missing_input_ends_with_a_message(tmp_path, caplog):
     assert cli.main(["league_table", str(tmp_path)]) == 1
     assert "the raw table fixture_rows is missing" in caplog.text
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchwork.functions import markup
+from pitchwork.functions.markup_patterns import with_class
 from tests.brute_force.pages import read as read_table
 from tests.brute_force.tree import parse
 from tests.brute_force.values import first
@@ -64,7 +65,7 @@ def random_table(chance):
 
 
 def read(spark, documents):
-    html, hit = F.col("html"), markup.with_class("hit")
+    html, hit = F.col("html"), with_class("hit")
     return records(
         frame(spark, "html string", [(document,) for document in documents]).select(
             "html",
