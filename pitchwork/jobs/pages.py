@@ -142,12 +142,13 @@ def match_log_pages_extract(
     """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
     logs = warehouse.table("page_match_logs")
-    tables = schedule_pages.log_tables(schedule_pages.log_pages(raw.read("table_pages")))
+    pages = schedule_pages.log_pages(raw.read("table_pages"))
+    missing = work_lists.unsaved(pages, raw.read("saved_files"), "h2h")
+    if logs.exists():
+        missing = without(missing, logs.read(), ["file_name"])
+    tables = schedule_pages.log_tables(missing)
     with _reported(tables, warehouse, "page_match_logs"):
-        missing = work_lists.unsaved(tables, raw.read("saved_files"), "h2h")
-        if logs.exists():
-            missing = without(missing, logs.read(), ["file_name"])
-        logs.append(schedule_pages.log_lines(missing), ["season"], order_by=["team", "line_no"])
+        logs.append(schedule_pages.log_lines(tables), ["season"], order_by=["team", "line_no"])
     return logs.read().drop("team", "season")
 
 

@@ -12,6 +12,7 @@ from pitchwork.jobs import forecasts, linking, lookahead, runs
 from pitchwork.models.profiles import BASE, EXPERIMENT, H2H
 from pitchwork.streaming.predictions import stream_points_predictions
 from tests.brute_force.files import merged_players
+from tests.brute_force.values import number
 from tests.support import assert_same_rows, on, records, stated
 
 DATA = {
@@ -232,6 +233,22 @@ def test_folders_are_ranked(job, result_of, data_dir):
     assert_ranked(records(result_of(job)))
 
 
+@on(runs.folders_to_forecast_run)
+def test_points_from_folders_beat_their_mean(job, result_of, data_dir):
+    stats, pairs = merged_players(data_dir), []
+    for row in records(result_of(job)):
+        found = stats[row.league, "2025-2026", row.player, row.nation, row.pos, row.squad, row.age]
+        figures = [number(found.get(name)) for name in ("Min", "Gls", "Ast", "CrdY", "CrdR")]
+        minutes, goals, assists, yellow, red = figures
+        if None not in figures and minutes > 90:
+            per_goal = 4 if "FW" in (row.pos or "") else 5 if "MF" in (row.pos or "") else 6
+            points = 2 + per_goal * goals + 3 * assists - yellow - 3 * red
+            pairs.append((points, row.predicted_points))
+    usual = mean(points for points, _ in pairs)
+    error = mean(abs(points - predicted) for points, predicted in pairs)
+    assert error <= 0.6 * mean(abs(points - usual) for points, _ in pairs)
+
+
 @on(stream_points_predictions)
 def test_stream_scores_as_the_batch_does(job, result_of, duck):
     streamed = {row.row_id: row.predicted_points for row in records(result_of(job))}

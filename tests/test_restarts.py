@@ -83,6 +83,20 @@ def test_deliveries_crashes_and_repeats_change_nothing(job, fed_in_pieces):
     assert_same_rows(*fed_in_pieces[job].result())
 
 
+@pytest.mark.parametrize(
+    "stream", [results.stream_team_week_totals, fetches.stream_fetch_health], ids=job_name
+)
+def test_many_batches_in_one_run_end_like_one(spark, small, tmp_path, stream):
+    names, last_table = INCREMENTAL[stream]
+    for name in names:
+        rows = pq.read_table(f"{small}/{name}.parquet").to_pylist()
+        for quarter in (3, 0, 2, 1):
+            land(tmp_path, name, rows[len(rows) * quarter // 4 : len(rows) * (quarter + 1) // 4])
+    out = str(tmp_path / "out")
+    assert_same_rows(stream(spark, str(tmp_path), out, files_per_batch=1), stream(spark, small))
+    assert Warehouse(spark, out).table(last_table).version == 4
+
+
 def test_forecast_resumes_at_the_unfinished_stage(spark, small, stop_at, tmp_path, caplog):
     stop_at(f"{tmp_path}/model_data_h2h")
     with pytest.raises(WriteError):
