@@ -3,6 +3,7 @@
 `TEST_DATA_DIR` must name the folder with the sample tables in `sf0.001`, `sf0.01` and `sf0.1`.
 """
 
+import inspect
 import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -19,6 +20,15 @@ def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="folder in TEST_DATA_DIR to run jobs on")
 
 
+def pytest_collection_modifyitems(items):
+    """Put the tests that wait for a job last, so that the jobs run during the other tests."""
+    items.sort(key=waits_for_a_job)
+
+
+def waits_for_a_job(item):
+    return {"job", "result_of"} <= inspect.signature(item.function).parameters.keys()
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
@@ -57,7 +67,7 @@ def duck(data_dir):
         yield connection
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def result_of(request, spark, data_dir):
     """A job's rows on `data_dir`, computed once. The tests' `job` parameters run side by side."""
     pool, started = ThreadPoolExecutor(4), {}
@@ -67,8 +77,7 @@ def result_of(request, spark, data_dir):
             started[job] = pool.submit(lambda: job(spark, data_dir).toArrow())
         return started[job]
 
-    for item in request.session.items:
-        if {"job", "result_of"} <= set(item.fixturenames):
-            start(item.callspec.params["job"])
+    for item in filter(waits_for_a_job, request.session.items):
+        start(item.callspec.params["job"])
     yield lambda job: start(job).result()
     pool.shutdown(cancel_futures=True)

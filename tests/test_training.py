@@ -80,6 +80,14 @@ def test_test_targets_and_row_order_do_not_shape_the_model(spark, model, warehou
     assert predictions(retrained, dataset) == predictions(model, dataset)
 
 
+def test_rounding_noise_in_a_feature_does_not_shape_the_model(warehouse, dataset):
+    train = datasets.complete(dataset, BASE).withColumn(TARGET, F.col("stat_id") % 7 * 1.0)
+    noisy = train.withColumn("xg_p90", F.col("xg_p90") * (1 + F.col("stat_id") % 3 * 1e-15))
+    template = stages.template_table(warehouse, BASE).read()
+    one, other = (PointsModel.fit(rows, template, BASE, TREES) for rows in (train, noisy))
+    assert predictions(other, noisy) == predictions(one, train)
+
+
 def test_unseen_null_and_first_club_score_alike(spark, model):
     rows = [
         (stat_id, "2026", "P", squad, "FWD", 900, 0, 0, None, 0, 0.5)
