@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchwork.operators.joins import lookup
+from pitchwork.operators.joins import lookup, salted_lookup
 from pitchwork.sources.scratch import materialize
 
 
@@ -31,7 +31,7 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point the higher neighbours of every node at the lowest id that the node knows."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
-    return lookup(links, lowest.withColumnRenamed("node", "root"), ["root"]).select(
+    return salted_lookup(links, lowest.withColumnRenamed("node", "root"), ["root"]).select(
         "node", F.coalesce("lowest", "root").alias("root")
     )
 

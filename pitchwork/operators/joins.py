@@ -9,6 +9,14 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A key is hot with more than one in so many rows, so there are fewer hot keys than this.
+HOT_KEYS = 10_000
+
+
+def content_hash(*columns: Column | str) -> Column:
+    """A 64-bit hash that, unlike Spark's own, tells (null, x) from (x, null)."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
@@ -26,6 +34,38 @@ def lookup(
     return facts.join(dimension.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
+def salted_lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """A `lookup` that splits hot keys itself, whatever the session's settings, for one more pass.
+
+    The n facts of a hot key are dealt over √n salts by their content, and its dimension rows are
+    copied to each. Only the hashes of the hot keys, fewer than `HOT_KEYS`, are broadcast. The
+    keys must have the same types on both sides. `sizes` saves the extra pass if the facts' `count`
+    by `keys` is at hand; it may leave out small keys.
+    """
+    sizes = facts.groupBy(*keys).count() if sizes is None else sizes
+    hot = F.broadcast(
+        sizes.where(F.col("count") * HOT_KEYS > sizes.select(F.sum("count")).scalar())
+        .where(F.col("count") > 1)
+        .select(content_hash(*keys).alias("_hot"), F.ceil(F.sqrt("count")).alias("_salts"))
+    )
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(hot, content_hash(*keys) == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = salted(facts, F.pmod(F.xxhash64(*facts.columns), salts))
+    copied = salted(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def without(rows: DataFrame, done: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `rows` whose key is not in `done`, however often either side repeats it."""
     return lookup(rows, done.select(*keys).distinct(), keys, "left_anti")
