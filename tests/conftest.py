@@ -68,6 +68,13 @@ def duck(data_dir):
 
 
 @pytest.fixture(scope="session", autouse=True)
+def jobs_start_early(request):
+    """Start the jobs that later tests wait for, if there are any and their tables are at hand."""
+    if "TEST_DATA_DIR" in os.environ and any(map(waits_for_a_job, request.session.items)):
+        request.getfixturevalue("result_of")
+
+
+@pytest.fixture(scope="session")
 def result_of(request, spark, data_dir):
     """A job's rows on `data_dir`, computed once. The tests' `job` parameters run side by side."""
     pool, started = ThreadPoolExecutor(4), {}
