@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchwork.llm.links import Pairs, deal_into_tiles, tally_tiles, with_classes
-from pitchwork.llm.steps import first_per_key, staging
+from pitchwork.llm.steps import one_per_key, staging
 from pitchwork.llm.words import Ragged
 from pitchwork.sources.scratch import materialize
 
@@ -111,7 +111,7 @@ def _fingerprinted(embeddings: DataFrame, id_column: str, vector_column: str) ->
     finite = F.forall("vector", lambda number: F.abs(number) < math.inf)
     usable = finite & F.exists("vector", lambda number: number != 0)
     halves = (F.lpad(F.hex(F.xxhash64(F.lit(half), "vector")), 16, "0") for half in (0, 1))
-    return first_per_key(
+    return one_per_key(
         rows.where(F.col("id").isNotNull()), [F.col("id")], F.xxhash64("vector").desc()
     ).withColumn("fingerprint", F.when(usable, F.unhex(F.concat(*halves))))
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from pitchwork.llm.links import Pairs, deal_into_tiles, distinct_items, tally_tiles, with_classes
 from pitchwork.llm.prefix_tree import similar_sets
-from pitchwork.llm.steps import Stage, first_per_key, identified_texts, staging
+from pitchwork.llm.steps import Stage, identified_texts, one_per_key, staging
 from pitchwork.llm.words import Ragged, as_sets, shingles, slices, spaced_words
 from pitchwork.operators.joins import salted_lookup
 from pitchwork.sources.scratch import materialize
@@ -118,7 +118,7 @@ def drop_near_duplicates(
     classes = jaccard_classes(documents, similarity, id_column=id_column, text_column=text_column)
     own_id = F.col(id_column)
     copies = classes.where(own_id != F.col("component_id")).select(id_column)
-    named = first_per_key(
+    named = one_per_key(
         documents.where(own_id.isNotNull()), [own_id], F.xxhash64(text_column).desc()
     )
     kept = named.join(copies, named[id_column] == copies[id_column], "left_anti")

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchwork.llm.steps import attach, first_per_key, running_totals, staging
+from pitchwork.llm.steps import attach, one_per_key, running_totals, staging
 from pitchwork.operators.joins import content_hash, salted_lookup
 from pitchwork.operators.numbering import number_rows
 from pitchwork.sources.scratch import materialize
@@ -115,7 +115,7 @@ class Corpus:
         """
         taken = self.schedule(weights, budget, max_epochs, seed)
         copies = taken.select(*self._key, "epoch", "position")
-        distinct = first_per_key(self._documents, list(self._key.values()), self._key["id"])
+        distinct = one_per_key(self._documents, list(self._key.values()), self._key["id"])
         return attach(distinct, copies, self._key, "inner").orderBy("position")
 
     def _weighted(self, weights: DataFrame) -> DataFrame:

@@ -163,15 +163,19 @@ class Pass:
         }
 
     def _convolve(self, chunks: slice) -> None:
-        """Keep each filter's highest response in these chunks, and where it is."""
+        """Keep each filter's highest response in these chunks, and where it is.
+
+        There is one small product per chunk, so that neither its neighbours nor the number of
+        threads can change a bit of it.
+        """
         symbols = self._symbols(chunks, np.arange(CHUNK_BYTES).reshape(1, 1, -1))[:, 0]
         embedded = self._network.embedding.take(symbols, axis=1)
         places = CHUNK_BYTES - _WIDTH + 1
         windows = np.concatenate([embedded[..., tap : tap + places] for tap in range(_WIDTH)])
-        responses = (self._network.filters @ windows.reshape(len(windows), -1)).reshape(-1, places)
+        responses = (self._network.filters @ windows.swapaxes(0, 1)).reshape(-1, places)
         peaks = responses.argmax(axis=1)
-        self._pooled[chunks] = responses[np.arange(len(peaks)), peaks].reshape(_FILTERS, -1).T
-        self._peaks[chunks] = peaks.reshape(_FILTERS, -1).T
+        self._pooled[chunks] = responses[np.arange(len(peaks)), peaks].reshape(-1, _FILTERS)
+        self._peaks[chunks] = peaks.reshape(-1, _FILTERS)
 
     def _symbols(self, chunks: slice, offsets: np.ndarray) -> np.ndarray:
         """The bytes at `offsets[chunk, :, :]` from the chunks' starts; padding beyond the text."""

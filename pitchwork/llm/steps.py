@@ -9,6 +9,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchwork.operators.picking import top_per_key
 from pitchwork.sources.scratch import materialize, staged
 
 Stage = Callable[[DataFrame], DataFrame]
@@ -68,11 +69,10 @@ def attach(
     )
 
 
-def first_per_key(rows: DataFrame, key: Sequence[Column], order: Column) -> DataFrame:
-    """One row for every key, the first in `order`. Each task drops its own repeats beforehand."""
+def one_per_key(rows: DataFrame, key: Sequence[Column], order: Column) -> DataFrame:
+    """The first row of every key in `order`, whatever the names of the rows' columns."""
     number = fresh_name()
-    numbered = rows.withColumn(number, F.row_number().over(Window.partitionBy(*key).orderBy(order)))
-    return numbered.where(F.col(number) == 1).drop(number)
+    return top_per_key(rows, key, [order], 1, number).drop(number)
 
 
 def running_totals(
@@ -91,16 +91,17 @@ def running_totals(
     ranged = stage(
         rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
     )
-    earlier = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    by_range = Window.partitionBy(*within).orderBy("_range")
+    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy(*part)
         .agg(*(F.sum(measure).alias(name) for name, measure in measures.items()))
         .withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in measures})
     )
     so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return attach(ranged, offsets, {name: F.col(name) for name in part}).withColumns(
-        {name: F.col(name) + F.sum(measure).over(so_far) for name, measure in measures.items()}
-    )
+    totals = {name: F.col(name) + F.sum(measure).over(so_far) for name, measure in measures.items()}
+    shifted = attach(ranged, offsets, {name: F.col(name) for name in part})
+    return shifted.withColumns(totals).drop("_range")
 
 
 def fresh_name() -> str:
