@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from pitchwork.llm.links import Pairs, deal_into_tiles, distinct_items, tally_tiles, with_classes
 from pitchwork.llm.prefix_tree import similar_sets
-from pitchwork.llm.steps import Stage, identified_texts, one_per_key, staging
+from pitchwork.llm.steps import Stage, among, identified_texts, one_per_key, staging
 from pitchwork.llm.words import Ragged, as_sets, shingles, slices, spaced_words
 from pitchwork.operators.joins import salted_lookup
 from pitchwork.sources.scratch import materialize
@@ -91,7 +91,8 @@ def jaccard_classes(
             hopeful = keep(_not_proven_alone(members, sketches, similarity))
         with staging() as stage:
             ordered = keep(_ordered_sets(texts, hopeful, similarity, stage))
-        tiled = deal_into_tiles(keep(_routes(ordered, keep)), ["leader"], F.col("weight"), tile_shingles)
+        routes = keep(_routes(ordered, keep))
+        tiled = deal_into_tiles(routes, ["leader"], F.col("weight"), tile_shingles)
         find_pairs = partial(_pairs_in_tile, threshold=similarity.ratio)
         tallies = keep(tally_tiles(tiled.join(ordered, "id"), find_pairs))
         return materialize(
@@ -178,7 +179,7 @@ def _ordered_sets(
     def shingle_set(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([similarity.sets(part).to_lists() for part in slices(texts)])
 
-    wanted = texts.join(hopeful, ["id", "version"], "left_semi").distinct()
+    wanted = among(texts, hopeful, ["id", "version"]).distinct()
     sets = stage(wanted.select("id", shingle_set("text").alias("shingles")))
     postings = sets.select("id", F.explode("shingles").alias("shingle"))
     counts = stage(postings.groupBy("shingle").count().where(F.col("count") > 1))

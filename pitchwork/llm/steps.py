@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pitchwork.sources.scratch import materialize, staged
 Stage = Callable[[DataFrame], DataFrame]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BLOOM_WORDS = 1 << 20
 
 
 @contextmanager
@@ -69,6 +71,25 @@ def attach(
     )
 
 
+def among(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `rows` whose key is in `wanted`, for wide rows of which few are wanted.
+
+    A Bloom filter of fixed size is broadcast first, so most other rows are never shuffled. It
+    lets more through beyond some ten million keys, and the join after it is exact either way.
+    """
+    slot, bits = fresh_name(), fresh_name()
+    hashed = F.xxhash64(*key)
+    own_slot = F.pmod(hashed, F.lit(_BLOOM_WORDS))
+    # A shift takes its distance modulo 64, so each of these sets one bit by six bits of the hash.
+    places = (F.shiftright(hashed, skipped).cast("int") for skipped in (40, 48, 56))
+    own_bits = reduce(
+        Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places)
+    )
+    bloom = wanted.groupBy(own_slot.alias(slot)).agg(F.bit_or(own_bits).alias(bits))
+    possible = (own_slot == F.col(slot)) & (own_bits.bitwiseAND(F.col(bits)) == own_bits)
+    return rows.join(F.broadcast(bloom), possible, "left_semi").join(wanted, list(key), "left_semi")
+
+
 def one_per_key(rows: DataFrame, key: Sequence[Column], order: Column) -> DataFrame:
     """The first row of every key in `order`, whatever the names of the rows' columns."""
     number = fresh_name()
