@@ -57,7 +57,8 @@ KINDS = (
     Kind(
         "login",
         IDENTIFIER,
-        rf"(?i)(?<![a-z])(?:user(?:_?name)?|login|(?:client|account|app|key)_?id){_IS}[\w.@-]{{3,}}",
+        rf"(?i)(?<![a-z])(?:user(?:_?name)?|login|(?:client|account|app|key)_?id){_IS}"
+        r"[\w.@-]{3,}",
         _SIGNS,
     ),
     Kind(

@@ -105,10 +105,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether and how many benchmark items are in it, and the fullest one."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents = read_table(spark, data_dir, "documents")
     shares = F.col("leaks.containment")
     fullest = F.get("leaks.item_id", F.array_position(shares, F.array_max(shares)).cast("int") - 1)
-    return flag_contaminated(documents, benchmark).select(
+    return flag_contaminated(documents, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "contaminated",
         F.size("leaks").cast("bigint").alias("n_items"),

@@ -29,8 +29,8 @@ def distinct_items(members: DataFrame) -> DataFrame:
 
     A null fingerprint marks a member that links with nothing, not even with its like.
     """
-    linkable = members.where(F.col("fingerprint").isNotNull())
-    return linkable.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    equal = members.where(F.col("fingerprint").isNotNull()).groupBy("fingerprint")
+    return equal.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
 
 
 def deal_into_tiles(rows: DataFrame, block: Sequence[str], weight: Column, limit: int) -> DataFrame:

@@ -117,8 +117,9 @@ def _telling_features(examples: Examples) -> np.ndarray:
         for part in slices(texts):
             found = sentences(part, STEM_BYTES)
             first_words = np.searchsorted(found.of_word, np.cumsum([0, *found.per_text]))
-            distinct.append(as_sets(Ragged(found.forms.ravel(), first_words * found.forms.shape[1])))
-        return np.unique(np.concatenate([part.values for part in distinct]), return_counts=True)
+            by_text = Ragged(found.forms.ravel(), first_words * found.forms.shape[1])
+            distinct.append(as_sets(by_text).values)
+        return np.unique(np.concatenate(distinct), return_counts=True)
 
     harmless, toxic = (examples.texts.filter(examples.labels == label) for label in (0, 1))
     (features, counts), (others, other_counts) = counted(toxic), counted(harmless)

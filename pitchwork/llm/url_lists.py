@@ -119,7 +119,8 @@ def _entries_by_day(intervals: DataFrame, asked: DataFrame) -> DataFrame:
     starting = intervals.select(
         "pattern", _day(F.col("valid_from")).alias("day"), F.struct("*").alias("entry")
     )
-    earlier = Window.partitionBy("pattern").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy("pattern").orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         starting.unionByName(asked.select(*_PATTERN_DAY), allowMissingColumns=True)
         .groupBy(*_PATTERN_DAY)

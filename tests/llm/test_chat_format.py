@@ -57,7 +57,7 @@ def test_paths_equal_a_walk_of_the_trees(spark, branches):
 
 def test_cycles_are_left_out_and_odd_scores_ignored(spark):
     rows = [
-        *((1, own, parent, "user", "loop", 9.0) for own, parent in [(1, 2), (2, 1), (3, 2), (4, 4)]),
+        *((1, own, parent, "user", "loop", 9.0) for own, parent in enumerate([2, 1, 2, 4], 1)),
         (1, 5, None, None, None, float("nan")),
         (1, 6, 5, "assistant", "worse copy", 1.0),
         (1, 6, 5, "assistant", "fine", 2.0),
@@ -104,7 +104,8 @@ def test_hostile_texts_come_back_unchanged(spark):
 
 
 def test_chains_keep_repeated_rows_and_put_null_turns_last(spark):
-    rows = [(None, None, "a", "last"), (None, 2, "b", None), (None, 2, None, "x"), (None, 2, "b", "")]
+    turns = [(None, "a", "last"), (2, "b", None), (2, None, "x"), (2, "b", "")]
+    rows = [(None, *turn) for turn in turns]
     assert_same_rows(
         as_reply_chains(documents(spark, rows, TURNS)).drop("tree_id", "score"),
         [(1, None, "", "x"), (2, 1, "b", ""), (3, 2, "b", ""), (4, 3, "a", "last")],

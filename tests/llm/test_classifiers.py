@@ -50,7 +50,7 @@ def biased_examples():
 
 
 def test_draw_keeps_its_bounds_whatever_the_layout(spark):
-    rows = [(n, None if n == 0 else f"{n:03}" + "x" * (5_000 if n == 20 else 47)) for n in range(400)]
+    rows = [(0, None), *((n, str(n).zfill(5_000 if n == 20 else 50)) for n in range(1, 400))]
     known = [(n, int(n % 20 == 0)) for n in range(500)]
     labels = frame(spark, LABELS, [*known, *known[:50], (None, 1), (7, None), (8, 5)])
     table = documents(spark, rows + rows[:50])
@@ -91,7 +91,8 @@ def test_chunks_overlap_and_cover_every_byte():
     lengths = np.array([0, 1, 255, 256, 257, 496, 497, 100_000])
     for length, starts in zip(lengths, quality.chunk_starts(lengths)):
         assert starts[0] == 0 and starts[-1] == max(length - quality.CHUNK_BYTES, 0)
-        assert all(0 < gap <= quality.CHUNK_BYTES - quality.CHUNK_OVERLAP for gap in np.diff(starts))
+        overlaps = quality.CHUNK_BYTES - np.diff(starts)
+        assert all(quality.CHUNK_OVERLAP <= overlap < quality.CHUNK_BYTES for overlap in overlaps)
 
 
 def test_quality_of_odd_rows(spark, quality_model):
@@ -145,8 +146,8 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(
         return zlib.crc32(str(doc_id).encode()) % folds == fold
 
     truth = {row.doc_id: getattr(row, label) for row in raw_rows(corpus_dir, "labels")}
-    misleading = [(key, int(not value) if is_held_out(key) else value) for key, value in truth.items()]
-    frame(spark, f"doc_id bigint, {label} int", misleading).write.parquet(f"{tmp_path}/labels.parquet")
+    flipped = [(key, int(not value) if is_held_out(key) else value) for key, value in truth.items()]
+    frame(spark, f"doc_id bigint, {label} int", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{corpus_dir}/documents.parquet")
 
     found = records(scores(spark, str(tmp_path)))
@@ -154,6 +155,7 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(
     for row in found:
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= threshold)
         assert row.held_out == is_held_out(row.doc_id)
+    held_out = [row for row in found if row.held_out]
     for value in (0, 1):
-        guesses = [row.predicted for row in found if row.held_out and truth.get(row.doc_id) == value]
+        guesses = [row.predicted for row in held_out if truth.get(row.doc_id) == value]
         assert guesses.count(value) >= 0.8 * len(guesses) > 0

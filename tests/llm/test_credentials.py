@@ -17,7 +17,11 @@ ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
 
 
 def plain_spans(text):
-    checks = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    checks = [
+        ("assign", ASSIGN, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     found = [
         (match.start(), number, kind, match.end())
         for number, (kind, pattern, group, least) in enumerate(checks)
@@ -76,11 +80,13 @@ def test_random_texts_equal_brute_force(spark):
     chance = random.Random(6)
     pieces = [
         *(ACCESS, ACCESS[:-1], HEX, HEX[:23], RANDOM, "ToKen", "api_key", "ſecret", "user", "pwd"),
-        *("host", "ssh://", "a:b@", "=", "=", ": ", '"', "'", " ", " ", "\n", "\n", "[", "abc", "🙂é"),
+        *("host", "ssh://", "a:b@", "=", "=", ": ", '"', "'", " ", " ", "\n", "\n", "["),
+        *("abc", "🙂é"),
     ]
     rows = [(n, "".join(chance.choices(pieces, k=chance.randint(0, 80)))) for n in range(1_500)]
     table = documents(spark, rows)
-    redacted = dict(redact_credentials(table, replacement="█", reach=20)["doc_id", "text"].collect())
+    blanked_rows = redact_credentials(table, replacement="█", reach=20)
+    redacted = dict(blanked_rows.select("doc_id", "text").collect())
     for row in records(scan_credentials(table, reach=20)):
         spans = spans_of(row.credentials)
         assert spans_of(p for p in row.credentials if p["certain"]) == plain_spans(row.text)
@@ -91,7 +97,7 @@ def test_random_texts_equal_brute_force(spark):
 
 
 def test_odd_rows_are_redacted_without_python(spark):
-    leaky, clean = f"﻿é {HEX}﻿!", "﻿é [REDACTED]﻿!"
+    leaky, clean = f"\ufeffé {HEX}\ufeff!", "\ufeffé [REDACTED]\ufeff!"
     rows = [(1, leaky), (1, leaky), (1, "other"), (None, leaky), (None, None), (2, "")]
     table = documents(spark, [*rows, (3, f"ü user=bob {HEX} " * 30_000)])
     found = []

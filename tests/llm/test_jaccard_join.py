@@ -100,7 +100,7 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     found = jaccard_classes(documents(spark, []))
-    assert (found.columns, found.count()) == (["doc_id", "n_shingles", "n_links", "component_id"], 0)
+    assert found.columns == ["doc_id", "n_shingles", "n_links", "component_id"] and found.isEmpty()
 
 
 def test_senseless_settings_are_refused():

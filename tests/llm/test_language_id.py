@@ -51,7 +51,7 @@ def test_profiles_and_predictions_equal_plain_python(spark):
     }
 
     long = TAUGHT[0][1] * 300 + TAUGHT[2][1] * 9_000
-    texts = [None, "", "42 !", "́", "a", "THE THING", "THE THING", "花园", "में", "ψ", long]
+    texts = [None, "", "42 !", "\u0301", "a", "THE THING", "THE THING", "花园", "में", "ψ", long]
     table = documents(spark, list(enumerate(texts))).withColumnRenamed("size", "score")
     found = identify_language(table, profiles)
     assert found.columns == [*table.columns, "lang_pred"]

@@ -47,7 +47,8 @@ def test_schedule_is_a_fair_queue_cut_at_the_budget(spark, many_ranges):
     for position, row in enumerate(whole, 1):
         given[row.source] += row.size
         queues[row.source].append(row.id)
-        assert (row.position, row.finish_time) == (position, given[row.source] / weights[row.source])
+        assert row.position == position
+        assert row.finish_time == given[row.source] / weights[row.source]
     assert whole == sorted(whole, key=lambda row: (row.finish_time, row.source or ""))
     for source, queue in queues.items():
         ids = [doc_id for doc_id, _, own in rows if own == source]

@@ -8,7 +8,9 @@ from pitchwork.llm.url_lists import judge_captures, validity_intervals
 from tests.llm.support import documents, plans_run_by
 from tests.support import assert_same_rows, at
 
-ENTRIES = "pattern string, action string, category string, listed_at timestamp, expires_at timestamp"
+ENTRIES = (
+    "pattern string, action string, category string, listed_at timestamp, expires_at timestamp"
+)
 CAPTURES = "url string, fetched_at timestamp"
 
 
@@ -94,17 +96,18 @@ def test_odd_captures(spark):
     ]
     passed = [None, "", "://", "http://bad.example@good.example/ads", "http://bad.example/adsl"]
     rows = [*((url, hour(1)) for url in blocked * 2 + passed), (blocked[0], None)]
-    entries = [(name, "block", None, hour(1), None) for name in ("bad.example/ads", "[2001:db8::1]")]
+    patterns = ["bad.example/ads", "[2001:db8::1]"]
+    entries = [(pattern, "block", None, hour(1), None) for pattern in patterns]
     captures = documents(spark, rows, CAPTURES).withColumnRenamed("size", "blocked")
     judged = judge_captures(captures, documents(spark, entries, ENTRIES))
     assert judged.columns == [*captures.columns, "list_entry"]
-    assert_same_rows(
-        judged.select("url", "blocked"), [(url, url in blocked and bool(time)) for url, time in rows]
-    )
+    expected = [(url, url in blocked and bool(time)) for url, time in rows]
+    assert_same_rows(judged.select("url", "blocked"), expected)
 
 
 def test_empty_tables(spark):
     captures, entries = [("http://a.example", hour(1))], [("a.example", "block", "", hour(0), None)]
     unlisted = judge_captures(documents(spark, captures, CAPTURES), documents(spark, [], ENTRIES))
     assert_same_rows(unlisted.select("list_entry", "blocked"), [(None, False)])
-    assert judge_captures(documents(spark, [], CAPTURES), documents(spark, entries, ENTRIES)).isEmpty()
+    unfetched = judge_captures(documents(spark, [], CAPTURES), documents(spark, entries, ENTRIES))
+    assert unfetched.isEmpty()
