@@ -7,6 +7,8 @@ quoted in one of them is never found. Selectors come from `markup_patterns`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,22 +18,20 @@ from pitchwork.functions.entities import decode_entities
 from pitchwork.functions.markup_patterns import TAG, tag, up_to, with_attribute
 from pitchwork.functions.text import captured, null_if_empty, squeeze
 
-# The most columns that a cell can span, by the HTML standard.
-_WIDEST_SPAN = 1000
-
 
 def elements(markup: Column, selector: str) -> Column:
-    """The elements that `selector` picks, in document order, nested to any depth."""
+    """The elements that `selector` picks, in document order, nested to any depth.
+
+    One whose end tag is left out ends where the next one starts.
+    """
 
-    def element(stretches: Column, stretch: Column, index: Column) -> Column:
-        # Only an element that holds another picked one is followed beyond its own stretch.
-        rest = F.array_join(F.slice(stretches, index + 1, F.size(stretches)), "")
-        return F.coalesce(_leading_element(stretch), bind(rest, _leading_element), stretch)
+    def whole(stretches: Column) -> Column:
+        # Usually each one ends before the next starts, and no tags need to be paired up.
+        shallow = F.transform(stretches, lambda own: captured(own, patterns.shallow_element()))
+        if_all_end = bind(shallow, lambda found: F.when(~F.exists(found, F.isnull), found))
+        return F.coalesce(if_all_end, _paired_up(stretches, selector))
 
-    return bind(
-        _stretches(markup, selector),
-        lambda found: F.transform(found, lambda stretch, index: element(found, stretch, index)),
-    )
+    return bind(_stretches(markup, selector), whole)
 
 
 def first_element(markup: Column, selector: str) -> Column:
@@ -100,18 +100,36 @@ def tables(markup: Column, selector: str = tag("table")) -> Column:
 
 
 def table_rows(table: Column) -> Column:
-    """An array of (in_header, cells); a cell that spans columns fills each with its text."""
+    """An array of (in_header, cells, spans): the cells' texts and how many columns each takes.
+
+    `spans` is null for a row without column spans. See `by_position`.
+    """
 
     def rows(part: Column) -> Column:
         in_header = F.substring(part, 1, len("<thead")).rlike("(?i)<thead")
         return F.transform(
             _stretches(part, tag("tr"), tag("/?tr")),
-            lambda row: F.struct(in_header.alias("in_header"), _cell_texts(row).alias("cells")),
+            lambda row: F.struct(in_header.alias("in_header"), *_cells_and_spans(row)),
         )
 
     return F.flatten(F.transform(_stretches(table, tag("table|/?thead|tbody|tfoot")), rows))
 
 
+def by_position(row: Column, width: Column | None = None) -> Column:
+    """The texts of one of the `table_rows`, each repeated for every column that it spans.
+
+    A reader that looks at only so many columns names that `width`, and spans end there.
+    """
+
+    def extended(filled: Column, cell: Column) -> Column:
+        room = F.lit(width) - F.size(filled)
+        return F.concat(filled, F.array_repeat(cell["text"], F.least(cell["span"], room)))
+
+    cells = F.arrays_zip(row["cells"].alias("text"), row["spans"].alias("span"))
+    spanned = F.aggregate(cells, F.array().cast("array<string>"), extended)
+    return F.when(row["spans"].isNull(), row["cells"]).otherwise(spanned)
+
+
 def attribute(element: Column, name: str) -> Column:
     """An attribute's value as written in the element's start tag; null without the attribute."""
     return captured(element, rf"\A{with_attribute(name)}{patterns.ATTRIBUTE_VALUE}")
@@ -127,13 +145,88 @@ def _stretches(markup: Column, start: str, stop: str | None = None) -> Column:
     return F.regexp_extract_all(markup, F.lit(patterns.stretch(start, stop or start)), 1)
 
 
-def _cell_texts(row: Column) -> Column:
-    def texts(cell: Column) -> Column:
-        span = F.greatest(attribute(cell, "colspan").try_cast("int"), F.lit(1))
-        spanned = F.array_repeat(text(cell), F.least(span, F.lit(_WIDEST_SPAN)))
-        return F.when(cell.startswith("<"), spanned).otherwise(F.array(F.when(cell != "", cell)))
+def _cells_and_spans(row: Column) -> tuple[Column, Column]:
+    cells = F.regexp_extract_all(row, F.lit(patterns.next_cell()), 1)
+    texts = F.transform(
+        cells, lambda cell: F.when(cell.startswith("<"), text(cell)).when(cell != "", cell)
+    )
+    spans = F.transform(
+        cells, lambda cell: F.greatest(attribute(cell, "colspan").try_cast("int"), F.lit(1))
+    )
+    return texts.alias("cells"), F.when(row.rlike("(?i)colspan"), spans).alias("spans")
+
+
+def _paired_up(stretches: Column, selector: str) -> Column:
+    """The element that each of `stretches` begins, found in one pass per tag name."""
+
+    def placed(place: Column, element: Column) -> Column:
+        whole = F.coalesce(element, F.get(stretches, place))
+        return F.struct(place.alias("place"), whole.alias("element"))
+
+    def without_content(place: Column) -> Column:
+        return placed(place, captured(F.get(stretches, place), patterns.empty_element()))
+
+    def in_order(names: Column) -> Column:
+        def of_name(name: Column) -> Column:
+            pieces = _pieces(F.array_join(stretches, ""), name)
+            closed = bind(pieces, lambda bound: _closed_elements(bound, selector))
+            return F.zip_with(_indexes(names, lambda other: other == name), closed, placed)
+
+        named = F.flatten(F.transform(F.array_distinct(F.array_compact(names)), of_name))
+        others = F.transform(_indexes(names, F.isnull), without_content)
+        return F.sort_array(F.concat(named, others))["element"]
 
-    return F.flatten(F.transform(F.regexp_extract_all(row, F.lit(patterns.next_cell()), 1), texts))
+    return bind(F.transform(stretches, lambda own: F.lower(_opened_name(own))), in_order)
+
+
+def _closed_elements(pieces: Column, selector: str) -> Column:
+    """The element of every picked start tag among the `_pieces`; null if it is never closed.
+
+    A tag's depth follows from its index and its rank among the start or end tags. Sorted by depth,
+    every start tag is followed by its end tag, if it has one.
+    """
+
+    def tags(are_wanted: Callable[[Column], Column], depth: Callable[..., Column]) -> Column:
+        return F.transform(
+            _indexes(pieces, are_wanted),
+            lambda at, rank: F.struct(depth(at, rank).alias("depth"), at.alias("at")),
+        )
+
+    def extents(by_depth: Column) -> Column:
+        def extent(start: Column, number: Column) -> Column:
+            following = F.get(by_depth, number + 1)
+            last = F.when(following["depth"] == start["depth"], following["at"] - 1)
+            return F.struct(start["at"].alias("first"), last.alias("last"))
+
+        return F.transform(by_depth, extent)
+
+    def joined(extent: Column) -> Column:
+        own = F.sequence(extent["first"], extent["last"])
+        return F.array_join(F.transform(own, lambda at: F.get(pieces, at)), "")
+
+    starts = tags(lambda piece: ~_is_end_tag(piece), lambda at, rank: 2 * rank - at)
+    ends = tags(_is_end_tag, lambda at, rank: at - 2 * rank - 1)
+    picked = F.filter(
+        bind(F.sort_array(F.concat(starts, ends)), extents),
+        lambda extent: F.get(pieces, extent["first"]).rlike(rf"\A{selector}"),
+    )
+    return F.transform(F.sort_array(picked), joined)
+
+
+def _opened_name(markup: Column) -> Column:
+    """The name in the tag that `markup` begins with, if that tag calls for an end tag."""
+    return captured(markup, patterns.opened_name())
+
+
+def _pieces(markup: Column, name: Column) -> Column:
+    """The markup from each start or end tag called `name` up to the next."""
+    own_tag = patterns.paired_tag("%1$s")
+    pattern = F.format_string(patterns.stretch(own_tag, own_tag), name)
+    return F.regexp_extract_all(markup, pattern, 1)
+
+
+def _indexes(values: Column, condition: Callable[[Column], Column]) -> Column:
+    return F.array_compact(F.transform(values, lambda value, at: F.when(condition(value), at)))
 
 
 def _leading_element(markup: Column) -> Column:
@@ -142,16 +235,12 @@ def _leading_element(markup: Column) -> Column:
     One fixed pattern covers the usual element. For the others, a pattern is made for the name at
     hand, and the tags of that name are paired up by counting.
     """
-    name = F.regexp_extract(markup, r"\A<([\w:-]+)", 1)
-    own_tag = patterns.paired_tag("%1$s")
-    has_content = F.rlike(markup, F.format_string(rf"\A{patterns.opening_tag('%1$s')}", name))
-    pieces = F.regexp_extract_all(
-        markup, F.format_string(patterns.stretch(own_tag, own_tag), name), 1
-    )
-    counted = F.when(has_content, bind(pieces, _up_to_end_tag)).otherwise(
-        F.regexp_extract(markup, rf"\A{TAG}", 0)
+    name = _opened_name(markup)
+    return F.coalesce(
+        captured(markup, patterns.shallow_element()),
+        captured(markup, patterns.empty_element()),
+        F.when(name.isNotNull(), bind(_pieces(markup, name), _up_to_end_tag)),
     )
-    return F.coalesce(captured(markup, patterns.shallow_element()), counted)
 
 
 def _up_to_end_tag(pieces: Column) -> Column:
@@ -166,5 +255,5 @@ def _is_end_tag(piece: Column) -> Column:
 
 def _first_unpaired(flags: Column) -> Column:
     """The index of the first true flag that has no false flag left before it to pair up with."""
-    indexes = F.array_compact(F.transform(flags, lambda flag, index: F.when(flag, index)))
+    indexes = _indexes(flags, lambda flag: flag)
     return F.get(F.filter(indexes, lambda index, earlier: index == 2 * earlier), 0)

@@ -71,6 +71,16 @@ def opening_tag(name: str) -> str:
     return rf"(?!</|{tag(_VOID_NAMES)}){paired_tag(name)}"
 
 
+def opened_name() -> str:
+    """As a group, the name of a leading start tag that calls for an end tag."""
+    return rf"\A(?={opening_tag(_ANY_NAME)})<([\w:-]++)[\s/>]"
+
+
+def empty_element() -> str:
+    """As a group, a leading start tag that is a whole element."""
+    return rf"\A(?!{opening_tag(_ANY_NAME)})({TAG})"
+
+
 def up_to(stop: str) -> str:
     """The markup before the next place where `stop` matches outside tags, comments and scripts."""
     return rf"(?:[^<]+|(?!{stop})(?:{NOT_TEXT}|<))*+"

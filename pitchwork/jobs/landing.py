@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchwork.jobs import stages
+from pitchwork.jobs import page_stages, stages
 from pitchwork.operators.columns import gather, spread
-from pitchwork.plans import season_folders
+from pitchwork.plans import meetings, season_folders
+from pitchwork.plans.player_seasons import PLAYER_KEY
 from pitchwork.settings import STAT_SEASONS
-from pitchwork.sources import csv_files
+from pitchwork.sources import csv_files, real_files
 from pitchwork.sources.raw import RawTables
 from pitchwork.sources.scratch import cached, materialize
 from pitchwork.sources.warehouse import StoredTable, Warehouse
@@ -67,5 +68,25 @@ def legacy_folders_consolidate(
     return stored.select("*", F.explode("stats").alias("stat", "value")).drop("stats")
 
 
+def log_folders_consolidate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Build the meeting master from folders of match logs, filling in from saved pages.
+
+    A page counts only if no file has its log's name, and either source alone is enough. `data_dir`
+    may also just hold the log files, or a folder `h2h` of them. There is one row per meeting, with
+    the `file_name` and `source` of its first report. The table is `h2h_master`; what could not be
+    used is listed in `reports/log_files` and `reports/page_match_logs`.
+    """
+    raw, files = RawTables(spark, data_dir), None
+    if raw.has("landed_files"):
+        files = raw.read("landed_files").where(meetings.is_log_file(F.col("path")))
+    elif any(name == "h2h" or name.endswith(".csv") for name in raw.folder.names()):
+        files = real_files.all_files(raw.folder, "{h2h,*.csv}")
+    pages = raw.read("table_pages", optional=files is not None)
+    return page_stages.store_meeting_master(pages, Warehouse(spark, out_dir), files)
+
+
 def _store_wide(players: DataFrame, table: StoredTable) -> DataFrame:
-    return gather(table.replace(spread(players, "stats"), ["season"]), "stats")
+    keys = [name for name in PLAYER_KEY if name in players.columns]
+    return gather(table.replace(spread(players, "stats"), ["season"], omit_if_empty=keys), "stats")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchwork.jobs import stages
+from pitchwork.jobs import page_stages
+from pitchwork.jobs.page_stages import reported
 from pitchwork.operators.columns import gather, spread
 from pitchwork.operators.joins import without
 from pitchwork.plans import (
@@ -19,8 +20,9 @@ from pitchwork.plans import (
     stat_pages,
     work_lists,
 )
+from pitchwork.session import concurrently
 from pitchwork.sources.raw import RawTables
-from pitchwork.sources.scratch import cached, materialize
+from pitchwork.sources.scratch import materialize
 from pitchwork.sources.warehouse import Warehouse
 
 _BY_TABLE = ("season", "table_id")
@@ -34,21 +36,31 @@ def html_table_cells(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     warehouse = Warehouse(spark, out_dir)
     tables = stat_pages.tables_anywhere(_table_pages(spark, data_dir))
-    with _reported(tables, warehouse, "html_table_cells"):
+    with reported(tables, warehouse, "html_table_cells"):
         cells = stat_pages.all_cells(tables)
         return warehouse.table("html_table_cells").replace(cells, _BY_TABLE).drop("season")
 
 
 def stat_pages_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the players' cells of the six stat tables under plain column names.
+    """Store the six stat tables of every season, cleaned, and list their cells.
 
-    Each season and kind has a folder with one row per filled cell, so tables whose columns differ
-    from page to page fit together, and a wholly empty column leaves no trace.
+    The table `stat_tables/<table id>_<season>` has a row per player and page, and a column for
+    every stat that has a value there. The result has a row per filled cell. Tables not found are
+    listed in `reports/stat_tables`.
     """
     warehouse = Warehouse(spark, out_dir)
     tables = stat_pages.tables_in_containers(_table_pages(spark, data_dir))
-    with _reported(tables, warehouse, "stat_tables"):
-        return warehouse.table("stat_tables").replace(stat_pages.ranked_cells(tables), _BY_TABLE)
+    with reported(tables, warehouse, "stat_tables"):
+        rows = materialize(stat_pages.ranked_rows(tables).hint("rebalance", *_BY_TABLE), _BY_TABLE)
+
+    def store(season: str | None, table_id: str, names: list[str]) -> None:
+        own = rows.where(F.col("season").eqNullSafe(season) & (F.col("table_id") == table_id))
+        table = warehouse.table(f"stat_tables/{table_id}_{quote(season or '', safe='')}")
+        table.replace(spread(own.select("page_id", "row_no", "stats"), "stats", names))
+
+    found = stat_pages.filled_columns(rows).collect()
+    concurrently(spark, *(partial(store, *table) for table in found))
+    return stat_pages.ranked_cells(rows.fillna("", "season"))
 
 
 def stat_pages_extract_joined_headers(
@@ -65,7 +77,7 @@ def stat_pages_extract_joined_headers(
             _table_pages(spark, data_dir), stat_pages.ATTACKING_TABLE_IDS, trust_comment=True
         )
     )
-    with _reported(tables, warehouse, "stat_tables_joined"):
+    with reported(tables, warehouse, "stat_tables_joined"):
         cells = stat_pages.player_cells(tables)
         return warehouse.table("stat_tables_joined").replace(cells, _BY_TABLE)
 
@@ -78,10 +90,10 @@ def stat_pages_harvest(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     warehouse = Warehouse(spark, out_dir)
     tables = stat_pages.tables_anywhere(_table_pages(spark, data_dir))
-    with _reported(tables, warehouse, "page_players"):
+    with reported(tables, warehouse, "page_players"):
         players = materialize(stat_pages.merged_players(tables))
     stored = warehouse.table("page_players").replace(spread(players, "figures"), ["season"])
-    return gather(stored, "figures").select(
+    return gather(stored, "figures", "double").select(
         *("page_id", "season", "row_no", "player", "squad"),
         F.explode("figures").alias("column_name", "value"),
     )
@@ -92,11 +104,7 @@ def stat_pages_master(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The table takes the place of `player_season_master` and has the same columns.
     """
-    warehouse = Warehouse(spark, out_dir)
-    tables = stat_pages.tables_anywhere(_table_pages(spark, data_dir))
-    with _reported(tables, warehouse, "master_pages"):
-        stat_rows = stat_pages.as_stat_rows(tables)
-    return stages.store_player_master(stat_rows, warehouse)
+    return page_stages.store_player_master(_table_pages(spark, data_dir), Warehouse(spark, out_dir))
 
 
 def schedule_pages_extract(
@@ -109,7 +117,7 @@ def schedule_pages_extract(
     """
     warehouse = Warehouse(spark, out_dir)
     tables = schedule_pages.fixture_tables(_table_pages(spark, data_dir))
-    with _reported(tables, warehouse, "page_fixtures"):
+    with reported(tables, warehouse, "page_fixtures"):
         return warehouse.table("page_fixtures").replace(
             schedule_pages.typed_fixtures(tables),
             order_by=["season", F.asc_nulls_last("wk"), "page_id", "row_no"],
@@ -126,7 +134,7 @@ def schedule_pages_harvest(
     """
     warehouse = Warehouse(spark, out_dir)
     tables = schedule_pages.schedule_tables(_table_pages(spark, data_dir))
-    with _reported(tables, warehouse, "page_schedules"):
+    with reported(tables, warehouse, "page_schedules"):
         printed = materialize(schedule_pages.printed_schedules(tables))
     stored = warehouse.table("page_schedules").replace(spread(printed, "other_columns"), ["season"])
     return stored.select(*printed.drop("other_columns").columns)
@@ -147,7 +155,7 @@ def match_log_pages_extract(
     if logs.exists():
         missing = without(missing, logs.read(), ["file_name"])
     tables = schedule_pages.log_tables(missing)
-    with _reported(tables, warehouse, "page_match_logs"):
+    with reported(tables, warehouse, "page_match_logs"):
         logs.append(schedule_pages.log_lines(tables), ["season"], order_by=["team", "line_no"])
     return logs.read().drop("team", "season")
 
@@ -198,12 +206,3 @@ def page_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _table_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return RawTables(spark, data_dir).read("table_pages")
-
-
-@contextmanager
-def _reported(tables: DataFrame, warehouse: Warehouse, name: str) -> Iterator[None]:
-    """Report the `tables` that have a problem, and keep all of them parsed for the block."""
-    identity = [column for column in ("page_id", "season", "table_id") if column in tables.columns]
-    with cached(tables):
-        warehouse.report(name, tables.select(*identity, "problem"))
-        yield

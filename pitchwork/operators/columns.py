@@ -9,8 +9,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_SPREAD_COLUMNS = 1000
-
 _SOURCE_NAME = "source_name"
 
 
@@ -36,47 +34,34 @@ def column_differences(
     return sorted(set(expected) - set(found)), sorted(set(found) - set(expected))
 
 
-def spread(rows: DataFrame, map_column: str, max_columns: int = MAX_SPREAD_COLUMNS) -> DataFrame:
+def spread(rows: DataFrame, map_column: str, keys: Iterable[str] | None = None) -> DataFrame:
     """Replace a map by one column for each key that occurs in it; `gather` undoes this.
 
-    Columns get names that are safe in SQL and differ in more than case. If there are more than
-    `max_columns` keys, the rarest stay in the map, so stray headers cannot widen the table
-    without end and no value is lost.
+    Columns get names that are safe in SQL and differ in more than case. Naming the `keys`, in the
+    order wanted, saves the pass that finds them.
     """
-    commonest = (
-        rows.select(F.explode(F.map_keys(map_column)).alias("key"))
-        .groupBy("key")
-        .count()
-        .orderBy(F.desc("count"), "key")
-        .take(max_columns + 1)
-    )
-    keys = sorted(row["key"] for row in commonest[:max_columns])
+    if keys is None:
+        found = rows.select(F.explode(F.map_keys(map_column))).distinct().collect()
+        keys = sorted(key for (key,) in found)
+    keys = list(keys)
     columns = [
         F.try_element_at(map_column, F.lit(key)).alias(name, metadata={_SOURCE_NAME: key})
         for key, name in zip(keys, _safe_names(keys, taken=rows.columns))
     ]
-    wide = rows.select("*", *columns)
-    if 0 < len(commonest) <= max_columns:
-        return wide.drop(map_column)
-    return wide.withColumn(map_column, F.map_filter(map_column, lambda key, _: ~key.isin(keys)))
+    return rows.select("*", *columns).drop(map_column)
 
 
-def gather(wide: DataFrame, map_column: str) -> DataFrame:
+def gather(wide: DataFrame, map_column: str, value_type: str = "string") -> DataFrame:
     """Put the non-null values of the columns that `spread` made back into their map."""
     keys = {
         field.name: field.metadata[_SOURCE_NAME]
         for field in wide.schema
         if _SOURCE_NAME in field.metadata
     }
-    if not keys:
-        return wide
-    values = F.map_filter(
-        F.map_from_arrays(F.lit(list(keys.values())), F.array(*keys)),
-        lambda _, value: value.isNotNull(),
-    )
-    if map_column in wide.columns:
-        values = F.map_concat(values, map_column)
-    return wide.withColumn(map_column, values).drop(*keys)
+    names = F.array(*map(F.lit, keys.values())).cast("array<string>")
+    entries = F.map_from_arrays(names, F.array(*keys).cast(f"array<{value_type}>"))
+    filled = F.map_filter(entries, lambda _, value: value.isNotNull())
+    return wide.withColumn(map_column, filled).drop(*keys)
 
 
 def _safe_names(keys: Iterable[str], taken: Iterable[str]) -> Iterator[str]:

@@ -15,6 +15,7 @@ from pitchwork.operators.picking import last_per_key
 from pitchwork.plans.appearances import NO_FORMATION
 
 MATCH_KEY = ("match_date", "home", "away")
+FORMATION_COLUMNS = ("home_formation", "away_formation")
 STAT_TABS = ("Attacking", "Defending", "Passing")
 
 
@@ -42,55 +43,81 @@ def formations(pages: DataFrame) -> DataFrame:
 
 def player_figures(pages: DataFrame) -> DataFrame:
     """One row per player of every match, with both formations and each stat tab's figure."""
-    page_columns = {
-        f"{side}_formation": _text_of_class(F.col("html"), f"{side}-formation")
-        for side in ("home", "away")
-    }
-
-    def tab_figures(block: Column) -> Column:
-        selectors = (with_attribute("data-tab", name) for name in STAT_TABS)
-        tabs = F.array(*(markup.first_element(block, selector) for selector in selectors))
-        return F.transform(tabs, lambda tab: _text_of_class(markup.inside(tab), "xg-value"))
-
-    return _player_blocks(pages, tab_figures, page_columns).select(
-        *("page_id", "player_no", *MATCH_KEY, "player_name", *page_columns),
-        *(F.get("detail", index).alias(f"{tab.lower()}_xg") for index, tab in enumerate(STAT_TABS)),
-    )
+    return _players(pages, _formations(), tabs=_tab_figures).select(*_figure_columns())
 
 
 def heatmap_centres(pages: DataFrame) -> DataFrame:
     """The centre of gravity of every player's heat map; a spot weighs as much as its radius."""
+    players = _players(pages, {}, heat=_heat_spots)
+    return players.select("page_id", "player_no", "player_name", *_heatmap_columns())
+
+
+def player_figures_and_centres(pages: DataFrame) -> DataFrame:
+    """The `player_figures` with their `heatmap_centres`, from one reading of the pages."""
+    players = _players(pages, _formations(), tabs=_tab_figures, heat=_heat_spots)
+    return players.select(*_figure_columns(), *_heatmap_columns())
+
+
+def harvest_progress(searched: DataFrame, players: DataFrame) -> DataFrame:
+    """How far each match got: `searched` has its search's `page_id` and `href`, if any."""
+    collected = players.groupBy(*MATCH_KEY, "page_id", *FORMATION_COLUMNS).agg(
+        F.count("*").alias("players"), F.count_if(F.col("spots") > 0).alias("heatmaps")
+    )
+    status = (
+        F.when(~F.col("searched"), "not_searched")
+        .when(F.col("href").isNull(), "no_link")
+        .when(F.col("players").isNull(), "no_players")
+        .otherwise("collected")
+    )
+    return (
+        searched.select(*MATCH_KEY, "href", F.col("page_id").isNotNull().alias("searched"))
+        .join(collected, list(MATCH_KEY), "left")
+        .select(*MATCH_KEY, status.alias("status"), "href", *collected.drop(*MATCH_KEY).columns)
+        .fillna(0, ["players", "heatmaps"])
+    )
+
+
+def _formations() -> dict[str, Column]:
+    html = F.col("html")
+    return {name: _text_of_class(html, name.replace("_", "-")) for name in FORMATION_COLUMNS}
 
+
+def _tab_figures(block: Column) -> Column:
+    selectors = (with_attribute("data-tab", name) for name in STAT_TABS)
+    tabs = F.array(*(markup.first_element(block, selector) for selector in selectors))
+    return F.transform(tabs, lambda tab: _text_of_class(markup.inside(tab), "xg-value"))
+
+
+def _figure_columns() -> list[Column | str]:
+    tabs = (F.get("tabs", index).alias(f"{tab.lower()}_xg") for index, tab in enumerate(STAT_TABS))
+    return ["page_id", "player_no", *MATCH_KEY, "player_name", *FORMATION_COLUMNS, *tabs]
+
+
+def _heat_spots(block: Column) -> Column:
     def spot(circle: Column) -> Column:
         return F.struct(
             *(to_number(markup.attribute(circle, name)).alias(name) for name in ("cx", "cy", "r"))
         )
 
-    def spots(block: Column) -> Column:
-        return F.filter(
-            F.transform(markup.start_tags(block, tag("circle")), spot),
-            lambda found: found["cx"].isNotNull() & found["cy"].isNotNull() & (found["r"] > 0),
-        )
+    return F.filter(
+        F.transform(markup.start_tags(block, tag("circle")), spot),
+        lambda found: found["cx"].isNotNull() & found["cy"].isNotNull() & (found["r"] > 0),
+    )
+
 
+def _heatmap_columns() -> list[Column]:
     def centre(axis: str) -> Column:
-        moment = F.aggregate("detail", F.lit(0.0), lambda total, at: total + at[axis] * at["r"])
-        weight = F.aggregate("detail", F.lit(0.0), lambda total, at: total + at["r"])
-        return F.try_divide(moment, weight)
+        moment = F.aggregate("heat", F.lit(0.0), lambda total, at: total + at[f"c{axis}"] * at["r"])
+        weight = F.aggregate("heat", F.lit(0.0), lambda total, at: total + at["r"])
+        return F.try_divide(moment, weight).alias(f"centre_{axis}")
 
-    return _player_blocks(pages, spots, {}).select(
-        "page_id",
-        "player_no",
-        "player_name",
-        F.size("detail").alias("spots"),
-        centre("cx").alias("centre_x"),
-        centre("cy").alias("centre_y"),
-    )
+    return [F.size("heat").alias("spots"), centre("x"), centre("y")]
 
 
-def _player_blocks(
-    pages: DataFrame, detail: Callable[[Column], Column], page_columns: Mapping[str, Column]
+def _players(
+    pages: DataFrame, page_columns: Mapping[str, Column], **details: Callable[[Column], Column]
 ) -> DataFrame:
-    """One row per player block of each match's newest page that has any, with its `detail`.
+    """One row per player block of each match's newest page that has any, with its `details`.
 
     Pages are read before the newest is chosen, so that only what was found is shuffled.
     """
@@ -100,7 +127,7 @@ def _player_blocks(
         lambda block, index: F.struct(
             (index + 1).alias("player_no"),
             _text_of_class(block, "player-name").alias("player_name"),
-            detail(block).alias("detail"),
+            *(detail(block).alias(name) for name, detail in details.items()),
         ),
     )
     read = with_computed(pages, players=players, **page_columns).drop("html")

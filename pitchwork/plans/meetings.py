@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pitchwork.functions.arrays import cell_under
 from pitchwork.functions.football import RESULTS, club_pair, mirrored_result
-from pitchwork.functions.naming import log_file_owner
+from pitchwork.functions.naming import base_name, log_file_owner
 from pitchwork.functions.parsing import to_date, to_number
 from pitchwork.operators.columns import with_computed
 from pitchwork.operators.picking import first_per_key
@@ -40,8 +40,8 @@ LOG_FILE_HEADERS = {
 }
 
 REPORT_ORDER = ("season", "path", "line_no")
-# Within a season. The names let Spark cut a crowded day into several ranges.
-STORED_ORDER = ("match_date", "team", "opponent")
+# The names let Spark cut a crowded day into several ranges.
+STORED_ORDER = ("season", "match_date", "team", "opponent")
 MISNAMED = "misnamed file"
 
 
@@ -110,6 +110,22 @@ def history(log_lines: DataFrame, **aggregates: Column) -> DataFrame:
     return firsts.select(*MEETING_COLUMNS, *aggregates)
 
 
+def sourced_history(
+    file_lines: DataFrame, page_lines: DataFrame, **aggregates: Column
+) -> DataFrame:
+    """A `history` of logs from files and from pages, with each meeting's `file_name` and `source`.
+
+    A page has no folder, so within a season the file's name decides before its path.
+    """
+    file_name = base_name(F.col("path"))
+    from_files = file_lines.withColumns({"file_name": file_name, "source": F.lit("file")})
+    from_pages = page_lines.withColumns({"path": F.col("file_name"), "source": F.lit("page")})
+    lines = from_files.union(from_pages.select(*from_files.columns))
+    order = ["season", "file_name", "path", "line_no"]
+    firsts = first_per_key(reports(lines), MEETING_KEY, order, **aggregates)
+    return firsts.select(*MEETING_COLUMNS, "file_name", "source", *aggregates)
+
+
 def between_two_clubs() -> Column:
     """Whether a meeting's two names differ; clubs of one name exist in several leagues."""
     return F.col("team") != F.col("opponent")
@@ -147,17 +163,15 @@ def from_both_sides(meetings: DataFrame) -> DataFrame:
 def changes(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The `new` meetings that are not `stored` yet or bring the result that a stored one lacks.
 
-    `action` says which, and `stored_season` where the row to be replaced is filed.
+    `action` says which.
     """
-    known = with_pair(stored).select(
-        *MEETING_KEY, F.col("season").alias("stored_season"), F.col("result").alias("stored_result")
-    )
-    brings_result = F.col("stored_result").isNull() & F.col("result").isNotNull()
-    action = F.when(F.col("stored_season").isNull(), "inserted").when(brings_result, "updated")
+    known = with_pair(stored).select(*MEETING_KEY, F.col("result").isNull().alias("is_open"))
+    brings_result = F.col("is_open") & F.col("result").isNotNull()
+    action = F.when(F.col("is_open").isNull(), "inserted").when(brings_result, "updated")
     return (
         with_pair(new)
         .join(known, list(MEETING_KEY), "left")
-        .select(*PAIR, *MEETING_COLUMNS, action.alias("action"), "stored_season")
+        .select(*PAIR, *MEETING_COLUMNS, action.alias("action"))
         .dropna(subset=["action"])
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchwork.functions import markup
-from pitchwork.functions.arrays import cell_under
+from pitchwork.functions.arrays import bind, cell_under
 from pitchwork.functions.markup_patterns import tag
 from pitchwork.operators.columns import with_computed
 from pitchwork.operators.picking import last_per_key
@@ -20,12 +20,13 @@ NO_TABLE = "table not found"
 def read_table(located: DataFrame) -> DataFrame:
     """Replace the markup in the column `table` by the table's content.
 
-    `rows` are all rows as (in_header, cells), `head` the cells of those inside thead, and `names`
-    those of the last header row. All are null without a table.
+    `rows` are the `markup.table_rows`, `names` the last header row's texts by position, and `head`
+    those of all header rows, as far as there are names. All are null without a table.
     """
     parsed = with_computed(located, rows=markup.table_rows(F.col("table"))).drop("table")
-    head = F.filter("rows", lambda row: row["in_header"])["cells"]
-    return with_computed(parsed, head=head, names=F.try_element_at(head, F.lit(-1)))
+    head = F.filter("rows", lambda row: row["in_header"])
+    named = with_computed(parsed, names=bind(F.try_element_at(head, F.lit(-1)), markup.by_position))
+    return named.withColumn("head", F.transform(head, _under_names))
 
 
 def first_table(pages: DataFrame, selector: str, usable: Callable[[Column], Column]) -> DataFrame:
@@ -56,7 +57,7 @@ def newest_usable(tables: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def body_rows(tables: DataFrame, keep: Callable[[Column], Column] | None = None) -> DataFrame:
     """One row per table row outside thead whose `cells` pass `keep`, numbered in `row_no`."""
-    body = F.filter("rows", lambda row: ~row["in_header"])["cells"]
+    body = F.transform(F.filter("rows", lambda row: ~row["in_header"]), _under_names)
     kept = F.filter(body, keep) if keep else body
     return (
         tables.select("*", F.posexplode(kept).alias("row_no", "cells"))
@@ -86,3 +87,8 @@ def comments(pages: DataFrame) -> DataFrame:
         F.size(hidden).alias("table_count"),
         markup.attribute(F.get(hidden, 0), "id").alias("first_table_id"),
     )
+
+
+def _under_names(row: Column) -> Column:
+    """A row's cells by position. What a span covers beyond the named columns is never read."""
+    return markup.by_position(row, F.greatest(F.array_size("names"), F.lit(1)))

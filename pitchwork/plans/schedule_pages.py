@@ -48,15 +48,22 @@ def fixture_tables(pages: DataFrame) -> DataFrame:
     )
 
 
-def typed_fixtures(tables: DataFrame) -> DataFrame:
-    """The fixtures in `fixture_tables`; `row_no` also counts the header and spacer rows."""
+def printed_fixtures(tables: DataFrame) -> DataFrame:
+    """All rows of `fixture_tables` as text, by page and `row_no`, as if scraped when fetched."""
     newest = with_computed(
         newest_usable(tables, fixtures.SCHEDULE_KEY), names=unique_names(F.col("names"))
     )
-    rows = body_rows(newest).select(
-        "page_id", "row_no", *fixtures.SCHEDULE_KEY, *cells_by_header(FIXTURE_HEADERS)
+    return body_rows(newest).select(
+        *("page_id", "row_no", *fixtures.SCHEDULE_KEY),
+        F.col("fetched_at").alias("scraped_at"),
+        *cells_by_header(FIXTURE_HEADERS),
     )
-    return fixtures.typed(rows).select("page_id", "row_no", *fixtures.FIXTURE_COLUMNS)
+
+
+def typed_fixtures(tables: DataFrame) -> DataFrame:
+    """The fixtures in `fixture_tables`; `row_no` also counts the header and spacer rows."""
+    typed = fixtures.typed(printed_fixtures(tables))
+    return typed.select("page_id", "row_no", *fixtures.FIXTURE_COLUMNS)
 
 
 def schedule_tables(pages: DataFrame) -> DataFrame:

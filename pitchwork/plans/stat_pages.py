@@ -15,6 +15,7 @@ from pitchwork.functions.headers import (
     RANK_HEADER,
     joined_names,
     player_header,
+    unique_names,
 )
 from pitchwork.functions.markup_patterns import with_attribute
 from pitchwork.functions.parsing import is_number, to_number
@@ -36,6 +37,7 @@ STANDARD_TABLE = "stats_standard"
 ATTACKING_TABLE_IDS = (STANDARD_TABLE, "stats_shooting", "stats_gca", "stats_possession")
 
 _CONTAINER_PREFIX = "div_"
+_ROW = ("page_id", "season", "table_id", "row_no")
 
 
 def tables_anywhere(pages: DataFrame, table_ids: Sequence[str] = TABLE_IDS) -> DataFrame:
@@ -77,25 +79,53 @@ def tables_in_containers(
 def all_cells(tables: DataFrame) -> DataFrame:
     """One row per cell position, header and footer rows included."""
     table = ("page_id", "season", "table_id")
+    index, spans = F.col("index"), F.col("spans")
+    before = F.coalesce(F.aggregate(F.slice(spans, 1, index), F.lit(0), lambda a, b: a + b), index)
+    positions = F.sequence(before + 1, before + F.coalesce(F.get(spans, index), F.lit(1)))
     cells = F.posexplode("row.cells").alias("index", "value")
     return (
         tables.select(*table, F.posexplode("rows").alias("row_index", "row"))
-        .select(*table, "row_index", "row.in_header", cells)
+        .select(*table, "row_index", "row.in_header", "row.spans", cells)
         .select(
             *table,
             (F.col("row_index") + 1).alias("row_no"),
-            (F.col("index") + 1).alias("col_no"),
+            F.explode(positions).alias("col_no"),
             "in_header",
             "value",
         )
     )
 
 
-def ranked_cells(tables: DataFrame) -> DataFrame:
-    """The filled cells of the rows that have a running number, without that number."""
+def ranked_rows(tables: DataFrame) -> DataFrame:
+    """The rows that have a running number, with their other `filled` cells and those as a map.
+
+    In the map `stats`, a repeated column name gets '.1', '.2' and so on.
+    """
     names = F.col("names")
-    rows = body_rows(tables, lambda cells: is_number(cell_under(names, cells, RANK_HEADER)))
-    return _filled_cells(rows).where(F.col("column_name") != RANK_HEADER)
+    wanted = F.transform(names, lambda name: F.when(name != RANK_HEADER, name))
+    named = with_computed(tables, wanted=wanted, unique=unique_names(names))
+    rows = body_rows(named, lambda cells: is_number(cell_under(names, cells, RANK_HEADER)))
+    keys = F.transform("filled", lambda cell: F.get("unique", cell["col_no"] - 1))
+    return with_computed(rows, filled=named_cells(F.col("wanted"), F.col("cells"))).select(
+        *_ROW, "filled", F.map_from_arrays(keys, "filled.value").alias("stats")
+    )
+
+
+def ranked_cells(rows: DataFrame) -> DataFrame:
+    """One row per filled cell of the `ranked_rows`."""
+    return rows.select(*_ROW, F.inline("filled")).withColumnRenamed("name", "column_name")
+
+
+def filled_columns(rows: DataFrame) -> DataFrame:
+    """(season, table_id, names): the `stats` that any of the `ranked_rows` has, as printed."""
+    columns = F.arrays_zip(F.map_keys("stats").alias("name"), F.col("filled.col_no").alias("at"))
+    return (
+        rows.select("season", "table_id", F.inline(columns))
+        .groupBy("season", "table_id", "name")
+        .agg(F.min("at").alias("at"))
+        .groupBy("season", "table_id")
+        .agg(F.sort_array(F.collect_list(F.struct("at", "name")))["name"].alias("names"))
+    )
 
 
 def as_stat_rows(tables: DataFrame) -> DataFrame:
@@ -224,6 +254,4 @@ def _noting(tables: DataFrame, condition: Column, problem: str) -> DataFrame:
 
 
 def _filled_cells(rows: DataFrame) -> DataFrame:
-    row = ("page_id", "season", "table_id", "row_no")
-    cells = rows.select(*row, F.inline(named_cells(F.col("names"), F.col("cells"))))
-    return cells.withColumnRenamed("name", "column_name")
+    return ranked_cells(rows.withColumn("filled", named_cells(F.col("names"), F.col("cells"))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -31,16 +32,37 @@ class Location:
         """The absolute path with its scheme, as Spark reports the files below it."""
         return self._files.makeQualified(self._handle).toString()
 
-    def size(self) -> int:
-        """The number of bytes in the file, or in all files below the folder."""
-        return self._files.getContentSummary(self._handle).getLength()
-
     def names(self) -> list[str]:
         """The sorted names directly inside the folder; none if it does not exist."""
         if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._handle))
 
+    def files(self, pattern: str) -> Iterator[tuple[str, int, int]]:
+        """(relative path, bytes, modification time in ms) of all files in or below a glob."""
+        root_length = len(self.qualified().rstrip("/")) + 1
+        waiting = list(self._files.globStatus((self / pattern)._handle) or ())
+        while waiting:
+            entry = waiting.pop()
+            if entry.isDirectory():
+                waiting.extend(self._files.listStatus(entry.getPath()))
+            else:
+                path = entry.getPath().toString()[root_length:]
+                yield path, entry.getLen(), entry.getModificationTime()
+
+    def copy_to(self, target: Location) -> None:
+        """Copy the file as a stream, however large it is."""
+        settings = self.spark._jsc.hadoopConfiguration()
+        self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+            self._files, self._handle, target._files, target._handle, False, settings
+        )
+
+    def move_to(self, target: Location) -> None:
+        """Give the file or folder another path, which must be free."""
+        self._files.mkdirs(target._handle.getParent())
+        if target.exists() or not self._files.rename(self._handle, target._handle):
+            raise FileExistsError(f"{target.path} was written by someone else")
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._files.open(self._handle)
@@ -68,6 +90,10 @@ class NewFolder(Location):
         self.name = prefix + uuid.uuid4().hex
         super().__init__(parent.spark, (parent / self.name).path)
 
+    def make(self) -> None:
+        """Create the folder, empty."""
+        self._files.mkdirs(self._handle)
+
     def discard(self) -> None:
         """Remove the folder and whatever this run has written into it."""
         self._files.delete(self._handle, True)

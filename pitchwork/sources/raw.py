@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from pitchwork.errors import MissingInputError
+from pitchwork.sources import real_files
 from pitchwork.sources.folders import Location
-
-Reader = DataFrameReader | DataStreamReader
+from pitchwork.sources.real_files import Reader
 
 # The top folders of landed files: today's layout and the older one.
 CURRENT, LEGACY = "raw", "legacy"
@@ -45,75 +45,85 @@ SCHEMAS = {
     "team string, fetched_at timestamp, html string",
 }
 
-# The tables whose rows cost far more to parse than to move, and what tells their rows apart.
-_COSTLY_ROWS = {
-    "api_histories": ["fetch_id"],
-    "api_snapshots": ["fetch_id"],
-    "fixture_rows": ["row_id"],
-    "landed_files": ["path"],
-    "match_logs": ["path", "line_no"],
-    "match_pages": ["page_id"],
-    "search_pages": ["page_id"],
-    "table_pages": ["page_id"],
+# The tables whose rows are whole documents, and what tells their rows apart. Parsing one costs
+# far more than moving it, and they compress so well that a file split says little about the work
+# in it, so they are dealt out evenly after the scan's filters.
+_DOCUMENT_KEYS = {
+    "api_histories": "fetch_id",
+    "api_snapshots": "fetch_id",
+    "landed_files": "path",
+    "match_pages": "page_id",
+    "search_pages": "page_id",
+    "table_pages": "page_id",
 }
 
-# A task reads whole row groups, so with less than this per core most cores would get none.
-# Only a table that small is dealt out before it is parsed.
-_BYTES_PER_BUSY_CORE = 32 * 1024 * 1024
+_LANDED = "landed_files"
+_LANDING_FOLDERS = f"{{{CURRENT},{LEGACY}}}"
+
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """A raw table's columns without any rows."""
+    return spark.range(0).select().to(StructType.fromDDL(SCHEMAS[name]))
 
 
 class RawTables:
     """A folder that holds each raw table as a Parquet file or folder called `<name>.parquet`.
 
     In place of the table `landed_files` it may hold the files themselves, in the folders `raw`
-    and `legacy`. Spark does not see those that are empty or whose name starts with '_' or '.'.
+    and `legacy`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Location(spark, folder)
 
-    def read(self, name: str) -> DataFrame:
-        """The whole table, with its declared schema."""
+    def has(self, name: str) -> bool:
+        """Whether the table can be read."""
+        return self._table(name).exists() or (name == _LANDED and self.has_real_files())
+
+    def has_real_files(self) -> bool:
+        """Whether folders of files stand in for the table `landed_files`."""
+        has_folders = not {CURRENT, LEGACY}.isdisjoint(self.folder.names())
+        return has_folders and not self._table(_LANDED).exists()
+
+    def read(self, name: str, *, optional: bool = False) -> DataFrame:
+        """The whole table, with its declared schema. A missing `optional` one is empty."""
+        if optional and not self.has(name):
+            return empty_table(self.spark, name)
+        if name == _LANDED and self.has_real_files():
+            return real_files.all_files(self.folder, _LANDING_FOLDERS)
         return self._load(self.spark.read, name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of the files that it has now or gains later."""
+        """The table as a stream of the files that it has now or gains later.
+
+        A stream of real files lacks the `overlooked_files`.
+        """
         # By default Spark would pass over a file that is a week older than the newest one.
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if name == _LANDED and self.has_real_files():
+            return real_files.ordinary_files(reader, self.folder, _LANDING_FOLDERS)
         return self._load(reader, name)
 
+    def overlooked_files(self) -> DataFrame:
+        """The empty and hidden ones among the real files, as rows of `landed_files`."""
+        return real_files.overlooked_files(self.folder, _LANDING_FOLDERS)
+
+    def _table(self, name: str) -> Location:
+        return self.folder / f"{name}.parquet"
+
     def _load(self, reader: Reader, name: str) -> DataFrame:
-        table = self.folder / f"{name}.parquet"
-        if not table.exists():
-            if name == "landed_files" and {CURRENT, LEGACY} & set(self.folder.names()):
-                return self._load_real_files(reader)
-            raise MissingInputError(f"the raw table {name} is missing: no {table.path}")
-
-        source = table
-        if isinstance(reader, DataStreamReader) and not table.is_folder():
+        source = self._table(name)
+        if not source.exists():
+            raise MissingInputError(f"the raw table {name} is missing: no {source.path}")
+        if isinstance(reader, DataStreamReader) and not source.is_folder():
             # A stream accepts a single file only as a glob, here one that matches nothing else.
             source = self.folder / f"{name}[.]parquet"
         rows = reader.schema(SCHEMAS[name]).parquet(source.path)
-        cores = self.spark.sparkContext.defaultParallelism
-        if name in _COSTLY_ROWS and table.size() < cores * _BYTES_PER_BUSY_CORE:
-            return rows.repartition(cores, *_COSTLY_ROWS[name])
-        return rows
-
-    def _load_real_files(self, reader: Reader) -> DataFrame:
-        files = (
-            reader.format("binaryFile")
-            .schema(_BINARY_FILE)
-            .option("recursiveFileLookup", True)
-            .load((self.folder / f"{{{CURRENT},{LEGACY}}}").path)
-        )
-        root = self.folder.qualified().rstrip("/")
-        return files.select(
-            F.substr("path", F.lit(len(root) + 2)).alias("path"),
-            F.col("modificationTime").alias("modified_at"),
-            F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-        )
+        if name not in _DOCUMENT_KEYS:
+            return rows
+        chosen = int(self.spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+        tasks = max(chosen, self.spark.sparkContext.defaultParallelism)
+        return rows.repartition(tasks, _DOCUMENT_KEYS[name])

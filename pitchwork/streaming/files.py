@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchwork.functions.football import or_zero
+from pitchwork.operators.joins import without
 from pitchwork.sources import csv_files
 from pitchwork.sources.raw import RawTables
 from pitchwork.sources.scratch import cached
@@ -24,7 +25,7 @@ def stream_landed_files(
     The cells go to `landed_cells`. In `file_ledger`, each file is 'loaded', 'unreadable' or, if it
     is no CSV file, 'ignored'.
     """
-    warehouse = Warehouse(spark, out_dir)
+    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
     ledger, is_csv = warehouse.table("file_ledger"), csv_files.is_csv(F.col("path"))
 
     def store(files: DataFrame, batch_no: int) -> None:
@@ -34,9 +35,16 @@ def stream_landed_files(
             warehouse.report("unreadable_files", problems, batch_no)
             ledger.put_batch(_ledger_entries(files), batch_no)
 
-    landed = RawTables(spark, data_dir).stream("landed_files", files_per_batch)
-    parsed = csv_files.parse(landed.withColumn("content", F.when(is_csv, F.col("content"))))
-    catch_up(parsed, warehouse, ledger.name, store)
+    def parsed(files: DataFrame) -> DataFrame:
+        return csv_files.parse(files.withColumn("content", F.when(is_csv, F.col("content"))))
+
+    if raw.has_real_files():
+        # No stream sees these. Their batch keeps its negative number until the ledger has it.
+        unseen = raw.overlooked_files()
+        if ledger.exists():
+            unseen = without(unseen, ledger.read(), ["path"])
+        store(parsed(unseen), -1 - ledger.version)
+    catch_up(parsed(raw.stream("landed_files", files_per_batch)), warehouse, ledger.name, store)
     return ledger.read().drop(BATCH_NO)
 
 

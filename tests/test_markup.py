@@ -1,6 +1,7 @@
 """The markup functions agree with a real HTML parser. All documents are made up for the tests."""
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,7 +75,10 @@ def read(spark, documents):
             markup.text(markup.section_headed(html, "Players")).alias("section"),
             markup.links(html).alias("links"),
             markup.comments(html).alias("comments"),
-            markup.table_rows(F.get(markup.tables(html), 0)).alias("rows"),
+            F.transform(
+                markup.table_rows(F.get(markup.tables(html), 0)),
+                lambda row: F.struct(row["in_header"], markup.by_position(row)),
+            ).alias("rows"),
         )
     )
 
@@ -121,6 +125,17 @@ def test_long_and_deep_pages_need_no_stack(spark):
     assert long_page.links == [{"href": "z", "link_text": "end"}]
 
 
+def test_left_out_end_tags_take_linear_time(spark):
+    def seconds(items):
+        page = "<ul>" + "".join(f"<li class=hit><b>{n}</b>" for n in range(items)) + "</li>after"
+        start = time.perf_counter()
+        assert read(spark, [page])[0].hits == [str(n) for n in range(items)]
+        return time.perf_counter() - start
+
+    few = seconds(500)
+    assert seconds(8_000) < 16 * few
+
+
 def test_broken_markup_raises_nothing(spark):
     broken = ["<div class=hit>open", "</div><div>Players</div></div>", "<a href='x", "<!--", None]
     broken += ["<p class=hit>&#99999999999;&#x123456789;</p>", "<table><tr><td>1<td"]

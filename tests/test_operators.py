@@ -108,17 +108,16 @@ def test_periods_are_joined_up_across_days(spark):
     assert_same_rows(constant_periods(rows, "k", "seen_at", ["price"]), expected)
 
 
-@pytest.mark.parametrize(
-    ("max_columns", "columns"),
-    [(9, ["id", "Att", "Cmp_pct", "ID_2", "a_b", "att_2"]), (1, ["id", "stats", "Att"])],
-)
-def test_gather_undoes_spread(spark, max_columns, columns):
+def test_gather_undoes_spread(spark):
     maps = {
         1: {"Att": "1", "att": "2", "`a.b`": "3"},
         2: {"Att": "4", "ID": "5", "Cmp%": "6"},
         3: {},
     }
     narrow = frame(spark, "id int, stats map<string,string>", maps.items())
-    wide = spread(narrow, "stats", max_columns)
-    assert wide.columns == columns
+    wide = spread(narrow, "stats")
+    assert wide.columns == ["id", "Att", "Cmp_pct", "ID_2", "a_b", "att_2"]
     assert dict(gather(wide, "stats").collect()) == maps
+    without_keys = spread(narrow.where("id = 3"), "stats")
+    assert without_keys.columns == ["id"]
+    assert dict(gather(without_keys, "stats").collect()) == {3: {}}
