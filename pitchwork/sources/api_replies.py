@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from pitchwork.functions.arrays import bind
 from pitchwork.operators.columns import with_computed
 
 VALID, MALFORMED, THROTTLED, FAILED = OUTCOMES = ("valid", "malformed", "throttled", "failed")
 
 _HTTP_OK = 200
 _HTTP_TOO_MANY_REQUESTS = 429
+_SEAL = "_seal"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -31,13 +33,13 @@ def parse(fetches: DataFrame, schema: StructType) -> DataFrame:
     checked = with_computed(
         typed, syntax=F.when(read["unread"].isNotNull(), _read(body, StructType()))
     )
-    well_formed = _is_one_object(read) | _is_one_object(F.col("syntax"))
+    well_formed = read["is_one_object"] | F.col("syntax.is_one_object")
     outcome = (
         F.when(status == _HTTP_OK, F.when(well_formed, VALID).otherwise(MALFORMED))
         .when(status == _HTTP_TOO_MANY_REQUESTS, THROTTLED)
         .otherwise(FAILED)
     )
-    reply = F.when(well_formed, F.get(read["values"], 0))
+    reply = F.when(well_formed, read["reply"])
     return checked.withColumns({"outcome": outcome, "reply": reply}).drop("body", "read", "syntax")
 
 
@@ -53,18 +55,26 @@ def invalid(parsed: DataFrame) -> DataFrame:
 
 
 def _read(body: Column, schema: StructType) -> Column:
-    """Read `body` inside an envelope, since `from_json` overlooks text after the first value."""
-    envelope = (
-        StructType()
-        .add("values", ArrayType(schema))
-        .add("whole", "boolean")
-        .add("unread", "string")
-    )
-    wrapped = F.concat(F.lit('{"values":['), body, F.lit('],"whole":true}'))
-    return F.from_json(wrapped, envelope, _STRICT_JSON)
-
+    """(reply, unread, is_one_object) for a body.
 
-def _is_one_object(read: Column) -> Column:
-    values = read["values"]
-    is_one = (F.size(values) == 1) & F.get(values, 0).isNotNull()
-    return read["unread"].isNull() & read["whole"] & is_one
+    `from_json` overlooks text after the first value, so the body is read as the middle of an array
+    of three. The outer two hold the body's own hash, which it cannot contain and so cannot forge.
+    """
+    values = ArrayType(StructType([*schema.fields, StructField(_SEAL, StringType())]))
+    envelope = StructType().add("values", values).add("unread", "string")
+
+    def sealed(digest: Column) -> Column:
+        def opened(read: Column) -> Column:
+            first, middle, last = (F.get(read["values"], place) for place in range(3))
+            intact = (first[_SEAL] == digest) & (last[_SEAL] == digest)
+            return F.struct(
+                F.struct(*(middle[name].alias(name) for name in schema.names)).alias("reply"),
+                read["unread"].alias("unread"),
+                (read["unread"].isNull() & intact & middle.isNotNull()).alias("is_one_object"),
+            )
+
+        seal = F.format_string(f'{{"{_SEAL}":"%s"}}', digest)
+        parts = (F.lit('{"values":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
+        return bind(F.from_json(F.concat(*parts), envelope, _STRICT_JSON), opened)
+
+    return bind(F.md5(body), sealed)
