@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchwork.jobs import stages
-from pitchwork.operators.merging import Partitioning, by_hash, claim, loads_by_time, upsert
+from pitchwork.operators.merging import claim, loads_by_time, upsert
 from pitchwork.operators.numbering import number_rows
 from pitchwork.operators.picking import first_per_key
 from pitchwork.plans import fixtures, game, meetings, player_seasons, season_folders
 from pitchwork.plans.player_seasons import REFRESHED_FIGURES, SEASON_KEY
-from pitchwork.settings import HASH_BUCKETS, RUNNING_SEASON
+from pitchwork.settings import RUNNING_SEASON
 from pitchwork.sources import api_replies, csv_files
 from pitchwork.sources.raw import RawTables
 from pitchwork.sources.scratch import cached, materialize
@@ -28,25 +28,22 @@ def fixtures_upsert(
     """Merge all scrapes, in `loads` steps, into a table with the latest word on every pairing.
 
     Results and moved dates replace older entries in `fixtures_current`, but a scrape that lands
-    late or was cut short takes nothing away.
+    late or was cut short takes nothing away. A row that was merged before is passed over.
     """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
     current, ledger = warehouse.table("fixtures_current"), warehouse.table("fixtures_ledger")
-    by_season = Partitioning("season", F.col("season"))
+    merged_rows = warehouse.table("fixture_rows_ledger")
     for load in loads_by_time(raw.read("fixture_rows"), "scraped_at", loads):
-        seen = fixtures.sightings(load)
+        new = load.join(claim(load.select("row_id"), merged_rows, current), "row_id", "left_semi")
+        seen = fixtures.sightings(new)
         first_seen = claim(seen.select(*fixtures.SIGHTING_KEY), ledger, current)
         counted = fixtures.with_scrape_counts(seen, first_seen)
-        upsert(current, counted, by_season, fixtures.latest_sighting)
+        upsert(current, counted, fixtures.PAIRING_KEY, fixtures.latest_sighting)
     return current.read()
 
 
 def gameweek_history_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    loads: int = 2,
-    buckets: int = HASH_BUCKETS,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = 2
 ) -> DataFrame:
     """Merge all history fetches, in `loads` steps, so that late bonus points reach the table.
 
@@ -55,12 +52,12 @@ def gameweek_history_upsert(
     """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
     current, ledger = warehouse.table("gameweeks_current"), warehouse.table("gameweeks_ledger")
-    by_player = by_hash(buckets, "player_id")
+    key = ["player_id", "fixture"]
     for load in loads_by_time(raw.read("api_histories"), "fetched_at", loads):
         new = load.join(claim(load.select("fetch_id"), ledger, current), "fetch_id", "left_semi")
         with cached(game.parse_histories(new, ["fixture", *game.REVISABLE_FIELDS])) as histories:
             warehouse.report("history_fetches", api_replies.invalid(histories), current.version)
-            upsert(current, game.sightings(histories), by_player, game.latest_sighting)
+            upsert(current, game.sightings(histories), key, game.latest_sighting)
     return current.read().select(
         "player_id", "fixture", "fetch_id", *game.REVISABLE_FIELDS, "fetch_count", "points_revised"
     )
@@ -72,7 +69,7 @@ def h2h_merge_new_files(
     """Bring new meetings and results from landed log files into the meeting master.
 
     All meetings are returned, each as 'inserted', 'updated' or 'kept'. The master is built first if
-    `out_dir` has none. Only the seasons that change are rewritten.
+    `out_dir` has none. Only the meetings that change are written.
     """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
     master = warehouse.table(stages.MEETING_MASTER)
@@ -86,10 +83,7 @@ def h2h_merge_new_files(
         changed = materialize(meetings.changes(master.read(), new))
 
     merged = meetings.with_changes(master.read(), changed)
-    touched = changed.select(F.explode(F.array("season", "stored_season"))).dropna().distinct()
-    seasons = [season for (season,) in touched.collect()]
-    rewritten = meetings.with_changes(master.read(seasons), changed).drop("action")
-    master.replace_partitions(rewritten, "season", seasons, meetings.STORED_ORDER)
+    master.put_changes(changed.drop("action"), meetings.MEETING_KEY)
     return merged
 
 

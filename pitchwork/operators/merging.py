@@ -1,16 +1,19 @@
-"""Folding new rows into a stored table, in batch loads or from a stream."""
+"""Folding new rows into a stored table, in batch loads or from a stream.
+
+A merge writes only the keys that it touches, so it costs what the delivery costs, however large
+the table has grown.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
-from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchwork.operators.joins import without
+from pitchwork.operators.joins import lookup, without
 from pitchwork.sources.scratch import staged
 from pitchwork.sources.warehouse import StoredTable
 
@@ -18,55 +21,46 @@ Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
-class Partitioning:
-    """How a merged table is cut into folders. `value` must follow from the table's key alone."""
-
-    name: str
-    value: Column
-
-    def write(self, table: StoredTable, rows: DataFrame, replaced: list[Any]) -> DataFrame:
-        """Put `rows` in place of the `replaced` partitions. Spark splits one that is large."""
-        grouped = rows.withColumn(self.name, self.value).hint("rebalance", self.name)
-        return table.replace_partitions(grouped, self.name, replaced)
-
-
-def by_month(day: Column) -> Partitioning:
-    """One folder per calendar month of `day`."""
-    return Partitioning("month", F.trunc(day, "month"))
-
+class Summary:
+    """A table whose rows for one `key` are derived from a merged table's rows with that key."""
 
-def by_hash(buckets: int, *keys: str) -> Partitioning:
-    """That many folders, by a hash of `keys`. A table refuses any other number afterwards."""
-    return Partitioning(f"bucket_of_{buckets}", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+    table: StoredTable
+    key: Sequence[str]
+    derive: Transform
 
 
 def upsert(
     table: StoredTable,
     rows: DataFrame,
-    partitioning: Partitioning,
+    key: Sequence[str],
     resolve: Transform,
-    summary: tuple[StoredTable, Transform] | None = None,
+    summary: Summary | None = None,
 ) -> None:
-    """Merge `rows` into `table`, reading and rewriting only the partitions that they fall into.
+    """Merge `rows` into `table`, and derive the touched rows of a `summary` again.
 
-    `resolve` reduces stored and new rows to one per key. If it gives the same for repeated rows,
+    `resolve` reduces the stored and new rows of a `key`. If it gives the same for repeated rows,
     as a choice of the latest does, then loads may come in any order and any number of times; if
-    it counts, pass the rows through `claim` first.
-
-    `summary` is a second table and the function that derives it from the first; its same
-    partitions are derived again. After a stop between the two writes, repeat the load.
+    it counts, pass the rows through `claim` first. After a stop, repeat the load.
     """
-    touched = []
-    if table.exists():
-        with staged(rows) as new:
-            touched = [value for (value,) in new.select(partitioning.value).distinct().collect()]
-            both = table.read(touched).select(*new.columns).union(new)
-            merged = partitioning.write(table, resolve(both), touched)
-    else:
-        merged = partitioning.write(table, resolve(rows), touched)
-    if summary:
-        derived, derive = summary
-        partitioning.write(derived, derive(merged), touched)
+    if not table.exists():
+        table.put_changes(resolve(rows), key)
+        if summary:
+            summary.table.put_changes(summary.derive(table.read()), summary.key)
+        return
+    stored = table.read()
+    with staged(rows) as new:
+        replaced = _matching(stored, new, key)
+        merged = resolve(replaced.select(*new.columns).union(new))
+        if not summary:
+            table.put_changes(merged, key)
+            return
+        # The summary comes first: only the rows to be replaced know which of its keys they leave.
+        groups = replaced.select(*summary.key).union(new.select(*summary.key)).distinct()
+        with staged(merged) as changed, staged(groups) as touched:
+            members = without(_matching(stored, touched, summary.key), changed, key)
+            derived = summary.derive(members.unionByName(changed))
+            summary.table.put_changes(derived, summary.key, removed=touched)
+            table.put_changes(changed, key)
 
 
 def claim(deliveries: DataFrame, ledger: StoredTable, table: StoredTable) -> DataFrame:
@@ -89,3 +83,15 @@ def loads_by_time(rows: DataFrame, time: str, count: int) -> Iterator[DataFrame]
     for after, until in pairwise(borders):
         load = rows if after is None else rows.where(F.col(time) > after)
         yield load if until is None else load.where(F.col(time) <= until)
+
+
+def _matching(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `stored` rows whose key is in `wanted`.
+
+    Files are sorted by key, so the range of its first column lets the scan skip most of them.
+    Times are left to the join, since Python cannot hold all that Spark can.
+    """
+    if wanted.schema[key[0]].dataType.typeName() in ("long", "string"):
+        lowest, highest = wanted.select(F.min(key[0]), F.max(key[0])).first()
+        stored = stored.where(F.col(key[0]).between(lowest, highest))
+    return lookup(stored, wanted.select(*key).distinct(), key, "left_semi")

@@ -3,6 +3,7 @@
 STAT_SEASONS = ("2023-2024", "2024-2025", "2025-2026")
 RUNNING_SEASON = "2025-2026"
 LOG_SEASONS = ("2023-2024", "2024-2025")
+MATCH_SEASONS = ("2024-2025", "2025-2026")
 LAST_FINISHED_SEASON = "2024-2025"
 
 STATS_SITE = "https://stats.example"
@@ -11,7 +12,3 @@ FACTS_SITE = "https://facts.example"
 
 PLAYER_BATCH_SIZE = 50
 LEADERBOARD_SIZE = 20
-
-# The folders into which a table merged by hashed key is cut. The more there are, the less a
-# small load has to rewrite.
-HASH_BUCKETS = 8

@@ -15,11 +15,12 @@ from dataclasses import asdict, dataclass, replace
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from pitchwork.errors import MissingInputError, WriteError
+from pitchwork.operators.joins import without
 from pitchwork.sources.folders import Location, NewFolder
 from pitchwork.sources.scratch import scratch_folder
 
@@ -29,7 +30,9 @@ Order = Sequence[Column | str]
 
 BATCH_NO = "batch_no"
 
-_LOAD_PREFIX = "load=v"
+# Spark takes this for a partition column, so it is a name that no stored column is ever given.
+_LOAD_PREFIX = "load-id=v"
+_CHANGE_NO, _REMOVED = "change-no", "is-removed"
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -39,6 +42,12 @@ class _Manifest:
     partition_by: list[str]
     folders: list[str]
     notes: dict[str, Any]
+    key: Sequence[str] = ()
+    changes: Sequence[str] = ()
+
+    def loads(self) -> set[str]:
+        """The top folders of the writes that make up the table."""
+        return {folder.partition("/")[0] for folder in (*self.folders, *self.changes)}
 
 
 class StoredTable:
@@ -72,7 +81,8 @@ class StoredTable:
         """The table, or only the given values of its first partition column."""
         manifest = self._current()
         folders = manifest.folders if partitions is None else _among(manifest.folders, partitions)
-        return self._scan(manifest, folders)
+        rows = self._scan(manifest, folders)
+        return self._with_changes(rows, manifest) if manifest.changes else rows
 
     def written_columns(self, partition: Any) -> list[str]:
         """The columns that the files of one partition really hold; none if it has no files."""
@@ -81,7 +91,7 @@ class StoredTable:
 
     def leftovers(self) -> list[str]:
         """The paths of replaced and unfinished writes, for an operator to remove between runs."""
-        in_use = _loads(self._folders())
+        in_use = self._loads()
         loads = (name for name in self.location.names() if name.startswith(_LOAD_PREFIX))
         return [self._path(name) for name in loads if name not in in_use]
 
@@ -138,6 +148,47 @@ class StoredTable:
         numbered = rows.withColumn(BATCH_NO, F.lit(batch_no).cast("bigint"))
         return self.replace_partitions(numbered, BATCH_NO, [batch_no]).drop(BATCH_NO)
 
+    def put_changes(
+        self, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
+    ) -> None:
+        """Put `rows` in place of the stored rows with their `key`, writing nothing else.
+
+        The keys in `removed` lose their stored rows even if they get no new ones. Readers pick
+        each key's latest write until the table is replaced, as by `compact`. The table must not
+        be partitioned, and keys must not be null.
+        """
+        if not self.exists():
+            self.replace(rows.sortWithinPartitions(*key), allow_empty=True)
+            return
+        stored = self._current()
+        if stored.partition_by:
+            raise WriteError(f"{self.name} is partitioned by {stored.partition_by}")
+        marked = rows.withColumn(_REMOVED, F.lit(False))
+        if removed is not None:
+            gone = removed.select(*key, F.lit(True).alias(_REMOVED))
+            marked = marked.unionByName(gone, allowMissingColumns=True)
+        numbered = marked.withColumn(_CHANGE_NO, F.lit(self.version))
+        load = self._write(numbered.sortWithinPartitions(*key), (), ())
+        changes = [*stored.changes, *load.folders]
+        self._publish(replace(stored, notes=load.notes, key=key, changes=changes), kept=[])
+
+    def compact(self) -> DataFrame:
+        """Fold what `put_changes` wrote into one write, which makes reading a plain scan again."""
+        stored = self._current()
+        if not stored.changes:
+            return self.read()
+        return self.replace(self.read(), order_by=stored.key, allow_empty=True)
+
+    def _with_changes(self, rows: DataFrame, manifest: _Manifest) -> DataFrame:
+        schema = StructType([*rows.schema]).add(_REMOVED, "boolean").add(_CHANGE_NO, "integer")
+        changes = rows.sparkSession.read.schema(schema).parquet(*map(self._path, manifest.changes))
+        outdated = F.rank().over(Window.partitionBy(*manifest.key).orderBy(F.desc(_CHANGE_NO))) > 1
+        latest = changes.withColumn(_REMOVED, F.col(_REMOVED) | outdated).where(~F.col(_REMOVED))
+        return without(rows, changes, manifest.key).union(latest.select(*rows.columns))
+
+    def _loads(self) -> set[str]:
+        return self._manifest.loads() if self._manifest else set()
+
     def _current(self) -> _Manifest:
         if self._manifest is None:
             raise MissingInputError(
@@ -147,6 +198,8 @@ class StoredTable:
         return self._manifest
 
     def _folders(self) -> list[str]:
+        if self._manifest and self._manifest.changes:
+            raise WriteError(f"{self.name} has changes by key; compact it before adding to it")
         return self._manifest.folders if self._manifest else []
 
     def _path(self, folder: str) -> str:
@@ -218,7 +271,7 @@ class StoredTable:
         log.info("%s: %s", self.name, load.notes)
 
         # A stream would pile up a copy per batch. The version before stays for its readers.
-        for name in self._own_loads.keys() - _loads([*manifest.folders, *self._folders()]):
+        for name in self._own_loads.keys() - manifest.loads() - self._loads():
             self._own_loads.pop(name).discard()
         self.version, self._manifest = self.version + 1, manifest
         return self._scan(load, load.folders)
@@ -254,11 +307,13 @@ class Warehouse:
             log.warning("%s: %s, listed in %s", name, table.notes, table.location.path)
 
     def export_csv(self, name: str, rows: DataFrame) -> str:
-        """Write `rows` as CSV into a new folder under `exports/<name>` and return its path.
+        """Write `rows` as CSV to the folder `exports/<name>` and return its path.
 
-        Every part has a header, and the parts in name order keep the order of `rows`.
+        Every part has a header, and the parts in name order keep the order of `rows`. The folder
+        appears whole, and the export that was there before is kept in `exports/_earlier`.
         """
-        folder = NewFolder(self.folder / "exports" / name, "csv-")
+        exports = self.folder / "exports"
+        target, folder = exports / name, NewFolder(exports, f"_{name}-")
         try:
             rows.write.csv(
                 folder.path,
@@ -267,15 +322,13 @@ class Warehouse:
                 ignoreLeadingWhiteSpace=False,
                 ignoreTrailingWhiteSpace=False,
             )
+            if target.exists():
+                target.move_to(NewFolder(exports / "_earlier", f"{name}-"))
+            folder.move_to(target)
         except Exception as error:
             folder.discard()
-            raise WriteError(f"could not export {name} to {folder.path}") from error
-        return folder.path
-
-
-def _loads(folders: Sequence[str]) -> set[str]:
-    """The top folders of the writes that made `folders`."""
-    return {folder.partition("/")[0] for folder in folders}
+            raise WriteError(f"could not export {name} to {target.path}") from error
+        return target.path
 
 
 def _among(folders: Sequence[str], values: Collection[Any]) -> list[str]:

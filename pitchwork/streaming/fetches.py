@@ -5,12 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchwork.functions.parsing import utc_day
 from pitchwork.operators.columns import union_all
-from pitchwork.operators.merging import by_hash, by_month, upsert
-from pitchwork.operators.picking import last_per_key
+from pitchwork.operators.merging import Summary, upsert
 from pitchwork.plans import fetch_logs, game
-from pitchwork.settings import HASH_BUCKETS
 from pitchwork.sources import api_replies
 from pitchwork.sources.raw import RawTables
 from pitchwork.sources.scratch import cached
@@ -23,26 +20,25 @@ def stream_gameweek_totals(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
-    buckets: int = HASH_BUCKETS,
 ) -> DataFrame:
     """Maintain each player's season totals, and set failed fetches aside.
 
     A reply is summed where it is read, so only one small row per fetch is shuffled.
     """
     warehouse = Warehouse(spark, out_dir)
-    totals, by_player = warehouse.table("live_player_totals"), by_hash(buckets, "player_id")
+    totals = warehouse.table("live_player_totals")
 
     def store(fetches: DataFrame, batch_no: int) -> None:
         with cached(fetches):
             warehouse.report("live_history_fetches", api_replies.invalid(fetches), batch_no)
             valid = api_replies.valid(fetches)
             new = valid.select("player_id", "fetch_id", "fetched_at", "reply.*")
-            upsert(totals, new, by_player, game.newest_per_player)
+            upsert(totals, new, ["player_id"], game.newest_per_player)
 
     replies = RawTables(spark, data_dir).stream("api_histories", files_per_batch)
     histories = game.parse_histories(replies, game.TOTALLED_FIELDS)
     catch_up(game.with_totals(histories), warehouse, totals.name, store)
-    return totals.read().drop(by_player.name)
+    return totals.read()
 
 
 def stream_fetch_health(
@@ -56,21 +52,17 @@ def stream_fetch_health(
     The stream's state is one row of counts per source and hour.
     """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
-    health, months = warehouse.table("live_fetch_health"), by_month(utc_day(F.col("hour_start")))
-
-    def newest(counts: DataFrame) -> DataFrame:
-        # Counts only grow, so the row with the most fetches is the current one.
-        return last_per_key(counts, ["source", "hour_start"], ["fetches"])
+    health = warehouse.table("live_fetch_health")
 
     def store(changed: DataFrame, _: int) -> None:
-        upsert(health, changed, months, newest)
+        health.put_changes(changed, ["source", "hour_start"])
 
     fetches = union_all(
         raw.stream(source, files_per_batch).withColumn("source", F.lit(source))
         for source in ("api_snapshots", "api_histories")
     )
     catch_up(fetch_logs.hourly_outcomes(fetches), warehouse, health.name, store, "update")
-    return health.read().drop(months.name)
+    return health.read()
 
 
 def stream_search_to_match_page(
@@ -82,22 +74,18 @@ def stream_search_to_match_page(
     """Maintain which match pages followed each search, and which searches led to none.
 
     An outer join of two streams would need a watermark, lose late pages and hold back the last
-    searches. Both kinds of event are stored instead, and the touched months are paired again.
+    searches. Both kinds of event are stored instead, and the touched slots are paired again.
     """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
-    pairs, months = warehouse.table("live_search_answers"), by_month(utc_day(F.col("slot")))
+    seen, pairs = warehouse.table("live_search_events"), warehouse.table("live_search_answers")
+    slot = ["search_text", "slot"]
+    summary = Summary(pairs, slot, fetch_logs.search_answers)
 
     def store(events: DataFrame, _: int) -> None:
-        upsert(
-            warehouse.table("live_search_events"),
-            events,
-            months,
-            lambda rows: rows.distinct(),
-            summary=(pairs, fetch_logs.search_answers),
-        )
+        upsert(seen, events, [*slot, "is_search", "page_id"], DataFrame.distinct, summary)
 
     events = fetch_logs.search_events(
         raw.stream("search_pages", files_per_batch), raw.stream("match_pages", files_per_batch)
     )
     catch_up(events, warehouse, pairs.name, store)
-    return pairs.read().drop("slot", months.name)
+    return pairs.read().drop("slot")

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchwork.operators.merging import by_hash, by_month, upsert
+from pitchwork.operators.merging import Summary, upsert
 from pitchwork.plans import appearances, meetings
-from pitchwork.plans.meetings import MEETING_COLUMNS, PAIR
-from pitchwork.settings import HASH_BUCKETS
+from pitchwork.plans.meetings import MEETING_COLUMNS, MEETING_KEY, PAIR
 from pitchwork.sources.raw import RawTables
 from pitchwork.sources.warehouse import Warehouse
 from pitchwork.streaming.runner import catch_up
@@ -23,23 +22,18 @@ def stream_h2h_meetings(
     """Maintain one row per meeting, with how often and when it was reported.
 
     A report can follow at any time, so the reports are kept in a table, not in stream state, and
-    a batch works through only the months that it touches.
+    a batch works through only the meetings that it touches.
     """
     warehouse = Warehouse(spark, out_dir)
-    current, months = warehouse.table("live_meetings"), by_month(F.col("match_date"))
+    seen, current = warehouse.table("live_meeting_reports"), warehouse.table("live_meetings")
+    summary = Summary(current, MEETING_KEY, _counted_meetings)
 
     def store(reports: DataFrame, _: int) -> None:
-        upsert(
-            warehouse.table("live_meeting_reports"),
-            reports,
-            months,
-            lambda rows: rows.distinct(),
-            summary=(current, _counted_meetings),
-        )
+        upsert(seen, reports, [*MEETING_KEY, "path", "line_no"], DataFrame.distinct, summary)
 
     lines = RawTables(spark, data_dir).stream("match_logs", files_per_batch)
     catch_up(meetings.reports(lines), warehouse, current.name, store)
-    return current.read().drop(months.name)
+    return current.read().drop(*PAIR)
 
 
 def stream_pair_records(
@@ -47,7 +41,6 @@ def stream_pair_records(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
-    buckets: int = HASH_BUCKETS,
 ) -> DataFrame:
     """Maintain the wins and draws of every pair of clubs.
 
@@ -55,23 +48,18 @@ def stream_pair_records(
     stored meetings.
     """
     warehouse = Warehouse(spark, out_dir)
-    records, by_pair = warehouse.table("live_pair_records"), by_hash(buckets, *PAIR)
+    met, records = warehouse.table("live_pair_meetings"), warehouse.table("live_pair_records")
+    summary = Summary(records, PAIR, meetings.pair_records)
 
     def store(reports: DataFrame, _: int) -> None:
-        upsert(
-            warehouse.table("live_pair_meetings"),
-            reports,
-            by_pair,
-            meetings.first_reports,
-            summary=(records, meetings.pair_records),
-        )
+        upsert(met, reports, MEETING_KEY, meetings.first_reports, summary)
 
     lines = RawTables(spark, data_dir).stream("match_logs", files_per_batch)
     reported = meetings.reports(lines).select(
-        *meetings.MEETING_KEY, *meetings.REPORT_ORDER, "team", "opponent", "result"
+        *MEETING_KEY, *meetings.REPORT_ORDER, "team", "opponent", "result"
     )
     catch_up(reported, warehouse, records.name, store)
-    return records.read().drop(by_pair.name)
+    return records.read()
 
 
 def stream_team_week_totals(
@@ -82,20 +70,15 @@ def stream_team_week_totals(
 ) -> DataFrame:
     """Maintain every club's weekly totals.
 
-    A correction may move an appearance to another club but never to another week, so the weeks
-    that a batch touches are summed again.
+    A correction may move an appearance to another club, so the week of the club that it leaves is
+    summed again, too.
     """
     warehouse = Warehouse(spark, out_dir)
-    totals, months = warehouse.table("live_week_totals"), by_month(F.col("week_start"))
+    played, totals = warehouse.table("live_appearances"), warehouse.table("live_week_totals")
+    summary = Summary(totals, ["team", "week_start"], appearances.weekly_totals)
 
     def store(deliveries: DataFrame, _: int) -> None:
-        upsert(
-            warehouse.table("live_appearances"),
-            deliveries,
-            months,
-            appearances.current,
-            summary=(totals, appearances.weekly_totals),
-        )
+        upsert(played, deliveries, appearances.APPEARANCE_KEY, appearances.current, summary)
 
     figures = RawTables(spark, data_dir).stream("player_matches", files_per_batch)
     delivered = figures.select(
@@ -106,7 +89,7 @@ def stream_team_week_totals(
         appearances.week_start().alias("week_start"),
     )
     catch_up(delivered, warehouse, totals.name, store)
-    return totals.read().drop(months.name)
+    return totals.read()
 
 
 def _counted_meetings(reports: DataFrame) -> DataFrame:
@@ -115,4 +98,4 @@ def _counted_meetings(reports: DataFrame) -> DataFrame:
         "first_landed_at": F.min("landed_at"),
         "last_landed_at": F.max("landed_at"),
     }
-    return meetings.first_reports(reports, **arrivals).select(*MEETING_COLUMNS, *arrivals)
+    return meetings.first_reports(reports, **arrivals).select(*MEETING_COLUMNS, *arrivals, *PAIR)

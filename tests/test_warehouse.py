@@ -89,7 +89,7 @@ def test_files_hold_the_rows_in_order_and_counted_columns_stay_out(spark, tmp_pa
 def test_a_run_removes_only_its_own_outdated_writes(spark, reopen, tmp_path):
     rows = frame(spark, SCHEMA, ROWS)
     reopen().replace(rows)
-    (from_earlier_run,) = tmp_path.glob("t/load=*")
+    (from_earlier_run,) = tmp_path.glob("t/load-id=*")
     table = reopen()
     versions = [table.replace(rows) for _ in range(3)]
     assert_same_rows(versions[1], ROWS)
@@ -103,6 +103,31 @@ def test_replayed_batch_is_appended_once(spark, reopen):
     assert_same_rows(reopen().read(), [(*ROWS[0], 0), (*ROWS[1], 1)])
 
 
+def test_changes_replace_their_keys_until_they_are_compacted(spark, reopen):
+    def put(rows, removed=()):
+        gone = frame(spark, "season string", [(season,) for season in removed])
+        reopen().put_changes(frame(spark, SCHEMA, rows), ["season"], gone)
+
+    put(ROWS)
+    put([("007", 5, "first"), ("007", 6, "second"), ("new", 7, None)], removed=["", "007"])
+    put([("new", 8, None)])
+    expected = [ROWS[0], ROWS[3], ("007", 5, "first"), ("007", 6, "second"), ("new", 8, None)]
+    assert_same_rows(reopen().read(), expected)
+    assert reopen().notes["rows_written"] == 1 and not reopen().leftovers()
+    with pytest.raises(WriteError, match="compact it"):
+        reopen().append(frame(spark, SCHEMA, ROWS))
+    reopen().compact()
+    assert_same_rows(reopen().read(), expected)
+    assert len(reopen().leftovers()) >= 3
+
+
+def test_an_export_keeps_its_path_and_the_one_before_it(spark, tmp_path):
+    paths = {Warehouse(spark, str(tmp_path)).export_csv("e", spark.range(n, n + 1)) for n in (1, 2)}
+    assert paths == {f"{tmp_path}/exports/e"}
+    assert_same_rows(spark.read.csv(paths.pop(), header=True), [("2",)])
+    assert len(list(tmp_path.glob("exports/_earlier/e-*"))) == 1
+
+
 def test_deliveries_stay_new_until_their_table_is_written(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     table, ledger = warehouse.table("t"), warehouse.table("ledger")
