@@ -122,24 +122,25 @@ def store_fixture_master(fixture_rows: DataFrame, warehouse: Warehouse) -> DataF
 
 
 def store_meeting_master(log_lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Unite the match logs and store the meetings by season, in the order of their dates."""
-    report = partial(
-        warehouse.report,
+    """Unite the match logs and store the meetings in the order of season and date."""
+    warehouse.report(
         "match_log_files",
         meetings.file_problems(log_lines),
         misnamed_files=F.count_if(F.col("problem") == meetings.MISNAMED),
         unreadable_dates=F.sum("unreadable_dates"),
     )
-    store = partial(
-        warehouse.table(MEETING_MASTER).replace,
-        meetings.history(log_lines, duplicates=F.count("*") - 1),
-        ["season"],
+    return store_meetings(meetings.history(log_lines, reports=F.count("*")), warehouse)
+
+
+def store_meetings(counted: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store meetings that carry their number of `reports` as the master, with their merge key."""
+    stored = warehouse.table(MEETING_MASTER).replace(
+        meetings.with_pair(counted),
         order_by=meetings.STORED_ORDER,
-        counts={"duplicates_removed": F.sum("duplicates")},
-        only_counted=["duplicates"],
+        counts={"duplicates_removed": F.sum(F.col("reports") - 1)},
+        only_counted=["reports"],
     )
-    _, stored = concurrently(warehouse.spark, report, store)
-    return stored
+    return stored.drop(*meetings.PAIR)
 
 
 def store_h2h_inputs(raw: RawTables, warehouse: Warehouse) -> None:
@@ -176,8 +177,9 @@ def store_dataset(warehouse: Warehouse, profile: Profile) -> DataFrame:
         ),
         lambda: datasets.with_split(rows),
     )
+    slots = ["squad_slot", "position_slot"]
     encoded = encoding.with_slots(split_rows, template).select(
-        *rows.drop(TARGET).columns, "squad_slot", "position_slot", TARGET, "split", "indicators"
+        *rows.drop(TARGET).columns, *slots, TARGET, "split", *encoding.INDICATOR_COLUMNS
     )
     sizes = {f"{split}_rows": F.count_if(F.col("split") == split) for split in (TRAIN, TEST)}
     return dataset_table(warehouse, profile).replace(encoded, ["split"], counts=sizes)

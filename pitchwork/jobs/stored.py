@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchwork.jobs import stages
+from pitchwork.models.encoding import INDICATOR_COLUMNS
 from pitchwork.models.forest import DEPTH, TREES
 from pitchwork.models.profiles import BASE, profile_named
 from pitchwork.sources.warehouse import Warehouse
@@ -28,6 +29,13 @@ def stored_leftovers(
     return spark.createDataFrame([(path,) for path in paths], "path string")
 
 
+def stored_compaction(
+    spark: SparkSession, data_dir: str, table: str = stages.MEETING_MASTER
+) -> DataFrame:
+    """Rewrite a table that many small merges have added to, so that it reads fast again."""
+    return Warehouse(spark, data_dir).table(table).compact()
+
+
 def features_from_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the feature table from the stored player master."""
     return stages.store_player_features(Warehouse(spark, data_dir))
@@ -43,7 +51,7 @@ def model_data_from_stored(
 ) -> DataFrame:
     """Prepare a profile's training and test sets from its stored feature table."""
     dataset = stages.store_dataset(Warehouse(spark, data_dir), profile_named(profile))
-    return dataset.drop("indicators")
+    return dataset.drop(*INDICATOR_COLUMNS)
 
 
 def train_from_stored(

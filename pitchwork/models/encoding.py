@@ -1,21 +1,25 @@
 """One-hot encoding, fitted once and stored as a table.
 
 The number of clubs grows with the data, so indicators are never laid out as table columns: the
-template has one row for each, and a data row names the ones that it sets.
+template has one row for each, and a data row holds the ones that it sets as a sparse vector.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitchwork.functions.football import or_zero
 from pitchwork.models.profiles import CATEGORIES
 from pitchwork.operators.joins import lookup
 from pitchwork.operators.numbering import number_rows
 
+INDICATOR_COLUMNS = ("indicators", "indicator_vector")
+
 
 def column_template(rows: DataFrame, numeric_features: Sequence[str]) -> DataFrame:
     """(column_no, column_name, source_column, category, slot): a model's ordered inputs.
@@ -61,7 +65,8 @@ def indicators_of(template: DataFrame, source: str) -> DataFrame:
 def with_slots(rows: DataFrame, template: DataFrame) -> DataFrame:
     """Add `squad_slot`, `position_slot` and the names of the `indicators` that a row sets.
 
-    Slot 0 sets none; it stands for the first category, an unseen one and null.
+    Slot 0 sets none; it stands for the first category, an unseen one and null. The sparse
+    `indicator_vector` has a place for every indicator, in the template's order.
     """
     squads = indicators_of(template, "squad").select("squad", F.col("slot").alias("squad_slot"))
     # There are four position groups, so this side has three rows at most.
@@ -74,12 +79,13 @@ def with_slots(rows: DataFrame, template: DataFrame) -> DataFrame:
         F.when(F.col(f"{source}_slot") > 0, F.concat(F.lit(f"{source}_"), source))
         for source in CATEGORIES
     ]
-    return lookup(lookup(rows, squads, ["squad"]), positions, ["position"]).withColumns(
+    slotted = lookup(lookup(rows, squads, ["squad"]), positions, ["position"]).withColumns(
         {
             **{f"{source}_slot": or_zero(f"{source}_slot") for source in CATEGORIES},
             "indicators": F.array_compact(F.array(*names)),
         }
     )
+    return slotted.withColumn("indicator_vector", _indicator_vector(template))
 
 
 def aligned_values(features: DataFrame, template: DataFrame) -> DataFrame:
@@ -109,3 +115,22 @@ def aligned_values(features: DataFrame, template: DataFrame) -> DataFrame:
         .select("stat_id", F.inline(F.array(*entries)))
         .where(F.col("value") != 0)
     )
+
+
+def _indicator_vector(template: DataFrame) -> Column:
+    """The slots as a Spark ML vector. Its JSON form is the only way to build one without Python."""
+    widths = template.select(*(F.count_if(F.col("source_column") == name) for name in CATEGORIES))
+    places, size = [], 0
+    for source, width in zip(CATEGORIES, widths.first()):
+        slot = F.col(f"{source}_slot")
+        places.append(F.when(slot > 0, size + slot - 1))
+        size += width
+    indices = F.array_compact(F.array(*places))
+    sparse = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        indices.alias("indices"),
+        F.array_repeat(F.lit(1.0), F.size(indices)).alias("values"),
+    )
+    as_json = F.to_json(F.struct(sparse.alias("vector")))
+    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]

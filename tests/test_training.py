@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchwork.errors import MissingInputError, ValidationError
 from pitchwork.jobs import forecasts, stages, stored
-from pitchwork.models import datasets
+from pitchwork.models import datasets, encoding
 from pitchwork.models.forest import PointsModel
 from pitchwork.models.profiles import BASE, PREDICTION, TARGET
 from pitchwork.sources.warehouse import Warehouse
@@ -54,9 +54,22 @@ def model(warehouse):
 
 
 def test_first_and_null_categories_set_no_indicator(dataset):
-    indicators = {(row.squad, row.position): row.indicators for row in records(dataset)}
+    indicators = {(row.squad, row.position): row.indicators for row in dataset.collect()}
     assert indicators["A", "DEF"] == indicators[None, "DEF"] == []
     assert indicators["b", "FWD"] == ["squad_b", "position_FWD"]
+    for row in dataset.collect():
+        names = ("squad_B", "squad_b", "position_FWD")
+        assert list(row.indicator_vector.toArray()) == [name in row.indicators for name in names]
+
+
+def test_the_club_does_not_stand_out_on_a_target_of_pure_noise(spark):
+    chance, names = random.Random(9), [*BASE.numeric_features, TARGET]
+    schema = "stat_id bigint, squad string, position string, " + " double, ".join(names) + " double"
+    rows = [(n, f"club {n % 100}", "MID", *(chance.random() for _ in names)) for n in range(3_000)]
+    train = frame(spark, schema, rows)
+    template = encoding.column_template(train, BASE.numeric_features)
+    shares = PointsModel.fit(train, template, BASE, trees=20, depth=6).importances()
+    assert shares.pop("squad") < 1.2 * max(shares.values())
 
 
 def test_model_uses_the_features_that_exist_and_sets_gaps_aside(model, warehouse):
