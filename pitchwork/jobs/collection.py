@@ -74,14 +74,21 @@ def player_work_batch(
 ) -> DataFrame:
     """Take the next players whose page is known; the next run on `out_dir` goes on after them.
 
-    A batch is recorded as done in one step. Players without a link stay pending.
+    A batch is recorded as done in one step. Players without a link stay pending. What a search
+    page says is kept in `player_search_links`, so no later batch parses it again.
     """
-    raw = RawTables(spark, data_dir)
-    done = Warehouse(spark, out_dir).table("collected_players")
+    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
+    done, parsed = warehouse.table("collected_players"), warehouse.table("player_search_links")
     pending = work_lists.players(_directory(raw), raw.read("saved_files"))
     if done.exists():
         pending = without(pending, done.read(), ["player_id"])
-    answered = search_links.players_by_full_name(pending, raw.read("search_pages"))
+
+    pages, names = raw.read("search_pages"), pending.select("full_name")
+    chosen = materialize(search_links.newest_pages(pages, search_links.SCORES, names))
+    unread = without(chosen, parsed.read(), ["page_id"]) if parsed.exists() else chosen
+    parsed.append(search_links.full_name_links(pages, unread))
+    links = parsed.read().join(chosen, "page_id", "left_semi")
+    answered = search_links.answer(pending, F.col("full_name"), links)
     linked = search_links.with_url(search_links.found(answered), site_address)
     batch = linked.orderBy("player_id").limit(batch_size)
     position = F.row_number().over(Window.orderBy("player_id"))
@@ -150,13 +157,12 @@ def match_link_by_teams(
     """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
     done = warehouse.table("match_links")
-    pending = match_work_list(spark, data_dir, season, site_address).select(*MATCH_KEY)
-    if done.exists():
-        pending = without(pending, done.read(), MATCH_KEY)
+    listed = materialize(match_work_list(spark, data_dir, season, site_address).select(*MATCH_KEY))
+    pending = without(listed, done.read(), MATCH_KEY) if done.exists() else listed
     answered = search_links.matches_by_teams(pending, raw.read("search_pages"))
     linked = _report_misses(answered, warehouse, "matches_by_teams")
     done.append(search_links.with_url(linked, site_address).select(*MATCH_KEY, "page_id", "url"))
-    return done.read()
+    return done.read().join(listed, list(MATCH_KEY), "left_semi")
 
 
 def match_link_by_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -165,14 +171,14 @@ def match_link_by_date(spark: SparkSession, data_dir: str, out_dir: str | None =
     Fixtures that were searched for in vain go to `reports/matches_by_date`.
     """
     raw = RawTables(spark, data_dir)
-    matches = work_lists.distinct_matches(fixtures.current(raw.read("fixture_rows")))
+    matches = materialize(work_lists.distinct_matches(fixtures.current(raw.read("fixture_rows"))))
     answered = search_links.matches_by_date(matches, raw.read("search_pages"))
     searched = answered.where(F.col("page_id").isNotNull()).drop("link_text")
     return _report_misses(searched, Warehouse(spark, out_dir), "matches_by_date")
 
 
 def _directory(raw: RawTables) -> DataFrame:
-    return game.directory(game.parse_snapshots(raw.read("api_snapshots")))
+    return materialize(game.directory(game.parse_snapshots(raw.read("api_snapshots"))))
 
 
 def _report_misses(answered: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:

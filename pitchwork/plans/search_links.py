@@ -2,7 +2,7 @@
 
 Every finder returns all the rows that it was given, with `page_id`, `href`, `link_text` and a
 `problem` that is null where a link was found. Each search is answered once, however many
-namesakes or fixtures share it.
+namesakes or fixtures share it, and only the newest page of a wanted search is parsed.
 """
 
 from __future__ import annotations
@@ -37,14 +37,21 @@ def all_links(search_pages: DataFrame) -> DataFrame:
 
 def players_by_full_name(players: DataFrame, search_pages: DataFrame) -> DataFrame:
     """The first player link on the scores site that shows the player's full name."""
+    chosen = newest_pages(search_pages, SCORES, players.select("full_name"))
+    return answer(players, F.col("full_name"), full_name_links(search_pages, chosen))
+
+
+def full_name_links(search_pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(page_id, search_text, link): each `chosen` page's first link to the player searched for."""
     link = first_where(_links_to("/player/", F.col("html")), _showing("search_text"))
-    return _answer(players, F.col("full_name"), _newest_pages(search_pages, SCORES, link=link))
+    return _read(search_pages, chosen, link=link)
 
 
 def players_by_surname(players: DataFrame, search_pages: DataFrame) -> DataFrame:
     """The first link in the scores site's Players section that shows the player's surname."""
     links = _links_to("/player/", markup.section_headed(F.col("html"), "Players"))
-    pages = _newest_pages(search_pages, SCORES, links=links)
+    chosen = newest_pages(search_pages, SCORES, players.select("full_name"))
+    pages = _read(search_pages, chosen, links=links)
     answered = _answer_by_terms(players, F.col("full_name"), pages, ["second_name"])
     problem = (
         F.when(F.coalesce("second_name", F.lit("")) == "", "no surname")
@@ -57,13 +64,15 @@ def players_by_surname(players: DataFrame, search_pages: DataFrame) -> DataFrame
 def players_by_first_hit(players: DataFrame, search_pages: DataFrame) -> DataFrame:
     """The first player link on the facts site, whatever it shows."""
     link = F.get(_links_to("/players/", F.col("html")), 0)
-    return _answer(players, F.col("full_name"), _newest_pages(search_pages, FACTS, link=link))
+    chosen = newest_pages(search_pages, FACTS, players.select("full_name"))
+    return answer(players, F.col("full_name"), _read(search_pages, chosen, link=link))
 
 
 def matches_by_teams(matches: DataFrame, search_pages: DataFrame) -> DataFrame:
     """The first football link on the scores site that shows both clubs."""
-    pages = _newest_pages(search_pages, SCORES, links=_links_to("/football/", F.col("html")))
     search_text = F.concat_ws(" ", "home", "away")
+    chosen = newest_pages(search_pages, SCORES, matches.select(search_text))
+    pages = _read(search_pages, chosen, links=_links_to("/football/", F.col("html")))
     return _answer_by_terms(matches, search_text, pages, ["home", "away"]).drop("searchable")
 
 
@@ -75,9 +84,29 @@ def matches_by_date(matches: DataFrame, search_pages: DataFrame) -> DataFrame:
         lambda candidate: markup.text(candidate).contains(day),
     )
     link = F.get(markup.links(markup.inside(result)), 0)
-    pages = _newest_pages(search_pages.where(day != ""), SCORES, link=link)
     search_text = dated_search_text(F.col("match_date"), F.col("home"), F.col("away"))
-    return _answer(matches, search_text, pages)
+    chosen = newest_pages(search_pages, SCORES, matches.select(search_text))
+    return answer(matches, search_text, _read(search_pages, chosen, link=link))
+
+
+def newest_pages(search_pages: DataFrame, site: str, searches: DataFrame) -> DataFrame:
+    """The `page_id` of the site's newest fetched page for each of a column of search texts."""
+    fetched = search_pages.where((F.col("site") == site) & F.col("html").isNotNull())
+    newest = last_per_key(fetched.drop("html"), ["search_text"], ["fetched_at", "page_id"])
+    wanted = searches.toDF("search_text").distinct()
+    return newest.join(wanted, "search_text", "left_semi").select("page_id")
+
+
+def answer(
+    wanted: DataFrame, search_text: Column, answers: DataFrame, terms: Sequence[str] = ()
+) -> DataFrame:
+    """Give the `wanted` rows the `link` that `answers` has for their search text and `terms`."""
+    problem = F.when(F.col("page_id").isNull(), NO_PAGE).when(F.col("link").isNull(), NO_LINK)
+    return (
+        lookup(wanted.withColumn("search_text", search_text), answers, ["search_text", *terms])
+        .select("*", "link.*", problem.alias("problem"))
+        .drop("search_text", "link")
+    )
 
 
 def with_url(answered: DataFrame, site_address: str) -> DataFrame:
@@ -100,11 +129,10 @@ def _showing(*terms: str) -> Callable[[Column], Column]:
     )
 
 
-def _newest_pages(search_pages: DataFrame, site: str, **extracts: Column) -> DataFrame:
-    """The newest fetched page of every search text. Only the `extracts` of it are shuffled."""
-    fetched = search_pages.where((F.col("site") == site) & F.col("html").isNotNull())
-    read = with_computed(fetched, **extracts).drop("site", "html")
-    return last_per_key(read, ["search_text"], ["fetched_at", "page_id"]).drop("fetched_at")
+def _read(search_pages: DataFrame, chosen: DataFrame, **extracts: Column) -> DataFrame:
+    """The `extracts` of the `chosen` pages."""
+    pages = search_pages.select("page_id", "search_text", "html")
+    return with_computed(pages.join(chosen, "page_id", "left_semi"), **extracts).drop("html")
 
 
 def _answer_by_terms(
@@ -118,15 +146,4 @@ def _answer_by_terms(
         F.col("links").isNotNull().alias("searchable"),
         first_where(F.col("links"), _showing(*terms)).alias("link"),
     )
-    return _answer(wanted, search_text, answers, terms)
-
-
-def _answer(
-    wanted: DataFrame, search_text: Column, answers: DataFrame, terms: Sequence[str] = ()
-) -> DataFrame:
-    problem = F.when(F.col("page_id").isNull(), NO_PAGE).when(F.col("link").isNull(), NO_LINK)
-    return (
-        lookup(wanted.withColumn("search_text", search_text), answers, ["search_text", *terms])
-        .select("*", "link.*", problem.alias("problem"))
-        .drop("search_text", "link")
-    )
+    return answer(wanted, search_text, answers, terms)
