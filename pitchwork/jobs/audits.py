@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitchwork.plans import appearances, fixtures, meetings, player_seasons, quality
+from pitchwork.plans import appearances, fixtures, identities, meetings, player_seasons, quality
+from pitchwork.settings import MATCH_SEASONS
 from pitchwork.sources.raw import RawTables
 from pitchwork.sources.scratch import materialize
 
@@ -75,15 +79,31 @@ def fixtures_logs_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def match_collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the played matches for which one or both clubs' player figures never arrived.
+def match_collection_gaps(
+    spark: SparkSession, data_dir: str, seasons: Sequence[str] = MATCH_SEASONS
+) -> DataFrame:
+    """Find the played matches of `seasons` for which a club's player figures never arrived.
 
     A saved file proves only that something was fetched. There is one row per match with a gap, with
-    the number of players that each side has in `player_matches`.
+    the number of players that each side has in `player_matches`. Clubs are given one name in both
+    sources first, so a misspelling is no gap.
     """
-    raw = RawTables(spark, data_dir)
-    lineups = materialize(appearances.lineups(raw.read("player_matches")))
-    return quality.collection_gaps(fixtures.current(raw.read("fixture_rows")), lineups)
+    raw, wanted = RawTables(spark, data_dir), F.col("season").isin(*seasons)
+    lineups = materialize(appearances.lineups(raw.read("player_matches")).where(wanted))
+    schedule = fixtures.current(raw.read("fixture_rows").where(wanted))
+    played = materialize(
+        schedule.dropna(subset=["home_goals"]).select("season", "match_date", "home", "away")
+    )
+    mentions = {
+        "fixtures": fixtures.sides(played).select("squad"),
+        "matches": lineups.select(F.explode(F.array("team", "opponent"))),
+    }
+    listed = raw.read("squads", optional=True).select("team")
+    aliases = materialize(identities.club_aliases(listed, mentions))
+    return quality.collection_gaps(
+        identities.with_club_names(played, aliases, "home", "away"),
+        identities.with_club_names(lineups, aliases, "team", "opponent"),
+    )
 
 
 def season_totals_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,16 +47,20 @@ def forecast_value_ranking(
 ) -> DataFrame:
     """Name the players of each league to whom the base model gives the most points for their price.
 
-    The model knows players by name and the game by id, so those who cannot be linked are left out.
+    The model knows players by name and the game by id. Those who cannot be linked have no
+    forecast, and are listed in `reports/unlinked_players`.
     """
-    out_dir = Warehouse(spark, out_dir).folder.path
-    points = forecasts.predict_base_report(spark, data_dir, out_dir, model_dir)
-    master = Warehouse(spark, out_dir).table(stages.PLAYER_MASTER)
+    warehouse = Warehouse(spark, out_dir)
+    points = forecasts.predict_base_report(spark, data_dir, warehouse.folder.path, model_dir)
+    master = warehouse.table(stages.PLAYER_MASTER)
     latest = master.read([player_seasons.latest_season(master.read())])
     snapshots = game.parse_snapshots(RawTables(spark, data_dir).read("api_snapshots"))
     directory = materialize(game.directory(snapshots))
-    linked = lookup(identities.link_to_season_rows(directory, latest), points, ["stat_id"], "inner")
-    scores = linked.select("player_id", "stat_id", PREDICTION)
+    links = materialize(identities.link_to_season_rows(directory, latest))
+    problem = F.when(F.col("stat_id").isNull(), "no season row").alias("problem")
+    checked = links.select("player_id", "full_name", "team_name", problem)
+    warehouse.report("unlinked_players", checked)
+    scores = lookup(links, points, ["stat_id"], "inner").select("player_id", "stat_id", PREDICTION)
     return game.best_for_the_price(directory, scores, PREDICTION, count)
 
 

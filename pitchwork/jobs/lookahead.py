@@ -6,6 +6,7 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchwork.functions.football import or_zero
 from pitchwork.models import backtests
 from pitchwork.models.profiles import PREDICTION
 from pitchwork.plans import fixtures, game, player_seasons
@@ -65,7 +66,8 @@ def next_fixture_points(
     """Predict each player's points in their club's next fixture, from their form and the venue.
 
     `model_dir` is the `out_dir` of `next_gameweek_forecast`; without it that job runs first. The
-    points are null if that job had nothing to train on.
+    points are null if that job had nothing to train on. A player without any gameweek has 0
+    `form_matches` and is forecast like one who has neither played nor scored.
     """
     if model_dir is None:
         model_dir = Warehouse(spark).folder.path
@@ -80,8 +82,10 @@ def next_fixture_points(
     players = fixtures.next_for_players(directory, coming).select(
         "player_id", "full_name", "team_name", "match_date", "side", "opponent"
     )
-    examples = players.join(game.current_form(_gameweeks(raw)), "player_id").select(
-        *players.columns, backtests.form_inputs(F.col("side") == "home")
+    examples = players.join(game.current_form(_gameweeks(raw)), "player_id", "left").select(
+        *players.columns,
+        or_zero("form_matches").alias("form_matches"),
+        backtests.form_inputs(F.col("side") == "home"),
     )
     return backtests.predict(examples, model, PREDICTION)
 

@@ -11,7 +11,7 @@ from pitchwork.functions.football import or_zero
 from pitchwork.functions.text import folded_name, squeeze
 from pitchwork.operators.columns import union_all
 from pitchwork.operators.components import lowest_connected
-from pitchwork.operators.joins import lookup
+from pitchwork.operators.joins import lookup, salted_lookup
 from pitchwork.operators.picking import first_per_key
 from pitchwork.sources.scratch import materialize
 
@@ -53,14 +53,14 @@ def person_groups(appearances: DataFrame) -> DataFrame:
     )
     named = aliases.where(F.col("name") != "")
     lowest = named.groupBy(*key).agg(F.min("player_id").alias("lowest"))
-    links = lookup(named, lowest, key, "inner").select("player_id", "lowest")
+    links = salted_lookup(named, lowest, key, "inner").select("player_id", "lowest")
     members = lowest_connected(links).toDF("player_id", "person_id")
-    others = members.groupBy("person_id").agg(F.count("*").alias("others"))
+    others = members.groupBy("person_id").count()
     persons = lookup(aliases.select("player_id").distinct(), members, ["player_id"]).withColumn(
         "person_id", F.coalesce("person_id", "player_id")
     )
-    return lookup(persons, others, ["person_id"]).select(
-        "player_id", "person_id", (or_zero("others") + 1).alias("group_size")
+    return salted_lookup(persons, others, ["person_id"], sizes=others).select(
+        "player_id", "person_id", (or_zero("count") + 1).alias("group_size")
     )
 
 
@@ -124,13 +124,15 @@ def club_aliases(listed: DataFrame, mentions: Mapping[str, DataFrame]) -> DataFr
 def with_club_names(rows: DataFrame, aliases: DataFrame, *columns: str) -> DataFrame:
     """Replace the spellings in `columns` by the names that `club_aliases` chose."""
     changes = aliases.where(F.col("alias") != F.col("team")).select("alias", "team")
+    spelt = renamed = materialize(rows)
     for name in columns:
-        rows = (
-            lookup(rows, changes.toDF(name, "chosen"), [name])
+        sizes = spelt.groupBy(name).count()
+        renamed = (
+            salted_lookup(renamed, changes.toDF(name, "chosen"), [name], sizes=sizes)
             .withColumn(name, F.coalesce("chosen", name))
             .drop("chosen")
         )
-    return rows
+    return renamed
 
 
 def _club_key(name: Column) -> Column:

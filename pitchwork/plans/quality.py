@@ -160,16 +160,16 @@ def reconcile(fixtures: DataFrame, meetings: DataFrame) -> DataFrame:
     )
 
 
-def collection_gaps(fixtures: DataFrame, lineups: DataFrame) -> DataFrame:
-    """The played matches for which `lineups` has no player of one side, or of both.
+def collection_gaps(played: DataFrame, lineups: DataFrame) -> DataFrame:
+    """The `played` matches for which `lineups` has no player of one side, or of both.
 
-    `lineups` counts the `players` by season, day, team and opponent. Seasons that it lacks
-    altogether were never collected and are left out.
+    `lineups` counts the `players` by season, day, team and opponent.
     """
-    collected = lineups.select("season").distinct()
-    played = lookup(fixtures.dropna(subset=["home_goals"]), collected, ["season"], "left_semi")
     matches = played.select("season", "match_date", "home", "away").distinct().dropna()
     key = matches.columns
+    lineups = lineups.groupBy("season", "match_date", "team", "opponent").agg(
+        F.sum("players").alias("players")
+    )
     for own, other in OTHER_SIDE.items():
         names = {"team": own, "opponent": other, "players": f"{own}_players"}
         matches = matches.join(lineups.withColumnsRenamed(names), key, "left")

@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchwork.functions.football import RESULTS, or_zero
-from pitchwork.operators.columns import union_all
+from pitchwork.functions.football import RESULTS
 from pitchwork.operators.joins import lookup
 from pitchwork.plans.fixtures import OTHER_SIDE
 from pitchwork.plans.meetings import from_both_sides
-from pitchwork.sources.scratch import materialize
+from pitchwork.sources.scratch import materialize, scratch_folder
 
 FITTING_PASSES = 20
 
@@ -25,6 +24,9 @@ ELO_STEP = 32
 ELO_SCALE = 400
 
 _PASSES_PER_CUT = 2
+_ELO_COLUMNS = (
+    "team string, month_start date, meetings bigint, rating_before double, rating_after double"
+)
 
 
 def attack_and_defence(meetings: DataFrame, passes: int = FITTING_PASSES) -> DataFrame:
@@ -95,7 +97,8 @@ def monthly_elo(meetings: DataFrame) -> DataFrame:
     """Each club's Elo rating before and after every month in which it played.
 
     All meetings of a month are judged by the ratings at its start, so their order does not
-    matter, and a club moves by its mean surprise, however often it played.
+    matter, and a club moves by its mean surprise, however often it played. Each month adds the
+    clubs that played in it to one table.
     """
     result = F.col("result")
     score = F.when(result == "W", 1.0).when(result == "D", 0.5).otherwise(0.0)
@@ -106,29 +109,32 @@ def monthly_elo(meetings: DataFrame) -> DataFrame:
         .hint("rebalance", "month_start"),
         partition_by=["month_start"],
     )
-    months = sorted(month for (month,) in pairs.select("month_start").distinct().collect())
-
-    # A club's own row brings its rating; without meetings it has no month and does not move.
     expected = 1 / (1 + F.pow(10.0, (F.col("other") - F.col("own")) / ELO_SCALE))
     surprise = F.sum(F.col("score") - F.col("meetings") * expected) / F.sum("meetings")
-    outcome = [
-        F.max("month_start").alias("month_start"),
-        F.sum("meetings").alias("meetings"),
-        F.max("own").alias("rating_before"),
-        (F.max("own") + ELO_STEP * or_zero(surprise)).alias("rating_after"),
-    ]
-
-    def play(ratings: DataFrame, met: DataFrame) -> DataFrame:
+
+    def play(met: DataFrame, history: DataFrame) -> DataFrame:
+        """One row for each club that `met` another, starting from its last row in `history`."""
+        ratings = history.groupBy("team").agg(F.max_by("rating_after", "month_start"))
         own, other = ratings.toDF("team", "own"), ratings.toDF("opponent", "other")
-        rated = lookup(lookup(met, own, ["team"]), other, ["opponent"])
-        return rated.unionByName(own, allowMissingColumns=True).groupBy("team").agg(*outcome)
-
-    ratings = pairs.select("team", F.lit(ELO_START)).distinct()
-    tables = []
-    for month in months:
-        tables.append(materialize(play(ratings, pairs.where(F.col("month_start") == month))))
-        ratings = tables[-1].select("team", "rating_after")
-    return union_all(tables or [play(ratings, pairs)]).where(F.col("month_start").isNotNull())
+        return (
+            lookup(lookup(met, own, ["team"]), other, ["opponent"])
+            .fillna(ELO_START, ["own", "other"])
+            .groupBy("team", "month_start")
+            .agg(
+                F.sum("meetings").alias("meetings"),
+                F.max("own").alias("rating_before"),
+                (F.max("own") + ELO_STEP * surprise).alias("rating_after"),
+            )
+        )
+
+    spark = meetings.sparkSession
+    folder, reader = scratch_folder(spark, "ratings"), spark.read.schema(_ELO_COLUMNS)
+    folder.make()
+    folder.discard_at_exit()
+    for month in sorted(month for (month,) in pairs.select("month_start").distinct().collect()):
+        moved = play(pairs.where(F.col("month_start") == month), reader.parquet(folder.path))
+        moved.write.mode("append").parquet(folder.path)
+    return reader.parquet(folder.path)
 
 
 def _mean_goals(totals: DataFrame) -> float | None:

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchwork.jobs import audits, clubs, collection, fantasy, linking, matches, pages, seasons
-from pitchwork.operators.joins import lookup, totals_before, without
+from pitchwork.operators.joins import lookup, salted_lookup, totals_before, without
 from pitchwork.operators.picking import first_per_key, last_per_key, top_per_key
-from tests.support import job_name
+from tests.support import assert_same_rows, job_name
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +48,19 @@ def test_hot_partition_of_a_join_is_split(rows, capsys, join):
     assert "SortMergeJoin(skew=true)" in final_plan(join(rows), capsys)
 
 
+def test_salting_splits_a_hot_key_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 7 > 0, F.col("id") % 20_000)
+    facts, names = session.range(60_000).withColumn("k", key), session.range(-1, 500).toDF("k")
+    names = names.withColumn("name", F.hex("k"))
+    joined = salted_lookup(facts, names, ["k"])
+    assert_same_rows(joined, lookup(facts, names, ["k"]))
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.5 * min(sizes)
+
+
 @pytest.mark.parametrize(
     "pick",
     [

@@ -1,9 +1,11 @@
 """The masters on small hand-computed examples, with what they store and report."""
 
+from datetime import date
+
 import pytest
 
 from pitchwork.errors import MissingInputError
-from pitchwork.jobs import clubs, fantasy, landing, linking, seasons, stored, upserts
+from pitchwork.jobs import audits, clubs, fantasy, landing, linking, seasons, stored, upserts
 from pitchwork.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, at, land
 
@@ -106,6 +108,33 @@ def test_misspelt_clubs_share_one_history(spark, tmp_path):
     assert_same_rows(record, [("Reds", 0.5, 1.5)])
 
 
+def test_an_uncollected_season_is_a_gap_and_a_misspelling_is_not(spark, tmp_path):
+    games = [
+        fixture(1, "2024-02-01", "Reds FC", "BLUES", "1–0"),
+        fixture(2, "2024-03-01", "Blues", "Reds", "0–0"),
+        fixture(3, "2024-04-01", "Blues", "Reds"),
+        (4, 1, "2025", NOW, "1", "2025-01-01", "Reds", None, "2–2", None, "Blues"),
+    ]
+    sides = [(2, "Reds", "Blues"), (2, "Blues", "Reds"), (3, "Reds", "Blues")]
+    played = [(n, "P", "2024", date(2024, side[0], 1), *side[1:]) for n, side in enumerate(sides)]
+    land(tmp_path, "fixture_rows", games)
+    data = land(tmp_path, "player_matches", played)
+    assert_same_rows(
+        audits.match_collection_gaps(spark, data, ["2024", "2025"]),
+        [
+            ("2024", date(2024, 3, 1), "Blues", "Reds", 0, 1),
+            ("2025", date(2025, 1, 1), "Reds", "Blues", 0, 0),
+        ],
+    )
+
+
+def test_any_season_in_a_file_name_is_stored(spark, tmp_path):
+    season = "s" * 260
+    line = (f"h2h/Reds_{season}_h2h.csv", 1, "2020-01-01", "Cup", "Blues", "D", "0", "0", NOW)
+    master = clubs.h2h_master(spark, land(tmp_path, "match_logs", [line]))
+    assert_same_rows(master.select("season"), [(season,)])
+
+
 def test_result_from_another_seasons_file_moves_its_meeting_and_nothing_else(spark, tmp_path):
     older = ("h2h/Reds_2020_h2h.csv", 1, "2020-01-01", "Cup", "Blues", "D", "0", "0", NOW)
     open_match = log_line("Reds", 1, "2024-09-01", "Blues", None, None, None)
@@ -116,7 +145,8 @@ def test_result_from_another_seasons_file_moves_its_meeting_and_nothing_else(spa
     upserts.h2h_merge_new_files(spark, data, out)
     master = Warehouse(spark, out).table("h2h_master")
     assert_same_rows(master.read().select("season", "result"), [("2020", "D"), ("2025", "W")])
-    assert set(master.read(["2020"]).inputFiles()) < set(files_before)
+    assert set(files_before) < set(master.read().inputFiles())
+    assert master.notes["rows_written"] == 1
 
 
 def test_unusable_input_writes_no_master(spark, tmp_path):
