@@ -71,7 +71,10 @@ def match_link_by_teams(folder, duck):
 
 def match_link_by_date(folder, duck):
     keys = {(f.match_date, f.home, f.away) for f in records(stated(duck, "fixtures_master"))}
-    wanted = [key for key in keys if None not in key]
+    return links_by_date(folder, [key for key in keys if None not in key])
+
+
+def links_by_date(folder, wanted):
     answered = searched(folder, "scores", wanted, lambda key: "{1} vs {2} {0}".format(*key))
     for key, page_id, document in answered:
         results = document.find(word="search-result")

@@ -2,11 +2,12 @@
 
 import pytest
 
-from pitchwork.jobs import audits, collection, landing, pages, upserts
+from pitchwork.jobs import audits, collection, landing, pages, runs, upserts
 from pitchwork.streaming.files import stream_landed_files
 from tests.brute_force import files as slow_files
 from tests.brute_force import links as slow_links
 from tests.brute_force import pages as slow_pages
+from tests.brute_force import runs as slow_runs
 from tests.support import assert_same_rows, job_name
 
 PAGE_JOBS = [
@@ -42,6 +43,7 @@ FILE_JOBS = [
     upserts.season_master_upsert,
     stream_landed_files,
 ]
+CHAINED_JOBS = [landing.log_folders_consolidate, runs.match_harvest_run]
 
 
 @pytest.mark.parametrize("job", PAGE_JOBS, ids=job_name)
@@ -60,3 +62,9 @@ def test_link_job(job, result_of, data_dir, duck):
 def test_file_job(job, result_of, data_dir, duck):
     assert result_of(job).num_rows > 0
     assert_same_rows(result_of(job), getattr(slow_files, job.__name__)(data_dir, duck))
+
+
+@pytest.mark.parametrize("job", CHAINED_JOBS, ids=job_name)
+def test_job_across_sources(job, result_of, data_dir):
+    assert result_of(job).num_rows > 0
+    assert_same_rows(result_of(job), getattr(slow_runs, job.__name__)(data_dir))

@@ -11,6 +11,8 @@ from pyspark.ml.regression import LinearRegressionModel
 from pitchwork.jobs import forecasts, linking, lookahead, runs
 from pitchwork.models.profiles import BASE, EXPERIMENT, H2H
 from pitchwork.streaming.predictions import stream_points_predictions
+from tests.brute_force import pages as slow_pages
+from tests.brute_force import runs as slow_runs
 from tests.brute_force.files import merged_players
 from tests.brute_force.values import number
 from tests.support import assert_same_rows, on, records, stated
@@ -62,6 +64,12 @@ def error_ratio(rows, target, predicted, power=1):
     return (model / sum(abs(truth - usual) ** power for truth, _ in tests)) ** (1 / power)
 
 
+def assert_beats_the_mean(pairs):
+    usual = mean(points for points, _ in pairs)
+    error = mean(abs(points - predicted) for points, predicted in pairs)
+    assert error <= 0.6 * mean(abs(points - usual) for points, _ in pairs)
+
+
 def assert_ranked(rows):
     in_order = sorted(
         rows, key=lambda row: (-row.predicted_points, getattr(row, "stat_id", row.points_rank))
@@ -105,6 +113,8 @@ def test_saved_model_ranks_the_latest_season_as_the_trained_one(profile, job, re
     assert_ranked(ranking.values())
     for stat_id in ranking.keys() & trained.keys():
         assert ranking[stat_id].predicted_points == trained[stat_id].predicted_points
+    known = [row for row in complete(duck, profile) if row.season == latest]
+    assert_beats_the_mean([(row.points, ranking[row.stat_id].predicted_points) for row in known])
 
 
 @on(forecasts.predict_experiment_leaders)
@@ -196,14 +206,16 @@ def test_saved_gameweek_model_scores_the_next_fixture(spark, data_dir, duck, tmp
             played[row.player_id].append(row)
     expected = []
     for row in records(stated(duck, "next_fixture_outlook")):
-        if weeks := sorted(played[row.player_id], key=lambda w: (w.kickoff_time, w.entry_no)):
-            recent = zip(*((w.total_points, w.minutes, w.expected_goals) for w in weeks[-5:]))
-            form = [mean([v for v in values if v is not None] or [0]) for values in recent]
-            so_far = sum(week.total_points for week in weeks)
-            inputs = Vectors.dense(len(weeks[-5:]), *form, so_far, row.side == "home")
-            fixture = row.team_name, row.match_date, row.side, row.opponent
-            expected.append((row.player_id, row.full_name, *fixture, model.predict(inputs)))
-    assert expected
+        weeks = sorted(played[row.player_id], key=lambda w: (w.kickoff_time, w.entry_no))
+        form = [
+            mean([value for w in weeks[-5:] if (value := getattr(w, name)) is not None] or [0])
+            for name in ("total_points", "minutes", "expected_goals")
+        ]
+        matches, so_far = len(weeks[-5:]), sum(week.total_points for week in weeks)
+        inputs = Vectors.dense(matches, *form, so_far, row.side == "home")
+        fixture = row.team_name, row.match_date, row.side, row.opponent
+        expected.append((row.player_id, row.full_name, *fixture, matches, model.predict(inputs)))
+    assert {0, 5} <= {row[-2] for row in expected}
     assert_same_rows(lookahead.next_fixture_points(spark, data_dir, str(tmp_path)), expected)
 
 
@@ -244,9 +256,25 @@ def test_points_from_folders_beat_their_mean(job, result_of, data_dir):
             per_goal = 4 if "FW" in (row.pos or "") else 5 if "MF" in (row.pos or "") else 6
             points = 2 + per_goal * goals + 3 * assists - yellow - 3 * red
             pairs.append((points, row.predicted_points))
-    usual = mean(points for points, _ in pairs)
-    error = mean(abs(points - predicted) for points, predicted in pairs)
-    assert error <= 0.6 * mean(abs(points - usual) for points, _ in pairs)
+    assert_beats_the_mean(pairs)
+
+
+@on(runs.pages_to_forecast_run)
+def test_pages_alone_give_records_targets_and_a_ranking(job, result_of, data_dir):
+    record = slow_runs.club_records(data_dir)
+    players = [row[1:7] for row in slow_pages.stat_pages_master(data_dir)]
+    expected = [(*key, *record.get((key[0], key[4]), [0] * 4)) for key in players]
+    assert any(any(row[6:]) for row in expected)
+    assert_same_rows(result_of(job).select(range(10)), expected)
+
+    rows = records(result_of(job))
+    splits, latest = Counter(row.split for row in rows), max(row.season for row in rows)
+    assert splits["test"] == math.ceil((splits["train"] + splits["test"]) / 5)
+    assert all((row.points_rank is None) == (row.season < latest) for row in rows)
+    assert all(math.isfinite(row.predicted_points) for row in rows)
+    assert_ranked([row for row in rows if row.season == latest])
+    known = [row for row in rows if row.fantasy_points is not None]
+    assert error_ratio(known, "fantasy_points", "predicted_points") < 1
 
 
 @on(stream_points_predictions)
@@ -257,3 +285,5 @@ def test_stream_scores_as_the_batch_does(job, result_of, duck):
     trained = by_id(result_of(TRAINING[EXPERIMENT]))
     shared = streamed.keys() & trained.keys()
     assert shared and all(streamed[row_id] == trained[row_id].predicted_points for row_id in shared)
+    known = [row for row in complete(duck, EXPERIMENT) if row.stat_id in streamed]
+    assert_beats_the_mean([(row.points, streamed[row.stat_id]) for row in known])

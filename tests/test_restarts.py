@@ -2,17 +2,22 @@
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from operator import attrgetter
+from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pitchwork.errors import WriteError
-from pitchwork.jobs import collection, pages, runs, upserts
+from pitchwork.jobs import clubs, collection, forecasts, pages, runs, seasons, upserts
+from pitchwork.models.profiles import H2H
 from pitchwork.sources.folders import Location
 from pitchwork.sources.warehouse import Warehouse
-from pitchwork.streaming import fetches, files, results
-from tests.support import assert_same_rows, job_name, land, records, tuples
+from pitchwork.streaming import fetches, files, predictions, results
+from tests.brute_force import links as slow_links
+from tests.support import assert_same_rows, job_name, land, records, stated, tuples
 
 # Each incremental job, the raw tables that it reads, and the table that it writes last.
 INCREMENTAL = {
@@ -27,6 +32,14 @@ INCREMENTAL = {
     fetches.stream_search_to_match_page: (["search_pages", "match_pages"], "live_search_answers"),
 }
 
+# The jobs that merge by key, and the most rows that one row of each raw table may make them write.
+MERGES = {job: 12 for job in INCREMENTAL if job is not files.stream_landed_files}
+MERGES[upserts.gameweek_history_upsert] = 40
+
+
+def stored_files(folder):
+    return set(Path(folder).rglob("*.parquet"))
+
 
 @pytest.fixture(scope="module")
 def small(samples):
@@ -52,7 +65,7 @@ def stop_at():
 
 @pytest.fixture(scope="module")
 def fed_in_pieces(request, spark, small, stop_at, tmp_path_factory):
-    """For each job, its result after two deliveries with a crash between, and after one."""
+    """For each job: its results fed in pieces and at once, and the rows that one more row costs."""
 
     def feed(job, folder):
         (names, last_table), data, out = INCREMENTAL[job], str(folder), str(folder / "out")
@@ -61,26 +74,38 @@ def fed_in_pieces(request, spark, small, stop_at, tmp_path_factory):
             land(folder, name, rows[1::2])
         job(spark, data, out)
         for name, rows in tables.items():
-            land(folder, name, rows[::2])
+            land(folder, name, rows[2::2])
         stop_at(f"{out}/{last_table}")
         with pytest.raises((WriteError, StreamingQueryException)):
             job(spark, data, out)
         assert not Warehouse(spark, out).table(last_table).read().isEmpty()
         job(spark, data, out)
-        return job(spark, data, out).toArrow(), job(spark, small).toArrow()
+        for name, rows in tables.items():
+            land(folder, name, rows[:1])
+        before = stored_files(out)
+        job(spark, data, out)
+        written = sum(pq.read_metadata(file).num_rows for file in stored_files(out) - before)
+        return job(spark, data, out).toArrow(), job(spark, small).toArrow(), written
 
-    wanted = [
+    wanted = dict.fromkeys(
         item.callspec.params["job"]
         for item in request.session.items
         if "fed_in_pieces" in item.fixturenames
-    ]
+    )
     with ThreadPoolExecutor(4) as pool:
         yield {job: pool.submit(feed, job, tmp_path_factory.mktemp("fed")) for job in wanted}
 
 
 @pytest.mark.parametrize("job", list(INCREMENTAL), ids=job_name)
 def test_deliveries_crashes_and_repeats_change_nothing(job, fed_in_pieces):
-    assert_same_rows(*fed_in_pieces[job].result())
+    in_pieces, at_once, _ = fed_in_pieces[job].result()
+    assert_same_rows(in_pieces, at_once)
+
+
+@pytest.mark.parametrize("job", list(MERGES), ids=job_name)
+def test_a_small_delivery_writes_only_its_own_keys(job, fed_in_pieces):
+    *_, written = fed_in_pieces[job].result()
+    assert written <= MERGES[job]
 
 
 @pytest.mark.parametrize(
@@ -98,27 +123,80 @@ def test_many_batches_in_one_run_end_like_one(spark, small, tmp_path, stream):
 
 
 def test_forecast_resumes_at_the_unfinished_stage(spark, small, stop_at, tmp_path, caplog):
-    stop_at(f"{tmp_path}/model_data_h2h")
-    with pytest.raises(WriteError):
-        runs.full_forecast_run(spark, small, str(tmp_path))
+    table = Warehouse(spark, str(tmp_path)).table
+    for last_write in ("reports/match_log_files", "model_data_h2h"):
+        stop_at(f"{tmp_path}/{last_write}")
+        with pytest.raises(WriteError):
+            runs.full_forecast_run(spark, small, str(tmp_path))
+    caplog.clear()
     with caplog.at_level(logging.INFO, runs.__name__):
         resumed = sorted(tuples(runs.full_forecast_run(spark, small, str(tmp_path))))
         assert caplog.text.count("skipped") == 5
         assert_same_rows(runs.full_forecast_run(spark, small, str(tmp_path)), resumed)
         assert caplog.text.count("skipped") == 5 + 8
-    assert [stage for _, stage, count in resumed if count > 0] == [
+    assert table("reports/match_log_files").exists()
+
+    with duckdb.connect() as duck:
+        for name in ("season_stats", "fixture_rows", "match_logs"):
+            duck.read_parquet(f"{small}/{name}.parquet").create_view(name)
+        counts = {stage: stated(duck, stage).num_rows for _, stage, _ in resumed[:5]}
+        features = records(stated(duck, "player_h2h_features"))
+    labelled = [row for row in features if (row.minutes or 0) > 90]
+    needed = attrgetter(*H2H.numeric_features, "gls", "ast")
+    counts["model_data_h2h"] = len(labelled)
+    counts["train_h2h_model"] = sum(None not in needed(row) for row in labelled)
+    counts["predict_h2h_report"] = sum(row.season == "2025-2026" for row in features)
+    assert resumed == [(number, *stage) for number, stage in enumerate(counts.items(), 1)]
+    assert [*counts][:5] == [
         *("player_season_master", "player_features", "fixtures_master", "h2h_master"),
-        *("player_h2h_features", "model_data_h2h", "train_h2h_model", "predict_h2h_report"),
+        "player_h2h_features",
     ]
 
 
-@pytest.mark.parametrize("merge", [upserts.h2h_merge_new_files, upserts.season_master_upsert])
-def test_merging_the_same_files_again_changes_nothing(spark, data_dir, tmp_path, merge):
+@pytest.mark.parametrize(
+    ("build", "merge"),
+    [
+        (clubs.h2h_master, upserts.h2h_merge_new_files),
+        (seasons.player_season_master, upserts.season_master_upsert),
+    ],
+    ids=job_name,
+)
+def test_a_stopped_or_repeated_merge_changes_nothing(
+    spark, data_dir, stop_at, tmp_path, build, merge
+):
+    built = build(spark, data_dir, str(tmp_path))
+    stop_at(f"{tmp_path}/{build.__name__}")
+    with pytest.raises(WriteError):
+        merge(spark, data_dir, str(tmp_path))
+    stored = Warehouse(spark, str(tmp_path)).table(build.__name__).read()
+    assert_same_rows(stored.select(*built.columns), built)
     merged = tuples(merge(spark, data_dir, str(tmp_path)))
     assert {row[-1] for row in merged} == {"kept", "updated", "inserted"}
     assert_same_rows(merge(spark, data_dir, str(tmp_path)), [(*row[:-1], "kept") for row in merged])
 
 
+def test_predictions_resume_without_loss_or_repeats(spark, small, stop_at, tmp_path):
+    data, out = str(tmp_path), str(tmp_path / "out")
+    forecasts.train_experiment_model(spark, small, out, trees=3, depth=4)
+    rows = pq.read_table(f"{small}/season_stats.parquet").to_pylist()
+    predictions.stream_points_predictions(spark, land(data, "season_stats", rows[::2]), out)
+    stop_at(f"{out}/live_predictions")
+    with pytest.raises(StreamingQueryException):
+        predictions.stream_points_predictions(spark, land(data, "season_stats", rows[1::2]), out)
+    assert_same_rows(
+        predictions.stream_points_predictions(spark, data, out),
+        predictions.stream_points_predictions(spark, small, model_dir=out),
+    )
+
+
+def test_two_seasons_of_match_links_stay_apart(spark, data_dir, duck, tmp_path):
+    assert collection.match_link_by_teams(spark, data_dir, str(tmp_path), "2025-2026").count()
+    assert_same_rows(
+        collection.match_link_by_teams(spark, data_dir, str(tmp_path)),
+        slow_links.match_link_by_teams(data_dir, duck),
+    )
+
+
 def test_batches_work_through_the_directory(spark, small, stop_at, tmp_path):
     def batch(out_dir, size):
         rows = records(collection.player_work_batch(spark, small, out_dir, size))
@@ -129,6 +207,7 @@ def test_batches_work_through_the_directory(spark, small, stop_at, tmp_path):
     with pytest.raises(WriteError):
         batch(str(tmp_path), 4)
     assert first + batch(str(tmp_path), 4) == batch(None, 8)
+    assert Warehouse(spark, str(tmp_path)).table("player_search_links").notes["rows_written"] == 0
 
 
 @pytest.mark.parametrize(
