@@ -27,6 +27,7 @@ Profiles = Mapping[str, Sequence[str]]
 _SHIFTS = (42, 21, 0)
 _BLANK = ord(" ")
 _SLICES_PER_SUM = 16
+_BLOCK_CHARACTERS = 1 << 18
 
 
 def learn_profiles(
@@ -46,7 +47,7 @@ def learn_profiles(
     def counted(batch: pa.RecordBatch) -> Iterator[pa.Table]:
         for language in pc.unique(batch["language"]):
             for part in slices(batch["text"].filter(pc.equal(batch["language"], language))):
-                codes, counts = np.unique(_gram_codes(part).values, return_counts=True)
+                codes, counts = _counted_grams(_spelled(part).values)
                 languages = pa.repeat(language, len(codes))
                 yield pa.table({"language": languages, "code": codes, "count": counts})
 
@@ -111,7 +112,9 @@ class _Ranking:
 
     def nearest(self, texts: pa.Array) -> pa.Array:
         """The nearest language of every text, and its score."""
-        grams = _most_frequent(_gram_codes(texts), self._size)
+        counted = map(_counted_grams, _spelled(texts))
+        own = [codes[np.argsort(-counts, kind="stable")[: self._size]] for codes, counts in counted]
+        grams = Ragged.of_lengths(np.concatenate(own), np.array([len(codes) for codes in own]))
         places, own_ranks = places_in(self._vocabulary, grams.values), ranges(0, grams.lengths)
         text_of, worst = grams.row_numbers(), grams.lengths * self._size
         language, least = np.zeros(len(texts), np.int64), np.where(worst > 0, np.inf, 0)
@@ -127,41 +130,38 @@ class _Ranking:
         return pa.StructArray.from_arrays(columns, ["language", "score"])
 
 
-def _gram_codes(texts: pa.Array) -> Ragged:
-    """All n-grams of every text that has a letter. Combining marks belong to their words."""
-    lowered = [f" {text}" for text in pc.utf8_lower(texts).fill_null("").to_pylist()]
-    points = np.frombuffer("".join([*lowered, "  "]).encode("utf-32-le"), np.int32).astype(np.int64)
-    kinds = np.zeros(points.max() + 1, np.int8)
-    for point in np.flatnonzero(np.bincount(points)):
-        kinds[point] = {"M": 1, "L": 2}.get(unicodedata.category(chr(point))[0], 0)
-    text = Ragged.of_lengths(kinds[points], np.array([len(text) for text in lowered], np.int64))
-    has_letter = np.maximum.reduceat(text.values, text.bounds)[:-1] == 2
-    inside = text.values > 0
-    inside[:-2] &= has_letter.repeat(text.lengths)
-
-    points[~inside] = _BLANK
-    single = points[:-2] << _SHIFTS[0]
-    double = single | points[1:-1] << _SHIFTS[1]
-    codes = np.column_stack((single, double, double | points[2:]))
-    wanted = np.column_stack((inside[:-2], inside[:-2] | inside[1:-1], inside[1:-1]))
-    return Ragged(codes.ravel(), 3 * text.bounds).where(wanted.ravel())
-
-
-def _most_frequent(grams: Ragged, size: int) -> Ragged:
-    """The `size` most frequent values of every row, in that order. Sorts `grams` in place."""
-    for row in grams:
-        row.sort()
-    opens = np.ones(len(grams.values) + 1, bool)
-    opens[1:-1] = grams.values[1:] != grams.values[:-1]
-    opens[grams.bounds] = True
-    starts = np.flatnonzero(opens)
-    # One number sorts by falling count and then by place, which is by code.
-    keys = Ragged(starts[:-1] - np.diff(starts) * len(opens), np.searchsorted(starts, grams.bounds))
-    for row in keys:
-        row.sort()
-    lengths = np.minimum(keys.lengths, size)
-    best = keys.values[ranges(keys.bounds[:-1], lengths)] % len(opens)
-    return Ragged.of_lengths(grams.values[best], lengths)
+def _spelled(texts: pa.Array) -> Ragged:
+    """Every text's lower-case code points, with one blank before and two after.
+
+    All but letters and combining marks is blank, and so is all of a text without a letter.
+    """
+    padded = [f" {text}  " for text in pc.utf8_lower(texts).fill_null("").to_pylist()]
+    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.int32)
+    kind_of = np.zeros(points.max() + 1, np.int8)
+    kind_of[points] = -1
+    for point in np.flatnonzero(kind_of):
+        kind_of[point] = {"M": 1, "L": 2}.get(unicodedata.category(chr(point))[0], 0)
+    kinds = Ragged.of_lengths(kind_of[points], np.array([len(text) for text in padded]))
+    has_letter = np.maximum.reduceat(kinds.values, kinds.bounds[:-1]) == 2
+    in_word = (kinds.values > 0) & has_letter.repeat(kinds.lengths)
+    return Ragged(np.where(in_word, points, _BLANK), kinds.bounds)
+
+
+def _counted_grams(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted codes of the n-grams in `_spelled` text and their counts, a block at a time."""
+    found = []
+    for start in range(0, len(points) - 2, _BLOCK_CHARACTERS):
+        block = points[start : start + _BLOCK_CHARACTERS + 2].astype(np.int64)
+        first, second = block[:-2] != _BLANK, block[1:-1] != _BLANK
+        single = block[:-2] << _SHIFTS[0]
+        double = single | block[1:-1] << _SHIFTS[1]
+        grams = single[first], double[first | second], (double | block[2:])[second]
+        found.append(np.unique(np.concatenate(grams), return_counts=True))
+    if len(found) == 1:
+        return found[0]
+    codes, counts = map(np.concatenate, zip(*found))
+    distinct, place = np.unique(codes, return_inverse=True)
+    return distinct, np.bincount(place, counts).astype(np.int64)
 
 
 def _encoded(gram: str) -> int:
