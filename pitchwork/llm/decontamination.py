@@ -13,16 +13,16 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from pitchwork.llm.steps import attach, identified_texts, running_totals, staging, text_key
+from pitchwork.llm.steps import fresh_name, running_totals, staging
 from pitchwork.llm.words import Ragged, as_sets, places_in, plain_words, ranges, shingles, slices
+from pitchwork.sources.scratch import materialize
 
 # What an item's MinHash values take in the index, in bytes of text that would take as much.
 _ITEM_BYTES = 512
@@ -66,22 +66,19 @@ def flag_contaminated(
     containment: Containment = Containment(),
     *,
     block_bytes: int = 16 << 20,
-    id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Add `leaks`, the (item_id, containment) of all items in the document, and `contaminated`.
 
-    `benchmark` has `item_id` and `text`. It is indexed and broadcast in blocks of `block_bytes`
-    (and one item), and the documents are read once per block, so it may have any size. Null and
-    wordless texts contain nothing and are contained in nothing. Repeated items count once.
-    Documents stay as they are, whatever their ids, but for input columns of those two names.
+    `benchmark` has `item_id` and `text`. It is indexed and sent to the tasks in blocks of
+    `block_bytes` (and one item), and the documents pass each block without a shuffle, so both may
+    have any size. Null and wordless texts contain nothing and are contained in nothing. Repeated
+    items count once. Documents stay as they are, but for input columns of those two names.
     """
-    texts = identified_texts(documents, id_column, text_column)
-    leaks = F.sort_array(F.collect_set(F.struct("item_id", "containment"))).alias("leaks")
-    found = _leaks(texts, benchmark, containment, block_bytes).groupBy("id", "version").agg(leaks)
-    return attach(documents, found, text_key(id_column, text_column)).withColumns(
-        {"leaks": F.coalesce("leaks", F.array()), "contaminated": F.col("leaks").isNotNull()}
-    )
+    found = fresh_name()
+    searched = _with_leaks(documents, found, text_column, benchmark, containment, block_bytes)
+    results = {"leaks": F.sort_array(found), "contaminated": F.size(found) > 0}
+    return searched.withColumns(results).drop(found)
 
 
 def drop_contaminated(
@@ -90,20 +87,19 @@ def drop_contaminated(
     containment: Containment = Containment(),
     *,
     block_bytes: int = 16 << 20,
-    id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """The rows that `flag_contaminated` would not flag, with their columns unchanged."""
-    texts = identified_texts(documents, id_column, text_column)
-    found = _leaks(texts, benchmark, containment, block_bytes).select("id", "version").distinct()
-    return attach(documents, found, text_key(id_column, text_column), "left_anti")
+    found = fresh_name()
+    searched = _with_leaks(documents, found, text_column, benchmark, containment, block_bytes)
+    return searched.where(F.size(found) == 0).drop(found)
 
 
 class ItemIndex:
     """Some benchmark items: their shingle sets, and their MinHash values by size partition."""
 
-    def __init__(self, texts: pa.Array, containment: Containment):
-        self._containment = containment
+    def __init__(self, ids: pa.Array, texts: pa.Array, containment: Containment):
+        self._ids, self._containment = ids, containment
         parts = [as_sets(containment.shingles(part)) for part in slices(texts)]
         sizes = np.concatenate([part.lengths for part in parts])
         self._sets = Ragged.of_lengths(np.concatenate([part.values for part in parts]), sizes)
@@ -113,21 +109,24 @@ class ItemIndex:
                 functions = containment.hash_functions(1 << power)
                 self._partitions.append(_Partition(self._sets, items, 1 << power, functions))
 
-    def search(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Yield (a text's number, the items it contains, the share of each) for candidate texts."""
+    def search(self, texts: pa.Array) -> pa.Array:
+        """For every text, the (item_id, containment) of the items that it contains."""
         documents = self._containment.shingles(texts)
         hits = [partition.collisions(documents) for partition in self._partitions]
+        counts, items, shares = np.zeros(len(texts) + 1, np.int32), [], []
         for row in np.flatnonzero(sum(found.lengths for found in hits)):
-            candidates = [
-                partition.holders.take(found[row]).values
-                for partition, found in zip(self._partitions, hits, strict=True)
-            ]
-            items = np.unique(np.concatenate(candidates))
-            wanted = self._sets.take(items)
+            holders = (part.holders.take(found[row]) for part, found in zip(self._partitions, hits))
+            candidates = np.unique(np.concatenate([some.values for some in holders]))
+            wanted = self._sets.take(candidates)
             present = places_in(np.sort(documents[row]), wanted.values) >= 0
-            shares = wanted.where(present).lengths / wanted.lengths
-            contained = shares >= self._containment.threshold
-            yield row, items[contained], shares[contained]
+            exact = wanted.where(present).lengths / wanted.lengths
+            contained = exact >= self._containment.threshold
+            counts[row + 1] = contained.sum()
+            items += candidates[contained].tolist()
+            shares += exact[contained].tolist()
+        columns = [self._ids.take(pa.array(items, pa.int64())), pa.array(shares, pa.float64())]
+        leaks = pa.StructArray.from_arrays(columns, ["item_id", "containment"])
+        return pa.ListArray.from_arrays(counts.cumsum(dtype=np.int32), leaks)
 
 
 class _Partition:
@@ -166,44 +165,45 @@ class _Partition:
         return values.view(np.int64) & (len(self._endings) - 1)
 
 
-def _leaks(
-    texts: DataFrame, benchmark: DataFrame, containment: Containment, block_bytes: int
+def _with_leaks(
+    documents: DataFrame,
+    name: str,
+    text_column: str,
+    benchmark: DataFrame,
+    containment: Containment,
+    block_bytes: int,
 ) -> DataFrame:
-    """(id, version, item_id, containment) for every item in every one of `texts`."""
-    items = benchmark.select("item_id", F.make_valid_utf8("text").alias("text")).dropna(
-        subset="text"
-    )
+    """Add the column `name` with the leaks of all blocks.
+
+    The rows are written out between two blocks, so that a task holds one index at a time.
+    """
+    leak = StructType().add("item_id", benchmark.schema["item_id"].dataType)
+    leaks_type = ArrayType(leak.add("containment", "double"))
+
+    def leaks(index: ItemIndex) -> Column:
+        @F.arrow_udf(leaks_type)
+        def search(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([index.search(part) for part in slices(texts)])
+
+        return search(F.make_valid_utf8(text_column))
+
+    indexes = _indexed_blocks(benchmark, containment, block_bytes)
+    searched = documents.withColumn(name, leaks(next(indexes)))
+    for index in indexes:
+        searched = materialize(searched).withColumn(name, F.concat(name, leaks(index)))
+    return searched
+
+
+def _indexed_blocks(
+    benchmark: DataFrame, containment: Containment, block_bytes: int
+) -> Iterator[ItemIndex]:
+    """The index of one block of distinct items after the other; an empty one if there are none."""
+    items = benchmark.select("item_id", F.make_valid_utf8("text").alias("text"))
     weight = F.octet_length("text") + _ITEM_BYTES
     with staging() as stage:
-        laid_out = running_totals(items.distinct(), ["text", "item_id"], {"end": weight}, stage=stage)
+        distinct = items.dropna(subset="text").distinct()
+        laid_out = running_totals(distinct, ["text", "item_id"], {"end": weight}, stage=stage)
         blocks = stage(laid_out.withColumn("block", F.floor((F.col("end") - weight) / block_bytes)))
-        numbers = [row.block for row in blocks.select("block").distinct().collect()]
-        searches = [
-            _search(texts, blocks.where(F.col("block") == number), containment)
-            for number in numbers or [0]
-        ]
-    return reduce(DataFrame.union, searches)
-
-
-def _search(texts: DataFrame, block: DataFrame, containment: Containment) -> DataFrame:
-    items = block.select("item_id", "text").toArrow()
-    shared = texts.sparkSession.sparkContext.broadcast(
-        cloudpickle.dumps((items["item_id"], ItemIndex(items["text"].combine_chunks(), containment)))
-    )
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, index = cloudpickle.loads(shared.value)
-        for batch in batches:
-            first = 0
-            for part in slices(batch["text"]):
-                if found := list(index.search(part)):
-                    rows, items, shares = zip(*found, strict=True)
-                    repeated = first + np.repeat(rows, [len(some) for some in items])
-                    keys = batch.select(["id", "version"]).take(repeated)
-                    yield keys.append_column(
-                        "item_id", item_ids.take(np.concatenate(items)).combine_chunks()
-                    ).append_column("containment", pa.array(np.concatenate(shares)))
-                first += len(part)
-
-    schema = texts.drop("text").schema.add(block.schema["item_id"]).add("containment", "double")
-    return texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(search, schema)
+        for (number,) in blocks.select("block").distinct().collect() or [(0,)]:
+            block = blocks.where(F.col("block") == number).select(*items.columns).toArrow()
+            yield ItemIndex(*(column.combine_chunks() for column in block.columns), containment)
