@@ -106,8 +106,7 @@ class ItemIndex:
         self._partitions = []
         for power in range(int(sizes.max(initial=0)).bit_length()):
             if len(items := np.flatnonzero(sizes >> power == 1)):
-                functions = containment.hash_functions(1 << power)
-                self._partitions.append(_Partition(self._sets, items, 1 << power, functions))
+                self._partitions.append(_Partition(self._sets, items, 1 << power, containment))
 
     def search(self, texts: pa.Array) -> pa.Array:
         """For every text, the (item_id, containment) of the items that it contains."""
@@ -132,8 +131,9 @@ class ItemIndex:
 class _Partition:
     """The MinHash values of the items with at least `window` and under twice as many shingles."""
 
-    def __init__(self, sets: Ragged, items: np.ndarray, window: int, functions: int):
-        self._window = window
+    def __init__(self, sets: Ragged, items: np.ndarray, window: int, containment: Containment):
+        self._window, self._threshold = window, containment.threshold
+        functions = containment.hash_functions(window)
         # Shingle hashes are evenly spread, so an odd multiplier puts them in a new random order.
         self._multipliers = np.random.default_rng(window).bit_generator.random_raw(functions) | 1
         own = sets.take(items)
@@ -146,8 +146,12 @@ class _Partition:
         self._endings[self._ending(self._values)] = True
 
     def collisions(self, documents: Ragged) -> Ragged:
-        """For every document, the rows of `holders` whose value one of its windows has too."""
-        counts = -(-documents.lengths // self._window)
+        """For every document, the rows of `holders` whose value one of its windows has too.
+
+        A document that is too short to contain the partition's smallest item gets no window.
+        """
+        in_windows = documents.lengths / self._window
+        counts = np.where(in_windows >= self._threshold, np.ceil(in_windows), 0).astype(np.int64)
         owner = np.repeat(np.arange(len(documents)), counts)
         starts = documents.bounds[owner] + self._window * ranges(0, counts)
         places = starts + np.arange(self._window)[:, None]
@@ -201,8 +205,8 @@ def _indexed_blocks(
     items = benchmark.select("item_id", F.make_valid_utf8("text").alias("text"))
     weight = F.octet_length("text") + _ITEM_BYTES
     with staging() as stage:
-        distinct = items.dropna(subset="text").distinct()
-        laid_out = running_totals(distinct, ["text", "item_id"], {"end": weight}, stage=stage)
+        distinct = items.dropna(subset="text").distinct().withColumn("hash", F.xxhash64("text"))
+        laid_out = running_totals(distinct, ["hash", "item_id"], {"end": weight}, stage=stage)
         blocks = stage(laid_out.withColumn("block", F.floor((F.col("end") - weight) / block_bytes)))
         for (number,) in blocks.select("block").distinct().collect() or [(0,)]:
             block = blocks.where(F.col("block") == number).select(*items.columns).toArrow()

@@ -46,6 +46,7 @@ def test_leaks_equal_brute_force_in_one_block_or_many(spark, block_bytes):
 def test_odd_rows(spark):
     item = "What is the capital of the moon?"
     items = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "?!"), (5, "Yes")]
+    items.append((6, sentence("long", 200_000)))
     leaky = "Quiz: “WHAT is the\ncapital, of the Moon”. Yes."
     rows = [(1, leaky), (1, leaky), (None, leaky), (None, "clean"), (2, None), (3, ""), (4, "yes!")]
     table, benchmark = documents(spark, rows), documents(spark, items, BENCHMARK)
