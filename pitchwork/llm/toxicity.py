@@ -1,10 +1,10 @@
 """A toxicity classifier that is kept from blaming the mere mention of a group.
 
-A sentence's logit is a bias plus the weights of its distinct words and their stems, and a document
-is as toxic as its worst sentence, so length neither dilutes an insult nor adds up to one. Training
-pairs each labelled sentence that names a group with a copy that names another, and penalises the
-gap between their logits (Garg et al., "Counterfactual Fairness in Text Classification through
-Robustness", 2019).
+A sentence weighs as much as its distinct words and their stems. A document's logit is a bias plus
+the weights of its three worst sentences, so length neither dilutes an insult nor adds up to one.
+Training pairs each labelled sentence that names a group with a copy that names another, and
+penalises the gap between their logits (Garg et al., "Counterfactual Fairness in Text
+Classification through Robustness", 2019).
 """
 
 from __future__ import annotations
@@ -36,6 +36,9 @@ IDENTITY_TERMS = (
 # A word also counts by its first so many bytes, which its inflections and compounds share.
 STEM_BYTES = (5, 7)
 
+# How much a document's worst sentence counts, its second worst, and so on.
+SENTENCE_SHARES = (1.0, 0.5, 0.25)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -48,8 +51,7 @@ class ToxicityModel:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For every text, the probability that it is toxic."""
         parts = (_Occurrences(part, self.features) for part in slices(texts))
-        worst = [part.highest(part.sums(self.weights)) for part in parts]
-        return sigmoid(self.bias + np.concatenate(worst))
+        return sigmoid(self.bias + np.concatenate([part.weigh(self.weights)[0] for part in parts]))
 
 
 def train_toxicity_model(
@@ -82,11 +84,10 @@ def train_toxicity_model(
     weights, bias = np.zeros(len(features)), np.array([examples.prior_logit])
     optimiser = Adam({"weights": weights, "bias": bias}, rate=0.5, steps=steps)
     for _ in range(steps):
-        sums = labelled.sums(weights)
-        worst = labelled.highest(sums)
-        errors = examples.weights * (sigmoid(bias + worst) - examples.labels)
+        totals, parts = labelled.weigh(weights)
+        errors = examples.weights * (sigmoid(bias + totals) - examples.labels)
         penalties = pairing * swaps.gradient(weights) + sparsity / len(errors)
-        by_weight = labelled.blame(errors, sums, worst) + penalties
+        by_weight = labelled.blame(errors, parts) + penalties
         optimiser.step({"weights": by_weight, "bias": errors.sum(keepdims=True)})
         np.maximum(weights, 0, out=weights)
     return ToxicityModel(features[weights > 0], weights[weights > 0], float(bias[0]))
@@ -147,25 +148,28 @@ class _Occurrences:
         self._text_count = len(texts)
         self._text = np.repeat(np.arange(len(texts)), np.concatenate(per_text))
 
-    def sums(self, weights: np.ndarray) -> np.ndarray:
-        """For every sentence, the sum of its features' weights."""
-        return np.bincount(self.sentence, weights[self.feature], len(self._text))
-
-    def highest(self, sums: np.ndarray) -> np.ndarray:
-        """For every text, the highest of its sentences' `sums`; 0 without sentences."""
-        highest = np.zeros(self._text_count)
-        np.maximum.at(highest, self._text, sums)
-        return highest
-
-    def blame(self, errors: np.ndarray, sums: np.ndarray, highest: np.ndarray) -> np.ndarray:
-        """The texts' `errors` passed on to the features.
+    def weigh(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every text's weight by its worst sentences, and every sentence's part in its text's.
 
-        A label does not say which sentence earned it, so a text's sentences share its error by
-        the softmax of their logits.
+        A label does not say which sentences earned it, so the parts are softened by a softmax:
+        sentences that are nearly as bad as the worst take some of the blame.
         """
-        shares = np.exp(sums - highest[self._text])
-        shares *= errors[self._text] / np.bincount(self._text, shares)[self._text]
-        return np.bincount(self.feature, shares[self.sentence], self.feature_count)
+        sums = np.bincount(self.sentence, weights[self.feature], len(self._text)).astype(float)
+        totals, parts = np.zeros(self._text_count), np.zeros(len(sums))
+        for share in SENTENCE_SHARES:
+            highest = np.zeros(self._text_count)
+            np.maximum.at(highest, self._text, sums)
+            nearness = np.exp(sums - highest[self._text])
+            totals += share * highest
+            parts += share * nearness / np.maximum(np.bincount(self._text, nearness), 1)[self._text]
+            worst = np.flatnonzero(sums == highest[self._text])
+            sums[worst[np.diff(self._text[worst], prepend=-1) > 0]] = -np.inf
+        return totals, parts
+
+    def blame(self, errors: np.ndarray, parts: np.ndarray) -> np.ndarray:
+        """The texts' `errors`, passed on to the features by their sentences' `parts`."""
+        by_sentence = errors[self._text] * parts
+        return np.bincount(self.feature, by_sentence[self.sentence], self.feature_count)
 
 
 class _Swaps:
