@@ -23,11 +23,12 @@ _REST_OF_TAG = r"(?=\\*+/?(?:turn|role)>)"
 def format_conversations(
     messages: DataFrame, *, branches: int | None = 1, loss_roles: Sequence[str] = ("assistant",)
 ) -> DataFrame:
-    """One conversation for each of the `best_paths` through `messages`, which see for odd rows.
+    """One conversation for each of the `best_paths` through `messages`.
 
     The result has `tree_id`, `branch`, `path_score`, `formatted` and `loss_spans`. The spans are
     the (start, end) of the escaped texts of `loss_roles` in `formatted`, in code points from 0
-    with the end excluded. A null role or text is empty.
+    with the end excluded. A null role or text is empty; ties, repeated ids and cycles are settled
+    as `best_paths` says. A tree may have any size, but each chosen path becomes one row.
     """
     role, text = (escape(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
     path = ["tree_id", "branch"]

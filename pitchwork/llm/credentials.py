@@ -19,6 +19,7 @@ from pitchwork.llm.steps import attach, fresh_name, identified_texts, text_key
 from pitchwork.sources.scratch import materialize
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
+REDACTED = "[REDACTED]"
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,7 @@ def scan_credentials(
 def redact_credentials(
     documents: DataFrame,
     *,
-    replacement: str = "[REDACTED]",
+    replacement: str = REDACTED,
     reach: int = 200,
     id_column: str = "doc_id",
     text_column: str = "text",
