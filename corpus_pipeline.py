@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchwork.llm.credentials import redact_credentials
+from pitchwork.llm.credentials import REDACTED, redact_credentials
 from pitchwork.llm.decontamination import drop_contaminated
 from pitchwork.llm.jaccard_join import Similarity, drop_near_duplicates
 from pitchwork.llm.jobs import BUDGET_SHARE, MAX_EPOCHS, WEIGHT_CYCLE, quality_model, read_table
@@ -34,8 +34,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out credentials and count `n_chars` anew. Every document stays."""
-    return redact_credentials(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Blank out credentials and count those texts' `n_chars` anew. Every document stays."""
+    n_chars = F.when(F.col("text").contains(REDACTED), F.length("text")).otherwise(F.col("n_chars"))
+    return redact_credentials(docs).withColumn("n_chars", n_chars)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
