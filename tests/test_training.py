@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchwork.errors import MissingInputError, ValidationError
-from pitchwork.jobs import forecasts, stages, stored
+from pitchwork.jobs import forecasts, linking, stages, stored
 from pitchwork.models import datasets, encoding
 from pitchwork.models.forest import PointsModel
 from pitchwork.models.profiles import BASE, PREDICTION, TARGET
 from pitchwork.sources.warehouse import Warehouse
 from pitchwork.streaming.predictions import stream_points_predictions
-from tests.support import frame, records
+from tests.support import assert_same_rows, frame, records
 
 # Only some of the base profile's features, as after a scrape that lacked the others.
 FEATURES = (
@@ -131,6 +131,15 @@ def test_new_data_is_ranked_by_the_model_in_another_folder(spark, model, warehou
     assert not stages.model_table(out, "base").exists()
 
 
+def test_players_without_a_season_row_are_reported(spark, model, warehouse, samples):
+    out, data_dir = Warehouse(spark), str(samples / "sf0.001")
+    linking.forecast_value_ranking(spark, data_dir, out.folder.path, warehouse.folder.path)
+    links = records(linking.directory_stats_link(spark, data_dir))
+    unlinked = [(row.player_id, "no season row") for row in links if row.stat_id is None]
+    assert unlinked
+    assert_same_rows(out.table("reports/unlinked_players").read()["player_id", "problem"], unlinked)
+
+
 def test_validation_names_what_is_wrong(dataset):
     whole = datasets.complete(dataset, BASE)
     with pytest.raises(ValidationError, match="the test set .* has no usable row"):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchwork.errors import MissingInputError, PitchworkError, WriteError
-from pitchwork.jobs.stored import stored_leftovers
+from pitchwork.jobs.stored import stored_compaction, stored_leftovers
 from pitchwork.operators.merging import claim
 from pitchwork.sources.raw import RawTables
 from pitchwork.sources.scratch import scratch_folder
@@ -103,7 +103,7 @@ def test_replayed_batch_is_appended_once(spark, reopen):
     assert_same_rows(reopen().read(), [(*ROWS[0], 0), (*ROWS[1], 1)])
 
 
-def test_changes_replace_their_keys_until_they_are_compacted(spark, reopen):
+def test_changes_replace_their_keys_until_they_are_compacted(spark, reopen, tmp_path):
     def put(rows, removed=()):
         gone = frame(spark, "season string", [(season,) for season in removed])
         reopen().put_changes(frame(spark, SCHEMA, rows), ["season"], gone)
@@ -116,7 +116,7 @@ def test_changes_replace_their_keys_until_they_are_compacted(spark, reopen):
     assert reopen().notes["rows_written"] == 1 and not reopen().leftovers()
     with pytest.raises(WriteError, match="compact it"):
         reopen().append(frame(spark, SCHEMA, ROWS))
-    reopen().compact()
+    stored_compaction(spark, str(tmp_path), "t")
     assert_same_rows(reopen().read(), expected)
     assert len(reopen().leftovers()) >= 3
 
