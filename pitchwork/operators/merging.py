@@ -1,7 +1,6 @@
 """Folding new rows into a stored table, in batch loads or from a stream.
 
-A merge writes only the keys that it touches, so it costs what the delivery costs, however large
-the table has grown.
+A merge writes only the keys that it touches, however large the table has grown.
 """
 
 from __future__ import annotations
@@ -66,13 +65,13 @@ def upsert(
 def claim(deliveries: DataFrame, ledger: StoredTable, table: StoredTable) -> DataFrame:
     """The distinct `deliveries` that are new to `table`, whose next write must take them in.
 
-    They are filed in `ledger` under the table's present version, and count as taken in only once
+    They are filed in `ledger` under the table's present revision, and count as taken in only once
     that write has made it a past one. The ledger holds nothing but keys and is never rewritten.
     """
     new = deliveries.distinct()
     if table.exists():
-        new = without(new, ledger.read(range(table.version)), new.columns)
-    return ledger.put_batch(new, table.version)
+        new = without(new, ledger.read(range(table.revision)), new.columns)
+    return ledger.put_batch(new, table.revision)
 
 
 def loads_by_time(rows: DataFrame, time: str, count: int) -> Iterator[DataFrame]:
@@ -88,10 +87,8 @@ def loads_by_time(rows: DataFrame, time: str, count: int) -> Iterator[DataFrame]
 def _matching(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The `stored` rows whose key is in `wanted`.
 
-    Files are sorted by key, so the range of its first column lets the scan skip most of them.
-    Times are left to the join, since Python cannot hold all that Spark can.
+    Files are sorted by key, so the range of its first column lets the scan skip parts of them.
     """
-    if wanted.schema[key[0]].dataType.typeName() in ("long", "string"):
-        lowest, highest = wanted.select(F.min(key[0]), F.max(key[0])).first()
-        stored = stored.where(F.col(key[0]).between(lowest, highest))
-    return lookup(stored, wanted.select(*key).distinct(), key, "left_semi")
+    lowest, highest = wanted.select(F.min(key[0]), F.max(key[0])).first()
+    near = stored.where(F.col(key[0]).between(lowest, highest))
+    return lookup(near, wanted.select(*key).distinct(), key, "left_semi")

@@ -44,6 +44,7 @@ class _Manifest:
     notes: dict[str, Any]
     key: Sequence[str] = ()
     changes: Sequence[str] = ()
+    compactions: int = 0
 
     def loads(self) -> set[str]:
         """The top folders of the writes that make up the table."""
@@ -72,6 +73,11 @@ class StoredTable:
         """Whether a write has ever been completed."""
         return self.version > 0
 
+    @property
+    def revision(self) -> int:
+        """The number of writes that brought rows, which is all but the compactions."""
+        return self.version - (self._manifest.compactions if self._manifest else 0)
+
     @property
     def notes(self) -> dict[str, Any]:
         """The counts and settings recorded with the last write."""
@@ -177,7 +183,7 @@ class StoredTable:
         stored = self._current()
         if not stored.changes:
             return self.read()
-        return self.replace(self.read(), order_by=stored.key, allow_empty=True)
+        return self._publish(self._write(self.read(), (), stored.key), kept=[], compacts=True)
 
     def _with_changes(self, rows: DataFrame, manifest: _Manifest) -> DataFrame:
         schema = StructType([*rows.schema]).add(_REMOVED, "boolean").add(_CHANGE_NO, "integer")
@@ -261,8 +267,9 @@ class StoredTable:
         slim = self._scan(load, load.folders).drop(*empty.split(","))
         return replace(load, folders=self._write(slim, load.partition_by, order_by).folders)
 
-    def _publish(self, load: _Manifest, kept: Sequence[str]) -> DataFrame:
-        manifest = replace(load, folders=[*kept, *load.folders])
+    def _publish(self, load: _Manifest, kept: Sequence[str], compacts: bool = False) -> DataFrame:
+        compactions = self.version - self.revision + compacts
+        manifest = replace(load, folders=[*kept, *load.folders], compactions=compactions)
         try:
             file = self._manifests / f"{self.version + 1:012d}.json"
             file.create_text(json.dumps(asdict(manifest)))

@@ -139,6 +139,10 @@ def test_deliveries_stay_new_until_their_table_is_written(spark, tmp_path):
     assert_same_rows(claimed(2, 3, 4), [(3,), (4,)])
     assert_same_rows(table.append(claimed(2, 3)), [(3,)])
     assert_same_rows(claimed(1, 3, 4), [(4,)])
+    table.put_changes(claimed(4), ["id"])
+    claimed(5)
+    table.compact()
+    assert_same_rows(claimed(4, 5), [(5,)])
 
 
 def test_second_writer_is_refused(spark, reopen):
