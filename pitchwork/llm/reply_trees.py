@@ -39,15 +39,13 @@ def best_paths(messages: DataFrame, *, branches: int | None = 1) -> DataFrame:
         ranking = Window.partitionBy("node.tree").orderBy(
             F.desc_nulls_last("path_score"), F.desc("depth"), "node.message"
         )
-        paths = (
+        chosen = stage(
             leaves.withColumn("path_score", F.try_divide("score_sum", "scored"))
             .withColumn("branch", F.row_number().over(ranking))
             .where(F.lit(True) if branches is None else F.col("branch") <= branches)
             .select("node", "branch", "path_score", F.col("depth").alias("turn"))
         )
-        for number, level in enumerate(levels[:-1]):
-            paths = _with_ancestors(paths, level, 2**number)
-        paths = materialize(paths)
+        paths = materialize(_whole_paths(chosen, levels))
     return paths.join(nodes, "node").select(
         F.col("node.tree").alias("tree_id"),
         "branch",
@@ -129,9 +127,21 @@ def _settled(levels: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, levels).where(F.col("up").isNull())
 
 
-def _with_ancestors(paths: DataFrame, level: DataFrame, distance: int) -> DataFrame:
-    """Add to the last `distance` messages of every path the `distance` messages before them."""
-    own = F.struct("node", "turn")
-    ancestor = F.struct(F.col("up").alias("node"), (F.col("turn") - distance).alias("turn"))
-    both = F.when(F.col("turn") > distance, F.array(own, ancestor)).otherwise(F.array(own))
-    return paths.join(level, "node", "left").select("branch", "path_score", F.inline(both))
+def _whole_paths(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """The chosen `leaves` and all their ancestors, each with its `turn`.
+
+    From the longest jump down, every listed message adds its ancestor that far above. A path joins
+    in at the first jump that fits into it, so one deep tree makes no work for the others.
+    """
+    turn, listed = F.col("turn"), leaves.limit(0)
+    for number, level in reversed(list(enumerate(levels[:-1]))):
+        jump = 2**number
+        own = F.struct("node", "turn")
+        ancestor = F.struct(F.col("up").alias("node"), (turn - jump).alias("turn"))
+        both = F.when(turn > jump, F.array(own, ancestor)).otherwise(F.array(own))
+        listed = (
+            listed.unionByName(leaves.where(turn.between(jump + 1, 2 * jump)))
+            .join(level, "node", "left")
+            .select("branch", "path_score", F.inline(both))
+        )
+    return listed.unionByName(leaves.where(turn == 1))
