@@ -113,11 +113,13 @@ def _ancestor_levels(nodes: DataFrame, stage: Stage) -> list[DataFrame]:
     levels, before = [level], None
     # Once a join settles nobody, all that are left hang on cycles.
     while (left := (climbing := level.where(F.col("up").isNotNull())).count()) not in (0, before):
-        known = _settled(levels).union(climbing)
+        sizes = climbing.groupBy("up").count()
+        wanted = sizes.select(F.col("up").alias("node"))
+        known = _settled(levels).union(climbing).join(wanted, "node")
         above = known.select(F.col("node").alias("up"), F.struct("up", *_SUMS).alias("above"))
         sums = (F.col(name) + F.coalesce(f"above.{name}", F.lit(0)) for name in _SUMS)
-        joined = salted_lookup(climbing, above, ["up"]).select("node", "above.up", *sums)
-        level, before = stage(joined.toDF(*level.columns)), left
+        joined = salted_lookup(climbing, above, ["up"], sizes=sizes)
+        level, before = stage(joined.select("node", "above.up", *sums).toDF(*level.columns)), left
         levels.append(level)
     return levels
 
