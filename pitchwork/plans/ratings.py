@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchwork.functions.football import RESULTS
-from pitchwork.operators.joins import lookup
+from pitchwork.operators.joins import lookup, salted_lookup
 from pitchwork.plans.fixtures import OTHER_SIDE
 from pitchwork.plans.meetings import from_both_sides
-from pitchwork.sources.scratch import materialize, scratch_folder
+from pitchwork.sources.scratch import cached, materialize, scratch_folder
 
 FITTING_PASSES = 20
 
@@ -24,16 +24,22 @@ ELO_STEP = 32
 ELO_SCALE = 400
 
 _PASSES_PER_CUT = 2
+_LAYOUT = ["opponent", "part"]
 _ELO_COLUMNS = (
     "team string, month_start date, meetings bigint, rating_before double, rating_after double"
 )
 
 
-def attack_and_defence(meetings: DataFrame, passes: int = FITTING_PASSES) -> DataFrame:
+def attack_and_defence(
+    meetings: DataFrame, passes: int = FITTING_PASSES, part_pairs: int = 10_000
+) -> DataFrame:
     """Each club's attack and defence, such that goals ≈ mean goals × attack × other defence.
 
     The two are fitted in turn, starting from defences of 1. Every club is credited with one
     average meeting, which keeps the ratings positive and those of rarely seen clubs near 1.
+
+    The pairs are laid out by opponent once, so a pass moves only ratings and their partial sums.
+    An opponent with more than `part_pairs` pairs is dealt over as many parts as that takes.
     """
     scored = (F.col("goals_for") >= 0) & (F.col("goals_against") >= 0)
     pairs = materialize(
@@ -48,27 +54,38 @@ def attack_and_defence(meetings: DataFrame, passes: int = FITTING_PASSES) -> Dat
     totals = pairs.groupBy("team").agg(
         *(F.sum(name).alias(name) for name in ("meetings", "scored", "conceded"))
     )
-    mean_goals = _mean_goals(pairs)
-    if not mean_goals:
-        return totals.withColumns({"attack": F.lit(1.0), "defence": F.lit(1.0)}).limit(0)
+    # Every pair is there from both sides, so a club is the opponent in as many as it is the team.
+    parts = F.ceil(F.count("*") / part_pairs).alias("parts")
+    clubs = pairs.groupBy("team").agg(parts)
+    laid_out = (
+        salted_lookup(pairs, clubs.withColumnRenamed("team", "opponent"), ["opponent"])
+        .select(*pairs.columns, F.pmod(F.xxhash64("team"), F.col("parts")).alias("part"))
+        .repartition(*_LAYOUT)
+        .sortWithinPartitions(*_LAYOUT)
+    )
 
     def fit(goals: str, others: DataFrame) -> DataFrame:
+        part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
         faced = F.sum(F.col("meetings") * F.col("rating"))
         return (
-            lookup(pairs, others.toDF("opponent", "rating"), ["opponent"], "inner")
+            laid_out.join(others.select(F.col("team").alias("opponent"), part, "rating"), _LAYOUT)
             .groupBy("team")
-            .agg(((mean_goals + F.sum(goals)) / (mean_goals * (1 + faced))).alias("rating"))
+            .agg(parts, ((mean_goals + F.sum(goals)) / (mean_goals * (1 + faced))).alias("rating"))
         )
 
-    attack = defence = totals.select("team", F.lit(1.0).alias("rating"))
-    for done in range(passes):
-        if done and done % _PASSES_PER_CUT == 0:
-            defence = materialize(defence)
-        attack = fit("scored", defence)
-        defence = fit("conceded", attack)
-    return totals.join(attack.toDF("team", "attack"), "team").join(
-        defence.toDF("team", "defence"), "team"
-    )
+    with cached(laid_out):
+        mean_goals = _mean_goals(laid_out)
+        if not mean_goals:
+            return totals.withColumns({"attack": F.lit(1.0), "defence": F.lit(1.0)}).limit(0)
+        attack = defence = clubs.withColumn("rating", F.lit(1.0))
+        for done in range(passes):
+            if done and done % _PASSES_PER_CUT == 0:
+                defence = materialize(defence)
+            attack = fit("scored", defence)
+            defence = fit("conceded", attack)
+        for name, fitted in {"attack": attack, "defence": defence}.items():
+            totals = totals.join(fitted.select("team", F.col("rating").alias(name)), "team")
+        return materialize(totals)
 
 
 def with_goal_forecasts(fixtures: DataFrame, club_ratings: DataFrame) -> DataFrame:

@@ -12,6 +12,11 @@ from pitchwork.jobs import clubs, linking, matches, seasons
 from pitchwork.plans import identities, ratings
 from tests.support import assert_same_rows, frame, on, raw_rows, records, stated
 
+MEETINGS = (
+    "team string, opponent string, match_date date, result string, "
+    "goals_for double, goals_against double"
+)
+
 
 @pytest.fixture(scope="module")
 def meetings(duck):
@@ -78,12 +83,22 @@ def test_elo(job, result_of, meetings):
     assert_same_rows(result_of(job), expected)
 
 
+def test_ratings_do_not_depend_on_how_a_busy_club_is_split(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [
+        (team, f"Club {number}", None, None, float(number % 4), float(number % 3))
+        for number in range(30)
+        for team in ("Everywhere", f"Club {number + 1}")
+    ]
+    played = frame(session, MEETINGS, rows)
+    split, whole = (ratings.attack_and_defence(played, 2, part_pairs) for part_pairs in (4, 100))
+    assert whole.count() == 32
+    assert_same_rows(split, whole)
+
+
 def test_ratings_of_nothing(spark):
-    schema = (
-        "team string, opponent string, match_date date, result string, "
-        "goals_for double, goals_against double"
-    )
-    goalless = frame(spark, schema, [("Reds", "Blues", None, None, 0.0, 0.0)])
+    goalless = frame(spark, MEETINGS, [("Reds", "Blues", None, None, 0.0, 0.0)])
     assert ratings.attack_and_defence(goalless).isEmpty()
     assert ratings.monthly_elo(goalless).isEmpty()
 
