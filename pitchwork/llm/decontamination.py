@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from pitchwork.llm.steps import fresh_name, running_totals, staging
+from pitchwork.llm.steps import attach, fresh_name, running_totals, staging, text_key
 from pitchwork.llm.words import Ragged, as_sets, places_in, plain_words, ranges, shingles, slices
 from pitchwork.sources.scratch import materialize
 
@@ -66,17 +67,19 @@ def flag_contaminated(
     containment: Containment = Containment(),
     *,
     block_bytes: int = 16 << 20,
+    id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Add `leaks`, the (item_id, containment) of all items in the document, and `contaminated`.
 
     `benchmark` has `item_id` and `text`. It is indexed and sent to the tasks in blocks of
-    `block_bytes` (and one item), and the documents pass each block without a shuffle, so both may
-    have any size. Null and wordless texts contain nothing and are contained in nothing. Repeated
-    items count once. Documents stay as they are, but for input columns of those two names.
+    `block_bytes` (and one item), and each block costs one scan of the documents, so both may have
+    any size. Null and wordless texts contain nothing and are contained in nothing. Repeated items
+    count once. Documents stay as they are, whatever their ids, but for input columns of those two
+    names.
     """
-    found = fresh_name()
-    searched = _with_leaks(documents, found, text_column, benchmark, containment, block_bytes)
+    found, indexes = fresh_name(), _indexed_blocks(benchmark, containment, block_bytes)
+    searched = _with_leaks(documents, found, benchmark, indexes, id_column, text_column)
     results = {"leaks": F.sort_array(found), "contaminated": F.size(found) > 0}
     return searched.withColumns(results).drop(found)
 
@@ -87,11 +90,12 @@ def drop_contaminated(
     containment: Containment = Containment(),
     *,
     block_bytes: int = 16 << 20,
+    id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """The rows that `flag_contaminated` would not flag, with their columns unchanged."""
-    found = fresh_name()
-    searched = _with_leaks(documents, found, text_column, benchmark, containment, block_bytes)
+    found, indexes = fresh_name(), _indexed_blocks(benchmark, containment, block_bytes)
+    searched = _with_leaks(documents, found, benchmark, indexes, id_column, text_column)
     return searched.where(F.size(found) == 0).drop(found)
 
 
@@ -172,14 +176,15 @@ class _Partition:
 def _with_leaks(
     documents: DataFrame,
     name: str,
-    text_column: str,
     benchmark: DataFrame,
-    containment: Containment,
-    block_bytes: int,
+    indexes: Iterator[ItemIndex],
+    id_column: str,
+    text_column: str,
 ) -> DataFrame:
     """Add the column `name` with the leaks of all blocks.
 
-    The rows are written out between two blocks, so that a task holds one index at a time.
+    A task holds one index at a time. The first is searched in the scan that returns the rows. Of
+    the others only the findings are stored, so the corpus is never written out.
     """
     leak = StructType().add("item_id", benchmark.schema["item_id"].dataType)
     leaks_type = ArrayType(leak.add("containment", "double"))
@@ -191,11 +196,18 @@ def _with_leaks(
 
         return search(F.make_valid_utf8(text_column))
 
-    indexes = _indexed_blocks(benchmark, containment, block_bytes)
+    key, more = text_key(id_column, text_column), fresh_name()
+    keyed = [column.alias(part) for part, column in key.items()]
     searched = documents.withColumn(name, leaks(next(indexes)))
-    for index in indexes:
-        searched = materialize(searched).withColumn(name, F.concat(name, leaks(index)))
-    return searched
+    findings = [
+        materialize(documents.select(*keyed, F.explode(leaks(index)).alias("leak")))
+        for index in indexes
+    ]
+    if not findings:
+        return searched
+    found = reduce(DataFrame.union, findings).groupBy(*key).agg(F.collect_set("leak").alias(more))
+    both = F.concat(name, F.coalesce(more, F.array()))
+    return attach(searched, found, key).withColumn(name, both).drop(more)
 
 
 def _indexed_blocks(

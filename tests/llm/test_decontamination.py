@@ -43,14 +43,16 @@ def test_leaks_equal_brute_force_in_one_block_or_many(spark, block_bytes):
     assert_same_rows(flagged.selectExpr("doc_id", "inline(leaks)"), expected)
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("block_bytes", [16 << 20, 1])
+def test_odd_rows(spark, block_bytes):
     item = "What is the capital of the moon?"
     items = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "?!"), (5, "Yes")]
     items.append((6, sentence("long", 200_000)))
     leaky = "Quiz: “WHAT is the\ncapital, of the Moon”. Yes."
     rows = [(1, leaky), (1, leaky), (None, leaky), (None, "clean"), (2, None), (3, ""), (4, "yes!")]
     table, benchmark = documents(spark, rows), documents(spark, items, BENCHMARK)
-    flagged = flag_contaminated(table.withColumnRenamed("size", "leaks"), benchmark)
+    clashing = table.withColumnRenamed("size", "leaks")
+    flagged = flag_contaminated(clashing, benchmark, block_bytes=block_bytes)
     assert_same_rows(
         [
             (row.doc_id, row.contaminated, str([leak["item_id"] for leak in row.leaks]))
@@ -62,7 +64,7 @@ def test_odd_rows(spark):
             (4, True, "[5]"),
         ],
     )
-    kept = drop_contaminated(table, benchmark)
+    kept = drop_contaminated(table, benchmark, block_bytes=block_bytes)
     assert kept.columns == table.columns
     assert_same_rows(kept.select("doc_id", "text"), rows[3:6])
 
