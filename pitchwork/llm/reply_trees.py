@@ -2,7 +2,8 @@
 
 After k joins every message knows its ancestor 2^k replies up and the scores in between, so the
 number of joins grows with the logarithm of the depth. That scores every root-to-leaf path without
-copying it. The same ancestor tables then list the messages of the chosen paths.
+copying it. The same ancestor tables then list the messages of the chosen paths. All this works on
+ids and scores; the texts are joined once, at the end.
 """
 
 from __future__ import annotations
@@ -11,9 +12,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pitchwork.llm.steps import Stage, staging
+from pitchwork.llm.steps import Stage, running_totals, staging
 from pitchwork.operators.joins import salted_lookup, without
+from pitchwork.operators.picking import last_per_key, top_per_key
 from pitchwork.sources.scratch import materialize
 
 _SUMS = ("depth", "score_sum", "scored")
@@ -31,22 +34,13 @@ def best_paths(messages: DataFrame, *, branches: int | None = 1) -> DataFrame:
     path; messages in or below a cycle are on none. A null tree or message id is a value like any
     other, and a message id repeated in a tree counts once, with its highest score.
     """
-    nodes = materialize(_nodes(messages))
     with staging() as stage:
+        nodes = stage(_nodes(messages))
         levels = _ancestor_levels(nodes, stage)
         parents = nodes.select(F.col("up").alias("node"))
         leaves = without(_settled(levels), parents, ["node"])
-        ranking = Window.partitionBy("node.tree").orderBy(
-            F.desc_nulls_last("path_score"), F.desc("depth"), "node.message"
-        )
-        chosen = stage(
-            leaves.withColumn("path_score", F.try_divide("score_sum", "scored"))
-            .withColumn("branch", F.row_number().over(ranking))
-            .where(F.lit(True) if branches is None else F.col("branch") <= branches)
-            .select("node", "branch", "path_score", F.col("depth").alias("turn"))
-        )
-        paths = materialize(_whole_paths(chosen, levels))
-    return paths.join(nodes, "node").select(
+        paths = materialize(_whole_paths(stage(_ranked(leaves, branches, stage)), levels))
+    return paths.join(_nodes(messages, "role", "text"), "node").select(
         F.col("node.tree").alias("tree_id"),
         "branch",
         "path_score",
@@ -78,24 +72,37 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
     )
 
 
-def _nodes(messages: DataFrame) -> DataFrame:
-    """(node, up, score, role, text) once per message; `node` and `up` are (tree, message)."""
-    id_type = messages.schema["message_id"].dataType
-    score = F.col("score").cast("double")
-    finite = F.when(F.abs(score) < float("inf"), score).alias("score")
-    tree = F.col("tree_id").alias("tree")
-    parent = F.col("best.parent_id").try_cast(id_type)
-    return (
-        messages.groupBy("tree_id", "message_id")
-        .agg(F.max(F.struct(finite, "parent_id", "role", "text")).alias("best"))
-        .select(
-            F.struct(tree, F.col("message_id").alias("message")).alias("node"),
-            F.when(parent.isNotNull(), F.struct(tree, parent.alias("message"))).alias("up"),
-            "best.score",
-            "best.role",
-            "best.text",
-        )
+def _nodes(messages: DataFrame, *content: str) -> DataFrame:
+    """(node, up, score, *content) once per message; `node` and `up` are (tree, message)."""
+    tree_type, id_type = (messages.schema[name].dataType for name in ("tree_id", "message_id"))
+    node_type = StructType().add("tree", tree_type).add("message", id_type)
+    score, parent = F.col("score").cast("double"), F.col("parent_id").try_cast(id_type)
+    rows = messages.select(
+        F.struct("tree_id", "message_id").cast(node_type).alias("node"),
+        F.when(parent.isNotNull(), F.struct("tree_id", parent).cast(node_type)).alias("up"),
+        F.when(F.abs(score) < float("inf"), score).alias("score"),
+        *content,
+    )
+    return last_per_key(rows, ["node"], ["score", "up", *content])
+
+
+def _ranked(leaves: DataFrame, branches: int | None, stage: Stage) -> DataFrame:
+    """(node, branch, path_score, turn) for the leaves of each tree's best `branches`.
+
+    A large tree's leaves never meet in one task: the losers are dropped before the shuffle, and
+    where all are wanted they are numbered across sorted ranges.
+    """
+    score = F.col("path_score")
+    order = F.struct(score.isNull(), -score, -F.col("depth"), "node.message")
+    scored = leaves.withColumn("path_score", F.try_divide("score_sum", "scored")).withColumns(
+        {"tree": F.col("node.tree"), "order": order}
     )
+    if branches is None:
+        ranked = running_totals(scored, ["order"], {"branch": F.lit(1)}, ["tree"], stage)
+    else:
+        ranked = top_per_key(scored, ["tree"], ["order"], branches, "branch")
+    branch = F.col("branch").cast("bigint")
+    return ranked.select("node", branch, "path_score", F.col("depth").alias("turn"))
 
 
 def _ancestor_levels(nodes: DataFrame, stage: Stage) -> list[DataFrame]:

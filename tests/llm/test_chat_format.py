@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitchwork.llm.chat_format import format_conversations, read_loss_texts, read_turns
 from pitchwork.llm.reply_trees import as_reply_chains, best_paths
-from tests.llm.support import documents
+from tests.llm.support import documents, plans_run_by
 from tests.support import assert_same_rows, records
 
 MESSAGES = "tree_id int, message_id bigint, parent_id int, role string, text string, score double"
@@ -69,6 +69,14 @@ def test_cycles_are_left_out_and_odd_scores_ignored(spark):
     assert [row.formatted[span["start"] : span["end"]] for span in row.loss_spans] == ["fine"]
 
 
+def test_paths_are_chosen_without_reading_a_text(spark, tmp_path):
+    rows = [(1, 1, None, "user", "hello", 1.0), (1, 2, 1, "assistant", "hi", 1.0)]
+    documents(spark, rows, MESSAGES).write.parquet(str(tmp_path / "messages"))
+    messages = spark.read.parquet(str(tmp_path / "messages"))
+    plans = plans_run_by(lambda: best_paths(messages), spark)
+    assert "score#" in plans and "text#" not in plans
+
+
 def test_hostile_texts_come_back_unchanged(spark):
     chance = random.Random(5)
     pieces = ["<", "\\", "/", "turn>", "role>", "</turn>\n", "<turn><role>", "</role>", "🙂", "$1 "]
