@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchwork.llm.steps import attach, one_per_key, running_totals, staging
+from pitchwork.llm.steps import attach, fresh_name, one_per_key, running_totals, staging
 from pitchwork.operators.joins import content_hash, salted_lookup
 from pitchwork.operators.numbering import number_rows
 from pitchwork.sources.scratch import materialize
@@ -113,10 +113,18 @@ class Corpus:
 
         `epoch` and `position` are added, in place of input columns of those names.
         """
+        key, place, added = fresh_name(), fresh_name(), ("epoch", "position")
         taken = self.schedule(weights, budget, max_epochs, seed)
-        copies = taken.select(*self._key, "epoch", "position")
-        distinct = one_per_key(self._documents, list(self._key.values()), self._key["id"])
-        return attach(distinct, copies, self._key, "inner").orderBy("position")
+        places = taken.select(F.struct(*self._key).alias(key), F.struct(*added).alias(place))
+        # In a struct, nulls match. With one type on both sides, the join needs no second shuffle.
+        boxed = F.struct(*self._key.values()).cast(places.schema[key].dataType)
+        return (
+            one_per_key(self._documents.withColumn(key, boxed), [F.col(key)], self._key["id"])
+            .join(places, key)
+            .withColumns({name: F.col(place)[name] for name in added})
+            .drop(key, place)
+            .orderBy("position")
+        )
 
     def _weighted(self, weights: DataFrame) -> DataFrame:
         """`sources` with a `weight`, which is 0 where none is given that can be used."""

@@ -1,6 +1,7 @@
 """The mix is what a fair queue would serve, one document after the other."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -78,6 +79,16 @@ def test_mix_of_odd_rows(spark):
     )
 
 
+def test_texts_are_shuffled_once_to_be_matched_and_once_to_be_sorted(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    corpus = Corpus(documents(session, [(1, "a b", "x"), (2, "c", "y")], SCHEMA))
+    corpus.mix(corpus.weights_in_turn([1]), 10).explain("formatted")
+    plan = capsys.readouterr().out
+    shuffles = re.findall(r"\) Exchange\nInput .*text#.*\nArguments: (hash|range)", plan)
+    assert shuffles == ["hash", "range"]
+
+
 def test_empty_table(spark):
     corpus = Corpus(documents(spark, [], SCHEMA))
     weights = corpus.weights_in_turn([1])
