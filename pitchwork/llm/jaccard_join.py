@@ -23,7 +23,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchwork.llm.links import Pairs, deal_into_tiles, distinct_items, tally_tiles, with_classes
+from pitchwork.llm.links import (
+    Pairs,
+    deal_into_tiles,
+    distinct_items,
+    spanning_tallies,
+    tally_tiles,
+    with_classes,
+)
 from pitchwork.llm.prefix_tree import similar_sets
 from pitchwork.llm.steps import Stage, among, identified_texts, one_per_key, staging
 from pitchwork.llm.words import Ragged, as_sets, shingles, slices, spaced_words
@@ -71,6 +78,7 @@ def jaccard_classes(
     documents: DataFrame,
     similarity: Similarity = Similarity(),
     *,
+    count_links: bool = True,
     tile_shingles: int = 1 << 18,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -81,6 +89,9 @@ def jaccard_classes(
     No link is missed; `tile_shingles` only bounds what one task holds. A null, empty or blank
     text has no shingles and links with nothing. Rows without an id are left out, and an id that
     is repeated counts once, with the text of the highest hash. Other columns are ignored.
+
+    Counting the links among n texts that are all alike takes n² comparisons. Without
+    `count_links` there is no `n_links`, and the same components cost work in proportion to n.
     """
     texts = identified_texts(documents, id_column, text_column).where(F.col("id").isNotNull())
     with staging() as keep:
@@ -91,15 +102,21 @@ def jaccard_classes(
             hopeful = keep(_not_proven_alone(members, sketches, similarity))
         with staging() as stage:
             ordered = keep(_ordered_sets(texts, hopeful, similarity, stage))
-        routes = keep(_routes(ordered, keep))
-        tiled = deal_into_tiles(routes, ["leader"], F.col("weight"), tile_shingles)
+        blocks = keep(_routes(ordered, keep)), ["leader"], F.col("weight"), tile_shingles
         find_pairs = partial(_pairs_in_tile, threshold=similarity.ratio)
-        tallies = keep(tally_tiles(tiled.join(ordered, "id"), find_pairs))
+
+        def tally(tiled: DataFrame) -> DataFrame:
+            return tally_tiles(tiled.join(ordered, "id"), find_pairs)
+
+        if count_links:
+            tallies = keep(tally(deal_into_tiles(*blocks)))
+        else:
+            tallies = spanning_tallies(*blocks, tally, keep)
         return materialize(
             with_classes(members, tallies).select(
                 F.col("id").alias(id_column),
                 F.col("size").alias("n_shingles"),
-                "n_links",
+                *(["n_links"] if count_links else []),
                 "component_id",
             )
         )
@@ -116,7 +133,9 @@ def drop_near_duplicates(
 
     Documents without words and rows without an id link with nothing, so they all stay.
     """
-    classes = jaccard_classes(documents, similarity, id_column=id_column, text_column=text_column)
+    classes = jaccard_classes(
+        documents, similarity, count_links=False, id_column=id_column, text_column=text_column
+    )
     own_id = F.col(id_column)
     copies = classes.where(own_id != F.col("component_id")).select(id_column)
     named = one_per_key(

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchwork.llm.steps import Stage
 from pitchwork.operators.components import lowest_connected
 from pitchwork.operators.joins import salted_lookup
 
@@ -23,6 +24,9 @@ Pairs = tuple[np.ndarray, np.ndarray]
 # those between the two parts, or those within the tile if it has one part only.
 PairFinder = Callable[[pa.Table, int], Pairs]
 
+# The parts that a part meets first when only components are wanted, counted from its own.
+_NEIGHBOURS = (-1, 0, 1)
+
 
 def distinct_items(members: DataFrame) -> DataFrame:
     """(fingerprint, id, copies) for `members` (id, fingerprint): the lowest id of equal items.
@@ -39,17 +43,34 @@ def deal_into_tiles(rows: DataFrame, block: Sequence[str], weight: Column, limit
     A block is dealt by `id` into parts that weigh about `limit` at most, and each pair of parts
     is a tile. Nearly all blocks are a single part, and their rows are not repeated.
     """
-    parts = F.least(F.count("*"), F.ceil(F.sum(weight) / limit))
-    blocks = rows.groupBy(*block).agg(F.count("*").alias("count"), parts.alias("parts"))
-    shared = blocks.where(F.col("count") > 1)
-    low, high = F.least("part", "other"), F.greatest("part", "other")
-    return (
-        salted_lookup(rows, shared.drop("count"), block, "inner", sizes=shared)
-        .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumn("tile", F.struct(*block, low.alias("low"), high.alias("high")))
-        .drop("parts", "other")
-    )
+    all_parts = F.sequence(F.lit(0), F.col("parts") - 1)
+    return _tiled(_in_parts(rows, block, weight, limit), block, all_parts)
+
+
+def spanning_tallies(
+    rows: DataFrame,
+    block: Sequence[str],
+    weight: Column,
+    limit: int,
+    tally: Callable[[DataFrame], DataFrame],
+    stage: Stage,
+) -> DataFrame:
+    """The `tally` of just enough tiles to give the components that all of them would.
+
+    Every part first meets itself and its two neighbours, which joins up a crowd of near copies in
+    linear time. Where a block has more parts, the rows outside its largest component then meet
+    all its rows. Any other pair is connected already, so only the counts of `links` fall short.
+    """
+    part, parts = F.col("part"), F.col("parts")
+    dealt = stage(_in_parts(rows, block, weight, limit))
+    around = F.array_distinct(F.array(*(F.pmod(part + step, parts) for step in _NEIGHBOURS)))
+    first = stage(tally(_tiled(dealt, block, around)))
+    crowds = dealt.where(parts > len(_NEIGHBOURS)).select(*rows.columns)
+    if crowds.isEmpty():
+        return first
+    roots = lowest_connected(first.select("id", "root")).withColumnRenamed("node", "id")
+    rooted = crowds.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    return first.union(stage(tally(_outsiders_tiles(rooted, block, weight, limit, stage))))
 
 
 def tally_tiles(tiled: DataFrame, find_pairs: PairFinder) -> DataFrame:
@@ -97,6 +118,58 @@ def with_classes(members: DataFrame, tallies: DataFrame) -> DataFrame:
     )
 
 
+def _in_parts(rows: DataFrame, block: Sequence[str], weight: Column, limit: int) -> DataFrame:
+    """The `rows` that share their block, with their `part` and the block's number of `parts`."""
+    parts = _parts_needed(F.count("*"), F.sum(weight), limit)
+    blocks = rows.groupBy(*block).agg(F.count("*").alias("count"), parts.alias("parts"))
+    shared = blocks.where(F.col("count") > 1)
+    sized = salted_lookup(rows, shared.drop("count"), block, "inner", sizes=shared)
+    return sized.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+
+
+def _parts_needed(count: Column, weight: Column, limit: int) -> Column:
+    return F.least(count, F.ceil(weight / limit))
+
+
+def _tiled(rows: DataFrame, block: Sequence[str], others: Column) -> DataFrame:
+    """The `rows` once for each of the parts in `others`, with the `tile` in which they meet it."""
+    low, high = F.least("part", "other"), F.greatest("part", "other")
+    return (
+        rows.withColumn("other", F.explode(others))
+        .withColumn("tile", F.struct(*block, low.alias("low"), high.alias("high")))
+        .drop("parts", "other")
+    )
+
+
+def _outsiders_tiles(
+    rooted: DataFrame, block: Sequence[str], weight: Column, limit: int, stage: Stage
+) -> DataFrame:
+    """Tiles for all pairs of a block but those within its largest component, going by `root`.
+
+    The other rows fill the first, `outer` parts, and the rest of the parts meet only those.
+    """
+    count, load, largest = F.col("count"), F.col("load"), F.col("largest")
+    sizes = rooted.groupBy(*block, "root").agg(
+        F.count("*").alias("count"), F.sum(weight).alias("load")
+    )
+    blocks = stage(
+        sizes.groupBy(*block)
+        .agg(
+            F.sum(count).alias("count"),
+            F.sum(load).alias("load"),
+            F.max(F.struct(load, count, "root")).alias("largest"),
+        )
+        .where(count > largest["count"])
+    )
+    outer = _parts_needed(count - largest["count"], load - largest["load"], limit)
+    inner = _parts_needed(largest["count"], largest["load"], limit)
+    inside, hashed = F.col("root") == largest["root"], F.xxhash64("id")
+    part = F.when(inside, outer + F.pmod(hashed, inner)).otherwise(F.pmod(hashed, outer))
+    others = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
+    dealt = salted_lookup(rooted, blocks, block, "inner", sizes=blocks).withColumn("part", part)
+    return _tiled(dealt, block, others).drop("root", "count", "load", "largest")
+
+
 def _first_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of `size` nodes, the lowest node that the edges (left, right) join it to."""
     roots = np.arange(size)

@@ -78,6 +78,13 @@ def test_classes_equal_brute_force_whatever_the_tile_size(spark, similarity, til
     assert_same_rows(found, by_brute_force(rows, similarity))
 
 
+def test_components_equal_brute_force_when_links_are_not_counted(spark):
+    rows = crowded_corpus()
+    found = jaccard_classes(documents(spark, rows), count_links=False, tile_shingles=1_000)
+    expected = [(key, size, root) for key, size, _, root in by_brute_force(rows, Similarity())]
+    assert_same_rows(found, expected)
+
+
 def test_threshold_is_inclusive_and_ids_may_be_text(spark):
     words = [f"w{number}" for number in range(40)]
     parts = {"a": words[:20], "b": words[:17], "c": words[20:], "d": words[20:36]}
