@@ -19,13 +19,17 @@ _BITS_PER_STEP = 10
 _SORTABLE_ROWS = 10_000
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add the column `name`: each row's position from 1 in `order`, which must have no ties.
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, ties: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Add the column `name`: each row's position from 1 in `order`, and where equal, in `ties`.
 
-    Rows are counted within sorted ranges and shifted by the sizes of the ranges before. The
-    ranges are written out first, so a retried task cannot draw their borders anew.
+    Only copies may be equal in both. Rows are counted within sorted ranges and shifted by the
+    sizes of the ranges before. The ranges are written out first, so a retried task cannot draw
+    their borders anew. The borders come from a sample of `order` alone, so `ties` may be wide.
     """
-    ranged = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order, *ties)
+    ranged = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
     range_no = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(ranged.groupBy(range_no).count().collect())
     shifts, position = [], 1

@@ -64,6 +64,15 @@ def test_rows_are_numbered_across_many_ranges(spark):
     assert numbering.number_rows(session.range(0), ["id"], "n").isEmpty()
 
 
+def test_equal_rows_are_numbered_by_their_ties(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(1000).repartition(5).withColumn("tens", F.floor(F.col("id") / 10))
+    numbered = numbering.number_rows(rows, ["tens"], "n", ties=[F.desc("id")])
+    expected = [(value, value // 10, value // 10 * 10 + 10 - value % 10) for value in range(1000)]
+    assert_same_rows(numbered, expected)
+
+
 def test_ties_share_a_rank_and_leave_a_gap(spark):
     chance = random.Random(8)
     rows = [(chance.choice("ab"), chance.randrange(4), chance.randrange(3)) for _ in range(50)]
