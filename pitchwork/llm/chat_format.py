@@ -17,30 +17,43 @@ from pitchwork.llm.reply_trees import best_paths
 
 TURN_START, ROLE_END, TURN_END = "<turn><role>", "</role>", "</turn>\n"
 
+# A conversation with more turns than this is continued in a further row.
+PART_TURNS = 1024
+
 _REST_OF_TAG = r"(?=\\*+/?(?:turn|role)>)"
 
 
 def format_conversations(
-    messages: DataFrame, *, branches: int | None = 1, loss_roles: Sequence[str] = ("assistant",)
+    messages: DataFrame,
+    *,
+    branches: int | None = 1,
+    loss_roles: Sequence[str] = ("assistant",),
+    part_turns: int = PART_TURNS,
 ) -> DataFrame:
     """One conversation for each of the `best_paths` through `messages`.
 
-    The result has `tree_id`, `branch`, `path_score`, `formatted` and `loss_spans`. The spans are
-    the (start, end) of the escaped texts of `loss_roles` in `formatted`, in code points from 0
-    with the end excluded. A null role or text is empty; ties, repeated ids and cycles are settled
-    as `best_paths` says. A tree may have any size, but each chosen path becomes one row.
+    The result has `tree_id`, `branch`, `part`, `path_score`, `formatted` and `loss_spans`. The
+    spans are the (start, end) of the escaped texts of `loss_roles` in `formatted`, in code points
+    from 0 with the end excluded. A null role or text is empty; ties, repeated ids and cycles are
+    settled as `best_paths` says.
+
+    A row holds `part_turns` turns at most, so no task gathers a path of unbounded length. A longer
+    conversation is its rows' texts one after the other, by `part` from 0; no turn is cut or lost.
     """
+    if part_turns < 1:
+        raise ValueError("a part needs at least one turn")
     role, text = (escape(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
-    path = ["tree_id", "branch"]
-    so_far = Window.partitionBy(*path).orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
+    row = ["tree_id", "branch", "part"]
+    so_far = Window.partitionBy(*row).orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
     span = F.struct((F.col("end") - F.length("text")).alias("start"), "end")
     pieces = F.sort_array(F.collect_list(F.struct("turn", F.concat("head", "text").alias("piece"))))
     return (
         best_paths(messages, branches=branches)
+        .withColumn("part", F.floor((F.col("turn") - 1) / part_turns))
         .withColumns({"head": F.concat(F.lit(TURN_START), role, F.lit(ROLE_END)), "text": text})
         .withColumn("length", F.length("head") + F.length("text") + len(TURN_END))
         .withColumn("end", F.sum("length").over(so_far) - len(TURN_END))
-        .groupBy(*path, "path_score")
+        .groupBy(*row, "path_score")
         .agg(
             F.concat(F.array_join(pieces["piece"], TURN_END), F.lit(TURN_END)).alias("formatted"),
             F.sort_array(F.collect_list(F.when(F.col("role").isin(*loss_roles), span))).alias(

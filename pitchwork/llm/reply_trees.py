@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitchwork.llm.steps import Stage, running_totals, staging
+from pitchwork.llm.steps import Stage, running_totals, shuffles_freed, staging
 from pitchwork.operators.joins import salted_lookup, without
+from pitchwork.operators.numbering import number_rows
 from pitchwork.operators.picking import last_per_key, top_per_key
 from pitchwork.sources.scratch import materialize
 
@@ -40,7 +41,13 @@ def best_paths(messages: DataFrame, *, branches: int | None = 1) -> DataFrame:
         parents = nodes.select(F.col("up").alias("node"))
         leaves = without(_settled(levels), parents, ["node"])
         paths = materialize(_whole_paths(stage(_ranked(leaves, branches, stage)), levels))
-    return paths.join(_nodes(messages, "role", "text"), "node").select(
+    texts = _nodes(messages, "role", "text")
+    # Without a limit on the branches, a root is on as many paths as its tree has leaves.
+    if branches is None:
+        said = salted_lookup(paths, texts, ["node"], "inner")
+    else:
+        said = paths.join(texts, "node")
+    return said.select(
         F.col("node.tree").alias("tree_id"),
         "branch",
         "path_score",
@@ -56,15 +63,19 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
 
     Every row is a message, repeated ones too. Null turns come last, equal turns go by role and
     then text, and a null role or text is empty.
+
+    Messages are numbered through the whole table, across sorted ranges, so a long conversation
+    spans many tasks. The parent of a conversation's first message is not in its tree.
     """
     said = turns.select(
         "conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     )
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    number = F.row_number().over(in_order)
-    return said.select(
+    order, number = ["conv_id", F.asc_nulls_last("turn")], F.col("message_id")
+    with shuffles_freed(turns.sparkSession):
+        numbered = number_rows(said, order, "message_id", ties=["role", "text"])
+    return numbered.select(
         F.col("conv_id").alias("tree_id"),
-        number.alias("message_id"),
+        number,
         F.when(number > 1, number - 1).alias("parent_id"),
         "role",
         "text",

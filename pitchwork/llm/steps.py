@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchwork.operators.picking import top_per_key
@@ -23,23 +23,28 @@ _BLOOM_WORDS = 1 << 20
 def staging() -> Iterator[Stage]:
     """A function that writes rows to the shared folder, where they stay until the block ends.
 
-    Nothing reads a write's shuffle files again, so Spark is told to free them at once. An
-    operator then needs the disk of its largest step, not of all steps together.
+    With `shuffles_freed`, an operator needs the disk of its largest step, not of all together.
     """
     with ExitStack() as tables:
 
         def stage(rows: DataFrame) -> DataFrame:
-            settings = rows.sparkSession.conf
-            before = settings.get(_SHUFFLE_CLEANUP)
-            settings.set(_SHUFFLE_CLEANUP, "true")
-            try:
+            with shuffles_freed(rows.sparkSession):
                 return tables.enter_context(staged(rows))
-            finally:
-                settings.set(_SHUFFLE_CLEANUP, before)
 
         yield stage
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the block's writes at once, as none is read again."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def identified_texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """(id, version, text): the key of `text_key` and the text, away from all other columns."""
     key = text_key(id_column, text_column)

@@ -120,5 +120,38 @@ def test_chains_keep_repeated_rows_and_put_null_turns_last(spark):
     )
 
 
+def test_a_long_conversation_is_chained_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(n // 6 if n % 3 else 70, n, "user", str(n)) for n in range(2400)]
+    chains = as_reply_chains(documents(session, rows, TURNS))
+    in_order = enumerate(sorted(rows), 1)
+    assert_same_rows(
+        chains.select("tree_id", "message_id", "text"), [(row[0], n, row[3]) for n, row in in_order]
+    )
+    by_task = chains.select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert by_task.select(F.max("count")).first()[0] < len(rows) / 5
+
+
+def test_a_long_conversation_is_continued_in_further_rows(spark):
+    said = {
+        conv_id: [("assistant" if n % 2 else "user", f"é{n}") for n in range(length)]
+        for conv_id, length in enumerate([4, 11, 1, 5])
+    }
+    rows = [(key, n, *turn) for key, turns in said.items() for n, turn in enumerate(turns)]
+    chains = as_reply_chains(documents(spark, rows, TURNS))
+    parts = records(format_conversations(chains, part_turns=4))
+    found = {(row.tree_id, row.part): row for row in parts}
+    assert sorted(found) == [(0, 0), (1, 0), (1, 1), (1, 2), (2, 0), (3, 0), (3, 1)]
+    for (conv_id, part), row in found.items():
+        turns = said[conv_id][4 * part : 4 * part + 4]
+        assert row.formatted == "".join(f"<turn><role>{r}</role>{t}</turn>\n" for r, t in turns)
+        learned = [row.formatted[span["start"] : span["end"]] for span in row.loss_spans]
+        assert learned == [text for role, text in turns if role == "assistant"]
+    with pytest.raises(ValueError, match="at least one turn"):
+        format_conversations(chains, part_turns=0)
+
+
 def test_empty_table(spark):
     assert format_conversations(documents(spark, [], MESSAGES)).count() == 0
+    assert as_reply_chains(documents(spark, [], TURNS)).count() == 0
