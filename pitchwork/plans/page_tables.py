@@ -74,6 +74,21 @@ def cells_by_header(headers: Mapping[str, str]) -> list[Column]:
     ]
 
 
+def headed_rows(tables: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """The `body_rows` with their `cells_by_header`, for many `headers`.
+
+    Each header's place is looked up once for a table instead of once for every row.
+    """
+    places = F.transform(
+        F.lit(list(headers.values())),
+        lambda header: F.array_position("names", header).cast("int") - 1,
+    )
+    rows = body_rows(with_computed(tables, places=places))
+    picked = with_computed(rows, cells=F.transform("places", lambda place: F.get("cells", place)))
+    columns = {name: F.get("cells", index) for index, name in enumerate(headers)}
+    return picked.withColumns(columns).drop("places", "cells")
+
+
 def comments(pages: DataFrame) -> DataFrame:
     """Every HTML comment with the number of tables that it hides and the first one's id."""
     found = pages.select(

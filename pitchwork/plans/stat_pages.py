@@ -27,10 +27,12 @@ from pitchwork.plans.page_tables import (
     NO_TABLE,
     body_rows,
     cells_by_header,
+    headed_rows,
     newest_usable,
     read_table,
 )
 from pitchwork.plans.player_seasons import FIGURES_BY_KIND
+from pitchwork.sources.scratch import cached
 
 TABLE_IDS = tuple(f"stats_{kind}" for kind in FIGURES_BY_KIND)
 STANDARD_TABLE = "stats_standard"
@@ -130,15 +132,13 @@ def filled_columns(rows: DataFrame) -> DataFrame:
 
 def as_stat_rows(tables: DataFrame) -> DataFrame:
     """The newest copy of each league's season tables, with the columns of `season_stats`."""
-    rows = body_rows(newest_usable(tables, ["league_id", "season", "table_id"])).select(
-        "league_id",
-        "season",
-        _table_no(),
-        "row_no",
-        _kind().alias("kind"),
-        *cells_by_header({"rk": RANK_HEADER, **KEY_HEADERS, **FIGURE_HEADERS}),
+    headers = {"rk": RANK_HEADER, **KEY_HEADERS, **FIGURE_HEADERS}
+    rows = headed_rows(newest_usable(tables, ["league_id", "season", "table_id"]), headers).select(
+        "league_id", "season", _table_no(), "row_no", _kind().alias("kind"), *headers
     )
-    numbered = number_rows(rows, ["league_id", "season", "table_no", "row_no"], "row_id")
+    # Numbering reads its input twice, the first time to sample the borders of its ranges.
+    with cached(rows):
+        numbered = number_rows(rows, ["league_id", "season", "table_no", "row_no"], "row_id")
     return numbered.drop("table_no", "row_no")
 
 
