@@ -1,5 +1,7 @@
 """Indicator vectors are built for each club, not for each row."""
 
+from pyspark.sql import functions as F
+
 from pitchwork.models import encoding
 from tests.support import frame
 
@@ -22,3 +24,14 @@ def test_rows_look_their_vectors_up(spark):
     }
     for_each_row = encoded._jdf.queryExecution().optimizedPlan().toString().partition("Join")[0]
     assert "json" not in for_each_row.lower()
+
+
+def test_the_vectors_of_a_template_in_one_part_are_built_on_all_cores(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    clubs = [(f"Club {n}", "MID") for n in range(50 * cores)]
+    rows = frame(spark, "squad string, position string", clubs)
+    template = encoding.column_template(rows, ["minutes"]).coalesce(1)
+    task = F.array(F.spark_partition_id())
+    monkeypatch.setattr(encoding, "_vectors_by_position", lambda *_: task)
+    encoded = encoding.with_slots(rows, template).collect()
+    assert len({row.indicator_vector for row in encoded}) == cores
