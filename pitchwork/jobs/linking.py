@@ -17,6 +17,7 @@ from pitchwork.plans import (
     meetings,
     player_seasons,
 )
+from pitchwork.session import concurrently
 from pitchwork.settings import LEADERBOARD_SIZE
 from pitchwork.sources.raw import RawTables
 from pitchwork.sources.scratch import materialize
@@ -50,12 +51,14 @@ def forecast_value_ranking(
     The model knows players by name and the game by id. Those who cannot be linked have no
     forecast, and are listed in `reports/unlinked_players`.
     """
-    warehouse = Warehouse(spark, out_dir)
-    points = forecasts.predict_base_report(spark, data_dir, warehouse.folder.path, model_dir)
+    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, out_dir)
+    points, directory = concurrently(
+        spark,
+        lambda: forecasts.predict_base_report(spark, data_dir, warehouse.folder.path, model_dir),
+        lambda: materialize(game.directory(game.parse_snapshots(raw.read("api_snapshots")))),
+    )
     master = warehouse.table(stages.PLAYER_MASTER)
     latest = master.read([player_seasons.latest_season(master.read())])
-    snapshots = game.parse_snapshots(RawTables(spark, data_dir).read("api_snapshots"))
-    directory = materialize(game.directory(snapshots))
     links = materialize(identities.link_to_season_rows(directory, latest))
     problem = F.when(F.col("stat_id").isNull(), "no season row").alias("problem")
     checked = links.select("player_id", "full_name", "team_name", problem)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchwork.functions.football import or_zero
 from pitchwork.functions.text import folded_name, squeeze
-from pitchwork.operators.columns import union_all
+from pitchwork.operators.columns import union_all, with_computed
 from pitchwork.operators.components import lowest_connected
 from pitchwork.operators.joins import lookup, salted_lookup
 from pitchwork.operators.picking import first_per_key
@@ -26,12 +26,11 @@ def link_to_season_rows(directory: DataFrame, season_rows: DataFrame) -> DataFra
     Of several such `candidates`, the one with the most minutes is taken.
     """
     key = ["name", "team_name"]
-    named = season_rows.select(
-        folded_name(F.col("player")).alias("name"),
-        F.col("squad").alias("team_name"),
-        "minutes",
-        "stat_id",
-    ).where(F.col("name") != "")
+    named = (
+        with_computed(season_rows, name=folded_name(F.col("player")))
+        .select("name", F.col("squad").alias("team_name"), "minutes", "stat_id")
+        .where(F.col("name") != "")
+    )
     order = [F.col("minutes").isNull(), -F.col("minutes"), "stat_id"]
     best = first_per_key(named, key, order, candidates=F.count("*"))
     return lookup(directory.withColumn("name", folded_name(F.col("full_name"))), best, key).select(
